@@ -21,14 +21,13 @@ def exact_number(text: str, data_type: str) -> str:
 def has_fraction(text: str) -> str:
     """Whether the text of a JSON number isn't whole: true for 1.25E1, false for 12.0 or 1.2E1."""
     mantissa = f"substring_index(translate({text}, 'E', 'e'), 'e', 1)"
-    exponent = f"try_cast(regexp_extract({text}, r'[eE](.*)') AS int)"
+    exponent = f"coalesce(int(nullif(regexp_extract({text}, r'[eE](.*)'), '')), 0)"
     decimals = f"length(regexp_extract({mantissa}, r'\\.(.*)'))"
     trailing_zeros = f"length(regexp_extract(replace({mantissa}, '.'), r'(0*)\\z'))"
-    return (
-        f"if(contains({text}, 'e') OR contains({text}, 'E'),"
-        f" {mantissa} RLIKE '[1-9]' AND {decimals} - {trailing_zeros} > {exponent},"
-        f" {text} RLIKE r'\\.0*[1-9]')"
-    )
+    by_digits = f"{mantissa} RLIKE '[1-9]' AND {decimals} - {trailing_zeros} > {exponent}"
+    # With up to 15 digits and no negative exponent, a double is exact enough and much quicker.
+    is_short = f"length(substring_index({text}, 'E', 1)) <= 16 AND NOT contains({text}, '-')"
+    return f"if({is_short}, double(nullif({text}, '')) % 1 != 0, {by_digits})"
 
 
 def greatest_common_divisor(numbers: str) -> str:

@@ -12,7 +12,9 @@ def quoted(name: str) -> str:
 def literal(value: str | int | float | bool | dt.date) -> str:
     """A constant of the matching SQL type."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # A dollar sign is spelled by its code, or the parser would expand ``${name}``.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
     if isinstance(value, dt.date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, float):

@@ -6,6 +6,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.functions.sql import quoted
 
@@ -25,6 +26,12 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.selectExpr(*keys, "greatest.*")
 
 
+def distinct_values(rows: DataFrame, partition: str) -> list:
+    """The non-null values of a load date or other partition column, of which there are few."""
+    values = rows.selectExpr(partition).distinct().collect()
+    return sorted(value for (value,) in values if value is not None)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that some of them lack is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -42,7 +49,8 @@ def small_frame(spark: SparkSession, types: Mapping[str, str], rows: Sequence[tu
         return empty_frame(spark, types)
     table = pa.table(dict(zip(types, map(list, zip(*rows)))))
     casts = [f"cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()]
-    return spark.createDataFrame(table).selectExpr(*casts)
+    schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    return spark.createDataFrame(table, schema).selectExpr(*casts)
 
 
 def evaluate_once(rows: DataFrame, struct: str, keep: Iterable[str]) -> DataFrame:

@@ -1,8 +1,12 @@
 """Weighted PageRank by power iteration."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.operators.frames import summarize
+from playmart.operators.sizes import fits_in_broadcast
 from playmart.operators.skew import sized_join, spread_join
 from playmart.warehouse.scratch import Scratch, materialize
 
@@ -24,10 +28,11 @@ def pagerank(
     with Scratch(nodes.sparkSession) as scratch:
         shares = scratch.keep(_link_shares(nodes, scratch.keep(links), damping))
         scores = shares.where("share = 0").selectExpr("source", "fan_out", "1D AS score")
+        follow_links = _link_follower(shares)
         change = None
         while change is None or change > tolerance:
             for _ in range(STEPS_PER_JOB):
-                scores = _step(shares, scores)
+                scores = _step(follow_links(scores))
             scores = scratch.keep(scores)
             size, before, after, change = scores.selectExpr(
                 "count(*)", "sum(before)", "sum(score)", "max(abs(score - before) / score)"
@@ -55,10 +60,19 @@ def _link_shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFram
     return sized.selectExpr("source", "fan_out", "target", "target_fan_out", share)
 
 
-def _step(shares: DataFrame, scores: DataFrame) -> DataFrame:
+def _link_follower(shares: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The join of scores to links. Links that are small enough are broadcast once per job."""
+    if fits_in_broadcast(shares):
+        links = F.broadcast(shares.drop("fan_out"))
+        return lambda scores: scores.join(links, "source")
+    return lambda scores: sized_join(shares, scores, ["source"], "fan_out", spread_by=["target"])
+
+
+def _step(scored_links: DataFrame) -> DataFrame:
     return summarize(
-        sized_join(shares, scores, ["source"], "fan_out", spread_by=["target"]),
-        ["target AS source", "target_fan_out AS fan_out"],
+        scored_links,
+        ["target AS source"],
+        fan_out="max(target_fan_out)",
         score="1 + sum(share * score)",
         before="sum(if(share = 0, score, 0D))",
     )

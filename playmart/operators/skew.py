@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.sql import one_of, quoted
+from playmart.operators.sizes import fits_in_broadcast
 from playmart.session import parallelism
 
 MAX_LANES = 2_000
@@ -24,13 +25,6 @@ def lane_count(spark: SparkSession) -> int:
     return min(4 * parallelism(spark), MAX_LANES)
 
 
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
-
-
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], lanes: int) -> list[int]:
     """Hashes of the keys that hold more than ``1 / lanes`` of the rows: fewer than ``lanes``.
 

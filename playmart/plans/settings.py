@@ -1,6 +1,7 @@
 """Everything that differs between two installations of the load jobs."""
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from playmart.plans.retry import Retry
@@ -9,6 +10,7 @@ from playmart.warehouse.export import dated_target
 
 DAILY_EVENTS_KEY = "log_data/{date.year}/{date.month}/{date}-events.json"
 EVENTS_PREFIX = "log_data"
+RESENT_PREFIX = "log_resent"
 SONGS_PREFIX = "song_data"
 
 
@@ -30,6 +32,15 @@ class LoadSettings:
     expectations: Expectations = Expectations()
     retry: Retry = Retry()
 
+    @classmethod
+    def from_dict(cls, values: Mapping) -> "LoadSettings":
+        """Settings from plain values, as in a JSON file; ``expectations`` and ``retry`` nest."""
+        nested = {
+            "expectations": Expectations(**values.get("expectations", {})),
+            "retry": Retry(**values.get("retry", {})),
+        }
+        return cls(**{**values, **nested})
+
     def events_key(self, day: dt.date) -> str:
         """The prefix of one date's log files."""
         return self.daily_events_key.format(date=day)

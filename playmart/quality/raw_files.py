@@ -49,19 +49,19 @@ def staging_losses(lines: DataFrame, table: Table, paths: Sequence[str] | None =
 def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Every top-level key and value type in the lines, whether ``paths`` map it, and when it came.
 
-    Values are read as text. To tell ``"5"`` from ``5``, every string on the line first gets an
-    ``s`` put before its content, so that a value's first character gives its type.
+    A file's lines have few different shapes, so shapes are counted before they are taken apart.
     """
-    marked = f"regexp_replace(line, r'{_STRING}', '\"s$1\"')"
-    objects = parse_objects(lines.select("file_key", "line"), "map<string, string>", marked)
+    shapes = summarize(_shapes(lines), ["file_key", "keys", "kinds"], records="count(*)")
     json_type = """
-        CASE coalesce(left(entry.value, 1), '')
-             WHEN '' THEN 'null' WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    typed_key = f"struct(substring(entry.key, 2) AS json_key, {json_type} AS json_type)"
-    typed_keys = f"array_distinct(transform(map_entries(record), entry -> {typed_key}))"
-    keys = objects.selectExpr("file_key", f"inline({typed_keys})")
-    per_file = summarize(keys, ["json_key", "json_type", "file_key"], records="count(*)")
+        CASE WHEN kind IS NULL OR kind = 'V' THEN 'null'
+             WHEN kind IN ('S', 's') THEN 'string'
+             WHEN kind IN ('O', '{') THEN 'object'
+             WHEN kind IN ('A', '[') THEN 'array'
+             WHEN kind IN ('t', 'f') THEN 'boolean'
+             ELSE 'number' END"""
+    typed = f"zip_with(keys, kinds, (key, kind) -> struct(key AS json_key, {json_type} AS json_type))"
+    keys = shapes.selectExpr("file_key", "records", f"inline(array_distinct({typed}))")
+    per_file = summarize(keys, ["json_key", "json_type", "file_key"], records="sum(records)")
     is_mapped = one_of(r"concat('$[\'', json_key, '\']')", paths)
     return summarize(
         per_file,
@@ -102,3 +102,22 @@ def delivery_report(lines: DataFrame, prefixes: Mapping[dt.date, str]) -> DataFr
              WHEN 2 * records > 3 * usual_records THEN 'high'
              ELSE 'ok' END AS status"""
     return compared.where("files IS NOT NULL").selectExpr("*", status)
+
+
+def _shapes(lines: DataFrame) -> DataFrame:
+    """Each line's ``keys``, and one letter for each value's type as ``kinds``; null if no object.
+
+    The letter is normally the first of the value's variant type. Variants refuse an object that
+    repeats a key, so lines that fail are read again as text, with an ``s`` put before the content
+    of every string. The first character of a value then tells ``"5"`` from ``5``.
+    """
+    typed = parse_objects(lines.select("file_key", "line"), "map<string, variant>")
+    marked = f"if(variants IS NULL, regexp_replace(line, r'{_STRING}', '\"s$1\"'), NULL)"
+    both = parse_objects(typed.withColumnRenamed("record", "variants"), "map<string, string>", marked)
+    letter = "left(replace(schema_of_variant(value), 'BOOLEAN', 't'), 1)"
+    return both.selectExpr(
+        "file_key",
+        "coalesce(map_keys(variants), transform(map_keys(record), key -> substr(key, 2))) AS keys",
+        f"""coalesce(transform(map_values(variants), value -> {letter}),
+                     transform(map_values(record), value -> left(value, 1))) AS kinds""",
+    )

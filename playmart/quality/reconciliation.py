@@ -47,6 +47,25 @@ def reconcile_loads(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def compare_deliveries(events: DataFrame) -> DataFrame:
+    """Per ``ds``, the distinct plays that a second delivery keeps, drops and adds.
+
+    ``events`` holds both deliveries, told apart by the flag ``resent``. This shows what reloading
+    a date would change before anything is replaced.
+    """
+    identified = with_fingerprint(events, ["ds", "page", "resent"], EVENT_COLUMNS)
+    seen = summarize(
+        identified, ["ds", "page", *FINGERPRINT], old="any(NOT resent)", new="any(resent)"
+    )
+    return summarize(
+        seen,
+        ["ds"],
+        kept_plays=f"count_if({IS_PLAY} AND old AND new)",
+        dropped_plays=f"count_if({IS_PLAY} AND NOT new)",
+        added_plays=f"count_if({IS_PLAY} AND NOT old)",
+    )
+
+
 def lateness(events: DataFrame) -> DataFrame:
     """Per ``ds``, the events and sessions by ``days_late``; negative for a clock that runs ahead."""
     days_late = f"try_cast(unix_date(ds) - {floor_div('ts', DAY_MS)} AS int) AS days_late"

@@ -9,7 +9,7 @@ from playmart.plans.bulk import run_bulk_load
 from playmart.plans.daily import run_daily_load
 from playmart.plans.ledger import Ledger
 from playmart.plans.reload import reload_dates
-from playmart.plans.settings import EVENTS_PREFIX
+from playmart.plans.settings import EVENTS_PREFIX, RESENT_PREFIX
 from playmart.queries.sql_parts import (
     BLOCKS_LOAD,
     EVENT_COLUMNS,
@@ -26,7 +26,6 @@ from playmart.session import side_by_side
 from playmart.sources.datasets import LOG_LINES, PRIOR_PLAYS, PRIOR_USERS, SONG_LINES
 from playmart.warehouse.schema import SONG_POPULARITY, SONGPLAYS, USERS
 
-RESENT_PREFIX = "log_resent"
 STOP_DATE = dt.date(2018, 11, 15)
 
 _DAILY_RUNS = f"""
@@ -35,8 +34,10 @@ dated AS (
     SELECT day, e.* FROM month_dates
     JOIN event_rows e ON starts_with(file_key, 'log_data/2018/11/' || day || '-events.json')),
 loaded AS (
-    SELECT day FROM dated WHERE EXISTS (FROM staged_songs)
-    GROUP BY day HAVING NOT bool_or({BLOCKS_LOAD})),
+    SELECT day FROM month_dates
+    JOIN log_lines ON starts_with(file_key, 'log_data/2018/11/' || day || '-events.json')
+    WHERE EXISTS (FROM staged_songs)
+    EXCEPT SELECT day FROM dated WHERE {BLOCKS_LOAD}),
 plays AS (
     SELECT DISTINCT {EVENT_COLUMNS}, day FROM dated JOIN loaded USING (day) WHERE page = 'NextSong'),
 songplays AS (

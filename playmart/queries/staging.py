@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.functions.sql import literal
-from playmart.operators.frames import union_all
+from playmart.functions.sql import literal, one_of
+from playmart.operators.frames import distinct_values, union_all
+from playmart.operators.sizes import on_all_cores
 from playmart.plans import staging
-from playmart.plans.settings import DAILY_EVENTS_KEY, EVENTS_PREFIX
+from playmart.plans.settings import DAILY_EVENTS_KEY, EVENTS_PREFIX, RESENT_PREFIX
 from playmart.plans.staging import RawSource
 from playmart.quality.raw_files import delivery_report, key_drift, staging_losses
-from playmart.queries.sql_parts import MONTH_DATES, RAW_EVENTS, RAW_SONGS
+from playmart.quality.reconciliation import compare_deliveries
+from playmart.queries.sql_parts import EVENT_COLUMNS, MONTH_DATES, RAW_EVENTS, RAW_SONGS
 from playmart.queries.workspace import MONTH, Workspace, event_paths, noting_refusal
 from playmart.sources.datasets import LOG_LINES, SONG_LINES, read_dataset
+from playmart.sources.json_lines import parse_lines
+from playmart.sources.store import file_date_of
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS
 from playmart.warehouse.scratch import Scratch
 
@@ -98,7 +102,8 @@ FROM cells WHERE NOT is_bad GROUP BY source, column_name"""
 
 def log_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types in the raw logs, whether they are mapped, and when they appeared."""
-    return key_drift(read_dataset(spark, data_dir, LOG_LINES), event_paths(spark, data_dir))
+    lines = on_all_cores(read_dataset(spark, data_dir, LOG_LINES))
+    return key_drift(lines, event_paths(spark, data_dir))
 
 
 LOG_KEY_DRIFT_SQL = rf"""
@@ -140,9 +145,37 @@ SELECT *, CASE WHEN files = 0 THEN 'missing' WHEN records < usual_records * 2 /
 FROM compared"""
 
 
+def resent_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date that was sent again, how the plays of its readable lines differ."""
+    lines = read_dataset(spark, data_dir, LOG_LINES).selectExpr(
+        "*",
+        f"{file_date_of('file_key')} AS ds",
+        f"startswith(file_key, '{RESENT_PREFIX}/') AS resent",
+    )
+    sent_again = one_of("ds", distinct_values(lines.where("resent"), "ds"))
+    both = lines.where(sent_again).where(f"resent OR startswith(file_key, '{EVENTS_PREFIX}/')")
+    events = parse_lines(on_all_cores(both), STAGING_EVENTS, event_paths(spark, data_dir))
+    return compare_deliveries(events.where("fault IS NULL"))
+
+
+RESENT_DAY_CHANGES_SQL = f"""
+WITH {RAW_EVENTS},
+good AS (SELECT split_part(file_key, '/', 1) AS folder, * FROM event_rows WHERE NOT is_bad),
+dates AS (
+    SELECT ds FROM event_rows WHERE starts_with(file_key, 'log_resent/') AND ds IS NOT NULL
+    INTERSECT SELECT ds FROM good WHERE folder IN ('log_data', 'log_resent')),
+old AS (SELECT ds, {EVENT_COLUMNS} FROM good WHERE folder = 'log_data' AND page = 'NextSong'),
+new AS (SELECT ds, {EVENT_COLUMNS} FROM good WHERE folder = 'log_resent' AND page = 'NextSong')
+SELECT ds,
+       (SELECT count(*) FROM (FROM old INTERSECT FROM new) t WHERE t.ds = d.ds) AS kept_plays,
+       (SELECT count(*) FROM (FROM old EXCEPT FROM new) t WHERE t.ds = d.ds) AS dropped_plays,
+       (SELECT count(*) FROM (FROM new EXCEPT FROM old) t WHERE t.ds = d.ds) AS added_plays
+FROM dates d"""
+
+
 def _raw_sources(spark: SparkSession, data_dir: str) -> dict[str, RawSource]:
     logs, songs = (read_dataset(spark, data_dir, lines) for lines in (LOG_LINES, SONG_LINES))
     return {
-        "events": RawSource(logs, STAGING_EVENTS, event_paths(spark, data_dir)),
-        "songs": RawSource(songs, STAGING_SONGS),
+        "events": RawSource(on_all_cores(logs), STAGING_EVENTS, event_paths(spark, data_dir)),
+        "songs": RawSource(on_all_cores(songs), STAGING_SONGS),
     }

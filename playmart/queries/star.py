@@ -8,11 +8,25 @@ from playmart.functions.sql import literal
 from playmart.operators.frames import empty_frame, union_all
 from playmart.operators.ranking import top_groups
 from playmart.plans.settings import SONGS_PREFIX
-from playmart.queries.sql_parts import RAW_SONGS, STAR, TITLE_ORDER, facts_of, songs_of
-from playmart.queries.workspace import Workspace, noting_refusal, staged_catalog, staged_events
+from playmart.queries.sql_parts import (
+    RAW_SONGS,
+    STAR,
+    TITLE_ORDER,
+    facts_of,
+    same_recording,
+    songs_of,
+)
+from playmart.queries.workspace import (
+    MONTH,
+    Workspace,
+    noting_refusal,
+    staged_catalog,
+    staged_events,
+)
 from playmart.session import side_by_side
 from playmart.sources.datasets import LINE_ITEMS, PARTS, PRIOR_PLAYS, SONG_LINES
 from playmart.sources.json_lines import read_strictly
+from playmart.sources.store import ObjectStore
 from playmart.star import dimensions, facts, popularity
 from playmart.warehouse.schema import SONG_POPULARITY, STAGING_SONGS
 
@@ -75,6 +89,38 @@ totals AS (
 SELECT row_number() OVER (ORDER BY {TITLE_ORDER})::INT AS place, * FROM totals QUALIFY place <= 10"""
 
 
+def export_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ranking over all plays as one ordered file; returns each file's ``content``."""
+    work = Workspace(spark, data_dir)
+    work.steps.export_ranking(song_popularity(spark, data_dir), MONTH.last)
+    exported = ObjectStore(spark, work.settings.exports).delivery("", whole_files=True)
+    return exported.lines.selectExpr("split_part(file_key, '/', 1) AS target", "line AS content")
+
+
+EXPORT_SINGLE_FILE_SQL = f"""
+SELECT 'songpopularity_2018-11-30' AS target,
+       string_agg(concat(title, '|', total_duration, chr(10)), '' ORDER BY place) AS content
+FROM ({SONG_POPULARITY_SQL}) HAVING count(*) > 0"""
+
+
+def ranking_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles whose place in the ranking owes something to repeated catalog rows."""
+    events, catalog = staged_events(spark, data_dir), staged_catalog(spark, data_dir)
+    return popularity.ranking_inflation(events, catalog)
+
+
+RANKING_INFLATION_SQL = f"""
+WITH {STAR},
+seconds AS (
+    SELECT title, duration AS ranked, 0 AS played FROM songplays JOIN songs USING (songid)
+    UNION ALL
+    SELECT song, 0, length
+    FROM plays p SEMI JOIN song_catalog c ON {same_recording()} AND song_id IS NOT NULL)
+SELECT title, coalesce(sum(ranked), 0) AS ranked_seconds, sum(played) AS played_seconds,
+       ranked_seconds - played_seconds AS excess_seconds
+FROM seconds GROUP BY title HAVING excess_seconds != 0"""
+
+
 def daily_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load date's own top ten titles, without earlier days carried forward."""
     events, catalog = staged_events(spark, data_dir), staged_catalog(spark, data_dir)

@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent jobs in it side by side."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def start_session(
     app_name: str = "playmart", settings: Mapping[str, str] | None = None
@@ -29,14 +32,15 @@ def parallelism(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply ``defaults`` for the length of the block, except where the session has a value."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:

@@ -1,7 +1,6 @@
 """Restoring raw files from a line archive: a table of ``file_key``, ``line_no`` and ``line``."""
 
 import posixpath
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -42,8 +41,6 @@ def write_files(archive: DataFrame, scratch: Scratch) -> dict[str, str]:
 
 def deliver(paths_by_key: dict[str, str], store: ObjectStore) -> None:
     """Move finished files to their keys, so that a reader never sees half of one."""
-    if hidden := [key for key in paths_by_key if re.search(r"(^|/)[_.]", key)]:
-        raise ValueError(f"Spark's readers would skip the hidden file {hidden[0]!r}")
     for folder in {posixpath.dirname(store.path(key)) for key in paths_by_key}:
         store.files.make_folder(folder)
     for key, path in paths_by_key.items():

@@ -38,7 +38,7 @@ _NEXT_NUMBER = (
 
 
 def parse_objects(lines: DataFrame, record_type: str, text: str = "line") -> DataFrame:
-    """Add ``record`` to each non-blank line: null unless the line is exactly one JSON object.
+    """Add ``record`` to each line: null unless the line is exactly one JSON object.
 
     ``record_type`` is a map type, or a struct type from ``text_record_type``. The line is parsed
     as the first element of an array that ends in a marker. Anything after the object, or any
@@ -47,11 +47,8 @@ def parse_objects(lines: DataFrame, record_type: str, text: str = "line") -> Dat
     opening, closing = '{"items":[', f',{{"{_END_KEY}":1}}]}}'
     wrapped = f"concat({literal(opening)}, {text}, {literal(closing)})"
     schema = literal(f"items array<{record_type}>, malformed string")
-    parsed = evaluate_once(
-        lines.where(has_content("line")),
-        f"from_json({wrapped}, {schema}, {_STRICT_OPTIONS})",
-        keep=lines.columns,
-    )
+    parse = f"from_json({wrapped}, {schema}, {_STRICT_OPTIONS})"
+    parsed = evaluate_once(lines, parse, keep=lines.columns)
     ended = f"size(items) = 2 AND get(items, 1)[{literal(_END_KEY)}] IS NOT NULL"
     record = f"if(malformed IS NULL AND {ended}, get(items, 0), NULL) AS record"
     return parsed.selectExpr(*map(quoted, lines.columns), record)
@@ -139,6 +136,6 @@ def _extract_texts(lines: DataFrame, table: Table, paths: Sequence[str]) -> Data
         if below:
             text = f"try_variant_get(try_parse_json({text}), {literal('$' + below)}, 'string')"
         texts.append(f"{text} AS {raw(column)}")
-    return parse_objects(lines, record_type, exact_line).selectExpr(
+    return parse_objects(lines.where(has_content("line")), record_type, exact_line).selectExpr(
         *map(quoted, lines.columns), "record IS NOT NULL AS is_object", *texts
     )

@@ -1,13 +1,15 @@
 """Raw files addressed as in an object store: by key, or by any text prefix of a key.
 
-Files and folders whose names start with ``_`` or ``.`` are markers or unfinished uploads by
-Hadoop's convention, and are not seen.
+Spark doesn't see files and folders whose names start with ``_`` or ``.``; by Hadoop's convention
+they are markers or unfinished uploads. A key with such a name is stored with a ``%`` before it.
 """
 
 import datetime as dt
+import posixpath
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +21,24 @@ from playmart.warehouse.files import FileSystem, escape_glob, input_paths
 LINE_COLUMNS = {"file_key": "string", "line": "string"}
 SIZE_COLUMNS = {"file_key": "string", "size_bytes": "bigint"}
 
-_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
-_DATED_NAME = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_HIDDEN_NAME = "(^|/)(%*[_.])"
+_ESCAPED_NAME = "(^|/)%(%*[_.])"
 
 
 def file_date(key: str) -> dt.date | None:
     """The ``yyyy-MM-dd`` date that starts a file's name, if there is one."""
-    found = re.search(_DATED_NAME, key)
+    found = re.match(_DATE, posixpath.basename(key))
     try:
-        return dt.date.fromisoformat(found[1]) if found else None
+        return dt.date.fromisoformat(found[0]) if found else None
     except ValueError:
         return None
 
 
 def file_date_of(key: str) -> str:
     """``file_date`` as a SQL expression."""
-    return f"try_cast(regexp_extract({key}, r'{_DATED_NAME}') AS date)"
+    start = f"left(substring_index({key}, '/', -1), 10)"
+    return f"if({start} RLIKE '{_DATE}', try_cast({start} AS date), NULL)"
 
 
 def prefix_date_of(key: str, prefixes: Mapping[dt.date, str]) -> str:
@@ -60,11 +64,10 @@ class ObjectStore:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root).rstrip("/")
-        depth = re.sub(_SCHEME_AND_HOST, "", self.root).count("/")
-        self._up_to_key = f"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/"
+        self._root_in_uris = self.files.encoded(self.root).rstrip("/") + "/"
 
     def path(self, key: str) -> str:
-        return f"{self.root}/{key}"
+        return f"{self.root}/{_stored_name(key)}"
 
     def delivery(self, *prefixes: str, whole_files: bool = False) -> Delivery:
         """The files whose keys start with one of ``prefixes``; there may be none.
@@ -119,7 +122,8 @@ class ObjectStore:
         return files.selectExpr("*", f"{file_date_of('file_key')} AS ds")
 
     def _scan(self, file_format: str, prefixes, **options) -> DataFrame | None:
-        choices = ",".join(re.sub(r"([\\*?\[\]{},])", r"\\\1", prefix) + "*" for prefix in prefixes)
+        patterns = [escape_glob(_stored_name(prefix)).replace(",", "\\,") for prefix in prefixes]
+        choices = ",".join(f"{pattern}*" for pattern in patterns)
         reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
         try:
             return reader.load(f"{escape_glob(self.root)}/{{{choices}}}")
@@ -129,8 +133,17 @@ class ObjectStore:
             return None
 
     def _keys(self, scan: DataFrame) -> list[str]:
-        return [re.sub(self._up_to_key, "", path) for path in input_paths(scan)]
+        names = (path.partition(unquote(self._root_in_uris))[2] for path in input_paths(scan))
+        return [re.sub(_ESCAPED_NAME, r"\1\2", name) for name in names]
 
     def _file_key(self) -> str:
-        encoded = f"regexp_replace(_metadata.file_path, r'{self._up_to_key}', '')"
-        return f"url_decode(replace({encoded}, '+', '%2B')) AS file_key"
+        """This is evaluated for every line, so keys with nothing to decode take a short cut."""
+        uri, root = "_metadata.file_path", self._root_in_uris
+        name = f"substring({uri}, instr({uri}, {literal(root)}) + {len(root)})"
+        decoded = f"url_decode(replace({name}, '+', '%2B'))"
+        key = f"regexp_replace({decoded}, '{_ESCAPED_NAME}', '$1$2')"
+        return f"if(contains({uri}, '%'), {key}, {name}) AS file_key"
+
+
+def _stored_name(key: str) -> str:
+    return re.sub(_HIDDEN_NAME, r"\1%\2", key)

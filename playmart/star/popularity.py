@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playmart.operators.frames import summarize
+from playmart.operators.frames import summarize, union_all
 from playmart.operators.ranking import CHART_SIZE, group_totals, running_totals, top_totals
 from playmart.star import dimensions
 from playmart.star.events import RECORDING, distinct_events, having, play_rows
 from playmart.star.facts import catalog_recordings
 from playmart.warehouse.schema import TOTAL
+from playmart.warehouse.scratch import materialize
 
 
 def title_totals(
@@ -32,6 +33,13 @@ def title_totals_of_plays(
     Plays are counted per recording before they meet the catalog, so a hit is a single row.
     """
     counts = summarize(plays, [*per, *RECORDING], plays="count(*)")
+    return title_totals_of_counts(counts, catalog, per)
+
+
+def title_totals_of_counts(
+    counts: DataFrame, catalog: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
+    """``title_totals`` from the number of ``plays`` of each recording."""
     recordings = catalog_recordings(having(catalog, "song_id"), "song_id AS songid")
     facts = counts.join(recordings, list(RECORDING))
     return title_totals(facts, dimensions.songs(catalog), per, weight="plays * copies")
@@ -48,6 +56,27 @@ def song_popularity(events: DataFrame, catalog: DataFrame, per: Sequence[str] =
     return top_titles(title_totals_of_plays(plays, catalog, per), per)
 
 
+def ranking_inflation(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The titles whose ranked time differs from the time for which they were played.
+
+    A repeated catalog row multiplies a play, and so does a song id with several descriptions.
+    ``ranked_seconds`` is the ranking's total, ``played_seconds`` counts each matched play once,
+    and ``excess_seconds`` says how much cleaning the catalog would take off the title.
+    """
+    plays = distinct_events(play_rows(events, *RECORDING), *RECORDING)
+    counts = materialize(summarize(plays, RECORDING, plays="count(*)"))
+    matched = counts.join(catalog_recordings(having(catalog, "song_id")), list(RECORDING))
+    played = matched.selectExpr("song AS title", "plays * length AS seconds")
+    totals = summarize(
+        union_all([title_totals_of_counts(counts, catalog), played]),
+        ["title"],
+        ranked_seconds="coalesce(sum(total_duration), 0)",
+        played_seconds="coalesce(sum(seconds), 0)",
+    )
+    compared = totals.selectExpr("*", "ranked_seconds - played_seconds AS excess_seconds")
+    return compared.where("excess_seconds != 0")
+
+
 def cumulative_rankings(facts: DataFrame, songs: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """For each of ``dates``, the top ten over all facts loaded up to it, from one scan."""
     daily = title_totals(facts, songs, per=["ds"])

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.sql import one_of
 from playmart.functions.times import MINUTE_MS, floor_div
+from playmart.operators.frames import distinct_values
 from playmart.star.events import having
-from playmart.streaming.job import StreamJob, distinct_values, week_no
+from playmart.streaming.job import StreamJob, week_no
 from playmart.warehouse.table import Table
 
 LOOKBACK_MS = 30 * MINUTE_MS

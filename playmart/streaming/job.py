@@ -26,11 +26,13 @@ from playmart.warehouse.table import Table
 WEEK_MS = 7 * DAY_MS
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
-_STATE_STORE = {
+# Expired state can wait for the next pass; no output depends on an extra batch to evict it.
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -39,11 +41,6 @@ def week_no(millis: str) -> str:
     return f"{floor_div(millis, WEEK_MS)} AS week_no"
 
 
-def distinct_values(rows: DataFrame, column: str) -> list:
-    """The values of a partition column, of which there are only as many as partitions."""
-    return sorted(value for (value,) in rows.selectExpr(column).distinct().collect())
-
-
 class StreamJob(ABC):
     """Keeps tables of ``warehouse`` current from the streaming frame ``source``.
 
@@ -116,7 +113,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self._checkpoint}/stream")
             .trigger(availableNow=True)
         )
-        with default_settings(self.spark, _STATE_STORE):
+        with default_settings(self.spark, _STREAM_DEFAULTS):
             query = writer.start(self._journal, format="parquet")
         try:
             query.awaitTermination()

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from playmart.functions.sql import one_of
-from playmart.operators.frames import summarize
+from playmart.operators.frames import distinct_values, summarize
 from playmart.operators.skew import spread_join
 from playmart.plans.steps import REFUSAL
 from playmart.sources.json_lines import parse_lines
 from playmart.sources.store import file_date_of
 from playmart.star.events import EVENT_COLUMNS
 from playmart.star.facts import songplays_per_date
-from playmart.streaming.job import StreamJob, distinct_values
+from playmart.streaming.job import StreamJob
 from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.warehouse.storage import Warehouse
 from playmart.warehouse.table import Table
@@ -49,7 +49,7 @@ class LogFilesJob(StreamJob):
         self.warehouse.replace_partitions(
             REFUSED_FILES, summarize(faulty, ["file_key", "pass_no"], reason="min(refusal)")
         )
-        dates = distinct_values(changes.where("ds IS NOT NULL"), "ds")
+        dates = distinct_values(changes, "ds")
         accepted = spread_join(
             self.journal().where(one_of("ds", dates)),
             self.warehouse.read(REFUSED_FILES).select("file_key"),

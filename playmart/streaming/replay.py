@@ -11,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playmart.functions.sql import literal
+from playmart.operators.frames import distinct_values
 from playmart.session import side_by_side
 from playmart.sources.archive import deliver, write_files
 from playmart.sources.store import ObjectStore
 from playmart.streaming.events import arriving_events
-from playmart.streaming.job import StreamJob, distinct_values
+from playmart.streaming.job import StreamJob
 from playmart.warehouse.scratch import Scratch
 from playmart.warehouse.storage import Warehouse
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from playmart.functions.sql import one_of
 from playmart.functions.times import MINUTE_MS
-from playmart.operators.frames import union_all
+from playmart.operators.frames import distinct_values, union_all
 from playmart.operators.sequences import merge_spans
 from playmart.star.events import play_rows
 from playmart.streaming.events import first_arrivals
-from playmart.streaming.job import WEEK_MS, StreamJob, distinct_values, week_no
+from playmart.streaming.job import WEEK_MS, StreamJob, week_no
 from playmart.warehouse.schema import TOTAL
 from playmart.warehouse.table import Table
 

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.sql import one_of
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, whole_second
-from playmart.operators.frames import summarize, union_all
+from playmart.operators.frames import distinct_values, summarize, union_all
 from playmart.sources.datasets import LISTEN_EVENTS
 from playmart.star.events import play_rows
 from playmart.streaming.events import first_arrivals
-from playmart.streaming.job import StreamJob, distinct_values, week_no
+from playmart.streaming.job import StreamJob, week_no
 from playmart.warehouse.schema import TOTAL
 from playmart.warehouse.table import Table
 

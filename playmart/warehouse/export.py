@@ -36,7 +36,7 @@ def export_text(
     types = dict(rows.dtypes)
     values = [f"coalesce({as_text(name, types[name])}, '')" for name in columns or types]
     if single_file:
-        rows = rows.repartition(1)
+        rows = rows.coalesce(1)
     if order_by:
         rows = rows.sortWithinPartitions(*order_by) if single_file else rows.orderBy(*order_by)
     lines = rows.selectExpr(f"concat_ws({literal(delimiter)}, {', '.join(values)}) AS line")

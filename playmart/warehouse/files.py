@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally instead of as a pattern."""
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path) if re.search(r"[\\*?\[\]{}]", path) else path
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def input_paths(rows: DataFrame) -> list[str]:
@@ -28,6 +28,11 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def encoded(self, path: str) -> str:
+        """A path's host and folders as they are spelled inside a URI."""
+        uri = self._path(path).toUri()
+        return (uri.getRawAuthority() or "") + uri.getRawPath()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
