@@ -1,66 +1,43 @@
-"""A vector for each track, such that tracks played around the same tracks point the same way.
-
-The method is FastRP (Chen, Sultan, Tian, Chen and Skiena, CIKM 2019): each track starts with a
-random vector and repeatedly takes the weighted mean of its neighbours' in the graph of consecutive
-plays. Unlike word2vec, it keeps no table of all vectors on any one machine.
-"""
+"""A vector for each track, such that tracks played around the same tracks point the same way."""
 
 from pyspark.sql import DataFrame
 
 from playmart.analytics.sessions import sequenced_plays, track_transitions
-from playmart.operators.frames import summarize
 from playmart.operators.ids import hash_keys
-from playmart.operators.skew import sized_join, spread_join
+from playmart.operators.node_vectors import association_graph, hop, random_vectors
+from playmart.operators.skew import spread_join
 from playmart.star.events import TRACK
 from playmart.warehouse.scratch import Scratch
 
+_ARTIST_ID = "xxhash64(artist)"
+
 
-def track_vectors(events: DataFrame, dimensions: int = 32, hops: int = 3) -> DataFrame:
-    """``artist``, ``song``, the number of ``neighbours`` and a ``vector`` of length 1.
+def track_vectors(events: DataFrame, dimensions: int = 32, artist_hops: int = 3) -> DataFrame:
+    """``artist``, ``song`` and a ``vector`` of length 1; dot products are cosine similarities.
 
-    The dot product of two vectors is their cosine similarity. A track without neighbours keeps
-    its random vector, which is close to nothing.
+    Most tracks have too few plays to be placed on their own. So vectors are first learned for
+    artists, from which artist follows which. Each track starts from its artist's vector and is
+    then drawn toward the tracks that are played just before and after it.
     """
     scratch = Scratch(events.sparkSession)
     plays = sequenced_plays(events)
     tracks = hash_keys(plays.select(*TRACK), scratch)
-    links = _weighted_links(tracks.rows, track_transitions(plays, tracks.id_of), scratch)
-
-    axes = [f"x{n}" for n in range(dimensions)]
-    length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-30)"
-    # The random vectors are bits of a hash, so the first hop needs no join.
-    signs = [f"2 * bit_get(xxhash64(source, {n // 64}), {n % 64}) - 1" for n in range(dimensions)]
-    arriving = links.selectExpr("*", *(f"{sign} AS {x}" for sign, x in zip(signs, axes)))
-    for _ in range(hops):
-        summed = summarize(
-            arriving,
-            ["target AS source", "target_degree AS degree"],
-            **{x: f"sum(pull * {x})" for x in axes},
-        )
-        vectors = summed.selectExpr("*", f"{length} AS length").selectExpr(
-            "source", "degree", *(f"cast({x} / length AS float) AS {x}" for x in axes)
-        )
-        arriving = sized_join(links, vectors, ["source"], "degree", spread_by=["target"])
-    learned = vectors.selectExpr(
-        "source AS id", "degree - 1 AS neighbours", f"array({', '.join(axes)}) AS vector"
+    both_ids = f"struct({tracks.id_of} AS track, {_ARTIST_ID} AS artist)"
+    steps = scratch.keep(track_transitions(plays, both_ids))
+    artist_steps, track_steps = (
+        steps.selectExpr(f"source.{level} AS source", f"target.{level} AS target", "weight")
+        for level in ("artist", "track")
     )
-    return tracks.rows.join(learned, "id").drop("id")
-
 
-def _weighted_links(tracks: DataFrame, transitions: DataFrame, scratch: Scratch) -> DataFrame:
-    """Links in both directions and from each track to itself, with the ``pull`` of the source.
-
-    A track pulls less the more it is played, or a hit would make all its neighbours alike.
-    """
-    both_ways = transitions.selectExpr(
-        "stack(2, source, target, target, source) AS (source, target)", "weight"
-    )
-    loops = tracks.selectExpr("id AS source", "id AS target", "1L AS weight")
-    links = summarize(both_ways.union(loops), ["source", "target"], weight="sum(weight)")
-    links = scratch.keep(links)
-    sources = summarize(links, ["source"], degree="count(*)", strength="sum(weight)")
-    targets = sources.selectExpr("source AS target", "degree AS target_degree")
-    sized = spread_join(links, sources, ["source"], spread_by=["target"])
-    sized = spread_join(sized, targets, ["target"], spread_by=["source"], probe=links)
-    pull = "weight / sqrt(strength) AS pull"
-    return scratch.keep(sized.selectExpr("source", "degree", "target", "target_degree", pull))
+    axes = [f"x{n}" for n in range(dimensions)]
+    artists = tracks.rows.selectExpr(f"{_ARTIST_ID} AS id").distinct()
+    artist_graph = scratch.keep(association_graph(artists, artist_steps, scratch))
+    vectors = random_vectors(artists, axes)
+    for _ in range(artist_hops):
+        vectors = scratch.keep(hop(artist_graph, vectors))
+
+    by_artist = tracks.rows.selectExpr("id AS track", f"{_ARTIST_ID} AS id")
+    inherited = spread_join(by_artist, vectors, ["id"], spread_by=["track"])
+    inherited = scratch.keep(inherited.selectExpr("track AS id", *axes))
+    learned = hop(association_graph(tracks.rows, track_steps, scratch), inherited, track_steps)
+    return tracks.rows.join(learned, "id").selectExpr(*TRACK, f"array({', '.join(axes)}) AS vector")
