@@ -8,7 +8,9 @@ from playmart.star.events import TRACK, play_rows
 from playmart.warehouse.scratch import Scratch
 
 
-def lookalike_accounts(events: DataFrame, threshold: float = 0.5, min_tracks: int = 10) -> DataFrame:
+def lookalike_accounts(
+    events: DataFrame, threshold: float = 0.5, min_tracks: int = 10
+) -> DataFrame:
     """Pairs of listeners who play nearly the same tracks, as rings that inflate the charts do.
 
     Every pair returned has its true ``shared_tracks`` and ``similarity``. About one in a hundred

@@ -59,9 +59,8 @@ def scenes(events: DataFrame) -> DataFrame:
     artist whom everybody plays.
     """
     members = scene_members(play_rows(events, "userid", "artist"), Scratch(events.sparkSession))
-    named = summarize(
-        members, ["scene_id"], scene="min(struct(-listeners, artist)).artist", scene_artists="count(*)"
-    )
+    best_known = "min(struct(-listeners, artist)).artist"
+    named = summarize(members, ["scene_id"], scene=best_known, scene_artists="count(*)")
     return spread_join(members, named, ["scene_id"], spread_by=["artist"]).select(
         "artist", "scene", "scene_artists", "listeners", "loyalty"
     )

@@ -8,7 +8,7 @@ from playmart.operators.frames import summarize
 from playmart.operators.ranking import top_rows
 from playmart.operators.skew import spread_join
 from playmart.star.events import RECORDING, TRACK, distinct_events, having, play_rows
-from playmart.star.facts import catalog_recordings
+from playmart.star.facts import catalog_recordings, join_distinct_plays
 from playmart.warehouse.schema import TOTAL
 from playmart.warehouse.scratch import Scratch
 
@@ -18,13 +18,15 @@ MOST_PLAYED_FIRST = "plays DESC, artist, song"
 def trailing_top_tracks(events: DataFrame, period: Period, days: int = 7) -> DataFrame:
     """For each ``chart_date``, the ten tracks most played in the ``days`` dates that end on it.
 
-    Plays are counted per track and day first; only those counts are copied to each chart.
+    Plays are counted per track and day first; only those counts are copied to each chart, and
+    only once a track's few counts lie together, so that the copies cross no shuffle.
     """
     rows = play_rows(events, *TRACK).where(period.reaching_back(days - 1).holds_millis("ts"))
     plays = distinct_events(rows, *TRACK, "ts")
     daily = summarize(plays, [f"{utc_date('ts')} AS day", *TRACK], plays="count(*)")
+    by_track = daily.repartition(*TRACK)
     trailing = summarize(
-        daily.selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_later"),
+        by_track.selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_later"),
         ["date_add(day, days_later) AS chart_date", *TRACK],
         plays="sum(plays)",
     )
@@ -50,11 +52,8 @@ def weekly_chart(events: DataFrame) -> DataFrame:
     )
     returning = scratch.keep(week_before.join(chart, entry, "left_semi"))
     rivals = week_before.selectExpr("week_start", "standing AS rival")
-    previous = summarize(
-        spread_join(rivals, returning, ["week_start"], spread_by=["rival"]).where("rival <= standing"),
-        entry,
-        previous_place="cast(count(*) AS int)",
-    )
+    compared = spread_join(rivals, returning, ["week_start"], spread_by=["rival"])
+    previous = summarize(compared.where("rival <= standing"), entry, previous_place="int(count(*))")
     return chart.join(previous, entry, "left").selectExpr(
         "week_start",
         "place",
@@ -70,11 +69,10 @@ def top_artists_by_location(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A play counts once for each artist id that its recording has in the catalog.
     """
-    rows = play_rows(events, *RECORDING).where("location != ''")
-    plays = distinct_events(rows, *RECORDING, "location", "userid", "ts")
-    credits = catalog_recordings(having(catalog, "artist_id"), "artist_id AS artistid")
+    plays = play_rows(events, *RECORDING).where("location != ''")
+    credited = catalog_recordings(having(catalog, "artist_id"), "artist_id AS artistid")
     totals = summarize(
-        spread_join(plays, credits, RECORDING, spread_by=["ts"], probe=rows),
+        join_distinct_plays(plays, credited, ["location", "userid"], "inner"),
         ["location", "artistid"],
         total_duration=f"cast(sum(length) AS {TOTAL})",
         plays="count(*)",

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import utc_date, utc_hour, weekday_from_sunday
 from playmart.operators.frames import summarize, union_all
-from playmart.operators.skew import spread_join
-from playmart.star.events import RECORDING, distinct_events, play_rows
-from playmart.star.facts import catalog_recordings
+from playmart.star.events import play_rows
+from playmart.star.facts import catalog_recordings, join_distinct_plays
 from playmart.warehouse.schema import TOTAL
 from playmart.warehouse.scratch import materialize
 
@@ -23,11 +22,9 @@ def listening_cube(events: DataFrame, catalog: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each dimension that is summed over, from 8 for the weekday down to
     1 for the decade; that tells a subtotal from a real null.
     """
-    rows = play_rows(events)
-    plays = distinct_events(rows, *RECORDING, "ts", "level", "userid")
     decades = catalog_recordings(catalog, "if(year > 0, year - year % 10, NULL) AS decade")
     by_listener = summarize(
-        spread_join(plays, decades, RECORDING, "left", spread_by=["ts"], probe=rows),
+        join_distinct_plays(play_rows(events), decades, ["level", "userid"]),
         [
             f"{weekday_from_sunday(utc_date('ts'))} AS weekday",
             f"{utc_hour('ts')} AS hour",

@@ -32,7 +32,9 @@ def artist_listeners(sketches: DataFrame) -> DataFrame:
     )
 
 
-def session_span_percentiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def session_span_percentiles(
+    events: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Estimated percentiles of session length per ``period`` (a session's first ds, or ``all``)."""
     sessions = summarize(
         having(events, "sessionid", "ts"), ["sessionid"], ds="min(ds)", span="max(ts) - min(ts)"

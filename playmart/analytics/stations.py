@@ -15,6 +15,7 @@ TRIPS = replace(BIKE_TRIPS, name="trips")
 
 def load_station_traffic(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Load ``trips``, creating the table if need be, and publish ``station_traffic`` from it."""
+    warehouse.create_tables([TRIPS])
     warehouse.replace(TRIPS, trips)
     return warehouse.publish("station_traffic", station_traffic(warehouse.read(TRIPS)))
 

@@ -34,5 +34,8 @@ def fingerprint(columns: Iterable[str]) -> tuple[str, str]:
     Spark's hash skips nulls, so the positions of the nulls are hashed as well; otherwise
     ``('a', NULL)`` and ``(NULL, 'a')`` would look alike.
     """
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    names = list(map(quoted, columns))
+    bits = [f"if({name} IS NULL, {1 << n % 63}L, 0L)" for n, name in enumerate(names)]
+    null_masks = [" | ".join(bits[start : start + 63]) for start in range(0, len(bits), 63)]
+    parts = ", ".join(names + null_masks)
     return f"xxhash64(1, {parts})", f"xxhash64(2, {parts})"

@@ -1 +1 @@
-"""Models learned from listening. Training is distributed; the driver holds only coefficients."""
+"""Models learned from listening. Training is distributed; only coefficients are collected."""

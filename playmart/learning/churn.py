@@ -66,6 +66,7 @@ def churn_risk(events: DataFrame, cutoff: dt.date, hold_out_every: int = 5) -> D
 
     examples = listeners.selectExpr("*", "double(cancelled) AS label")
     examples = examples.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(examples.where("NOT held_out"))
+    regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-4)
+    model = regression.fit(examples.where("NOT held_out"))
     risk = vector_to_array("probability")[1].alias("risk")
     return model.transform(examples).select(*outcome, risk)

@@ -51,7 +51,7 @@ def _numbered_tracks(heard: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _stretches(history: DataFrame, tracks: DataFrame, size: int) -> DataFrame:
-    """Per listener, runs of ``tracks`` positions from ``first`` to try, and the ``taste`` for them."""
+    """Per listener, runs of ``tracks`` positions from ``first`` to try, each with a ``taste``."""
     scenes = summarize(
         tracks, ["scene_id"], first="min(position)", held="count(*)", listens="sum(listeners)"
     )

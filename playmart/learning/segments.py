@@ -24,4 +24,5 @@ def listener_segments(events: DataFrame) -> DataFrame:
     }
     profiles = materialize(summarize(plays, ["userid"], **shares))
     one_part_only = [[float(part == own) for part in DAY_PARTS] for own in DAY_PARTS]
-    return assign_clusters(profiles, DAY_PARTS, one_part_only).withColumnRenamed("cluster", "segment")
+    assigned = assign_clusters(profiles, DAY_PARTS, one_part_only)
+    return assigned.withColumnRenamed("cluster", "segment")

@@ -8,7 +8,7 @@ discounted, an item that everybody likes doesn't pull all communities into one.
 
 from pyspark.sql import DataFrame
 
-from playmart.operators.frames import summarize
+from playmart.operators.frames import greatest_rows, summarize
 from playmart.operators.skew import sized_join, spread_join
 from playmart.warehouse.scratch import Scratch
 
@@ -40,17 +40,18 @@ def item_communities(
     return items.drop("surplus")
 
 
-def _move(links: DataFrame, link_count: int, settled: DataFrame, fixed: str, moving: str) -> DataFrame:
+def _move(
+    links: DataFrame, link_count: int, settled: DataFrame, fixed: str, moving: str
+) -> DataFrame:
     """Give each node of the ``moving`` side its best community, given those of the other side."""
     degree, own_degree = f"{fixed}_degree", f"{moving}_degree"
     settled = settled.select(fixed, degree, "community")
     volumes = summarize(settled, ["community"], volume=f"sum({degree})")
     labels = spread_join(settled, volumes, ["community"], spread_by=[fixed])
     options = summarize(
-        sized_join(links, labels, [fixed], degree, spread_by=[moving]),
+        sized_join(links, labels, fixed, degree, spread_by=[moving]),
         [moving, own_degree, "community", "volume"],
         inside="count(*)",
     )
     surplus = f"inside - {own_degree} * (volume / {link_count}) AS surplus"
-    best = summarize(options, [moving, own_degree], best=f"max(struct({surplus}, community, inside))")
-    return best.selectExpr(moving, own_degree, "best.*")
+    return greatest_rows(options, [moving, own_degree], [surplus, "community", "inside"])

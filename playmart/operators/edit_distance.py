@@ -37,7 +37,7 @@ def join_within_edits(
 
 
 def _segment_key(text: str, length: str, shift: str, segments: int) -> str:
-    """A hash of the piece of ``text`` that lies ``shift`` from a segment of a text of ``length``."""
+    """A hash of what ``text`` has ``shift`` away from a segment of a text of ``length``."""
     start = f"(segment_no * {length} div {segments})"
     size = f"((segment_no + 1) * {length} div {segments} - {start})"
     piece = f"substring({text}, cast({start} + {shift} + 1 AS int), cast({size} AS int))"

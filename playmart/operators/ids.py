@@ -38,7 +38,7 @@ def hash_keys(keys: DataFrame, scratch: Scratch) -> HashedKeys:
 def number_rows(rows: DataFrame, order: list, scratch: Scratch) -> DataFrame:
     """Add ``position``, each row's place from 0 in ``order``, without a single-task window.
 
-    The rows are range-sorted and stored; only one count per partition comes to the driver.
+    The rows are range-sorted and stored; only one count per partition is collected.
     """
     ordered = rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS serial")
     stored = scratch.keep(ordered)

@@ -16,7 +16,7 @@ STEPS_PER_JOB = 10
 def pagerank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
-    """``id`` and ``score`` for ``nodes`` (``id``) and ``links`` (``source``, ``target``, ``weight``).
+    """Each node's ``id`` and ``score``, from links of ``source``, ``target`` and ``weight``.
 
     Weights are positive, and a node without links passes its score evenly to all. Iteration ends
     when a step changes no score by more than the share ``tolerance``. Scores sum to 1.
@@ -65,7 +65,7 @@ def _link_follower(shares: DataFrame) -> Callable[[DataFrame], DataFrame]:
     if fits_in_broadcast(shares):
         links = F.broadcast(shares.drop("fan_out"))
         return lambda scores: scores.join(links, "source")
-    return lambda scores: sized_join(shares, scores, ["source"], "fan_out", spread_by=["target"])
+    return lambda scores: sized_join(shares, scores, "source", "fan_out", spread_by=["target"])
 
 
 def _step(scored_links: DataFrame) -> DataFrame:

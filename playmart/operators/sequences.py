@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from playmart.functions.times import HOUR_MS, floor_div
 from playmart.operators.frames import summarize, union_all
+from playmart.warehouse.scratch import materialize
 
 _SLICE = f"{floor_div('ts', HOUR_MS)} AS time_slice"
 
@@ -41,7 +42,7 @@ def periods_of_equal_value(moments: DataFrame, key: str, value: str) -> DataFram
     """
     in_slice = f"OVER (PARTITION BY {key}, time_slice ORDER BY ts)"
     compared = moments.selectExpr("*", _SLICE).selectExpr("*", f"lag({value}) {in_slice} AS before")
-    starts = compared.where(f"before IS DISTINCT FROM {value}")
+    starts = materialize(compared.where(f"before IS DISTINCT FROM {value}"))
 
     # A slice's first row starts a period only if the slice before it ended on another value.
     slices = summarize(

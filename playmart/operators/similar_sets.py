@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame
 
 from playmart.operators.frames import summarize
+from playmart.operators.sizes import on_all_cores
 from playmart.operators.skew import spread_join
 from playmart.warehouse.scratch import Scratch
 
@@ -23,10 +24,10 @@ CROWDED_BUCKET = 50
 def similar_owners(
     holdings: DataFrame, scratch: Scratch, threshold: float = 0.5, min_items: int = 1
 ) -> DataFrame:
-    """``owner_a`` < ``owner_b``, their ``shared`` items and ``similarity``, from ``owner``, ``item``.
+    """``owner_a`` < ``owner_b``, their ``shared`` items and ``similarity``.
 
-    Only owners of at least ``min_items`` distinct items take part, however many they have. The
-    result reads from ``scratch``.
+    ``holdings`` has an ``owner`` and an ``item``. Only owners of at least ``min_items`` distinct
+    items take part, however many they have. The result reads from ``scratch``.
     """
     # Rebalancing keeps an owner's items together, so signatures are nearly complete before their
     # shuffle, but still splits a very large owner over tasks.
@@ -49,7 +50,7 @@ def _band_buckets(holdings: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(1 - RECALL_AT_THRESHOLD) / math.log(miss_per_band))
     least_hashes = ", ".join(f"min(xxhash64(item, band, {n}))" for n in range(HASHES_PER_BAND))
     return summarize(
-        holdings.selectExpr("*", f"explode(sequence(1, {bands})) AS band"),
+        on_all_cores(holdings, "owner").selectExpr("*", f"explode(sequence(1, {bands})) AS band"),
         ["owner", "band"],
         size="count(*)",
         bucket=f"xxhash64(band, {least_hashes})",
@@ -80,7 +81,8 @@ def _pairs(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
 
 def _verify(proposals: DataFrame, holdings: DataFrame, threshold: float) -> DataFrame:
     of_a, of_b = (holdings.selectExpr(f"owner AS owner_{n}", "item") for n in "ab")
-    of_b = spread_join(of_b, proposals.select("owner_b"), ["owner_b"], "left_semi", spread_by=["item"])
+    partners = proposals.select("owner_b").distinct()
+    of_b = spread_join(of_b, partners, ["owner_b"], "left_semi", spread_by=["item"])
     wanted = spread_join(of_a, proposals, ["owner_a"], spread_by=["item"])
     return summarize(
         wanted.join(of_b, ["owner_b", "item"]),

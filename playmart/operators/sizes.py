@@ -17,7 +17,8 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
+def on_all_cores(scan: DataFrame, *by: str) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if estimated_bytes(scan) < cores * SMALLEST_SPLIT_BYTES else scan
+    is_small = estimated_bytes(scan) < cores * SMALLEST_SPLIT_BYTES
+    return scan.repartition(cores, *by) if is_small else scan

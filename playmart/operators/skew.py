@@ -6,7 +6,7 @@ the hot keys' rows over *lanes* themselves and give every lane a copy of the mat
 A lane is a hash of the row's own values, so a retried task sends each row to the same place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +25,21 @@ def lane_count(spark: SparkSession) -> int:
     return min(4 * parallelism(spark), MAX_LANES)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], lanes: int) -> list[int]:
-    """Hashes of the keys that hold more than ``1 / lanes`` of the rows: fewer than ``lanes``.
+def hot_hashes(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
+    """For each list of columns, the hashes of its values that hold more than one lane's share.
 
-    The shares come from a sample. That only decides how work is spread, never what is joined.
+    There are fewer of those than lanes. The shares come from a sample, which only decides how
+    work is spread and never what is joined.
     """
-    hashes = rows.selectExpr(f"{_hash_of(keys)} AS key_hash").sample(PROBE_FRACTION, seed=1)
-    largest = hashes.rollup("key_hash").count().orderBy(F.desc("count")).limit(lanes + 1)
-    counts = dict(largest.collect())
-    total = counts.pop(None, 0)
-    return [key_hash for key_hash, count in counts.items() if count * lanes > total]
+    lanes = lane_count(rows.sparkSession)
+    hashes = rows.sample(PROBE_FRACTION, seed=1).selectExpr(
+        f"posexplode(array({', '.join(map(_hash_of, keys))})) AS (key_no, key_hash)"
+    )
+    counts = hashes.rollup("key_no", "key_hash").count().where("key_no IS NOT NULL")
+    largest = counts.orderBy(F.desc("count")).limit((lanes + 1) * len(keys)).collect()
+    sampled = max((count for _, _, count in largest), default=0)
+    hot = [row for row in largest if row.key_hash is not None and row["count"] * lanes > sampled]
+    return [[row.key_hash for row in hot if row.key_no == n] for n in range(len(keys))]
 
 
 def spread_join(
@@ -52,38 +57,70 @@ def spread_join(
     found and their rows are dealt over lanes by the columns ``spread_by``. ``probe`` is a frame
     that is cheaper to scan than ``left`` and has the same keys hot.
     """
+    if not fits_in_broadcast(right):
+        (hot,) = hot_hashes(left if probe is None else probe, keys)
+        if hot:
+            lanes = _lanes_if_hot(left.sparkSession, keys, hot)
+            return _join_in_lanes(_deal(left, spread_by, lanes), right, keys, how, lanes)
+    return left.join(right, list(keys), how)
+
+
+def merge_and_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    merge: Callable[[DataFrame], DataFrame],
+    spread_by: Sequence[str],
+    probe: DataFrame,
+) -> DataFrame:
+    """``spread_join`` of ``merge(left)``, with one shuffle of ``left`` instead of two.
+
+    ``merge`` folds copies of a row together, as ``distinct`` does, and treats a column that it
+    doesn't know as part of the row. Copies share their key and lane, so they can be merged after
+    the join's own shuffle. Only if ``probe``, which holds the keys and some other columns of
+    ``left``, shows a hot row are copies merged beforehand, within each task.
+    """
     if fits_in_broadcast(right):
-        return left.join(right, list(keys), how)
-    lanes = lane_count(left.sparkSession)
-    hot = hot_key_hashes(left if probe is None else probe, keys, lanes)
-    if not hot:
-        return left.join(right, list(keys), how)
-    lanes_of_key = f"if({one_of(_hash_of(keys), hot)}, {lanes}, 1)"
-    return _join_in_lanes(left, right, keys, how, spread_by, lanes_of_key)
+        return merge(left).join(right, list(keys), how)
+    hot, hot_copies = hot_hashes(probe, keys, probe.columns)
+    lanes = _lanes_if_hot(left.sparkSession, keys, hot)
+    dealt = _deal(left, spread_by, lanes)
+    merged = merge(dealt if hot_copies else dealt.repartition(*keys, "join_lane"))
+    return _join_in_lanes(merged, right, keys, how, lanes)
 
 
 def sized_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, *, spread_by: Sequence[str]
+    links: DataFrame, nodes: DataFrame, key: str, degree: str, *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner join whose sides both have a column ``size``: the left rows of the key.
+    """Join a graph's links to one row per node. Both have the node's number of links, ``degree``.
 
-    Graph algorithms know their nodes' degrees, so they need no probe in each iteration.
+    Iterative algorithms know their degrees, so they need no probe in each step. The nodes go into
+    a hash table per partition, which spares sorting the links again and again.
     """
-    lanes = f"least({size} div {ROWS_PER_LANE} + 1, {MAX_LANES})"
-    return _join_in_lanes(left, right, [*keys, size], "inner", spread_by, lanes)
+    if fits_in_broadcast(nodes):
+        return links.join(nodes.drop(degree), key)
+    lanes = f"least({degree} div {ROWS_PER_LANE} + 1, {MAX_LANES})"
+    dealt = _deal(links, spread_by, lanes)
+    return _join_in_lanes(dealt, nodes, [key, degree], "inner", lanes, hint="shuffle_hash")
+
+
+def _lanes_if_hot(spark: SparkSession, keys: Sequence[str], hot: Sequence[int]) -> str:
+    return f"if({one_of(_hash_of(keys), hot)}, {lane_count(spark)}, 1)"
+
+
+def _deal(rows: DataFrame, spread_by: Sequence[str], lanes: str) -> DataFrame:
+    # Without the coalesce, an inner join would evaluate the hashes once more in a null filter.
+    return rows.selectExpr("*", f"coalesce(pmod({_hash_of(spread_by)}, {lanes}), 0) AS join_lane")
 
 
 def _join_in_lanes(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: Sequence[str],
-    lanes: str,
+    dealt: DataFrame, right: DataFrame, keys: Sequence[str], how: str, lanes: str, hint: str = ""
 ) -> DataFrame:
-    dealt = left.selectExpr("*", f"pmod({_hash_of(spread_by)}, {lanes}) AS join_lane")
     copied = right.selectExpr("*", f"explode(sequence(0L, {lanes} - 1)) AS join_lane")
-    return dealt.join(copied, [*keys, "join_lane"], how).drop("join_lane")
+    joined = dealt.join(copied.hint(hint) if hint else copied, [*keys, "join_lane"], how)
+    return joined.drop("join_lane")
 
 
 def _hash_of(columns: Sequence[str]) -> str:

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 
 from playmart.functions.sql import one_of
-from playmart.operators.frames import small_frame, summarize, union_all
+from playmart.operators.frames import distinct_values, summarize, union_all
 from playmart.star.facts import songplays_per_date
 from playmart.warehouse.loading import lacks_required
 from playmart.warehouse.schema import SONGPLAYS
-from playmart.warehouse.scratch import Scratch
+from playmart.warehouse.scratch import materialize
 from playmart.warehouse.storage import Warehouse
 
-_OFFER = {"ds": "date", "offered_rows": "bigint", "null_rows": "bigint"}
-
 
 def append_dates(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Append each ``ds`` of ``events`` to the fact table, unless it lacks a required value.
@@ -20,20 +18,20 @@ def append_dates(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
     Returns per date the ``offered_rows``, the ``null_rows`` among them, whether the date was
     ``accepted``, and its ``stored_rows`` afterwards.
     """
-    with Scratch(warehouse.spark) as scratch:
-        facts = scratch.keep(songplays_per_date(events, catalog))
-        null_rows = f"count_if({lacks_required(SONGPLAYS)})"
-        offers = summarize(facts, ["ds"], offered_rows="count(*)", null_rows=null_rows).collect()
-        accepted = [offer.ds for offer in offers if offer.null_rows == 0]
-        warehouse.append(SONGPLAYS, facts.where(one_of("ds", accepted)))
+    facts, is_faulty = songplays_per_date(events, catalog), lacks_required(SONGPLAYS)
+    # Catalyst pushes this test down to the scan, so only the faulty plays are shuffled for it.
+    is_refused = one_of("ds", distinct_values(facts.where(is_faulty), "ds"))
+    before = materialize(summarize(warehouse.read(SONGPLAYS), ["ds"], before="count(*)"))
+    warehouse.append(SONGPLAYS, facts.where(f"NOT ({is_refused})"))
 
-    stored = warehouse.read(SONGPLAYS).selectExpr("ds", "true AS stored")
-    every_load = events.select("ds")
+    nulls = f"count_if({is_faulty})"
+    refused = summarize(facts.where(is_refused), ["ds"], refused="count(*)", nulls=nulls)
+    after = summarize(warehouse.read(SONGPLAYS), ["ds"], after="count(*)")
     return summarize(
-        union_all([small_frame(warehouse.spark, _OFFER, offers), stored, every_load]),
+        union_all([events.select("ds").distinct(), before, refused, after]).fillna(0),
         ["ds"],
-        offered_rows="coalesce(sum(offered_rows), 0)",
-        null_rows="coalesce(sum(null_rows), 0)",
-        accepted="coalesce(sum(null_rows), 0) = 0",
-        stored_rows="count(stored)",
+        offered_rows="sum(after - before + refused)",
+        null_rows="sum(nulls)",
+        accepted="sum(nulls) = 0",
+        stored_rows="sum(after)",
     )

@@ -80,7 +80,8 @@ def stored_outcomes(
     """What storage holds for each date that has run: ``status``, ``fact_rows``, ``export_text``."""
     steps = LoadSteps(spark, settings)
     in_range = f"ds BETWEEN {literal(first)} AND {literal(last)}"
-    folders = {day: f"{settings.export_key.format(date=day)}/" for day in dates_between(first, last)}
+    dates = dates_between(first, last)
+    folders = {day: f"{settings.export_key.format(date=day)}/" for day in dates}
     exports = ObjectStore(spark, settings.exports).delivery(*folders.values(), whole_files=True)
     evidence = [
         Ledger(steps.warehouse).states().select("ds", "status"),

@@ -14,20 +14,12 @@ from playmart.session import side_by_side
 from playmart.sources.json_lines import describe_fault, keep_parsed
 from playmart.sources.mapping import read_mapping
 from playmart.sources.store import ObjectStore
-from playmart.star import dimensions
+from playmart.star.dimensions import all_dimensions
 from playmart.star.events import IS_INCOMPLETE, IS_PLAY
 from playmart.star.facts import songplays_per_date
 from playmart.warehouse.export import export_text
 from playmart.warehouse.loading import require_complete
-from playmart.warehouse.schema import (
-    ARTISTS,
-    SONGPLAYS,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    TIME,
-    USERS,
-)
+from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.warehouse.scratch import Scratch
 from playmart.warehouse.storage import Warehouse
 
@@ -95,12 +87,7 @@ class LoadSteps:
 
     def replace_dimensions(self, events: DataFrame, catalog: DataFrame, facts: DataFrame) -> None:
         """Replace the four dimensions, or none of them if one lacks a required value."""
-        offers = [
-            (USERS, dimensions.users(events)),
-            (SONGS, dimensions.songs(catalog)),
-            (ARTISTS, dimensions.artists(catalog)),
-            (TIME, dimensions.time(facts)),
-        ]
+        offers = all_dimensions(events, catalog, facts)
         self.run(require_complete, offers)
         self.run_together(*(partial(self.warehouse.replace, *offer) for offer in offers))
 

@@ -1,4 +1,4 @@
-"""Audits of the keys and references that the warehouse declares but doesn't enforce."""
+"""Audits of the primary and foreign keys that the warehouse declares but doesn't enforce."""
 
 from collections.abc import Mapping
 
@@ -37,7 +37,7 @@ def orphans(facts: DataFrame, known_ids: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that facts refer to but a dimension lacks, with how many facts and when.
 
     ``known_ids`` maps each dimension's name to a frame whose one column holds its ids, under the
-    name of the fact column that refers to them. A null reference is no orphan.
+    name of the fact column that refers to them. A null id is no orphan.
     """
     reports = []
     for dimension, ids in known_ids.items():

@@ -59,7 +59,8 @@ def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
              WHEN kind IN ('A', '[') THEN 'array'
              WHEN kind IN ('t', 'f') THEN 'boolean'
              ELSE 'number' END"""
-    typed = f"zip_with(keys, kinds, (key, kind) -> struct(key AS json_key, {json_type} AS json_type))"
+    typed_key = f"struct(key AS json_key, {json_type} AS json_type)"
+    typed = f"zip_with(keys, kinds, (key, kind) -> {typed_key})"
     keys = shapes.selectExpr("file_key", "records", f"inline(array_distinct({typed}))")
     per_file = summarize(keys, ["json_key", "json_type", "file_key"], records="sum(records)")
     is_mapped = one_of(r"concat('$[\'', json_key, '\']')", paths)
@@ -112,8 +113,9 @@ def _shapes(lines: DataFrame) -> DataFrame:
     of every string. The first character of a value then tells ``"5"`` from ``5``.
     """
     typed = parse_objects(lines.select("file_key", "line"), "map<string, variant>")
+    typed = typed.withColumnRenamed("record", "variants")
     marked = f"if(variants IS NULL, regexp_replace(line, r'{_STRING}', '\"s$1\"'), NULL)"
-    both = parse_objects(typed.withColumnRenamed("record", "variants"), "map<string, string>", marked)
+    both = parse_objects(typed, "map<string, string>", marked)
     letter = "left(replace(schema_of_variant(value), 'BOOLEAN', 't'), 1)"
     return both.selectExpr(
         "file_key",

@@ -67,7 +67,7 @@ def compare_deliveries(events: DataFrame) -> DataFrame:
 
 
 def lateness(events: DataFrame) -> DataFrame:
-    """Per ``ds``, the events and sessions by ``days_late``; negative for a clock that runs ahead."""
+    """Per ``ds``, the events and sessions by ``days_late``; negative if a clock runs ahead."""
     days_late = f"try_cast(unix_date(ds) - {floor_div('ts', DAY_MS)} AS int) AS days_late"
     counts = summarize(
         events, ["ds", days_late], events="count(*)", sessions="count(DISTINCT sessionid)"

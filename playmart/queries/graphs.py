@@ -24,7 +24,8 @@ pairs AS (
     WHERE a.artist != b.artist OR a.song != b.song GROUP BY ALL HAVING count(*) >= 2)
 SELECT artist, song,
        row_number() OVER (
-           PARTITION BY artist, song ORDER BY similarity DESC, other_artist, other_song)::INT AS place,
+           PARTITION BY artist, song
+           ORDER BY similarity DESC, other_artist, other_song)::INT AS place,
        other_artist, other_song, shared_sessions, similarity
 FROM pairs QUALIFY place <= 5"""
 
@@ -43,7 +44,8 @@ reach(artistid, reached) AS (
     UNION
     SELECT artistid, b.artist_id
     FROM reach JOIN names a ON a.artist_id = reached JOIN names b ON b.name = a.name)
-SELECT artistid, min(reached) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY artistid"""
+SELECT artistid, min(reached) AS cluster_id, count(*) AS cluster_size
+FROM reach GROUP BY artistid"""
 
 
 def track_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ loaded AS (
     WHERE EXISTS (FROM staged_songs)
     EXCEPT SELECT day FROM dated WHERE {BLOCKS_LOAD}),
 plays AS (
-    SELECT DISTINCT {EVENT_COLUMNS}, day FROM dated JOIN loaded USING (day) WHERE page = 'NextSong'),
+    SELECT DISTINCT {EVENT_COLUMNS}, day
+    FROM dated JOIN loaded USING (day) WHERE page = 'NextSong'),
 songplays AS (
     SELECT * FROM prior_plays WHERE ds NOT IN (SELECT day FROM loaded)
     UNION ALL {facts_of("plays", "staged_songs", ", p.day")}),

@@ -55,7 +55,7 @@ FROM changes WINDOW listener AS (PARTITION BY userid ORDER BY ts)"""
 
 
 def songs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs dimension after the newer delivery is merged in, with what happened to each song."""
+    """The songs dimension after the newer delivery is merged in, with each song's fate."""
     work = Workspace(spark, data_dir)
     start = partial(merges.merge_songs, work.warehouse, staged_catalog(spark, data_dir))
     _, delivery = side_by_side(spark, [start, work.stage_delivered_songs])
@@ -142,7 +142,8 @@ loads AS (
     SELECT ds, list_reduce(list(DISTINCT copies), lambda a, b: gcd(a, b)) AS times_loaded
     FROM counted GROUP BY ds)
 SELECT * EXCLUDE (copies, copy_no)
-FROM (SELECT *, unnest(range(copies // times_loaded)) AS copy_no FROM counted JOIN loads USING (ds))"""
+FROM (SELECT *, unnest(range(copies // times_loaded)) AS copy_no
+      FROM counted JOIN loads USING (ds))"""
 
 
 def unmatched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +191,6 @@ SELECT songplay_id, start_time, userid, level, songid, artistid, hour(start_time
        dayofweek(start_time)::INT AS weekday,
        (SELECT max(gender) FROM prior_users u WHERE u.userid = p.userid) AS gender,
        song.title, song.year, song.duration,
-       (SELECT min(artist_name) FROM song_catalog WHERE artist_id = p.artistid AND artist_name != '')
-           AS artist_name
+       (SELECT min(artist_name) FROM song_catalog
+        WHERE artist_id = p.artistid AND artist_name != '') AS artist_name
 FROM prior_plays p LEFT JOIN songs USING (songid)"""

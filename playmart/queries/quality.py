@@ -18,8 +18,9 @@ from playmart.sources.datasets import (
     SONG_CATALOG,
     read_dataset,
 )
-from playmart.star.dimensions import star_tables
-from playmart.warehouse.schema import STAR_TABLES
+from playmart.star.dimensions import all_dimensions
+from playmart.star.facts import songplays, start_times
+from playmart.warehouse.schema import SONGPLAYS, STAR_TABLES
 
 SQL_CHECKS = {
     "plays_outside_2018": "SELECT count(*) FROM prior_plays WHERE year(start_time) != 2018",
@@ -50,7 +51,8 @@ violations AS (
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's report: whether each star table has rows, and how many break its rule."""
-    return gate_report(_star(spark, data_dir), Expectations().star_rules())
+    # Of a fact, these rules look only at the start time.
+    return gate_report(_star(spark, data_dir, start_times), Expectations().star_rules())
 
 
 _ROW_COUNTS = " UNION ALL ".join(f"SELECT '{t.name}', count(*) FROM {t.name}" for t in STAR_TABLES)
@@ -146,7 +148,8 @@ judged AS (
            (SELECT count(*) FROM song_catalog c WHERE {same_recording()}) AS matches
     FROM plays p),
 staged AS (
-    SELECT ds, count(*) AS staged_rows, count(*) FILTER (page IS DISTINCT FROM 'NextSong') AS non_plays
+    SELECT ds, count(*) AS staged_rows,
+           count(*) FILTER (page IS DISTINCT FROM 'NextSong') AS non_plays
     FROM listen_events GROUP BY ds)
 SELECT ds, staged_rows, non_plays, staged_rows - non_plays - count(matches) AS repeats,
        count(matches) AS plays, count(*) FILTER (is_old) AS seen_earlier,
@@ -163,7 +166,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_ARRIVAL_PROFILE_SQL = """
 SELECT ds, (ds - epoch_ms(ts)::DATE)::INT AS days_late, count(*) AS events,
-       count(DISTINCT sessionid) AS sessions, count(*) / sum(count(*)) OVER (PARTITION BY ds) AS share
+       count(DISTINCT sessionid) AS sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY ds) AS share
 FROM listen_events GROUP BY ds, days_late"""
 
 
@@ -188,5 +192,8 @@ FROM {table.name}"""
 )
 
 
-def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star_tables(staged_events(spark, data_dir), staged_catalog(spark, data_dir))
+def _star(spark: SparkSession, data_dir: str, build_facts=songplays) -> dict[str, DataFrame]:
+    events, catalog = staged_events(spark, data_dir), staged_catalog(spark, data_dir)
+    facts = build_facts(events, catalog)
+    offers = [(SONGPLAYS, facts), *all_dimensions(events, catalog, facts)]
+    return {table.name: rows for table, rows in offers}

@@ -177,7 +177,8 @@ played AS (
     FROM listen_events WHERE page = 'NextSong')
 SELECT cohort_week, activity_week, ((activity_week - cohort_week) // 7)::INT AS weeks_since,
        count(*) AS cohort_size, count(seen) AS active, count(seen) / count(*) AS retention
-FROM cohorts JOIN weeks ON activity_week >= cohort_week LEFT JOIN played USING (userid, activity_week)
+FROM cohorts JOIN weeks ON activity_week >= cohort_week
+LEFT JOIN played USING (userid, activity_week)
 GROUP BY cohort_week, activity_week"""
 
 

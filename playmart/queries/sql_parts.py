@@ -33,7 +33,9 @@ def facts_of(plays: str, catalog: str, more_columns: str = "") -> str:
 
 def songs_of(catalog: str) -> str:
     """A query for the songs dimension of a catalog."""
-    return f"SELECT DISTINCT song_id AS songid, title, artist_id AS artistid, year, duration FROM {catalog}"
+    return f"""
+    SELECT DISTINCT song_id AS songid, title, artist_id AS artistid, year, duration
+    FROM {catalog}"""
 
 
 STAR = f"""
@@ -79,7 +81,8 @@ def _staging(name: str, archive: str, table: Table, json_key: str) -> str:
               TRY_CAST(raw AS DECIMAL(38,16)), NULL) AS exact,
            if(abs(round(exact)) <= largest, round(exact), NULL) AS whole,
            CASE WHEN strlen(raw) > 256
-                THEN left(raw, len(list_filter(range(1, 257), lambda n: strlen(left(raw, n)) <= 256)))
+                THEN left(raw, len(list_filter(range(1, 257),
+                                               lambda n: strlen(left(raw, n)) <= 256)))
                 ELSE raw END AS cut
     FROM {name}_objects, {name}_columns),
 {name}_rows AS (

@@ -123,7 +123,7 @@ FROM typed GROUP BY 1, 2"""
 
 
 def log_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each date of the month, whether its log files are missing, or unusually small or large."""
+    """For each date of the month, whether its log files are missing or of unusual size."""
     prefixes = {day: DAILY_EVENTS_KEY.format(date=day) for day in MONTH.dates}
     return delivery_report(read_dataset(spark, data_dir, LOG_LINES), prefixes)
 

@@ -86,7 +86,8 @@ WITH {STAR},
 totals AS (
     SELECT title, sum(duration)::DECIMAL(38,0) AS total_duration
     FROM songplays JOIN songs USING (songid) GROUP BY title)
-SELECT row_number() OVER (ORDER BY {TITLE_ORDER})::INT AS place, * FROM totals QUALIFY place <= 10"""
+SELECT row_number() OVER (ORDER BY {TITLE_ORDER})::INT AS place, *
+FROM totals QUALIFY place <= 10"""
 
 
 def export_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,8 @@ pairs AS (
 totals AS (SELECT ranking, group_value, sum(measure)::DOUBLE AS total FROM pairs GROUP BY ALL)
 SELECT ranking,
        row_number() OVER (
-           PARTITION BY ranking ORDER BY total DESC NULLS FIRST, group_value NULLS LAST)::INT AS place,
+           PARTITION BY ranking
+           ORDER BY total DESC NULLS FIRST, group_value NULLS LAST)::INT AS place,
        group_value, total
 FROM totals QUALIFY place <= 10"""
 

@@ -18,7 +18,8 @@ SELECT station_id, station_name, count(*) FILTER (departs) AS num_departures,
        count(*) FILTER (NOT departs) AS num_arrivals
 FROM (SELECT from_station_id, from_station_name, true FROM bike_trips
       UNION ALL
-      SELECT to_station_id, to_station_name, false FROM bike_trips) t(station_id, station_name, departs)
+      SELECT to_station_id, to_station_name, false FROM bike_trips
+     ) t(station_id, station_name, departs)
 WHERE station_id IS NOT NULL GROUP BY station_id, station_name"""
 
 

@@ -10,7 +10,7 @@ from playmart.sources.store import ObjectStore
 from playmart.warehouse.files import escape_glob, input_paths
 from playmart.warehouse.scratch import Scratch
 
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 100_000
 
 
 def in_pieces(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:

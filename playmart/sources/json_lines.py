@@ -81,7 +81,10 @@ def parse_lines(lines: DataFrame, table: Table, paths: Sequence[str] | None = No
     values |= {name: exact_number(raw(name), table.types[name]) for name in numeric}
     typed = texts.selectExpr("*", *(f"{value} AS {quoted(n)}" for n, value in values.items()))
 
-    unreadable = [f"if({quoted(n)} IS NULL AND {raw(n)} != '', {literal(n)}, NULL)" for n in numeric]
+    unreadable = [
+        f"if({quoted(name)} IS NULL AND {raw(name)} != '', {literal(name)}, NULL)"
+        for name in numeric
+    ]
     fault_column = f"coalesce({', '.join([*unreadable, 'cast(NULL AS string)'])}) AS fault_column"
     fault = (
         f"CASE WHEN NOT is_object THEN '{NOT_ONE_OBJECT}'"

@@ -11,8 +11,8 @@ from playmart.functions.times import calendar_parts
 from playmart.operators.copies import distinct_over
 from playmart.operators.frames import summarize
 from playmart.star.events import having, play_rows
-from playmart.star.facts import songplays, start_times
-from playmart.warehouse.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from playmart.warehouse.schema import ARTISTS, SONGS, TIME, USERS
+from playmart.warehouse.table import Table
 
 USER_COLUMNS = ("userid", "firstname AS first_name", "lastname AS last_name", "gender", "level")
 SONG_COLUMNS = ("song_id AS songid", "title", "artist_id AS artistid", "year", "duration")
@@ -46,15 +46,16 @@ def time(facts: DataFrame, *keep: str) -> DataFrame:
     return facts.selectExpr("start_time", *parts, *keep)
 
 
-def star_tables(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The rows that a load of ``events`` and ``catalog`` would offer to each star table."""
-    return {
-        SONGPLAYS.name: songplays(events, catalog),
-        USERS.name: users(events),
-        SONGS.name: songs(catalog),
-        ARTISTS.name: artists(catalog),
-        TIME.name: time(start_times(events, catalog)),
-    }
+def all_dimensions(
+    events: DataFrame, catalog: DataFrame, facts: DataFrame
+) -> list[tuple[Table, DataFrame]]:
+    """Each dimension table with the rows that a load would offer to it."""
+    return [
+        (USERS, users(events)),
+        (SONGS, songs(catalog)),
+        (ARTISTS, artists(catalog)),
+        (TIME, time(facts)),
+    ]
 
 
 def best_artist_rows(catalog: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
 """The play fact: distinct plays, matched to the catalog and given a key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from playmart.functions.times import whole_second
 from playmart.operators.copies import FINGERPRINT, repeat_rows, with_fingerprint
 from playmart.operators.frames import summarize
-from playmart.operators.skew import spread_join
-from playmart.star.events import EVENT_COLUMNS, RECORDING, distinct_events, having, play_rows
+from playmart.operators.skew import merge_and_join
+from playmart.star.events import EVENT_COLUMNS, RECORDING, having, play_rows
 
 START_TIME = whole_second("ts")
 
 # The key is a hash of session and second. It is null if either is, and it isn't unique.
 SONGPLAY_ID = f"md5(concat(cast(sessionid AS string), cast({START_TIME} AS string)))"
 
-PLAY_COLUMNS = (*RECORDING, "ts", "userid", "level", "sessionid", "location", "useragent")
+PLAY_COLUMNS = ("userid", "level", "sessionid", "location", "useragent")
 CATALOG_IDS = ("song_id AS songid", "artist_id AS artistid")
 FACT_COLUMNS = (
     f"{SONGPLAY_ID} AS songplay_id",
@@ -40,26 +40,43 @@ def catalog_recordings(catalog: DataFrame, *attributes: str) -> DataFrame:
     return summarize(complete, [*keys, *attributes], copies="count(*)")
 
 
-def match_catalog(
+def join_distinct_plays(
     plays: DataFrame,
-    catalog: DataFrame,
-    attributes: Sequence[str] = CATALOG_IDS,
-    *,
-    spread_by: Sequence[str] = ("ts",),
-    probe: DataFrame | None = None,
+    recordings: DataFrame,
+    keep: Sequence[str],
+    how: str = "left",
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
 ) -> DataFrame:
-    """One row per play and catalog row of the same recording, or one unmatched row.
-
-    Adds the catalog's ``attributes`` and ``matched``. Text compares exactly; nulls never match.
-    """
-    recordings = catalog_recordings(catalog, *attributes)
-    joined = spread_join(plays, recordings, RECORDING, "left", spread_by=spread_by, probe=probe)
+    """Each distinct play's recording, ``ts`` and columns ``keep``, joined to ``recordings``."""
+    return merge_and_join(
+        with_fingerprint(plays, [*RECORDING, "ts", *keep], EVENT_COLUMNS),
+        recordings,
+        RECORDING,
+        how,
+        merge=merge,
+        spread_by=FINGERPRINT,
+        probe=plays.select(*RECORDING, "ts"),
+    ).drop(*FINGERPRINT)
+
+
+def one_row_per_match(joined: DataFrame) -> DataFrame:
+    """Unfold a left join to ``catalog_recordings``: a row per catalog row, or one unmatched row."""
     counted = joined.selectExpr(
         "* EXCEPT (copies)", "copies IS NOT NULL AS matched", "coalesce(copies, 1) AS copies"
     )
     return repeat_rows(counted, "copies")
 
 
+def matched_plays(events: DataFrame, catalog: DataFrame, *keep: str) -> DataFrame:
+    """The rows from which ``FACT_COLUMNS`` are selected, with ``matched`` and the columns ``keep``.
+
+    A play matches the catalog rows of its recording. Text compares exactly; nulls never match.
+    """
+    recordings = catalog_recordings(catalog, *CATALOG_IDS)
+    joined = join_distinct_plays(play_rows(events), recordings, [*PLAY_COLUMNS, *keep])
+    return one_row_per_match(joined)
+
+
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The nine fact columns for all plays. Equal events count once, whatever their ``ds``."""
     return matched_plays(events, catalog).selectExpr(*FACT_COLUMNS)
@@ -78,21 +95,17 @@ def songplays_on_first_date(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     An event that came only in undated files takes the date of its own clock.
     """
-    rows = play_rows(events)
-    identified = with_fingerprint(rows, [*PLAY_COLUMNS, "ds"], EVENT_COLUMNS)
-    plays = summarize(identified, [*PLAY_COLUMNS, *FINGERPRINT], ds="min(ds)")
+    joined = join_distinct_plays(
+        play_rows(events),
+        catalog_recordings(catalog, *CATALOG_IDS),
+        [*PLAY_COLUMNS, "ds"],
+        merge=lambda rows: summarize(rows, rows.drop("ds").columns, ds="min(ds)"),
+    )
     load_date = f"coalesce(ds, cast({START_TIME} AS date)) AS ds"
-    return match_catalog(plays, catalog, probe=rows).selectExpr(*FACT_COLUMNS, load_date)
+    return one_row_per_match(joined).selectExpr(*FACT_COLUMNS, load_date)
 
 
 def start_times(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Just the ``start_time`` of every row of ``songplays``, for a much narrower shuffle."""
-    rows = play_rows(events)
-    plays = distinct_events(rows, *RECORDING, "ts")
-    return match_catalog(plays, catalog, (), probe=rows).selectExpr(f"{START_TIME} AS start_time")
-
-
-def matched_plays(events: DataFrame, catalog: DataFrame, *keep: str) -> DataFrame:
-    """The rows from which ``FACT_COLUMNS`` are selected, with the event columns ``keep``."""
-    rows = play_rows(events)
-    return match_catalog(distinct_events(rows, *PLAY_COLUMNS, *keep), catalog, probe=rows)
+    joined = join_distinct_plays(play_rows(events), catalog_recordings(catalog), keep=[])
+    return one_row_per_match(joined).selectExpr(f"{START_TIME} AS start_time")

@@ -10,8 +10,15 @@ from playmart.functions.numbers import greatest_common_divisor
 from playmart.functions.sql import literal, one_of
 from playmart.operators.copies import FINGERPRINT, repeat_rows, with_fingerprint
 from playmart.operators.frames import summarize, union_all
+from playmart.operators.skew import spread_join
 from playmart.star.events import IS_INCOMPLETE, RECORDING
-from playmart.star.facts import FACT_COLUMNS, match_catalog, matched_plays
+from playmart.star.facts import (
+    CATALOG_IDS,
+    FACT_COLUMNS,
+    catalog_recordings,
+    matched_plays,
+    one_row_per_match,
+)
 from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS
 from playmart.warehouse.storage import Warehouse
 
@@ -27,6 +34,7 @@ REMATCHABLE_SONGPLAYS = replace(
         "first_match": "string",
     },
     partition_by="first_match",
+    few_partitions_per_write=True,
 )
 
 
@@ -49,8 +57,10 @@ def rematch(warehouse: Warehouse, newer_catalog: DataFrame) -> None:
     """
     missed = warehouse.read(REMATCHABLE_SONGPLAYS).where("first_match = 'missed'")
     waiting = missed.where("NOT rematched").drop("songid", "artistid", "rematched")
-    tried = match_catalog(waiting, newer_catalog, spread_by=["songplay_id"])
-    updated = union_all([missed.where("rematched"), tried.withColumnRenamed("matched", "rematched")])
+    recordings = catalog_recordings(newer_catalog, *CATALOG_IDS)
+    joined = spread_join(waiting, recordings, RECORDING, "left", spread_by=["songplay_id"])
+    tried = one_row_per_match(joined).withColumnRenamed("matched", "rematched")
+    updated = union_all([missed.where("rematched"), tried])
     warehouse.replace_partitions(REMATCHABLE_SONGPLAYS, updated)
 
 

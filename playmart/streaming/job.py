@@ -11,7 +11,7 @@ journaled but not marked as applied is applied again before a new one starts.
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from typing import NoReturn
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,7 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -82,7 +83,7 @@ class StreamJob(ABC):
         schema = self._changes.selectExpr("*", "0 AS pass_no").schema
         return self.spark.read.schema(schema).parquet(self._journal)
 
-    def replace_once(self, table: Table, rows: DataFrame, covering: Iterable = ()) -> None:
+    def replace_once(self, table: Table, rows: DataFrame, covering: Collection = ()) -> None:
         """Store ``rows``, which add this pass to the table's own rows, exactly once.
 
         They are first written ahead to the checkpoint. If the pass is applied again, the table

@@ -21,6 +21,7 @@ REFUSED_FILES = Table(
     "refused_files",
     {"file_key": "string", "reason": "string", "pass_no": "int"},
     partition_by="pass_no",
+    few_partitions_per_write=True,
 )
 
 
@@ -34,7 +35,9 @@ class LogFilesJob(StreamJob):
 
     journal_partitions = ("ds",)
 
-    def __init__(self, source: DataFrame, warehouse: Warehouse, checkpoint: str, paths: Sequence[str]):
+    def __init__(
+        self, source: DataFrame, warehouse: Warehouse, checkpoint: str, paths: Sequence[str]
+    ):
         self.paths = paths
         super().__init__(source, warehouse, checkpoint)
 

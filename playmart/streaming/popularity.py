@@ -17,7 +17,9 @@ TITLE_TOTALS = Table("title_totals", {"title": "string", "total_duration": TOTAL
 class SongPopularityJob(StreamJob):
     """Adds each new play to ``title_totals``, and refreshes ``songpopularity`` from those."""
 
-    def __init__(self, source: DataFrame, warehouse: Warehouse, checkpoint: str, catalog: DataFrame):
+    def __init__(
+        self, source: DataFrame, warehouse: Warehouse, checkpoint: str, catalog: DataFrame
+    ):
         super().__init__(source, warehouse, checkpoint)
         self.catalog = catalog
 

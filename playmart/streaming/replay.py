@@ -36,8 +36,10 @@ def replay_events(
 ) -> None:
     """Let staged events arrive in ``ds`` order, and catch the job up after each instalment."""
     spark = warehouse.spark
+    # Spark may still upload state snapshots after a query has stopped, so the checkpoint is kept.
+    checkpoint = Scratch(spark).new_path("checkpoint")
     with Scratch(spark) as scratch:
-        landing, checkpoint = scratch.new_path("landing"), scratch.new_path("checkpoint")
+        landing = scratch.new_path("landing")
         scratch.make_folder(landing)
         parts = {scratch.new_path(): part for part in split_by_date(events, instalments)}
         side_by_side(spark, [partial(part.write.parquet, path) for path, part in parts.items()])
@@ -49,7 +51,7 @@ def replay_events(
 def replay_files(
     archive: DataFrame, warehouse: Warehouse, new_job: JobFactory, instalments: int = INSTALMENTS
 ) -> None:
-    """Let a line archive's files arrive in key order, and catch the job up after each instalment."""
+    """Let archived files arrive in key order, and catch the job up after each instalment."""
     with Scratch(warehouse.spark) as scratch:
         landing = ObjectStore(warehouse.spark, scratch.new_path("landing"))
         checkpoint = scratch.new_path("checkpoint")

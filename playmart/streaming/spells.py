@@ -37,7 +37,11 @@ class ListeningSpellsJob(StreamJob):
 
     def apply(self, changes: DataFrame) -> None:
         single_plays = changes.selectExpr(
-            "userid", "ts AS start_ts", "ts AS end_ts", "1L AS plays", "coalesce(length, 0) AS seconds"
+            "userid",
+            "ts AS start_ts",
+            "ts AS end_ts",
+            "1L AS plays",
+            "coalesce(length, 0) AS seconds",
         )
         stored = self.warehouse.read(LISTENING_SPELLS)
         played = distinct_values(changes, week_no("ts"))

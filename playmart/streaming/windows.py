@@ -33,7 +33,10 @@ PLAY_WINDOWS = Table(
     partition_by="week_no",
 )
 SET_ASIDE_PLAYS = Table(
-    "set_aside_plays", {**LISTEN_EVENTS.columns, "pass_no": "int"}, partition_by="pass_no"
+    "set_aside_plays",
+    {**LISTEN_EVENTS.columns, "pass_no": "int"},
+    partition_by="pass_no",
+    few_partitions_per_write=True,
 )
 
 
@@ -71,7 +74,7 @@ class PlayWindowsJob(StreamJob):
         )
         starts = f"explode(sequence(slide - {WINDOW_MS - SLIDE_MS}, slide, {SLIDE_MS})) AS start"
         added = slides.selectExpr("*", starts).selectExpr(
-            f"{whole_second('start')} AS window_start", "level", "plays", "seconds", week_no("start")
+            f"{whole_second('start')} AS window_start", "* EXCEPT (slide, start)", week_no("start")
         )
         touched = one_of("week_no", distinct_values(added, "week_no"))
         windows = summarize(

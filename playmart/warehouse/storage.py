@@ -1,6 +1,6 @@
 """A warehouse is a folder with one Parquet table in each subfolder."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -67,7 +67,7 @@ class Warehouse:
         writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path(table))
 
-    def replace_partitions(self, table: Table, rows: DataFrame, covering: Iterable = ()) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, covering: Collection = ()) -> None:
         """Replace the partitions in which ``rows`` fall, and empty the others of ``covering``.
 
         Spark stages the new files and swaps them in only when the job commits. So ``rows`` may
@@ -79,7 +79,7 @@ class Warehouse:
             for value in covering
             if f"{table.partition_by}={value}" in stored
         }
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(table, rows, covering).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
         # An old file that is still there shows that its partition got no new rows.
         stale = [value for value, old in old_files.items() if old and self._files.exists(old)]
@@ -122,12 +122,14 @@ class Warehouse:
                 raise
             return table.types
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, table: Table, rows: DataFrame, covering: Collection = ()) -> DataFrameWriter:
         rows = conform(table, rows)
         if table.partition_by is None:
             return rows.write
-        # Rebalancing gives small partitions one file each and splits large ones over tasks.
-        return rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
+        if not table.few_partitions_per_write and len(covering) != 1:
+            # Rebalancing gives small partitions one file each and splits large ones over tasks.
+            rows = rows.hint("rebalance", table.partition_by)
+        return rows.write.partitionBy(table.partition_by)
 
     def _partition_path(self, table: Table, value: object) -> str:
         return f"{self.path(table)}/{table.partition_by}={value}"

@@ -17,7 +17,8 @@ class Table:
 
     ``columns`` maps names to Spark SQL types. ``varchar(n)`` is stored as a string of at most
     ``n`` UTF-8 bytes. ``required`` columns refuse nulls. ``key`` is informational: it is audited,
-    never enforced.
+    never enforced. Rows are regrouped by ``partition_by`` before they are written, unless there
+    are ``few_partitions_per_write``.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Table:
     required: tuple[str, ...] = ()
     key: str | None = None
     partition_by: str | None = None
+    few_partitions_per_write: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -53,4 +55,5 @@ class Table:
 
     def rewritable(self) -> "Table":
         """The same table kept in one partition, which ``Warehouse.rewrite`` swaps as a whole."""
-        return replace(self.with_columns(**{EDITION: "string"}), partition_by=EDITION)
+        extended = self.with_columns(**{EDITION: "string"})
+        return replace(extended, partition_by=EDITION, few_partitions_per_write=True)

@@ -11,6 +11,9 @@ from playmart.warehouse.scratch import Scratch
 from playmart.warehouse.storage import Warehouse
 from tests.made_up import write_odd_datasets
 
+# Plans are many and inputs tiny, so quick compilation beats thorough compilation.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
-            # Plans are many and inputs tiny, so quick compilation beats thorough compilation.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -178,7 +178,7 @@ class _Maker(random.Random):
             "null",
             "gave up",
             '{"status": 2147483648, "ts": "noon"}',
-            '{"userId": true, "Ts": [1], "trial": {"arm": 1, "arm": 2}, "k\\u00e9y": "5", "n": null}',
+            '{"userId": true, "Ts": [1], "trial": {"a": 1, "a": 2}, "k\\u00e9y": "5", "n": null}',
         ]
         return files
 
@@ -226,7 +226,8 @@ class _Maker(random.Random):
 
     def trips(self) -> list[dict]:
         def trip() -> dict:
-            row = {"trip_id": self.randrange(9), "start_time": self.moment(), "end_time": self.moment()}
+            row = {"trip_id": self.randrange(9)}
+            row |= {"start_time": self.moment(), "end_time": self.moment()}
             for end in ("from", "to"):
                 row[f"{end}_station_id"] = self.skewed(BIG_ID, range(6))
                 row[f"{end}_station_name"] = self.choice(["Quay", "quay", ""])

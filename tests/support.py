@@ -35,6 +35,12 @@ def play(**values) -> dict:
     return usual | {"artist": "Ann", "song": "Alpha", "length": 200, "ds": november(1)} | values
 
 
+def song(**values) -> dict:
+    """The catalog row that ``play()`` matches, with some values replaced."""
+    ids = {"song_id": "s1", "artist_id": "a1"}
+    return ids | {"title": "Alpha", "artist_name": "Ann", "duration": 200} | values
+
+
 def log_line(event: Mapping) -> str:
     """An event as the app logs it."""
     return json.dumps({EVENT_KEYS[name]: value for name, value in event.items() if name != "ds"})

@@ -1,4 +1,4 @@
-"""The command line, from raw files to exports. The files are made up, one line broken on purpose."""
+"""The command line, from raw files to exports. The files are made up, and one is spoiled."""
 
 import json
 
@@ -7,15 +7,13 @@ import pytest
 from playmart.cli import main
 from playmart.sources.datasets import LISTEN_EVENTS
 from tests.made_up import write_parquet
-from tests.support import EVENT_PATHS, log_line, play, write_lines
-
-SONG = {"song_id": "s1", "artist_id": "a1", "title": "Alpha", "artist_name": "Ann", "duration": 200}
+from tests.support import EVENT_PATHS, log_line, play, song, write_lines
 
 
 @pytest.fixture
 def command(spark, tmp_path, capsys):
     write_lines(tmp_path / "in/log_json_path.json", [json.dumps({"jsonpaths": EVENT_PATHS})])
-    write_lines(tmp_path / "in/song_data/songs.json", [json.dumps(SONG)])
+    write_lines(tmp_path / "in/song_data/songs.json", [json.dumps(song())])
     write_lines(tmp_path / "in/log_data/2018/11/2018-11-01-events.json", [log_line(play())])
     write_lines(tmp_path / "in/log_data/2018/11/2018-11-02-events.json", ["{}", "{"])
     settings = {
@@ -38,10 +36,12 @@ def test_a_day_in_the_life_of_a_warehouse(command):
     assert "songplays.has_rows" in command("check", status=1)
     assert "Alpha" in command("daily", "2018-11-01")
     assert "passed" in command("check")
-    assert "2018-11-02 load_failed" in command("backfill", "2018-11-01", "2018-11-02", "--resume", status=1)
+    resumed = command("backfill", "2018-11-01", "2018-11-02", "--resume", status=1)
+    assert "2018-11-02 load_failed" in resumed and "2018-11-01" not in resumed
 
     command("load", "users", "SELECT userid + 1 FROM users", "--columns", "userid", "--append")
-    assert "listeners: nonzero (2)" in command("check", "--sql", "listeners", "SELECT count(*) FROM users", status=1)
+    own_check = ["--sql", "listeners", "SELECT count(*) FROM users"]
+    assert "listeners: nonzero (2)" in command("check", *own_check, status=1)
     assert "s1" in command("preview", "songplays")
     assert "users_2018-11-01" in command("export", "users", "2018-11-01")
     assert "exists" in command("export", "users", "2018-11-01", status=1)
@@ -58,7 +58,8 @@ def test_a_streaming_job_catches_up_and_returns(command, spark, tmp_path):
     write_parquet(tmp_path / "landing/events.parquet", LISTEN_EVENTS, [play()])
     folders = ["--landing", str(tmp_path / "landing"), "--checkpoint", str(tmp_path / "checkpoint")]
     command("stream", "listeners", *folders)
-    assert spark.read.parquet(str(tmp_path / "warehouse/listener_state")).first().last_song == "Alpha"
+    state = spark.read.parquet(str(tmp_path / "warehouse/listener_state"))
+    assert state.first().last_song == "Alpha"
 
 
 def test_a_ready_made_query_writes_its_result(spark, odd_dir, tmp_path):

@@ -14,7 +14,8 @@ RECORDS = Table("records", {"name": "varchar(4)", "small": "int", "big": "bigint
 def parse(spark):
     def parsed(lines: list[str], paths: list[str] | None = None) -> list[tuple]:
         rows = small_frame(spark, {"n": "int", "line": "string"}, list(enumerate(lines)))
-        result = parse_lines(rows, RECORDS, paths).select("n", *RECORDS.columns, "fault", "fault_column")
+        columns = ["n", *RECORDS.columns, "fault", "fault_column"]
+        result = parse_lines(rows, RECORDS, paths).select(columns)
         return [tuple(row)[1:] for row in sorted(result.collect())]
 
     return parsed
@@ -45,8 +46,9 @@ def test_numbers_beyond_a_double_keep_their_digits(parse):
 
 
 def test_a_line_must_be_exactly_one_object(parse):
-    lines = ['{"name": "a', "{}{}", "{},{}", "{} x", "{}]}", "[{}]", "null", "5", '""', "plain text"]
-    lines += ["{'name': 'a'}", '{"big": NaN}', '{"big": 01}', '{"big": 1,}', '{"name": "a\\q,"big": 1}']
+    lines = ['{"name": "a', "{}{}", "{},{}", "{} x", "{}]}", "[{}]", "null", "5", '""', "words"]
+    lines += ["{'name': 'a'}", '{"big": NaN}', '{"big": 01}', '{"big": 1,}']
+    lines += ['{"name": "a\\q,"big": 1}']
     lines += ['{1: 2, "big": 1.00000000000000000001}', '{"big": 01.00000000000000000001}', "\xa0"]
     assert parse(lines) == [(None, None, None, NOT_ONE_OBJECT, None)] * len(lines)
 

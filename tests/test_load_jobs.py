@@ -19,7 +19,16 @@ from playmart.plans.settings import LoadSettings
 from playmart.plans.steps import LoadSteps
 from playmart.warehouse.schema import CORE_TABLES, SONG_POPULARITY, SONGPLAYS, SONGS, STAR_TABLES
 from playmart.warehouse.storage import Warehouse
-from tests.support import EVENT_PATHS, bag, file_states, log_line, millis, november, play, write_lines
+from tests.support import (
+    EVENT_PATHS,
+    bag,
+    file_states,
+    log_line,
+    millis,
+    november,
+    play,
+    write_lines,
+)
 
 CATALOG = [
     {"song_id": "s1", "artist_id": "a1", "title": "Alpha", "artist_name": "Ann", "duration": 200.4},
@@ -184,10 +193,11 @@ def test_a_reload_changes_exactly_the_accepted_dates(spark, tmp_path, scratch):
     write_lines(log_file(settings, 2, "log_resent"), [log_line(play(**GAMMA))])
     write_lines(log_file(settings, 4, "log_resent"), [])
 
+    reason = "not_one_object in log_resent/2018/11/2018-11-01-events.json"
     for _ in range(2):
         report = reload_dates(spark, settings, "log_resent/")
         assert report.replaced == [november(2), november(4)]
-        assert report.refused == {FIRST: "not_one_object in log_resent/2018/11/2018-11-01-events.json"}
+        assert report.refused == {FIRST: reason}
         rows_per_day = steps.warehouse.read(SONGPLAYS).selectExpr("day(ds)")
         assert bag(rows_per_day) == {(1,): 5, (2,): 1, (7,): 1}
 

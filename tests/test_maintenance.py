@@ -4,9 +4,7 @@ from playmart.queries.maintenance import fuzzy_catalog_match
 from playmart.sources.datasets import LISTEN_EVENTS, PRIOR_PLAYS, SONG_CATALOG, read_dataset
 from playmart.star import merges, repairs
 from playmart.warehouse.schema import SONGPLAYS
-from tests.support import bag, duck, edits_between, file_states, frame, november, play
-
-ALPHA = {"song_id": "s1", "artist_id": "a1", "title": "Alpha", "artist_name": "Ann", "duration": 200}
+from tests.support import bag, duck, edits_between, file_states, frame, november, play, song
 
 
 def test_a_late_or_repeated_batch_does_not_undo_a_newer_play(warehouse):
@@ -19,7 +17,7 @@ def test_a_late_or_repeated_batch_does_not_undo_a_newer_play(warehouse):
 
 def test_merging_a_delivery_again_changes_no_song(warehouse):
     for _ in range(2):
-        merges.merge_songs(warehouse, frame(warehouse.spark, SONG_CATALOG, [ALPHA]))
+        merges.merge_songs(warehouse, frame(warehouse.spark, SONG_CATALOG, [song()]))
     songs = warehouse.read(merges.CURRENT_SONGS).select("songid", "year", "action")
     assert bag(songs) == bag([("s1", None, "unchanged")])
 
@@ -27,11 +25,11 @@ def test_merging_a_delivery_again_changes_no_song(warehouse):
 def test_a_rematch_rewrites_only_unmatched_plays_and_only_once(warehouse):
     spark, table = warehouse.spark, repairs.REMATCHABLE_SONGPLAYS
     events = frame(spark, LISTEN_EVENTS, [play(song=title) for title in ("Alpha", "Beta", "Gamma")])
-    repairs.store_rematchable(warehouse, events, frame(spark, SONG_CATALOG, [ALPHA | {"song_id": None}]))
+    repairs.store_rematchable(warehouse, events, frame(spark, SONG_CATALOG, [song(song_id=None)]))
     found = file_states(f"{warehouse.path(table)}/first_match=found")
-    beta = ALPHA | {"title": "Beta", "song_id": "s2"}
+    beta = song(title="Beta", song_id="s2")
     for _ in range(2):
-        repairs.rematch(warehouse, frame(spark, SONG_CATALOG, [ALPHA, beta, beta]))
+        repairs.rematch(warehouse, frame(spark, SONG_CATALOG, [song(), beta, beta]))
         stored = warehouse.read(table).select("songid", "rematched")
         assert bag(stored) == {(None, False): 2, ("s2", True): 2}
     assert found and file_states(f"{warehouse.path(table)}/first_match=found") == found

@@ -85,8 +85,8 @@ def test_held_out_cancellers_get_higher_risks(spark, month):
     )
     assert bag(scored.drop(columns="risk").itertuples(index=False)) == bag(expected.fetchall())
     assert scored.risk.between(0, 1).all()
-    held_out = scored[scored.held_out]
-    assert share_ranked_higher(held_out.risk[held_out.cancelled], held_out.risk[~held_out.cancelled]) > 0.7
+    risks = scored[scored.held_out].groupby("cancelled").risk
+    assert share_ranked_higher(risks.get_group(True), risks.get_group(False)) > 0.7
 
 
 def test_outcomes_of_held_out_listeners_are_not_learned(spark):
@@ -150,7 +150,8 @@ def test_flow_rank_is_the_fixed_point_on_odd_rows(spark, odd_dir):
             flow[index[tuple(next_track)], index[tuple(track)]] += 1
     flow[:, flow.sum(axis=0) == 0] = 1
     flow /= flow.sum(axis=0)
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * flow, np.full(len(index), 0.15 / len(index)))
+    even_share = np.full(len(index), 0.15 / len(index))
+    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * flow, even_share)
 
     scores = {row[:2]: row.score for row in graphs.track_flow_rank(spark, odd_dir).collect()}
     assert scores == pytest.approx({track: exact[n] for track, n in index.items()}, rel=1e-7)
@@ -158,7 +159,8 @@ def test_flow_rank_is_the_fixed_point_on_odd_rows(spark, odd_dir):
 
 def test_most_of_a_listeners_artists_lie_in_one_of_many_scenes(spark, data_root):
     folder = str(data_root / "sf0.01")
-    scenes = graphs.artist_scenes(spark, folder).toPandas().set_index("artist", verify_integrity=True)
+    scenes = graphs.artist_scenes(spark, folder).toPandas().set_index("artist")
+    assert scenes.index.is_unique
     links = duck(folder).sql(
         """
         SELECT DISTINCT userid, artist FROM listen_events

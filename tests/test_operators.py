@@ -89,7 +89,8 @@ def test_group_and_measure_may_come_from_either_side(numbers, group, measure):
     for sale, good in product(sales, goods):
         if sale["key"] is not None and sale["key"] == good["key"]:
             totals[(sale | good)[group]] += (sale | good)[measure] or 0
-    fact, dimension = (numbers(" ".join(t[0]), (tuple(r.values()) for r in t)) for t in (sales, goods))
+    fact = numbers("key shop paid", (tuple(sale.values()) for sale in sales))
+    dimension = numbers("key brand price", (tuple(good.values()) for good in goods))
     ranking = top_groups(fact, dimension, "key", group, measure, size=3)
     expected = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0] or 9))[:3]
     assert bag(ranking) == bag((place, *entry) for place, entry in enumerate(expected, start=1))
@@ -97,7 +98,7 @@ def test_group_and_measure_may_come_from_either_side(numbers, group, measure):
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_the_edit_distance_join_misses_no_pair(spark, max_edits):
-    texts = ["".join(letters) for size in range(7) for letters in product("a\U0001f3b5", repeat=size)]
+    texts = ["".join(word) for size in range(7) for word in product("a\U0001f3b5", repeat=size)]
     left, right = (small_frame(spark, {name: "string"}, [(t,) for t in texts]) for name in "ab")
     pairs = join_within_edits(left, right, [], "a", "b", max_edits).distinct()
     expected = ((a, b, edits_between(a, b)) for a, b in product(texts, texts))
@@ -108,7 +109,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     links = [(n, n + 1) for n in range(100)] + [(200, n) for n in range(201, 260)]
     links += [(300, 301), (301, 300), (400, 400)]
     members = defaultdict(set)
-    for node, component in connected_components(small_frame(spark, {"a": "int", "b": "int"}, links)).collect():
+    graph = small_frame(spark, {"a": "int", "b": "int"}, links)
+    for node, component in connected_components(graph).collect():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(101)), set(range(200, 260)), {300, 301}]
 
@@ -166,13 +168,14 @@ def test_closest_items_are_exact_with_giant_baskets(numbers, scratch, monkeypatc
 
 def test_splitting_crowded_buckets_loses_no_similar_pair(numbers, scratch, monkeypatch):
     rng = random.Random(4)
-    sets = [{0, 1, 2, *rng.sample(range(owner % 5 * 20, owner % 5 * 20 + 16), 9)} for owner in range(60)]
+    pools = [range(start, start + 16) for start in range(0, 100, 20)]
+    sets = [{0, 1, 2, *rng.sample(pools[owner % 5], 9)} for owner in range(60)]
     true_pairs = bag(
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(range(60), 2)
         if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
     )
-    holdings = numbers("owner item", ((owner, i) for owner, items in enumerate(sets) for i in items))
+    holdings = numbers("owner item", ((n, item) for n, own in enumerate(sets) for item in own))
     found = bag(similar_sets.similar_owners(holdings, scratch))
     assert found <= true_pairs and found.total() >= 0.95 * true_pairs.total() > 50
 

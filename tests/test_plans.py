@@ -8,11 +8,12 @@ from playmart.plans.settings import LoadSettings
 from playmart.plans.steps import LoadSteps
 from playmart.queries import maintenance, quality, reports, staging, star
 from playmart.queries.workspace import staged_catalog, staged_events
-from playmart.sources.datasets import PRIOR_PLAYS, read_dataset
+from playmart.sources.datasets import LISTEN_EVENTS, PRIOR_PLAYS, read_dataset
+from playmart.star.facts import songplays
 from playmart.star.popularity import song_popularity
 from playmart.warehouse.loading import lacks_required
 from playmart.warehouse.schema import SONGPLAYS
-from tests.support import final_plan, november
+from tests.support import bag, final_plan, frame, november, play
 
 
 @pytest.fixture(scope="module")
@@ -47,10 +48,27 @@ def test_rankings_are_cut_before_they_are_shuffled(session, odd_dir):
 
 
 def test_telling_events_apart_shuffles_none_of_their_unused_text(session, odd_dir):
-    shuffles = re.findall("Exchange hashpartitioning.*", final_plan(star.dim_time(session, odd_dir)))
+    plan = final_plan(star.dim_time(session, odd_dir))
+    shuffles = re.findall("Exchange hashpartitioning.*", plan)
     assert shuffles and not any("useragent" in shuffle for shuffle in shuffles)
 
 
+def test_plays_cross_one_shuffle_on_their_way_into_the_fact(session, data_root):
+    plan = final_plan(star.dim_time(session, str(data_root / "sf0.01")))
+    assert len(re.findall("Exchange hashpartitioning.*join_lane", plan)) == 2
+    assert not re.search("Exchange hashpartitioning.*fingerprint", plan)
+
+
+def test_a_flood_of_copies_is_merged_before_it_is_shuffled(session, data_root):
+    folder = str(data_root / "sf0.01")
+    events, catalog = staged_events(session, folder), staged_catalog(session, folder)
+    one_more = frame(session, LISTEN_EVENTS, [play()])
+    flood = one_more.selectExpr("*", "explode(sequence(1, 10000)) AS copy").drop("copy")
+    facts = songplays(events.union(flood), catalog)
+    assert re.search("Exchange hashpartitioning.*fingerprint", final_plan(facts))
+    assert bag(facts) == bag(songplays(events.union(one_more), catalog))
+
+
 def test_scans_are_pruned_and_filtered(session, odd_dir):
     plan = final_plan(reports.active_listeners(session, odd_dir))
     assert "ReadSchema: struct<level:string,page:string,ts:bigint,userid:bigint>" in plan

@@ -15,7 +15,7 @@ from tests.support import bag, november
 @pytest.fixture
 def star(spark):
     def table(types: dict, *rows):
-        return small_frame(spark, types, [row if isinstance(row, tuple) else (row,) for row in rows])
+        return small_frame(spark, types, rows if len(types) > 1 else list(zip(rows)))
 
     days = ["2018-10-28", "2018-10-29", "2018-12-31 23:59:59", "2019-01-01", None]
     plays = table({"start_time": "timestamp_ntz"}, *days)
@@ -37,7 +37,9 @@ def test_the_verdict_names_each_failed_check_with_its_count(star):
 
 
 def test_other_expectations_let_the_same_rows_pass(star):
-    lenient = Expectations(2019, first_week=1, min_duration=0, max_duration=3001, genders=("X", "F"))
+    lenient = Expectations(
+        year=2019, first_week=1, min_duration=0, max_duration=3001, genders=("X", "F")
+    )
     star["songplays"] = star["songplays"].where("year(start_time) = 2019")
     star["artists"] = star["artists"].dropna()
     require_passed(gate_report(star, lenient.star_rules()))

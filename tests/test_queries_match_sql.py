@@ -20,7 +20,8 @@ def run(request, spark, awkward_spark, data_root, odd_dir):
         rows = QUERIES[name](session, folder)
         return rows.columns, rows.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
     selected = [case["name"] for case in cases if case["run"] == request.param]
     with ThreadPoolExecutor(6) as pool:
         yield duck(folder), {name: pool.submit(result, name) for name in selected}

@@ -39,9 +39,10 @@ def test_a_prefix_is_plain_text_at_any_depth(store, root):
 def test_the_manifest_has_sizes_and_dates_even_of_empty_files(store, root):
     write_lines(root / "log/2018-11-05-events.json", ["é", ""])
     write_lines(root / "log/2018-11-06/2018-02-30.json", [])
-    assert bag(store.manifest("log")) == bag(
-        [("log/2018-11-05-events.json", 4, november(5)), ("log/2018-11-06/2018-02-30.json", 0, None)]
-    )
+    assert sorted(store.manifest("log").collect()) == [
+        ("log/2018-11-05-events.json", 4, november(5)),
+        ("log/2018-11-06/2018-02-30.json", 0, None),
+    ]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, root):

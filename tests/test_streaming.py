@@ -14,7 +14,16 @@ from playmart.streaming.spells import LISTENING_SPELLS, ListeningSpellsJob
 from playmart.streaming.windows import PLAY_WINDOWS, SET_ASIDE_PLAYS, PlayWindowsJob
 from playmart.warehouse.schema import SONGPLAYS
 from tests.made_up import write_parquet
-from tests.support import EVENT_PATHS, bag, file_states, log_line, millis, november, play, write_lines
+from tests.support import (
+    EVENT_PATHS,
+    bag,
+    file_states,
+    log_line,
+    millis,
+    november,
+    play,
+    write_lines,
+)
 
 # Storage weeks start on Thursdays, as the epoch does, and so at the first moment of this day.
 NEW_WEEK = 8
@@ -64,7 +73,8 @@ def test_a_late_play_unites_spells_of_different_weeks_despite_a_crash(feed, ware
     with pytest.raises(Crash):
         feed(crashing(ListeningSpellsJob, after_writing=True), play(ts=between))
     feed(ListeningSpellsJob, play(ts=before, ds=november(30)))
-    assert bag(warehouse.read(LISTENING_SPELLS).drop("week_no")) == bag([(1, before, after, 3, 400)])
+    spells = warehouse.read(LISTENING_SPELLS).drop("week_no")
+    assert bag(spells) == bag([(1, before, after, 3, 400)])
 
 
 def test_a_late_advert_replaces_the_row_without_one(feed, warehouse):

@@ -22,7 +22,8 @@ DAYS = Table("days", {"id": "int", "ds": "date"}, partition_by="ds")
 
 
 def test_created_tables_are_described_as_stored(spark, odd_dir):
-    columns = {(r.table_name, r.column_no): r for r in create_warehouse_tables(spark, odd_dir).collect()}
+    described = create_warehouse_tables(spark, odd_dir).collect()
+    columns = {(row.table_name, row.column_no): row for row in described}
     (plays,) = duck(odd_dir).sql("SELECT count(*) FROM prior_plays").fetchall()[0]
     assert len(columns) == 18 + 10 + 9 + 5 + 5 + 5 + 7
     assert columns["songplays", 2][2:] == ("start_time", "timestamp_ntz", True, plays)
@@ -75,7 +76,7 @@ def test_only_the_named_partitions_are_replaced_or_emptied(warehouse):
         return frame(warehouse.spark, DAYS, [{"id": row_id, "ds": november(n)} for n in numbers])
 
     warehouse.replace(DAYS, days(1, 1, 2, 3))
-    warehouse.replace_partitions(DAYS, days(2, 2, 4), covering=map(november, (2, 3, 4, 5)))
+    warehouse.replace_partitions(DAYS, days(2, 2, 4), covering=[november(n) for n in range(2, 6)])
     assert bag(warehouse.read(DAYS)) == bag(days(1, 1)) + bag(days(2, 2, 4))
     warehouse.replace(DAYS, days(3, 9))
     assert bag(warehouse.read(DAYS)) == bag(days(3, 9))
@@ -93,7 +94,8 @@ def test_a_rewrite_that_fails_keeps_the_old_rows(warehouse):
 def test_exports_are_plain_and_never_overwrite_by_accident(awkward_spark, tmp_path):
     types = {"text": "string", "n": "bigint", "at": "timestamp_ntz"}
     moment = dt.datetime(2018, 3, 11, 2, 30, 0, 999)
-    rows = small_frame(awkward_spark, types, [(' a|"b"\\ ', 3, moment), (None, 1, None), ("", 2, None)])
+    values = [(' a|"b"\\ ', 3, moment), (None, 1, None), ("", 2, None)]
+    rows = small_frame(awkward_spark, types, values)
     target = dated_target(str(tmp_path), "rows_{date}", november(1))
     lines = ["|1|", "|2|", ' a|"b"\\ |3|2018-03-11 02:30:00']
 
