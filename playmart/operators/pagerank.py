@@ -10,7 +10,7 @@ from playmart.operators.sizes import fits_in_broadcast
 from playmart.operators.skew import sized_join, spread_join
 from playmart.warehouse.scratch import Scratch, materialize
 
-STEPS_PER_JOB = 10
+STEPS_PER_JOB = 14
 
 
 def pagerank(
@@ -27,7 +27,7 @@ def pagerank(
     """
     with Scratch(nodes.sparkSession) as scratch:
         shares = scratch.keep(_link_shares(nodes, scratch.keep(links), damping))
-        scores = shares.where("share = 0").selectExpr("source", "fan_out", "1D AS score")
+        scores = _first_guess(shares.where("share = 0"), damping)
         follow_links = _link_follower(shares)
         change = None
         while change is None or change > tolerance:
@@ -57,7 +57,14 @@ def _link_shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFram
     sized = spread_join(links, totals, ["source"], spread_by=["target"])
     sized = spread_join(sized, targets, ["target"], spread_by=["source"], probe=links)
     share = f"if(weight = 0, 0D, {damping}D * weight / out_weight) AS share"
-    return sized.selectExpr("source", "fan_out", "target", "target_fan_out", share)
+    return sized.selectExpr("source", "fan_out", "out_weight", "target", "target_fan_out", share)
+
+
+def _first_guess(nodes: DataFrame, damping: float) -> DataFrame:
+    """Where links count traffic, a node's score is roughly in proportion to its traffic."""
+    (mean_weight,) = nodes.selectExpr("avg(out_weight)").first()
+    per_weight = damping / (1 - damping) / (mean_weight or 1)
+    return nodes.selectExpr("source", "fan_out", f"1 + out_weight * {per_weight}D AS score")
 
 
 def _link_follower(shares: DataFrame) -> Callable[[DataFrame], DataFrame]:

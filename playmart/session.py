@@ -10,6 +10,15 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+SESSION_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    # Iterative and streaming jobs run the same stages many times; let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.ui.enabled": "false",
+}
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -17,9 +26,8 @@ def start_session(
     app_name: str = "playmart", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The master and its sizing are left to ``spark-submit``."""
-    defaults = {"spark.sql.adaptive.enabled": "true", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
