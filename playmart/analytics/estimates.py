@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from playmart.functions.sql import one_of
 from playmart.functions.times import week_start
 from playmart.operators.frames import summarize
+from playmart.session import parallelism
 from playmart.star.events import TRACK, having, play_rows
 
 # 2^13 HyperLogLog registers: at most 8 KiB per sketch, and a standard error near 1.1%.
@@ -60,8 +61,12 @@ def heavy_tracks(events: DataFrame, one_in: int = 1_000) -> DataFrame:
     """
     track_hash = "xxhash64(artist, song)"
     plays = play_rows(events, *TRACK)
-    hashes = plays.selectExpr(f"{track_hash} AS track")
+    # Fewer, longer tasks bound the number of summaries that have to be merged at the end.
+    hashes = plays.selectExpr(f"{track_hash} AS track").coalesce(parallelism(events.sparkSession))
     (candidates,) = hashes.freqItems(["track"], support=1 / one_in).first()
-    counts = summarize(plays.where(one_of(track_hash, candidates)), TRACK, plays="count(*)")
-    total = plays.count()
-    return counts.where(f"plays * {one_in} > {total}").selectExpr("*", f"{total}L AS total_plays")
+    # All other tracks fall into one group without a name, which completes the total.
+    marked = plays.selectExpr(*TRACK, f"{one_of(track_hash, candidates)} AS is_candidate")
+    groups = [f"if(is_candidate, {name}, NULL) AS {name}" for name in TRACK]
+    counts = summarize(marked, groups, plays="count(*)")
+    shares = counts.selectExpr("*", "sum(plays) OVER () AS total_plays")
+    return shares.where(f"artist IS NOT NULL AND plays * {one_in} > total_plays")

@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.errors import DataError, LoadRefused
+from playmart.operators.ranking import top_groups
 from playmart.plans.backfill import run_backfill
 from playmart.plans.bulk import run_bulk_load
 from playmart.plans.daily import run_daily_load
@@ -150,14 +151,24 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     print("All checks passed.")
 
 
+def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace a table with the top ten groups of a fact and a dimension."""
+    warehouse = _steps(spark, options).warehouse
+    fact, dimension = (warehouse.read(TABLES[name]) for name in (options.fact, options.dimension))
+    ranking = top_groups(fact, dimension, options.key, options.group, options.measure)
+    _show(warehouse.publish(options.destination, ranking).orderBy("place"))
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export a table as pipe-delimited text to <table>_<date>."""
-    rows = _steps(spark, options).warehouse.read(TABLES[options.table])
+    warehouse = _steps(spark, options).warehouse
+    table = TABLES.get(options.table) or warehouse.published(options.table)
     target = dated_target(options.settings.exports, options.table + "_{date}", options.date)
     export_text(
-        rows,
+        warehouse.read(table),
         target,
-        columns=TABLES[options.table].data_columns,
+        columns=table.data_columns,
+        order_by=options.order_by,
         single_file=options.single_file,
         overwrite=options.overwrite,
     )
@@ -166,7 +177,8 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show any ten rows of a table."""
-    _show(preview(_steps(spark, options).warehouse.read(TABLES[options.table])))
+    warehouse = _steps(spark, options).warehouse
+    _show(preview(warehouse.read(TABLES.get(options.table) or warehouse.published(options.table))))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -216,6 +228,12 @@ def _settings_file(path: str) -> LoadSettings:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
+def _result_table(name: str) -> str:
+    if name in TABLES or not name.isidentifier():
+        raise argparse.ArgumentTypeError(f"{name!r} can't be the name of a result table")
+    return name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -254,13 +272,22 @@ def _parser() -> argparse.ArgumentParser:
 
     add("check", _check).add_argument("--sql", nargs=2, action="append", metavar=("NAME", "QUERY"))
 
+    sub = add("rank", _rank)
+    sub.add_argument("destination", type=_result_table)
+    sub.add_argument("--fact", choices=TABLES, default="songplays")
+    sub.add_argument("--dimension", choices=TABLES, default="songs")
+    sub.add_argument("--key", default="songid", help="the column that both tables have")
+    sub.add_argument("--group", default="title")
+    sub.add_argument("--measure", default="duration")
+
     sub = add("export", _export)
-    sub.add_argument("table", choices=TABLES)
+    sub.add_argument("table")
     sub.add_argument("date", type=date)
+    sub.add_argument("--order-by", action="append", default=[], metavar="COLUMN")
     sub.add_argument("--single-file", action="store_true")
     sub.add_argument("--overwrite", action="store_true")
 
-    add("preview", _preview).add_argument("table", choices=TABLES)
+    add("preview", _preview).add_argument("table")
 
     sub = add("stream", _stream)
     sub.add_argument("job", choices=STREAM_JOBS)

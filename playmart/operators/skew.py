@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.sql import one_of, quoted
-from playmart.operators.sizes import fits_in_broadcast
+from playmart.operators.sizes import estimated_bytes, fits_in_broadcast
 from playmart.session import parallelism
 
 MAX_LANES = 2_000
-PROBE_FRACTION = 0.02
 ROWS_PER_LANE = 20_000
 
+# Hot keys are looked for in a sample of about this many bytes, within these shares of the rows.
+PROBE_BYTES = 2**30
+PROBE_FRACTIONS = (0.0005, 0.02)
+
 
 def lane_count(spark: SparkSession) -> int:
     """Enough lanes for a hot key to reach every task."""
@@ -32,7 +35,9 @@ def hot_hashes(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     work is spread and never what is joined.
     """
     lanes = lane_count(rows.sparkSession)
-    hashes = rows.sample(PROBE_FRACTION, seed=1).selectExpr(
+    least, most = PROBE_FRACTIONS
+    fraction = max(least, min(most, PROBE_BYTES / (estimated_bytes(rows) + 1)))
+    hashes = rows.sample(fraction, seed=1).selectExpr(
         f"posexplode(array({', '.join(map(_hash_of, keys))})) AS (key_no, key_hash)"
     )
     counts = hashes.rollup("key_no", "key_hash").count().where("key_no IS NOT NULL")

@@ -22,6 +22,7 @@ from playmart.plans.ledger import EXPORTED, GATE_FAILED, LOAD_FAILED, STARTED, L
 from playmart.plans.settings import LoadSettings
 from playmart.plans.steps import LoadSteps
 from playmart.quality.gate import HAS_ROWS, failed_checks, observe
+from playmart.session import side_by_side
 from playmart.sources.store import ObjectStore, prefix_date_of
 from playmart.star import dimensions
 from playmart.star.popularity import cumulative_rankings
@@ -82,11 +83,11 @@ def stored_outcomes(
     in_range = f"ds BETWEEN {literal(first)} AND {literal(last)}"
     dates = dates_between(first, last)
     folders = {day: f"{settings.export_key.format(date=day)}/" for day in dates}
-    exports = ObjectStore(spark, settings.exports).delivery(*folders.values(), whole_files=True)
+    exports = ObjectStore(spark, settings.exports).lines(*folders.values(), whole_files=True)
     evidence = [
         Ledger(steps.warehouse).states().select("ds", "status"),
         summarize(steps.warehouse.read(SONGPLAYS), ["ds"], fact_rows="count(*)"),
-        exports.lines.selectExpr(
+        exports.selectExpr(
             f"{prefix_date_of('file_key', folders)} AS ds",
             r"regexp_replace(line, r'\n\z', '') AS export_text",
         ),
@@ -145,8 +146,9 @@ class _Batch:
         """Returns the parsed events with their ``ds``, and the refused dates with the reason."""
         steps = self.steps
         prefixes = {day: steps.settings.events_key(day) for day in self.dates}
-        delivery = steps.run(steps.store.delivery, *prefixes.values())
-        lines = delivery.lines.selectExpr("*", f"{prefix_date_of('file_key', prefixes)} AS ds")
+        lines = steps.run(steps.store.lines, *prefixes.values())
+        keys = steps.store.keys_behind(lines)
+        lines = lines.selectExpr("*", f"{prefix_date_of('file_key', prefixes)} AS ds")
         events, catalog, _ = steps.run_together(
             partial(steps.parse_events, lines, self.scratch),
             partial(steps.stage_catalog, self.scratch),
@@ -155,14 +157,15 @@ class _Batch:
         refused = {
             day: f"no file under {prefix}"
             for day, prefix in prefixes.items()
-            if not any(key.startswith(prefix) for key in delivery.keys)
+            if not any(key.startswith(prefix) for key in keys)
         }
         refused |= steps.replace_dates(events, catalog, prefixes.keys() - refused.keys())
         if loaded := prefixes.keys() - refused.keys():
             # Daily runs overwrite these tables in turn, so only the last date's rows would remain.
-            latest = _on(events, max(loaded))
-            steps.run(self.warehouse.replace, STAGING_EVENTS, latest)
-            steps.replace_dimensions(latest, catalog, steps.facts_up_to(max(loaded)))
+            latest, facts = _on(events, max(loaded)), steps.facts_up_to(max(loaded))
+            restage = partial(steps.run, self.warehouse.replace, STAGING_EVENTS, latest)
+            rebuild = partial(steps.replace_dimensions, latest, catalog, facts)
+            side_by_side(steps.spark, [restage, rebuild])
         return events, refused
 
     def _failed_checks(

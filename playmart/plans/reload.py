@@ -31,11 +31,11 @@ def reload_dates(spark: SparkSession, settings: LoadSettings, prefix: str) -> Re
     reloading once.
     """
     steps = LoadSteps(spark, settings)
-    delivery = steps.store.delivery(prefix)
-    dates = sorted({file_date(key) for key in delivery.keys} - {None})
+    lines = steps.store.lines(prefix)
+    dates = sorted({file_date(key) for key in steps.store.keys_behind(lines)} - {None})
     if not dates:
         return ReloadReport([], {})
-    lines = delivery.lines.selectExpr("*", f"{file_date_of('file_key')} AS ds")
+    lines = lines.selectExpr("*", f"{file_date_of('file_key')} AS ds")
     with Scratch(spark) as scratch:
         parsed = steps.run(steps.parse_events, lines, scratch).where("ds IS NOT NULL")
         refused = steps.replace_dates(parsed, steps.warehouse.read(STAGING_SONGS), dates)

@@ -12,6 +12,7 @@ from playmart.operators.frames import summarize, union_all
 from playmart.session import side_by_side
 from playmart.sources.json_lines import keep_parsed, read_strictly
 from playmart.sources.store import ObjectStore
+from playmart.warehouse.files import input_file_count
 from playmart.warehouse.scratch import Scratch
 from playmart.warehouse.storage import Warehouse
 from playmart.warehouse.table import Table
@@ -45,10 +46,10 @@ def stage(
     ``LoadRefused``. Returns the staged rows with their ``file_key``, which can be read for as
     long as ``scratch`` lasts.
     """
-    delivery = store.delivery(prefix, whole_files=whole_files)
-    if not delivery.keys:
+    lines = store.lines(prefix, whole_files=whole_files)
+    if input_file_count(lines) == 0:
         raise LoadRefused(f"{table.name}: no file under {prefix}")
-    rows = read_strictly(delivery.lines, table, paths, scratch)
+    rows = read_strictly(lines, table, paths, scratch)
     warehouse.replace(table, rows)
     return rows
 

@@ -94,8 +94,8 @@ def export_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ranking over all plays as one ordered file; returns each file's ``content``."""
     work = Workspace(spark, data_dir)
     work.steps.export_ranking(song_popularity(spark, data_dir), MONTH.last)
-    exported = ObjectStore(spark, work.settings.exports).delivery("", whole_files=True)
-    return exported.lines.selectExpr("split_part(file_key, '/', 1) AS target", "line AS content")
+    exported = ObjectStore(spark, work.settings.exports).lines("", whole_files=True)
+    return exported.selectExpr("split_part(file_key, '/', 1) AS target", "line AS content")
 
 
 EXPORT_SINGLE_FILE_SQL = f"""

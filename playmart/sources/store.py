@@ -8,7 +8,6 @@ import datetime as dt
 import posixpath
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -49,14 +48,6 @@ def prefix_date_of(key: str, prefixes: Mapping[dt.date, str]) -> str:
     return f"coalesce({', '.join(lookups)})"
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The files found under some prefixes: their keys, and their ``file_key`` and ``line``."""
-
-    keys: list[str]
-    lines: DataFrame
-
-
 class ObjectStore:
     """The files under ``root``, at any depth. A key is a file's path relative to the root."""
 
@@ -69,16 +60,21 @@ class ObjectStore:
     def path(self, key: str) -> str:
         return f"{self.root}/{_stored_name(key)}"
 
-    def delivery(self, *prefixes: str, whole_files: bool = False) -> Delivery:
-        """The files whose keys start with one of ``prefixes``; there may be none.
+    def lines(self, *prefixes: str, whole_files: bool = False) -> DataFrame:
+        """``file_key`` and ``line`` of the files whose keys start with one of ``prefixes``.
 
-        Large files are split over tasks. With ``whole_files`` each file is one ``line``, for
-        deliveries of one small, pretty-printed record per file.
+        There may be no such file. Large files are split over tasks. With ``whole_files`` each
+        file is one ``line``, for deliveries of one small, pretty-printed record per file.
         """
         text = self._scan("text", prefixes, wholetext=whole_files)
         if text is None:
-            return Delivery([], empty_frame(self.spark, LINE_COLUMNS))
-        return Delivery(self._keys(text), text.selectExpr(self._file_key(), "value AS line"))
+            return empty_frame(self.spark, LINE_COLUMNS)
+        return text.selectExpr(self._file_key(), "value AS line")
+
+    def keys_behind(self, rows: DataFrame) -> list[str]:
+        """The keys of the files that a frame reads from this store, empty ones included."""
+        names = (path.partition(unquote(self._root_in_uris))[2] for path in input_paths(rows))
+        return [re.sub(_ESCAPED_NAME, r"\1\2", name) for name in names]
 
     def arriving_lines(self) -> DataFrame:
         """A stream of the ``file_key`` and ``line`` of each file, once, as files appear."""
@@ -114,7 +110,7 @@ class ObjectStore:
         """``file_key``, ``size_bytes`` and ``ds`` of the files under a prefix. None is opened."""
         listed = self._scan("binaryFile", [prefix])
         # Spark plans no task for an empty file, so every listed key starts at size 0.
-        keys = [] if listed is None else self._keys(listed)
+        keys = [] if listed is None else self.keys_behind(listed)
         sizes = small_frame(self.spark, SIZE_COLUMNS, [(key, 0) for key in keys])
         if listed is not None:
             sizes = sizes.union(listed.selectExpr(self._file_key(), "length"))
@@ -132,10 +128,6 @@ class ObjectStore:
                 raise
             return None
 
-    def _keys(self, scan: DataFrame) -> list[str]:
-        names = (path.partition(unquote(self._root_in_uris))[2] for path in input_paths(scan))
-        return [re.sub(_ESCAPED_NAME, r"\1\2", name) for name in names]
-
     def _file_key(self) -> str:
         """This is evaluated for every line, so keys with nothing to decode take a short cut."""
         uri, root = "_metadata.file_path", self._root_in_uris

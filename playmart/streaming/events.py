@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.copies import FINGERPRINT, with_fingerprint
+from playmart.operators.copies import FINGERPRINT, thin_out_copies, with_fingerprint
 from playmart.sources.datasets import LISTEN_EVENTS
 from playmart.star.events import EVENT_COLUMNS
 
@@ -22,7 +22,7 @@ def first_arrivals(events: DataFrame, keep: Sequence[str], horizon: str | None =
     a copy is recognised however late it comes. With one, such as ``3 days``, events are forgotten,
     and no longer accepted, once the newest ``ts`` is that far ahead of theirs.
     """
-    identified = with_fingerprint(events, keep, EVENT_COLUMNS)
+    identified = thin_out_copies(with_fingerprint(events, keep, EVENT_COLUMNS))
     if horizon is None:
         return identified.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
     timed = identified.selectExpr("*", "timestamp_millis(ts) AS event_time")

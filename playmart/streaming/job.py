@@ -11,11 +11,12 @@ journaled but not marked as applied is applied again before a new one starts.
 
 import time
 from abc import ABC, abstractmethod
+from bisect import bisect
 from collections.abc import Collection, Sequence
 from typing import NoReturn
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playmart.functions.times import DAY_MS, floor_div
 from playmart.session import default_settings
@@ -24,6 +25,7 @@ from playmart.warehouse.storage import Warehouse, conform
 from playmart.warehouse.table import Table
 
 WEEK_MS = 7 * DAY_MS
+MAX_PASSES = 2**31 - 1
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
 # Expired state can wait for the next pass; no output depends on an extra batch to evict it.
@@ -53,14 +55,17 @@ class StreamJob(ABC):
     def __init__(self, source: DataFrame, warehouse: Warehouse, checkpoint: str):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self._changes = self.changes(source)
+        self._source = source
+        self._journal_schema: StructType | None = None
         self._checkpoint = checkpoint.rstrip("/")
         self._journal = f"{self._checkpoint}/journal"
         self._files = FileSystem(self.spark, checkpoint)
+        # Passes are marked in order, so the first one without a mark is found by bisection.
+        self._pass_no = bisect(range(MAX_PASSES), False, lo=1, key=self._is_unapplied)
 
     @abstractmethod
     def changes(self, source: DataFrame) -> DataFrame:
-        """The append-mode streaming query whose rows are journaled."""
+        """The append-mode streaming query whose rows are journaled; built anew for each pass."""
 
     @abstractmethod
     def apply(self, changes: DataFrame) -> None:
@@ -80,7 +85,7 @@ class StreamJob(ABC):
 
     def journal(self) -> DataFrame:
         """The committed rows of all passes, with their ``pass_no``."""
-        schema = self._changes.selectExpr("*", "0 AS pass_no").schema
+        schema = self._journal_schema or self._numbered_changes().schema
         return self.spark.read.schema(schema).parquet(self._journal)
 
     def replace_once(self, table: Table, rows: DataFrame, covering: Collection = ()) -> None:
@@ -91,7 +96,7 @@ class StreamJob(ABC):
         partitioned table only the partitions of ``rows`` and ``covering`` are replaced.
         """
         ahead = f"{self._checkpoint}/ahead/{table.name}"
-        complete = f"{ahead}/_pass_{self._open_pass()}"
+        complete = f"{ahead}/_pass_{self._pass_no}"
         if not self._files.exists(complete):
             conform(table, rows).write.mode("overwrite").parquet(ahead)
             self._files.write_text(complete, "")
@@ -101,15 +106,14 @@ class StreamJob(ABC):
         else:
             self.warehouse.replace(table, rows)
 
-    def review(self, query: StreamingQuery) -> None:
-        """A hook to look at the metrics of a pass's finished query."""
-
-    def _open_pass(self) -> int:
-        return max(map(int, self._files.names_in(f"{self._checkpoint}/applied")), default=0) + 1
+    def _numbered_changes(self) -> DataFrame:
+        changes = self.changes(self._source).selectExpr("*", f"{self._pass_no} AS pass_no")
+        self._journal_schema = changes.schema
+        return changes
 
     def _run_stream(self) -> None:
         writer = (
-            self._changes.selectExpr("*", f"{self._open_pass()} AS pass_no")
+            self._numbered_changes()
             .writeStream.partitionBy("pass_no", *self.journal_partitions)
             .option("checkpointLocation", f"{self._checkpoint}/stream")
             .trigger(availableNow=True)
@@ -120,10 +124,15 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        self.review(query)
 
     def _apply_pending(self) -> None:
-        number = self._open_pass()
-        if self._files.exists(f"{self._journal}/pass_no={number}"):
-            self.apply(self.journal().where(f"pass_no = {number}"))
-            self._files.write_text(f"{self._checkpoint}/applied/{number}", "")
+        if self._files.exists(f"{self._journal}/pass_no={self._pass_no}"):
+            self.apply(self.journal().where(f"pass_no = {self._pass_no}"))
+            self._files.write_text(self._applied_mark(self._pass_no), "")
+            self._pass_no += 1
+
+    def _applied_mark(self, pass_no: int) -> str:
+        return f"{self._checkpoint}/applied/{pass_no}"
+
+    def _is_unapplied(self, pass_no: int) -> bool:
+        return not self._files.exists(self._applied_mark(pass_no))

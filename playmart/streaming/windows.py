@@ -1,9 +1,6 @@
 """Plays and listening time per plan over a sliding hour of event time."""
 
-import logging
-
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.sql import one_of
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, whole_second
@@ -15,11 +12,10 @@ from playmart.streaming.job import StreamJob, week_no
 from playmart.warehouse.schema import TOTAL
 from playmart.warehouse.table import Table
 
-log = logging.getLogger(__name__)
-
 WINDOW_MS = HOUR_MS
 SLIDE_MS = 15 * MINUTE_MS
 MAX_DAYS_LATE = 2
+HORIZON_DAYS = MAX_DAYS_LATE + 1
 
 PLAY_WINDOWS = Table(
     "play_windows",
@@ -43,25 +39,21 @@ SET_ASIDE_PLAYS = Table(
 class PlayWindowsJob(StreamJob):
     """Keeps ``play_windows`` from plays that are on time, and ``set_aside_plays`` from the rest.
 
-    A play is on time if its ``ds`` is at most two days after the date of its clock. Dates must
-    arrive in order. Then no play that is on time is ever three days behind the newest, so the
-    state for spotting copies stays bounded. Wrong clocks are set aside before the watermark, and
-    can't push it ahead.
+    A play is on time if its ``ds`` is at most two days after the date of its clock. While dates
+    arrive in order, no such play is ever three days behind the newest, so a watermark keeps the
+    state for spotting copies bounded. Wrong clocks are set aside before the watermark and can't
+    push it ahead. If a date does arrive out of order, those of its plays that the watermark would
+    drop are set aside too.
     """
 
     def changes(self, source: DataFrame) -> DataFrame:
         days_late = f"unix_date(ds) - {floor_div('ts', DAY_MS)}"
-        on_time = f"({days_late} BETWEEN 0 AND {MAX_DAYS_LATE}) IS TRUE AS on_time"
-        plays = play_rows(source).selectExpr("*", on_time)
+        on_time = f"{days_late} BETWEEN 0 AND {MAX_DAYS_LATE} AND {self._is_within_horizon()}"
+        plays = play_rows(source).selectExpr("*", f"({on_time}) IS TRUE AS on_time")
         kept = ["ts", "level", "length", "on_time"]
-        counted = first_arrivals(plays.where("on_time"), kept, f"{MAX_DAYS_LATE + 1} days")
+        counted = first_arrivals(plays.where("on_time"), kept, f"{HORIZON_DAYS} days")
         return union_all([plays.where("NOT on_time"), counted])
 
-    def review(self, query: StreamingQuery) -> None:
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            log.error("%d plays came after later dates, and are missing from the windows", dropped)
-
     def apply(self, changes: DataFrame) -> None:
         self.warehouse.replace_partitions(SET_ASIDE_PLAYS, changes.where("NOT on_time"))
 
@@ -84,3 +76,9 @@ class PlayWindowsJob(StreamJob):
             seconds="sum(seconds)",
         )
         self.replace_once(PLAY_WINDOWS, windows)
+
+    def _is_within_horizon(self) -> str:
+        """A predicate for the plays ahead of the watermark, which trails the newest play so far."""
+        start_ms = "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', max(window_start))"
+        (newest,) = self.warehouse.read(PLAY_WINDOWS).selectExpr(start_ms).first()
+        return "true" if newest is None else f"ts >= {newest + SLIDE_MS - HORIZON_DAYS * DAY_MS}"

@@ -16,6 +16,11 @@ def input_paths(rows: DataFrame) -> list[str]:
     return sorted(map(unquote, rows.inputFiles()))
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files lie behind a frame, without fetching their names one by one from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 

@@ -96,6 +96,10 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
+    def published(self, name: str) -> Table:
+        """The definition of a table that ``publish`` wrote, read from its files."""
+        return Table(name, self._stored_types(Table(name, {})))
+
     def describe(self, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
         """One row per stored column, with its type and its table's row count."""
         schemas = side_by_side(self.spark, [partial(self._stored_types, t) for t in tables])

@@ -28,6 +28,11 @@ class Table:
     partition_by: str | None = None
     few_partitions_per_write: bool = False
 
+    def __post_init__(self):
+        # The name becomes a folder that loads overwrite, so it must not reach outside its own.
+        if not self.name.isidentifier():
+            raise ValueError(f"{self.name!r} is not a valid table name")
+
     @property
     def types(self) -> dict[str, str]:
         """The stored type of every column, in order."""

@@ -43,6 +43,8 @@ def test_a_day_in_the_life_of_a_warehouse(command):
     own_check = ["--sql", "listeners", "SELECT count(*) FROM users"]
     assert "listeners: nonzero (2)" in command("check", *own_check, status=1)
     assert "s1" in command("preview", "songplays")
+    command("rank", "by_year", "--group", "year")
+    assert "1|NULL|           200" in command("preview", "by_year")
     assert "users_2018-11-01" in command("export", "users", "2018-11-01")
     assert "exists" in command("export", "users", "2018-11-01", status=1)
 

@@ -72,6 +72,12 @@ def test_copies_are_numbered_across_blocks(numbers, monkeypatch, spread):
     assert bag(numbered) == bag((n, copy_no) for n in counts for copy_no in range(n))
 
 
+def test_thinning_removes_copies_but_no_distinct_row(spark):
+    rows = spark.range(50_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS value")
+    thinned = bag(copies.thin_out_copies(rows))
+    assert set(thinned) == {(None,), (1,), (2,)} and thinned.total() < 50
+
+
 def test_rows_are_numbered_across_partitions(many_tasks):
     shuffled = many_tasks.range(5_000).selectExpr("id * 7919 % 5000 AS value")
     with Scratch(many_tasks) as scratch:

@@ -29,11 +29,11 @@ def test_a_prefix_is_plain_text_at_any_depth(store, root):
     keys = ["song_data/A/B/x.json", "song_data_2/y=1/z.json", "Song_data/u.json", "s*,{a}/v.json"]
     for key in keys:
         write_lines(root / key, [key])
-    delivery = store.delivery("song_data")
-    assert delivery.keys == keys[:2]
-    assert bag(delivery.lines) == bag((key, key) for key in keys[:2])
-    assert store.delivery("s*,{", "absent").keys == keys[3:]
-    assert store.delivery("absent").lines.count() == 0
+    lines = store.lines("song_data")
+    assert store.keys_behind(lines) == keys[:2]
+    assert bag(lines) == bag((key, key) for key in keys[:2])
+    assert store.keys_behind(store.lines("s*,{", "absent")) == keys[3:]
+    assert store.lines("absent").count() == 0
 
 
 def test_the_manifest_has_sizes_and_dates_even_of_empty_files(store, root):
@@ -60,17 +60,17 @@ def test_restored_files_hold_their_lines_in_order(awkward_spark, store, root):
     restore(small_frame(awkward_spark, LOG_LINES.types, rows), store)
     content = "".join(f"{line}\n" for key, _, line in sorted(rows) if key == keys[0])
     assert (root / keys[0]).read_text(encoding="utf-8") == content
-    delivery = store.delivery("", whole_files=True)
-    assert sorted(delivery.keys) == sorted(keys)
-    assert bag(delivery.lines) == bag((key, content) for key in keys)
+    lines = store.lines("", whole_files=True)
+    assert sorted(store.keys_behind(lines)) == sorted(keys)
+    assert bag(lines) == bag((key, content) for key in keys)
 
 
 def test_long_files_are_restored_in_pieces_under_the_same_prefix(awkward_spark, store):
     rows = [("day.json", n, str(n)) for n in range(1, 26)]
     restore(in_pieces(small_frame(awkward_spark, LOG_LINES.types, rows), lines_per_piece=10), store)
-    delivery = store.delivery("day.json")
-    assert len(delivery.keys) == 3
-    assert bag(delivery.lines.select("line")) == bag(row[2:] for row in rows)
+    lines = store.lines("day.json")
+    assert len(store.keys_behind(lines)) == 3
+    assert bag(lines.select("line")) == bag(row[2:] for row in rows)
 
 
 def test_mapping_files(store, root):

@@ -96,6 +96,12 @@ def test_a_clock_that_runs_ahead_is_set_aside_and_costs_no_other_play(feed, ware
     assert bag(set_aside) == bag((ts, "Alpha") for ts in (millis(62), None, millis(3) - 1))
 
 
+def test_a_date_that_arrives_out_of_order_is_set_aside_instead_of_dropped(feed, warehouse):
+    feed(PlayWindowsJob, play(ts=millis(20), ds=november(20)))
+    feed(PlayWindowsJob, play())
+    assert bag(warehouse.read(SET_ASIDE_PLAYS).select("ds")) == {(november(1),): 1}
+
+
 def test_log_files_load_once_and_bad_ones_are_recorded(warehouse, tmp_path):
     landing = tmp_path / "landing"
 
