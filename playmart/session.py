@@ -27,7 +27,21 @@ def start_session(
 ) -> SparkSession:
     """Start or join a session. The master and its sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    for name, value in local_defaults(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core does better than Spark's 200."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
 
 
 def parallelism(spark: SparkSession) -> int:

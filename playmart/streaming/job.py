@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from playmart.functions.times import DAY_MS, floor_div
-from playmart.session import default_settings
+from playmart.session import default_settings, local_defaults
 from playmart.warehouse.files import FileSystem
 from playmart.warehouse.storage import Warehouse, conform
 from playmart.warehouse.table import Table
@@ -118,7 +118,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self._checkpoint}/stream")
             .trigger(availableNow=True)
         )
-        with default_settings(self.spark, _STREAM_DEFAULTS):
+        with default_settings(self.spark, _STREAM_DEFAULTS | local_defaults(self.spark)):
             query = writer.start(self._journal, format="parquet")
         try:
             query.awaitTermination()
