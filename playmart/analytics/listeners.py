@@ -94,4 +94,4 @@ def level_history(events: DataFrame) -> DataFrame:
     """
     known = having(events, "userid", "ts", "level")
     moments = summarize(known, ["userid", "ts"], level="max(level)")
-    return periods_of_equal_value(moments, "userid", "level")
+    return periods_of_equal_value(moments, "userid", "level", timeline=known)

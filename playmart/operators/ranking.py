@@ -104,12 +104,12 @@ def running_totals(
 ) -> DataFrame:
     """Turn totals per ``ds`` and group into totals up to each of ``dates``.
 
-    Earlier days collapse into an opening balance, and a group's total is carried through the
+    Earlier and undated rows form an opening balance, and a group's total is carried through the
     days on which it doesn't change. A group's window holds at most one row per date.
     """
     first, last = literal(min(dates)), literal(max(dates))
     changes = summarize(
-        daily.where(f"ds <= {last}"),
+        daily.where(f"ds IS NULL OR ds <= {last}"),
         [f"greatest(ds, {first}) AS ds", quoted(group)],
         change=f"sum({quoted(total)})",
     )

@@ -1,25 +1,26 @@
 """Order-dependent logic per key, for keys whose rows would overwhelm a single window.
 
 Rows have a time ``ts`` in epoch milliseconds. A key's rows are cut into slices of time that are
-worked on in parallel. Only one summary row per slice passes through a window over the whole key.
+worked on in parallel: hours, or seconds where a single hour is hot. Only one summary row per slice
+passes through a window over the whole key.
+
+An optional ``timeline`` is a frame with the same keys and times that is cheaper to scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from playmart.functions.sql import one_of
 from playmart.functions.times import HOUR_MS, floor_div
 from playmart.operators.frames import summarize, union_all
+from playmart.operators.sizes import fits_in_broadcast
+from playmart.operators.skew import hash_of, hot_hashes
 from playmart.warehouse.scratch import materialize
 
-_SLICE = f"{floor_div('ts', HOUR_MS)} AS time_slice"
-
 
 def with_next_time(rows: DataFrame, key: str, timeline: DataFrame | None = None) -> DataFrame:
-    """Add ``next_ts``: the key's least ``ts`` that is greater than the row's own, if any.
-
-    ``timeline`` is a frame with the same keys and times that is cheaper to scan than ``rows``.
-    """
+    """Add ``next_ts``: the key's least ``ts`` that is greater than the row's own, if any."""
     later = "ORDER BY ts DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     next_ts = f"min(ts) OVER (PARTITION BY {key}, time_slice {later}) AS next_ts"
     return _look_ahead(rows, key, ["ts"], next_ts, timeline)
@@ -34,14 +35,17 @@ def with_next_row(
     return _look_ahead(rows, key, order, f"{lead} AS next", timeline)
 
 
-def periods_of_equal_value(moments: DataFrame, key: str, value: str) -> DataFrame:
+def periods_of_equal_value(
+    moments: DataFrame, key: str, value: str, timeline: DataFrame | None = None
+) -> DataFrame:
     """Collapse each key's consecutive moments with the same non-null ``value`` into periods.
 
     ``moments`` has one row per key and ``ts``. Returns the key, ``version`` from 1, the value,
     ``valid_from_ts`` and ``valid_to_ts``, which is the next period's start or null.
     """
     in_slice = f"OVER (PARTITION BY {key}, time_slice ORDER BY ts)"
-    compared = moments.selectExpr("*", _SLICE).selectExpr("*", f"lag({value}) {in_slice} AS before")
+    with_slice = _slicer(moments if timeline is None else timeline, key)
+    compared = with_slice(moments).selectExpr("*", f"lag({value}) {in_slice} AS before")
     starts = materialize(compared.where(f"before IS DISTINCT FROM {value}"))
 
     # A slice's first row starts a period only if the slice before it ended on another value.
@@ -93,15 +97,27 @@ def merge_spans(spans: DataFrame, key: str, gap_ms: int, sums: Sequence[str]) ->
     return summarize(numbered, [key, "span_no"], **merged).drop("span_no")
 
 
+def _slicer(timeline: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``time_slice``, which never falls as a key's ``ts`` rises."""
+    hour = f"{floor_div('ts', HOUR_MS)} AS hour_no"
+    hot = []
+    if not fits_in_broadcast(timeline.select(key, "ts")):
+        (hot,) = hot_hashes(timeline.selectExpr(key, hour), [key, "hour_no"])
+    is_hot = one_of(hash_of([key, "hour_no"]), hot)
+    first_second = f"if({is_hot}, {floor_div('ts', 1000)}, hour_no * 3600) AS time_slice"
+    return lambda rows: rows.selectExpr("*", hour).selectExpr("* EXCEPT (hour_no)", first_second)
+
+
 def _look_ahead(
     rows: DataFrame, key: str, order: Sequence[str], window: str, timeline: DataFrame | None
 ) -> DataFrame:
     """Evaluate a forward-looking ``window`` per slice, lending each the next slice's first row."""
     source = rows if timeline is None else timeline
     first_row = "struct(min(ts) AS ts)" if len(order) == 1 else f"min(struct({', '.join(order)}))"
-    heads = summarize(source, [key, _SLICE], head=first_row)
+    with_slice = _slicer(source, key)
+    heads = summarize(with_slice(source), [key, "time_slice"], head=first_row)
     slice_before = f"lag(time_slice) OVER (PARTITION BY {key} ORDER BY time_slice) AS time_slice"
     lent = heads.selectExpr(key, slice_before, "head.*", "true AS lent")
-    own = rows.selectExpr("*", _SLICE, "false AS lent")
+    own = with_slice(rows).selectExpr("*", "false AS lent")
     extended = union_all([own, lent.where("time_slice IS NOT NULL")])
     return extended.selectExpr("*", window).where("NOT lent").drop("time_slice", "lent")

@@ -28,6 +28,11 @@ def lane_count(spark: SparkSession) -> int:
     return min(4 * parallelism(spark), MAX_LANES)
 
 
+def hash_of(columns: Sequence[str]) -> str:
+    """The SQL expression for the hash by which ``hot_hashes`` names a value."""
+    return f"xxhash64({', '.join(map(quoted, columns))})"
+
+
 def hot_hashes(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     """For each list of columns, the hashes of its values that hold more than one lane's share.
 
@@ -38,7 +43,7 @@ def hot_hashes(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     least, most = PROBE_FRACTIONS
     fraction = max(least, min(most, PROBE_BYTES / (estimated_bytes(rows) + 1)))
     hashes = rows.sample(fraction, seed=1).selectExpr(
-        f"posexplode(array({', '.join(map(_hash_of, keys))})) AS (key_no, key_hash)"
+        f"posexplode(array({', '.join(map(hash_of, keys))})) AS (key_no, key_hash)"
     )
     counts = hashes.rollup("key_no", "key_hash").count().where("key_no IS NOT NULL")
     largest = counts.orderBy(F.desc("count")).limit((lanes + 1) * len(keys)).collect()
@@ -112,12 +117,12 @@ def sized_join(
 
 
 def _lanes_if_hot(spark: SparkSession, keys: Sequence[str], hot: Sequence[int]) -> str:
-    return f"if({one_of(_hash_of(keys), hot)}, {lane_count(spark)}, 1)"
+    return f"if({one_of(hash_of(keys), hot)}, {lane_count(spark)}, 1)"
 
 
 def _deal(rows: DataFrame, spread_by: Sequence[str], lanes: str) -> DataFrame:
     # Without the coalesce, an inner join would evaluate the hashes once more in a null filter.
-    return rows.selectExpr("*", f"coalesce(pmod({_hash_of(spread_by)}, {lanes}), 0) AS join_lane")
+    return rows.selectExpr("*", f"coalesce(pmod({hash_of(spread_by)}, {lanes}), 0) AS join_lane")
 
 
 def _join_in_lanes(
@@ -126,7 +131,3 @@ def _join_in_lanes(
     copied = right.selectExpr("*", f"explode(sequence(0L, {lanes} - 1)) AS join_lane")
     joined = dealt.join(copied.hint(hint) if hint else copied, [*keys, "join_lane"], how)
     return joined.drop("join_lane")
-
-
-def _hash_of(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, columns))})"

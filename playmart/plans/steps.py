@@ -82,8 +82,8 @@ class LoadSteps:
         return refused
 
     def facts_up_to(self, day: dt.date) -> DataFrame:
-        """The stored facts that a run for ``day`` sees; later partitions aren't read."""
-        return self.warehouse.read(SONGPLAYS).where(f"ds <= {literal(day)}")
+        """The stored facts that a run for ``day`` sees: all but those of later load dates."""
+        return self.warehouse.read(SONGPLAYS).where(f"ds IS NULL OR ds <= {literal(day)}")
 
     def replace_dimensions(self, events: DataFrame, catalog: DataFrame, facts: DataFrame) -> None:
         """Replace the four dimensions, or none of them if one lacks a required value."""

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
     session = start_session(
         "playmart-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "2",

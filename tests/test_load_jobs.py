@@ -17,6 +17,7 @@ from playmart.plans.reload import reload_dates
 from playmart.plans.retry import Retry
 from playmart.plans.settings import LoadSettings
 from playmart.plans.steps import LoadSteps
+from playmart.warehouse.loading import load
 from playmart.warehouse.schema import CORE_TABLES, SONG_POPULARITY, SONGPLAYS, SONGS, STAR_TABLES
 from playmart.warehouse.storage import Warehouse
 from tests.support import (
@@ -170,6 +171,15 @@ def test_a_catalog_without_ids_stops_the_run_after_the_facts(spark, tmp_path):
     assert (warehouse.read(SONGPLAYS).count(), warehouse.read(SONGS).count()) == (5, 0)
 
 
+def test_facts_that_were_loaded_without_a_date_count_in_every_ranking(spark, tmp_path):
+    settings = installation(tmp_path, days=[1])
+    old_play = "SELECT 'key', TIMESTAMP_NTZ '2018-10-30', 9, 's5'"
+    columns = "songplay_id, start_time, userid, songid"
+    load(Warehouse(spark, settings.warehouse_location), SONGPLAYS, old_play, columns)
+    run_backfill(spark, settings, FIRST, FIRST)
+    assert stored_outcomes(spark, settings, FIRST, FIRST).first().export_text.endswith("Gamma|300")
+
+
 def test_a_bulk_load_counts_events_once_across_files_or_changes_nothing(spark, tmp_path):
     settings = installation(tmp_path, days=[1, 4])
     run_bulk_load(spark, settings)

@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations, groupby, pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from playmart.operators.ids import number_rows
 from playmart.operators.kmeans import assign_clusters
 from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_groups
+from playmart.operators.sequences import periods_of_equal_value, with_next_time
 from playmart.warehouse.scratch import Scratch
 from tests.support import bag, edits_between, final_plan
 
@@ -84,6 +86,37 @@ def test_rows_are_numbered_across_partitions(many_tasks):
         assert bag(number_rows(shuffled, ["value"], scratch)) == bag((n, n) for n in range(5_000))
 
 
+def burst_of_events() -> list[tuple[int, int, int]]:
+    """``key``, ``ts`` and ``value``. Key 0 has most rows, nearly all within one hour."""
+    rng = random.Random(5)
+    burst = [(0, ts) for ts in rng.sample(range(3_600_000, 3_900_000), 3_000)]
+    quiet = [(rng.randrange(4), ts) for ts in rng.sample(range(-(10**8), 10**8), 300)]
+    return sorted((key, ts, rng.choice([1, 1, 1, 2])) for key, ts in {*burst, *quiet})
+
+
+def test_the_next_time_is_found_across_slices_and_a_burst_is_shared_out(many_tasks):
+    rows = burst_of_events()
+    events = small_frame(many_tasks, dict.fromkeys(["key", "ts", "value"], "bigint"), 2 * rows)
+    followed = with_next_time(events, "key")
+    expected = [
+        (*row, after[1] if after[0] == row[0] else None) for row, after in pairwise([*rows, (9,)])
+    ]
+    assert bag(followed) == bag(2 * expected)
+    rows_per_task = bag(followed.where("next_ts > ts").selectExpr("spark_partition_id()"))
+    assert max(rows_per_task.values()) < 0.3 * rows_per_task.total()
+
+
+def test_periods_are_stitched_across_slices(numbers):
+    rows = burst_of_events()
+    expected = []
+    for key, own in groupby(rows, itemgetter(0)):
+        starts = [(value, next(run)[1]) for value, run in groupby(own, itemgetter(2))]
+        ends = [start for _, start in starts[1:]] + [None]
+        expected += [(key, n + 1, *starts[n], end) for n, end in enumerate(ends)]
+    periods = periods_of_equal_value(numbers("key ts value", rows), "key", "value")
+    assert bag(periods) == bag(expected)
+
+
 @pytest.mark.parametrize(("group", "measure"), list(product(["shop", "brand"], ["paid", "price"])))
 def test_group_and_measure_may_come_from_either_side(numbers, group, measure):
     rng = random.Random(1)
