@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from playmart.operators.frames import summarize
 from playmart.operators.ranking import top_rows
 from playmart.operators.skew import spread_join
-from playmart.session import parallelism
+from playmart.operators.tiles import pairs_in_tiles, suffixed
 from playmart.warehouse.scratch import Scratch
 
 MAX_GIANTS = 63
-TILE_ITEMS = 256
+MIN_GIANT_ITEMS = 256
 
-_PAIR = [f"{name}_{side}" for side in "ab" for name in ("item", "baskets", "mask")]
+_ITEM = ("item", "baskets", "mask")
+_PAIR = [f"{name}_{side}" for side in "ab" for name in _ITEM]
 
 
 def closest_items(
@@ -34,7 +35,7 @@ def closest_items(
     """
     contents = scratch.keep(contents)
     basket_sizes = summarize(contents, ["basket"], items="count(*)")
-    large = scratch.keep(basket_sizes.where(f"items > {TILE_ITEMS}"))
+    large = scratch.keep(basket_sizes.where(f"items > {MIN_GIANT_ITEMS}"))
     giants = top_rows(large, "items DESC, basket", size=MAX_GIANTS).select("basket", "place")
     large = large.join(giants, "basket", "left")
     contents = spread_join(contents, large, ["basket"], "left", spread_by=["item"])
@@ -43,7 +44,8 @@ def closest_items(
     items = summarize(contents, ["item"], baskets="count(*)", mask=mask)
     items = scratch.keep(items.where(f"baskets >= {min_shared}"))
     ordinary = spread_join(contents.where("place IS NULL"), items, ["item"], spread_by=["basket"])
-    meetings = _meetings_in_tiles(ordinary)
+    meetings = pairs_in_tiles(ordinary, "basket", "coalesce(items, 0)", _ITEM)
+    meetings = meetings.selectExpr(*_PAIR, "1 AS met")
     if not large.isEmpty():
         meetings = meetings.union(_stand_ins(items.where("mask != 0"), size, min_shared))
 
@@ -56,21 +58,6 @@ def closest_items(
     return top_rows(scored, "similarity DESC, other", per=["item"], size=size)
 
 
-def _side(name: str) -> list[str]:
-    return [f"{column} AS {column}_{name}" for column in ("item", "baskets", "mask")]
-
-
-def _meetings_in_tiles(ordinary: DataFrame) -> DataFrame:
-    """A row with ``met = 1`` for each two items of an ordinary basket, the lesser item first."""
-    tiles = f"(coalesce(items, 0) div {TILE_ITEMS} + 1)"
-    a = ordinary.selectExpr("basket", f"pmod(xxhash64(item), {tiles}) AS tile", *_side("a"))
-    b = ordinary.selectExpr("basket", f"explode(sequence(0L, {tiles} - 1)) AS tile", *_side("b"))
-    # The join's output far exceeds its input, by whose size Spark would merge partitions.
-    tasks = parallelism(ordinary.sparkSession)
-    a, b = (side.repartition(tasks, "basket", "tile") for side in (a, b))
-    return a.join(b, ["basket", "tile"]).where("item_a < item_b").selectExpr(*_PAIR, "1 AS met")
-
-
 def _stand_ins(items: DataFrame, size: int, min_shared: int) -> DataFrame:
     """Rows with ``met = 0`` for the only pairs that can win without an ordinary basket.
 
@@ -87,7 +74,7 @@ def _stand_ins(items: DataFrame, size: int, min_shared: int) -> DataFrame:
     holders = top_rows(in_giants, "baskets, item", per=["giant", "upper"], size=size + 1)
     offers = spread_join(
         in_giants.select("giant", "upper").distinct(),
-        holders.selectExpr("giant", "upper AS upper_b", *_side("b")),
+        holders.selectExpr("giant", "upper AS upper_b", *suffixed(_ITEM, "b")),
         ["giant"],
         spread_by=["upper"],
     ).selectExpr("* EXCEPT (upper_b)", "bit_count(upper & upper_b) AS overlap")
@@ -97,7 +84,7 @@ def _stand_ins(items: DataFrame, size: int, min_shared: int) -> DataFrame:
         per=["giant", "upper", "overlap"],
         size=size + 1,
     )
-    seekers = in_giants.selectExpr("giant", "upper", *_side("a"))
+    seekers = in_giants.selectExpr("giant", "upper", *suffixed(_ITEM, "a"))
     pairs = spread_join(seekers, best_offers, ["giant", "upper"], spread_by=["item_a"])
     swapped = _PAIR[3:] + _PAIR[:3]
     lesser_first = [f"if(item_a < item_b, {x}, {y}) AS {x}" for x, y in zip(_PAIR, swapped)]

@@ -3,8 +3,8 @@
 MinHash bands propose pairs, and every proposal is verified exactly. With 72 bands of four hashes
 a pair of similarity 0.5 is proposed with probability 99%, and closer pairs more surely still.
 
-Popular items crowd many owners into one band bucket. A crowded bucket isn't paired off whole:
-its owners must also share one of their rarer items. That test never rejects a qualifying pair.
+Popular items crowd many unlike owners into one band bucket. Such a bucket is split: its owners
+must also share one of their rarer items, a test that never rejects a qualifying pair.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from playmart.operators.frames import summarize
 from playmart.operators.sizes import on_all_cores
 from playmart.operators.skew import spread_join
+from playmart.operators.tiles import pairs_in_tiles
 from playmart.warehouse.scratch import Scratch
 
 HASHES_PER_BAND = 4
@@ -33,15 +34,17 @@ def similar_owners(
     # shuffle, but still splits a very large owner over tasks.
     holdings = scratch.keep(holdings.distinct().hint("rebalance", "owner"))
     buckets = scratch.keep(_band_buckets(holdings, threshold).where(f"size >= {min_items}"))
-    shared_buckets = summarize(buckets, ["bucket"], owners="count(*)").where("owners > 1")
-    neighbours = spread_join(buckets, shared_buckets, ["bucket"], spread_by=["owner"])
-
-    proposals = _pairs(neighbours.where(f"owners <= {CROWDED_BUCKET}"), ["bucket"], threshold)
-    if not shared_buckets.where(f"owners > {CROWDED_BUCKET}").isEmpty():
-        crowded = neighbours.where(f"owners > {CROWDED_BUCKET}")
-        rare = _rarer_items(holdings, threshold)
-        keyed = spread_join(rare, crowded, ["owner"], spread_by=["item"], probe=holdings)
-        proposals = proposals.union(_pairs(keyed, ["bucket", "item"], threshold))
+    if not _shared_buckets(buckets, more_than=CROWDED_BUCKET).isEmpty():
+        buckets = scratch.keep(_split_crowded(buckets, holdings, threshold, scratch))
+
+    members = spread_join(buckets, _shared_buckets(buckets), ["bucket"], spread_by=["owner"])
+    by_size = members.selectExpr("*", "struct(size, owner) AS one")
+    pairs = pairs_in_tiles(by_size, "bucket", "leaders", ["one"], leading="leads")
+    proposals = pairs.where(f"one_a.size / one_b.size >= {threshold}D").selectExpr(
+        "least(one_a.owner, one_b.owner) AS owner_a",
+        "greatest(one_a.owner, one_b.owner) AS owner_b",
+        "one_a.size + one_b.size AS sizes",
+    )
     return _verify(scratch.keep(proposals.distinct()), holdings, threshold)
 
 
@@ -54,12 +57,41 @@ def _band_buckets(holdings: DataFrame, threshold: float) -> DataFrame:
         ["owner", "band"],
         size="count(*)",
         bucket=f"xxhash64(band, {least_hashes})",
-    ).drop("band")
+    ).selectExpr("* EXCEPT (band)", "true AS leads")
+
+
+def _shared_buckets(buckets: DataFrame, more_than: int = 1) -> DataFrame:
+    sizes = summarize(buckets, ["bucket"], owners="count(*)", leaders="count_if(leads)")
+    return sizes.where(f"owners > {more_than} AND leaders > 0")
+
+
+def _split_crowded(
+    buckets: DataFrame, holdings: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Replace a crowded bucket by one bucket per rarer item, wherever that gives fewer pairs.
+
+    It doesn't for a ring of owners who really are alike, since they share their rarer items too.
+    """
+    crowded = _shared_buckets(buckets, more_than=CROWDED_BUCKET)
+    members = spread_join(buckets, crowded, ["bucket"], spread_by=["owner"]).drop("leads")
+    rare = _rarer_items(holdings, threshold)
+    keyed = scratch.keep(spread_join(rare, members, ["owner"], spread_by=["item"], probe=holdings))
+    parts = summarize(keyed, ["bucket", "owners", "item"], pairs="count_if(leads) * (count(*) - 1)")
+    costs = summarize(parts, ["bucket", "owners"], pairs="sum(double(pairs))")
+    to_split = scratch.keep(costs.where("pairs < pow(owners, 2) - owners").select("bucket"))
+
+    split = spread_join(keyed, to_split, ["bucket"], "left_semi", spread_by=["owner"])
+    whole = spread_join(buckets, to_split, ["bucket"], "left_anti", spread_by=["owner"])
+    split = split.selectExpr("owner", "size", "xxhash64(bucket, item) AS bucket", "leads")
+    return whole.unionByName(split)
 
 
 def _rarer_items(holdings: DataFrame, threshold: float) -> DataFrame:
     """Each owner's rarest items: enough of them that every qualifying pair shares one.
 
+    The smaller owner of a pair has to share more of its items, so the shared one is among even
+    fewer of them; those are marked ``leads``.
+
     Items are ordered by the order of magnitude of their popularity, so the window for an owner
     holds a few dozen counts instead of its items.
     """
@@ -69,14 +101,9 @@ def _rarer_items(holdings: DataFrame, threshold: float) -> DataFrame:
     from_here_on = "sum(items) OVER (PARTITION BY owner ORDER BY tier DESC)"
     share = f"{from_here_on} / sum(items) OVER (PARTITION BY owner) AS share_from_here_on"
     needed = counts.selectExpr("owner", "tier", share).where(f"share_from_here_on >= {threshold}D")
-    rare = spread_join(tiered, needed, ["owner", "tier"], "left_semi", spread_by=["item"])
-    return rare.drop("tier")
-
-
-def _pairs(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    a, b = (rows.selectExpr(*keys, f"owner AS owner_{n}", f"size AS size_{n}") for n in "ab")
-    sizes_allow = f"least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D"
-    return a.join(b, keys).where(f"owner_a < owner_b AND {sizes_allow}").drop(*keys)
+    leads = f"share_from_here_on > {2 * threshold / (1 + threshold) - 1e-9}D AS leads"
+    rare = spread_join(tiered, needed, ["owner", "tier"], spread_by=["item"])
+    return rare.selectExpr("owner", "item", leads)
 
 
 def _verify(proposals: DataFrame, holdings: DataFrame, threshold: float) -> DataFrame:
@@ -88,5 +115,5 @@ def _verify(proposals: DataFrame, holdings: DataFrame, threshold: float) -> Data
         wanted.join(of_b, ["owner_b", "item"]),
         ["owner_a", "owner_b"],
         shared="count(*)",
-        similarity="count(*) / (max(size_a + size_b) - count(*))",
+        similarity="count(*) / (max(sizes) - count(*))",
     ).where(f"similarity >= {threshold}D")

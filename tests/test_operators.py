@@ -8,7 +8,7 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from playmart.operators import cooccurrence, copies, similar_sets, skew
+from playmart.operators import cooccurrence, copies, similar_sets, skew, tiles
 from playmart.operators.communities import item_communities
 from playmart.operators.components import connected_components
 from playmart.operators.edit_distance import join_within_edits
@@ -183,7 +183,8 @@ def test_planted_communities_are_found_despite_an_item_that_all_like(numbers, sc
 
 @pytest.mark.parametrize("giants", [2, 63])
 def test_closest_items_are_exact_with_giant_baskets(numbers, scratch, monkeypatch, giants):
-    monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 8)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 8)
+    monkeypatch.setattr(cooccurrence, "MIN_GIANT_ITEMS", 8)
     monkeypatch.setattr(cooccurrence, "MAX_GIANTS", giants)
     rng = random.Random(3)
     sizes = [110, 90, 70, 30, 12, *rng.choices(range(1, 9), k=60)]
