@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from playmart.operators.skew import spread_join
+
 
 def join_within_edits(
     left: DataFrame,
@@ -31,7 +33,7 @@ def join_within_edits(
     segment = _segment_key(left_text, f"(length({left_text}) - surplus)", "shift", segments)
     probes = probes.selectExpr("* EXCEPT (segment_no, surplus, shift)", f"{segment} AS segment")
 
-    pairs = probes.join(indexed, [*keys, "segment"]).drop("segment")
+    pairs = spread_join(probes, indexed, [*keys, "segment"], spread_by=[left_text]).drop("segment")
     measured = pairs.selectExpr("*", f"levenshtein({left_text}, {right_text}) AS edits")
     return measured.where(f"edits <= {max_edits}")
 

@@ -4,6 +4,8 @@ Adaptive execution splits a skewed partition only when both join inputs come str
 shuffle, which isn't so once the right side has been aggregated by the key. The joins here deal
 the hot keys' rows over *lanes* themselves and give every lane a copy of the matching right rows.
 A lane is a hash of the row's own values, so a retried task sends each row to the same place.
+Identical rows therefore share a lane; since a join in lanes does come straight from two shuffles,
+adaptive execution can still split those.
 """
 
 from collections.abc import Callable, Sequence

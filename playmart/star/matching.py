@@ -9,6 +9,7 @@ from playmart.operators.frames import summarize
 from playmart.operators.skew import spread_join
 from playmart.star.events import RECORDING, distinct_events, having, play_rows
 from playmart.star.facts import catalog_recordings
+from playmart.warehouse.scratch import materialize
 
 
 def unmatched_tracks(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -64,26 +65,21 @@ def propose_matches(
         return floor_div(f"cast({seconds} AS bigint)", band_width)
 
     played = play_rows(events, *RECORDING).select(*RECORDING).distinct()
-    missed = played.join(catalog_recordings(catalog), list(RECORDING), "left_anti").selectExpr(
-        "*",
-        f"{cleaned('artist')} AS clean_artist",
-        f"{cleaned('song')} AS clean_song",
-        f"{band('length')} AS band",
+    missed = materialize(played.join(catalog_recordings(catalog), list(RECORDING), "left_anti"))
+    clean_artist = f"{cleaned('artist')} AS clean_artist"
+    missed = missed.selectExpr(
+        "*", clean_artist, f"{cleaned('song')} AS clean_song", f"{band('length')} AS band"
     )
-    reach = f"{band(f'duration - {max_seconds_off}')}, {band(f'duration + {max_seconds_off}')}"
-    candidates = (
-        having(catalog, "song_id", "artist_name", "title", "duration")
-        .selectExpr(
-            "song_id",
-            "duration",
-            f"{cleaned('artist_name')} AS clean_artist",
-            f"{cleaned('title')} AS clean_title",
-        )
-        .distinct()
-        .selectExpr("*", f"explode(sequence({reach})) AS band")
+    # Of the songs that look alike, only the least id can ever be proposed.
+    listed = summarize(
+        having(catalog, "song_id", "artist_name", "title", "duration"),
+        [f"{cleaned('artist_name')} AS clean_artist", f"{cleaned('title')} AS title", "duration"],
+        song_id="min(song_id)",
     )
+    reach = f"{band(f'duration - {max_seconds_off}')}, {band(f'duration + {max_seconds_off}')}"
+    candidates = listed.selectExpr("*", f"explode(sequence({reach})) AS band")
     pairs = join_within_edits(
-        missed, candidates, ["clean_artist", "band"], "clean_song", "clean_title", max_edits
+        missed, candidates, ["clean_artist", "band"], "clean_song", "title", max_edits
     ).where(f"abs(length - duration) <= {max_seconds_off}")
     order = "edits, cast(abs(length - duration) AS int) AS seconds_off, song_id AS songid"
     best = summarize(pairs, RECORDING, best=f"min(struct({order}))")
