@@ -24,12 +24,11 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie
-    cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply respond share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -97,7 +96,7 @@ def _mark(element: Element) -> int:
         if element.tag not in HEADINGS:
             names = " ".join(said[name] for name in ("class", "id", "role", "itemprop"))
             words.update(word.lower() for word in _NAME_WORD.findall(names))
-    if words & _COMMENT_WORDS or words & _FURNITURE_WORDS or element.tag == "form":
+    if words & _FURNITURE_WORDS or element.tag == "form":
         return _SUSPECT
     return _HEADER if "header" in words else _CONTENT if words & _CONTENT_WORDS else _PLAIN
 
@@ -174,6 +173,7 @@ class _ScoredTree:
         for block in blocks:
             size, container = len(block.text), block.element
             earned = min(size / FULL_PARAGRAPH, 1) * (1 + block.text.count(",") + min(size / 100, 3))
+            earned *= 1 - block.link_chars / size
             if has_titled_article and not self._articles[container]:
                 earned *= OUTSIDE_ARTICLE_SHARE
             points[container] += earned
