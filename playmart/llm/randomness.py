@@ -57,11 +57,14 @@ class RandomnessModel:
         units = json.dumps([round(bits * _UNITS_PER_BIT) for bits in ratios], separators=(",", ":"))
         table = F.from_json(F.lit(units), "array<bigint>")
 
-        def add(total: Column, pair: Column) -> Column:
-            first, second = (F.ascii(F.substring(pair, n, 1)) - _FIRST_CODE for n in (1, 2))
-            return total + F.get(table, first * _CODES + second)
+        def summed(units: Column) -> Column:
+            def add(total: Column, pair: Column) -> Column:
+                first, second = (F.ascii(F.substring(pair, n, 1)) - _FIRST_CODE for n in (1, 2))
+                return total + F.get(units, first * _CODES + second)
 
-        total = F.aggregate(_transitions(value), F.lit(0).cast("bigint"), add)
+            return F.aggregate(_transitions(value), F.lit(0).cast("bigint"), add)
+
+        total = F.transform(F.array(table), summed)[0]
         return F.try_divide(total, _UNITS_PER_BIT * (F.length(value).cast("bigint") - 1))
 
 
