@@ -11,6 +11,13 @@ class LoadRefused(DataError):
     """A load was turned down as a whole, and its target table is unchanged."""
 
 
+class TableMissing(DataError):
+    """A job needs a table that has never been written, as under a mistyped location."""
+
+    def __init__(self, name: str, location: str):
+        super().__init__(f"table {name} doesn't exist in {location}")
+
+
 class ChecksFailed(DataError):
     """Quality checks failed; ``failures`` names each one with what it observed."""
 

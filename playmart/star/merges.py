@@ -1,4 +1,7 @@
-"""Dimensions with one current row per key, into which each delivery is merged."""
+"""Dimensions with one current row per key, into which each delivery is merged.
+
+They are read through ``KeyedTable``.
+"""
 
 from dataclasses import replace
 
@@ -7,11 +10,12 @@ from pyspark.sql import DataFrame
 from playmart.operators.frames import greatest_rows, union_all
 from playmart.star.dimensions import SONG_COLUMNS, USER_COLUMNS
 from playmart.star.events import having, play_rows
+from playmart.warehouse.keyed import KeyedTable
 from playmart.warehouse.schema import SONGS, USERS
 from playmart.warehouse.storage import Warehouse
 
-CURRENT_USERS = replace(USERS, name="current_users").with_columns(last_ts="bigint").rewritable()
-CURRENT_SONGS = replace(SONGS, name="current_songs").with_columns(action="string").rewritable()
+CURRENT_USERS = replace(USERS, name="current_users").with_columns(last_ts="bigint")
+CURRENT_SONGS = replace(SONGS, name="current_songs").with_columns(action="string")
 
 # Of several rows with one key, the greatest in this order stands. Nulls sort lowest.
 USER_PRECEDENCE = ("last_ts", "level", "last_name", "first_name", "gender")
@@ -38,30 +42,27 @@ def one_row_per_song(catalog: DataFrame) -> DataFrame:
     return greatest_rows(songs, ["songid"], SONG_PRECEDENCE)
 
 
-def merge_songs(warehouse: Warehouse, delivery: DataFrame) -> None:
-    """Merge staged catalog rows into ``current_songs``. Nothing is deleted.
+def merge_songs(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Merge staged catalog rows into ``current_songs``, and return all songs. Nothing is deleted.
 
     ``action`` says what this merge did to each song: ``inserted``, ``updated``, ``unchanged``
     (delivered, but equal) or ``kept`` (not delivered).
     """
+    songs = KeyedTable(warehouse, CURRENT_SONGS)
     attributes = f"struct({', '.join(SONG_PRECEDENCE)})"
-    delivered = one_row_per_song(delivery).selectExpr("songid", f"{attributes} AS delivered")
-    action = """
+    stored = songs.read().selectExpr("songid", f"{attributes} AS stored")
+    action = f"""
         CASE WHEN stored IS NULL THEN 'inserted'
-             WHEN delivered IS NULL THEN 'kept'
-             WHEN delivered <=> stored THEN 'unchanged'
+             WHEN stored <=> {attributes} THEN 'unchanged'
              ELSE 'updated' END AS action"""
-    newest = [f"coalesce(delivered, stored).{name} AS {name}" for name in SONG_PRECEDENCE]
-
-    def merged(songs: DataFrame) -> DataFrame:
-        stored = songs.selectExpr("songid", f"{attributes} AS stored")
-        return stored.join(delivered, "songid", "full").selectExpr("songid", *newest, action)
-
-    warehouse.rewrite(CURRENT_SONGS, merged)
+    compared = one_row_per_song(delivery).join(stored, "songid", "left")
+    revision = songs.upsert(compared.selectExpr("* EXCEPT (stored)", action))
+    return songs.read(with_revision=True).selectExpr(
+        *SONGS.columns, f"if(revision = {revision}, action, 'kept') AS action"
+    )
 
 
 def _merge_users(warehouse: Warehouse, profiles: DataFrame) -> None:
-    warehouse.rewrite(
-        CURRENT_USERS,
-        lambda stored: greatest_rows(union_all([stored, profiles]), ["userid"], USER_PRECEDENCE),
-    )
+    users = KeyedTable(warehouse, CURRENT_USERS)
+    offered = union_all([users.rows_of(profiles), profiles])
+    users.upsert(greatest_rows(offered, ["userid"], USER_PRECEDENCE))

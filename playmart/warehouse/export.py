@@ -1,6 +1,11 @@
-"""Exports of tables as delimited text, for consumers outside the warehouse."""
+"""Exports of tables as delimited text, for consumers outside the warehouse.
+
+An export has one UTF-8 line per row. There is no header, quoting or escaping, and null is written
+as nothing. An existing target is refused unless ``overwrite`` is set.
+"""
 
 import datetime as dt
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.functions.sql import literal, quoted
 from playmart.functions.times import second_text
 from playmart.warehouse.files import FileSystem, escape_glob
+from playmart.warehouse.scratch import Scratch
 
 
 def dated_target(location: str, key_template: str, run_date: dt.date) -> str:
@@ -25,23 +31,28 @@ def export_text(
     overwrite: bool = False,
     delimiter: str = "|",
 ) -> None:
-    """Write one UTF-8 line per row into the folder ``target``.
+    """Export rows into the folder ``target``, where every task writes a file of its own.
 
-    There is no header, quoting or escaping, and null is written as nothing. Every task writes a
-    file of its own. ``single_file`` sends all lines through one task, and is meant for short
-    reports. An existing target is refused unless ``overwrite`` is set.
+    With ``single_file``, ``target`` is the name of the one file instead. All tasks format lines,
+    but one has to write them, and the file takes its name only when it is complete.
     """
     if not overwrite and FileSystem(rows.sparkSession, target).exists(target):
         raise FileExistsError(f"export target {target} exists")
     types = dict(rows.dtypes)
     values = [f"coalesce({as_text(name, types[name])}, '')" for name in columns or types]
-    if single_file:
-        rows = rows.coalesce(1)
-    if order_by:
-        rows = rows.sortWithinPartitions(*order_by) if single_file else rows.orderBy(*order_by)
-    lines = rows.selectExpr(f"concat_ws({literal(delimiter)}, {', '.join(values)}) AS line")
-    writer = lines.write.mode("overwrite" if overwrite else "errorifexists")
-    (writer.option("maxRecordsPerFile", 0) if single_file else writer).text(target)
+    keys = [f"key_{n}" for n in range(len(order_by))]
+    lines = rows.selectExpr(f"concat_ws({literal(delimiter)}, {', '.join(values)})", *order_by)
+    lines = lines.toDF("line", *keys)
+    if not single_file:
+        ordered = lines.orderBy(keys) if keys else lines
+        ordered.select("line").write.mode("overwrite" if overwrite else "error").text(target)
+        return
+    together = lines.repartition(1)
+    ordered = together.sortWithinPartitions(keys) if keys else together
+    with Scratch(rows.sparkSession, beside=posixpath.dirname(target)) as scratch:
+        folder = scratch.new_path()
+        ordered.select("line").write.option("maxRecordsPerFile", 0).text(folder)
+        scratch.move(scratch.any_data_file(folder), target, overwrite=overwrite)
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:

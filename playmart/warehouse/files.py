@@ -1,7 +1,6 @@
 """File metadata through Hadoop's file system API, so that any URI Spark can read works."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +10,20 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def input_paths(rows: DataFrame) -> list[str]:
-    """The files behind a frame, from the listing that Spark made to plan the scan."""
-    return sorted(map(unquote, rows.inputFiles()))
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a frame, empty ones included.
+
+    This is the listing that Spark made to plan the scan. It never passes through Python.
+    """
+    spark = rows.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(rows._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 def input_file_count(rows: DataFrame) -> int:
-    """How many files lie behind a frame, without fetching their names one by one from the JVM."""
+    """How many files lie behind a frame."""
     return len(rows._jdf.inputFiles())
 
 
@@ -26,8 +32,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._hadoop = self._path(location).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop = self._path(location).getFileSystem(self._settings)
+        self._gateway = spark.sparkContext._gateway
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -41,26 +48,43 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if the folder is absent."""
         if not self.exists(folder):
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, of which there must be few."""
+        found = self._hadoop.globStatus(self._path(pattern))
+        return [entry.getPath().toString() for entry in found or []]
+
     def any_data_file(self, folder: str) -> str | None:
-        """The path of one file in a folder that Spark would read, if there is one."""
+        """The path of one entry of a folder that Spark would read, if there is one."""
         found = self._hadoop.globStatus(self._path(f"{escape_glob(folder)}/[!_.]*"))
         return found[0].getPath().toString() if found else None
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
-    def move(self, source: str, target: str) -> None:
-        """Give a file a name that isn't taken."""
-        if self.exists(target):
+    def move(self, source: str, target: str, *, overwrite: bool = False) -> None:
+        """Give a file a name that isn't taken, or with ``overwrite`` that of another file."""
+        old, new = self._path(source), self._path(target)
+        if not self._hadoop.exists(new):
+            self._hadoop.mkdirs(new.getParent())
+            if not self._hadoop.rename(old, new):
+                raise OSError(f"could not move {source} to {target}")
+        elif overwrite:
+            api = self._gateway.jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(api.Options.Rename, 1)
+            options[0] = api.Options.Rename.OVERWRITE
+            context = api.FileContext.getFileContext(self._hadoop.getUri(), self._settings)
+            context.rename(*map(self._hadoop.makeQualified, (old, new)), options)
+        else:
             raise FileExistsError(target)
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         """The content of a small file, such as a mapping or a progress marker."""
@@ -70,9 +94,9 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file; the name must not be taken."""
-        stream = self._hadoop.create(self._path(path), False)
+    def write_text(self, path: str, text: str, *, overwrite: bool = False) -> None:
+        """Create a small file; without ``overwrite`` the name must not be taken."""
+        stream = self._hadoop.create(self._path(path), overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:

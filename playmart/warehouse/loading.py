@@ -22,6 +22,7 @@ def load(
     columns: str | Sequence[str] | None = None,
     *,
     append: bool = False,
+    set_aside: bool = False,
 ) -> None:
     """Load a frame, or the result of Spark SQL text, into a fact or dimension table.
 
@@ -30,14 +31,24 @@ def load(
     rows are replaced unless ``append`` is set.
 
     The source is computed once, into scratch space, and checked there. So it may read the table
-    it replaces, and ``LoadRefused`` leaves the table as it was.
+    it replaces, and ``LoadRefused`` leaves the table as it was. With ``set_aside``, rows that
+    can't be stored don't refuse the load; they go to the table ``rejects_of(table)`` instead.
     """
     rows = warehouse.spark.sql(source) if isinstance(source, str) else source
     offered = _bind(table, rows, _column_list(table, columns, len(rows.columns)))
     with Scratch(warehouse.spark) as scratch:
         offered = scratch.keep(offered)
-        _refuse_faults(offered)
-        (warehouse.append if append else warehouse.replace)(table, offered)
+        write = warehouse.append if append else warehouse.replace
+        if set_aside:
+            write(rejects_of(table), offered.where("load_fault IS NOT NULL"))
+        else:
+            _refuse_faults(offered)
+        write(table, offered.where("load_fault IS NULL"))
+
+
+def rejects_of(table: Table) -> Table:
+    """The side table for the rows that a load set aside, each with its ``load_fault``."""
+    return Table(f"{table.name}_rejects", {**table.types, "load_fault": "string"})
 
 
 def lacks_required(table: Table) -> str:

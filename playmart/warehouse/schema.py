@@ -47,6 +47,7 @@ STAGING_SONGS = Table(
 )
 
 # ``ds`` is the load date: the date of the log file that held the play, whatever its clock said.
+# A play that missed the catalog keeps its recording in ``_missed``, for a later catalog to match.
 SONGPLAYS = Table(
     "songplays",
     {
@@ -64,6 +65,11 @@ SONGPLAYS = Table(
     required=("songplay_id", "start_time", "userid"),
     key="songplay_id",
     partition_by="ds",
+    hidden={
+        "_missed": f"struct<artist: string, song: string, length: {WHOLE_NUMBER}>",
+        "_rematched": "boolean",
+        "_streamed": "boolean",
+    },
 )
 
 USERS = Table(
@@ -104,9 +110,11 @@ TIME = Table(
         "month": TEXT,
         "year": "int",
         "weekday": TEXT,
+        "ds": "date",
     },
     required=("start_time",),
     key="start_time",
+    partition_by="ds",
 )
 
 SONG_POPULARITY = Table("songpopularity", {"place": "int", "title": TEXT, "total_duration": TOTAL})
@@ -114,3 +122,4 @@ SONG_POPULARITY = Table("songpopularity", {"place": "int", "title": TEXT, "total
 DIMENSION_TABLES = (USERS, SONGS, ARTISTS, TIME)
 STAR_TABLES = (SONGPLAYS, *DIMENSION_TABLES)
 CORE_TABLES = (STAGING_EVENTS, STAGING_SONGS, *STAR_TABLES)
+TABLES = {table.name: table for table in (*CORE_TABLES, SONG_POPULARITY)}

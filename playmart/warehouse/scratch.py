@@ -27,15 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch(FileSystem):
-    """A new folder of its own under the shared folder.
+    """A new folder of its own under the shared folder, or ``beside`` the files of another.
 
     It is removed at the end of a ``with`` block, or else when the application ends, so frames
     returned to a caller stay readable. No other path is ever removed.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, beside: str | None = None):
         self.spark = spark
-        self._folder = f"{shared_folder(spark)}/playmart-{uuid.uuid4().hex}"
+        name = f"playmart-{uuid.uuid4().hex}"
+        self._folder = f"{beside}/_{name}" if beside else f"{shared_folder(spark)}/{name}"
         super().__init__(spark, self._folder)
         self.make_folder(self._folder)
         self._hadoop.deleteOnExit(self._path(self._folder))

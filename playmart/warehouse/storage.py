@@ -1,17 +1,26 @@
-"""A warehouse is a folder with one Parquet table in each subfolder."""
+"""A warehouse is a folder with one Parquet table in each subfolder.
 
-from collections.abc import Callable, Collection, Sequence
+Every replacement is an overwrite of partitions, in which Spark writes the new files aside and
+swaps them in only when the job commits. So a job that fails leaves the old rows in place, and the
+new rows may be computed from the table that they replace. A table without partitions of its own
+lies in the single partition ``edition=live``.
+"""
+
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from playmart.functions.sql import literal, quoted
+from playmart.errors import TableMissing
+from playmart.functions.sql import literal, one_of, quoted
 from playmart.operators.frames import empty_frame, small_frame, union_all
 from playmart.session import side_by_side
 from playmart.warehouse.files import FileSystem, escape_glob
-from playmart.warehouse.schema import CORE_TABLES
-from playmart.warehouse.table import EDITION, Table
+from playmart.warehouse.revisions import LAYER, REVISION, current_rows
+from playmart.warehouse.schema import CORE_TABLES, TABLES
+from playmart.warehouse.scratch import Scratch
+from playmart.warehouse.table import Table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 COLUMN_REPORT = {
@@ -22,6 +31,8 @@ COLUMN_REPORT = {
     "required": "boolean",
 }
 
+_EDITION, _LIVE = "edition", "live"
+
 
 class Warehouse:
     """Reads and writes the tables under ``location``. All its state is on storage.
@@ -33,13 +44,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._files = FileSystem(spark, location)
+        self.files = FileSystem(spark, location)
 
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 
+    def partition_path(self, table: Table, partition: object) -> str:
+        return f"{self.path(table)}/{table.partition_by or _EDITION}={partition}"
+
     def exists(self, table: Table) -> bool:
-        return self._files.exists(self.path(table))
+        """Whether the table has been written; a first write that failed doesn't count."""
+        return self.files.any_data_file(self.path(table)) is not None
+
+    def partitions(self, table: Table) -> list[str]:
+        """The table's partitions, as their folders spell them."""
+        start = f"{table.partition_by or _EDITION}="
+        names = self.files.names_in(self.path(table))
+        return [name.removeprefix(start) for name in names if name.startswith(start)]
 
     def create_tables(self, tables: Sequence[Table] = CORE_TABLES) -> list[str]:
         """Create the tables that are absent, without rows, and return their names."""
@@ -48,47 +69,68 @@ class Warehouse:
         return [table.name for table in absent]
 
     def read(self, table: Table) -> DataFrame:
-        """The table as stored now. One that has never been written has no rows."""
+        """The table as stored now, or ``TableMissing`` if it has never been written."""
         if not self.exists(table):
-            return empty_frame(self.spark, table.types)
-        return self.spark.read.schema(table.ddl).parquet(escape_glob(self.path(table)))
-
-    def register_views(self, tables: Sequence[Table] = CORE_TABLES) -> None:
-        """Make the tables, as stored now, available to ``spark.sql`` under their names."""
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table.name)
+            raise TableMissing(table.name, self.location)
+        stored = self.spark.read.schema(table.ddl).parquet(escape_glob(self.path(table)))
+        return stored.selectExpr(*map(quoted, table.columns))
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """For jobs that build a table up: before its first write it has no rows."""
+        return self.read(table) if self.exists(table) else empty_frame(self.spark, table.types)
+
+    def table(self, name: str) -> Table:
+        """A stored table by name: as declared if it is one of the star's, else as its files are."""
+        is_declared = name in TABLES and self.exists(TABLES[name])
+        return TABLES[name] if is_declared else self.as_stored(name)
+
+    def rows_of(self, name: str) -> DataFrame:
+        """The rows of any stored table; of one that keeps revisions, the current ones."""
+        table = self.table(name)
+        rows = self.read(table)
+        return current_rows(rows).drop(REVISION) if table.partition_by == LAYER else rows
+
+    def as_stored(self, name: str) -> Table:
+        """The columns, hidden columns and partitioning that a table's files have."""
+        if not (name.isidentifier() and self.exists(table := Table(name, {}))):
+            raise TableMissing(name, self.location)
+        entry = self.files.any_data_file(self.path(table)).rpartition("/")[2]
+        layout = entry.partition("=")[0] if "=" in entry else None
+        stored = self.spark.read.parquet(escape_glob(self.path(table)))
+        if layout == _EDITION:
+            stored, layout = stored.drop(_EDITION), None
+        types = {name: kind.replace("void", "string") for name, kind in stored.dtypes}
+        hidden = {name: types.pop(name) for name in list(types) if name.startswith("_")}
+        return replace(table, columns=types, hidden=hidden, partition_by=layout)
+
+    def table_names(self) -> list[str]:
+        """The names of all stored tables."""
+        names = filter(str.isidentifier, sorted(self.files.names_in(self.location)))
+        return [name for name in names if self._holds_parquet(f"{self.location}/{name}")]
+
+    def register_views(self, tables: Sequence[Table] | None = None) -> None:
+        """Make tables, by default all, available to ``spark.sql`` as they are stored now."""
+        for name in self.table_names() if tables is None else [table.name for table in tables]:
+            self.rows_of(name).createOrReplaceTempView(name)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        self._give_layout(table)
+        self._writer(table, rows, regroup=True).mode("append").parquet(self.path(table))
+        self.create_tables([table])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace all stored rows. ``rows`` must not be computed from the same table."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path(table))
+        """Replace all stored rows."""
+        self._give_layout(table)
+        self._swap_in(table, self._writer(table, rows, regroup=True), self.partitions(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame, covering: Collection = ()) -> None:
-        """Replace the partitions in which ``rows`` fall, and empty the others of ``covering``.
-
-        Spark stages the new files and swaps them in only when the job commits. So ``rows`` may
-        be computed from the same table, and a job that fails leaves the old rows in place.
-        """
-        stored = set(self._files.names_in(self.path(table)))
-        old_files = {
-            value: self._files.any_data_file(self._partition_path(table, value))
-            for value in covering
-            if f"{table.partition_by}={value}" in stored
-        }
-        writer = self._writer(table, rows, covering).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
-        # An old file that is still there shows that its partition got no new rows.
-        stale = [value for value, old in old_files.items() if old and self._files.exists(old)]
-        side_by_side(self.spark, [partial(self._write_no_rows, table, value) for value in stale])
+        """Replace the partitions in which ``rows`` fall, and empty the others of ``covering``."""
+        self._swap_in(table, self._writer(table, rows, regroup=len(covering) != 1), covering)
 
-    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a ``rewritable`` table by a function of its own rows, in one job."""
-        changed = change(self.read(table).drop(EDITION))
-        self.replace_partitions(table, changed.selectExpr("*", f"'live' AS {EDITION}"), ["live"])
+    def empty_partitions(self, table: Table, partitions: Collection) -> None:
+        """Replace the rows of some partitions by none."""
+        side_by_side(self.spark, [partial(self._write_no_rows, table, p) for p in partitions])
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace table ``name``, whatever its columns were, and return it as stored."""
@@ -96,18 +138,13 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
-    def published(self, name: str) -> Table:
-        """The definition of a table that ``publish`` wrote, read from its files."""
-        return Table(name, self._stored_types(Table(name, {})))
-
     def describe(self, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
         """One row per stored column, with its type and its table's row count."""
-        schemas = side_by_side(self.spark, [partial(self._stored_types, t) for t in tables])
+        stored = side_by_side(self.spark, [partial(self.as_stored, t.name) for t in tables])
         columns = [
-            (table.name, number, name, kind, name in table.required)
-            for table, types in zip(tables, schemas)
-            for number, (name, kind) in enumerate(types.items(), start=1)
-            if name != table.partition_by
+            (table.name, number, name, found.types[name], name in table.required)
+            for table, found in zip(tables, stored)
+            for number, name in enumerate(found.data_columns, start=1)
         ]
         row_counts = union_all(
             self.read(table).selectExpr(
@@ -117,37 +154,61 @@ class Warehouse:
         )
         return small_frame(self.spark, COLUMN_REPORT, columns).join(row_counts, "table_name")
 
-    def _stored_types(self, table: Table) -> dict[str, str]:
-        try:
-            return dict(self.spark.read.parquet(escape_glob(self.path(table))).dtypes)
-        except AnalysisException as error:
-            # A partitioned table that was replaced by no rows has no file to hold a schema.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return table.types
-
-    def _writer(self, table: Table, rows: DataFrame, covering: Collection = ()) -> DataFrameWriter:
+    def _writer(self, table: Table, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         rows = conform(table, rows)
         if table.partition_by is None:
-            return rows.write
-        if not table.few_partitions_per_write and len(covering) != 1:
+            return rows.selectExpr("*", f"'{_LIVE}' AS {_EDITION}").write.partitionBy(_EDITION)
+        if regroup and not table.few_partitions_per_write:
             # Rebalancing gives small partitions one file each and splits large ones over tasks.
             rows = rows.hint("rebalance", table.partition_by)
         return rows.write.partitionBy(table.partition_by)
 
-    def _partition_path(self, table: Table, value: object) -> str:
-        return f"{self.path(table)}/{table.partition_by}={value}"
+    def _swap_in(self, table: Table, writer: DataFrameWriter, covering: Collection) -> None:
+        old_files = {p: self.files.any_data_file(self.partition_path(table, p)) for p in covering}
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+        # An old file that is still there shows that its partition got no new rows.
+        stale = [p for p, old in old_files.items() if old and self.files.exists(old)]
+        self.empty_partitions(table, stale)
+        self.create_tables([table])
+
+    def _give_layout(self, table: Table) -> None:
+        """Move the rows of a plain Parquet folder, as other tools write it, into partitions."""
+        if self.exists(table) and not self.partitions(table):
+            with Scratch(self.spark) as scratch:
+                found = self.as_stored(table.name) if table.partition_by is None else table
+                writer = self._writer(found, scratch.keep(self.read(found.revealed)), regroup=True)
+                static = writer.option("partitionOverwriteMode", "static")
+                static.parquet(self.path(table), "overwrite")
+
+    def _holds_parquet(self, folder: str) -> bool:
+        entry = self.files.any_data_file(folder) or ""
+        return entry.endswith(".parquet") or "=" in entry.rpartition("/")[2]
 
     def _write_no_rows(self, table: Table, partition: object = NULL_PARTITION) -> None:
-        path = self._partition_path(table, partition) if table.partition_by else self.path(table)
-        types = {name: table.types[name] for name in table.data_columns}
+        path = self.partition_path(table, partition if table.partition_by else _LIVE)
+        types = {name: table.revealed.types[name] for name in table.revealed.data_columns}
         empty_frame(self.spark, types).write.mode("overwrite").parquet(path)
 
 
 def conform(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns of ``rows``, taken by name, in the table's order and types."""
-    casts = [f"cast({quoted(n)} AS {kind}) AS {quoted(n)}" for n, kind in table.types.items()]
-    return rows.selectExpr(*casts)
+    lacking = table.hidden.keys() - set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"cast({'NULL' if name in lacking else quoted(name)} AS {kind}) AS {quoted(name)}"
+            for name, kind in table.revealed.types.items()
+        )
+    )
+
+
+def partition_of(table: Table) -> str:
+    """A SQL expression for a row's date or number of a partition, as its folder spells it."""
+    return f"coalesce(cast({quoted(table.partition_by)} AS string), '{NULL_PARTITION}')"
+
+
+def in_partitions(table: Table, partitions: Collection[str]) -> str:
+    """A predicate that prunes a scan to some partitions, that of null included."""
+    return one_of(partition_of(table), partitions)
 
 
 def preview(rows: DataFrame, size: int = 10) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from playmart.functions.sql import quoted
+from pyspark.sql.types import StructType
 
-EDITION = "edition"
+from playmart.functions.sql import quoted
 
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
@@ -19,6 +19,9 @@ class Table:
     ``n`` UTF-8 bytes. ``required`` columns refuse nulls. ``key`` is informational: it is audited,
     never enforced. Rows are regrouped by ``partition_by`` before they are written, unless there
     are ``few_partitions_per_write``.
+
+    ``hidden`` columns are bookkeeping of the jobs. They are stored with the rows, null where a
+    writer doesn't supply them, and read only on request. Their names start with an underscore.
     """
 
     name: str
@@ -27,12 +30,20 @@ class Table:
     key: str | None = None
     partition_by: str | None = None
     few_partitions_per_write: bool = False
+    hidden: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         # The name becomes a folder that loads overwrite, so it must not reach outside its own.
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} is not a valid table name")
 
+    @classmethod
+    def from_ddl(cls, name: str, ddl: str) -> "Table":
+        """A table from text such as ``id bigint NOT NULL, title varchar(256)``."""
+        fields = StructType.fromDDL(ddl).fields
+        columns = {column.name: column.dataType.simpleString() for column in fields}
+        return cls(name, columns, tuple(column.name for column in fields if not column.nullable))
+
     @property
     def types(self) -> dict[str, str]:
         """The stored type of every column, in order."""
@@ -54,11 +65,15 @@ class Table:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.types.items())
 
+    @property
+    def revealed(self) -> "Table":
+        """The same table with its hidden columns among the others."""
+        return replace(self, columns={**self.columns, **self.hidden})
+
     def with_columns(self, **columns: str) -> "Table":
         """The same table with columns added at the end or given another type."""
         return replace(self, columns={**self.columns, **columns})
 
-    def rewritable(self) -> "Table":
-        """The same table kept in one partition, which ``Warehouse.rewrite`` swaps as a whole."""
-        extended = self.with_columns(**{EDITION: "string"})
-        return replace(extended, partition_by=EDITION, few_partitions_per_write=True)
+    def with_hidden(self, **columns: str) -> "Table":
+        """The same table with further hidden columns."""
+        return replace(self, hidden={**self.hidden, **columns})

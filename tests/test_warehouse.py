@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from playmart.errors import LoadRefused
+from playmart.errors import LoadRefused, TableMissing
 from playmart.operators.frames import small_frame
 from playmart.queries.tables import create_warehouse_tables, preview_table
+from playmart.warehouse import keyed
 from playmart.warehouse.export import dated_target, export_text, read_export
-from playmart.warehouse.loading import load
+from playmart.warehouse.loading import load, rejects_of
 from playmart.warehouse.schema import CORE_TABLES, SONGPLAYS, USERS
 from playmart.warehouse.scratch import Scratch, shared_folder
 from playmart.warehouse.table import Table
@@ -82,13 +83,62 @@ def test_only_the_named_partitions_are_replaced_or_emptied(warehouse):
     assert bag(warehouse.read(DAYS)) == bag(days(3, 9))
 
 
-def test_a_rewrite_that_fails_keeps_the_old_rows(warehouse):
-    table = NOTES.rewritable()
-    warehouse.rewrite(table, lambda _: frame(warehouse.spark, NOTES, [{"id": 7}]))
+@pytest.mark.parametrize("table", [NOTES, DAYS])
+def test_a_replace_that_fails_keeps_the_old_rows_and_may_read_them(warehouse, table):
+    warehouse.replace(table, frame(warehouse.spark, table, [{"id": 7, "ds": november(1)}]))
+    before, rows = file_states(warehouse.location), warehouse.read(table)
     with pytest.raises(PySparkException):
-        warehouse.rewrite(table, lambda rows: rows.where("assert_true(id != 7) IS NULL"))
-    warehouse.rewrite(table, lambda rows: rows.withColumn("id", rows.id + 1))
+        warehouse.replace(table, rows.where("assert_true(id != 7) IS NULL"))
+    assert file_states(warehouse.location) == before
+    warehouse.replace(table, rows.withColumn("id", rows.id + 1))
     assert [row.id for row in warehouse.read(table).collect()] == [8]
+    warehouse.replace(table, frame(warehouse.spark, table, []))
+    assert warehouse.read(table).count() == 0
+
+
+def test_a_table_that_was_never_written_is_an_error_that_names_it(warehouse):
+    failing = warehouse.spark.sql("SELECT 1 / id AS id, NULL AS ds FROM range(1)")
+    with pytest.raises(PySparkException):
+        warehouse.replace(DAYS, failing)
+    for reading in (lambda: warehouse.read(DAYS), lambda: warehouse.rows_of("days")):
+        with pytest.raises(TableMissing, match="days"):
+            reading()
+    assert warehouse.read_or_empty(DAYS).count() == 0
+
+
+def test_a_plain_parquet_folder_can_be_read_by_name_and_appended_to(warehouse):
+    warehouse.spark.range(2).write.parquet(f"{warehouse.location}/plain")
+    load(warehouse, warehouse.table("plain"), "SELECT 5", append=True)
+    assert warehouse.table_names() == ["plain"]
+    assert bag(warehouse.rows_of("plain")) == bag([(0,), (1,), (5,)])
+
+
+def test_rows_that_are_set_aside_are_all_accounted_for(warehouse):
+    offered = "VALUES (1, 'ok'), (NULL, 'a'), (3, 'long')"
+    load(warehouse, NOTES, offered, "id, text", set_aside=True)
+    assert bag(warehouse.read(NOTES)) == bag([(1, "ok", None)])
+    assert bag(warehouse.read(rejects_of(NOTES)).drop("spare")) == bag(
+        [(None, "a", "notes.id is null"), (3, "long", "notes.text exceeds 3 bytes")]
+    )
+
+
+def test_an_upsert_touches_no_stored_file_until_revisions_are_compacted(warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "REVISIONS_PER_COMPACTION", 3)
+    notes = keyed.KeyedTable(warehouse, NOTES)
+
+    def upsert(**texts: int) -> None:
+        rows = [{"id": number, "text": text} for text, number in texts.items()]
+        notes.upsert(frame(warehouse.spark, NOTES, rows))
+
+    upsert(a=1, b=2)
+    before = file_states(warehouse.location)
+    upsert(z=2, c=3)
+    upsert(d=2)
+    assert before.items() <= file_states(warehouse.location).items()
+    assert bag(warehouse.rows_of("notes").drop("spare")) == bag([(1, "a"), (2, "d"), (3, "c")])
+    upsert(e=3)
+    assert warehouse.read(warehouse.as_stored("notes")).count() == 3
+    assert bag(notes.read().drop("spare")) == bag([(1, "a"), (2, "d"), (3, "e")])
 
 
 def test_exports_are_plain_and_never_overwrite_by_accident(awkward_spark, tmp_path):
@@ -103,9 +153,15 @@ def test_exports_are_plain_and_never_overwrite_by_accident(awkward_spark, tmp_pa
     assert bag(read_export(awkward_spark, target)) == bag((line,) for line in lines)
     with pytest.raises(FileExistsError):
         export_text(rows, target)
-    export_text(rows.repartition(3), target, order_by=["n"], single_file=True, overwrite=True)
-    (only_file,) = (tmp_path / "rows_2018-11-01").glob("part-*")
-    assert only_file.read_text().splitlines() == lines
+
+    one_file = tmp_path / "single/rows"
+    export_text(rows.limit(0), str(one_file), single_file=True)
+    assert one_file.read_text() == ""
+    shuffled = rows.repartition(3)
+    export_text(shuffled, str(one_file), order_by=["n"], single_file=True, overwrite=True)
+    assert one_file.read_text().splitlines() == lines
+    assert read_export(awkward_spark, str(one_file)).count() == 3
+    assert [path.name for path in one_file.parent.glob("[!.]*")] == ["rows"]
 
 
 def test_a_preview_shows_ten_real_rows(spark, odd_dir):
