@@ -1,53 +1,63 @@
 """Restoring raw files from a line archive: a table of ``file_key``, ``line_no`` and ``line``."""
 
-import posixpath
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from playmart.session import parallelism
 from playmart.sources.store import ObjectStore
-from playmart.warehouse.files import escape_glob, input_paths
+from playmart.warehouse.files import escape_glob, input_file_count, input_files
 from playmart.warehouse.scratch import Scratch
 
 LINES_PER_PIECE = 100_000
+CONCURRENT_MOVES = 16
+FILES_PER_FETCH = 100_000
 
 
 def in_pieces(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """Continue long files in further files with a suffix, as the log shipper does for busy days.
+    """Number the ``piece`` of each line, so that no task has to write a long file alone.
 
-    Loads by prefix read the same lines, and no task has to write a long file alone.
+    The store reads the pieces of a file as that one file, under its key.
     """
-    piece = f"(line_no - 1) div {lines_per_piece}"
-    file_key = f"if({piece} > 0, concat(file_key, '.piece', {piece}), file_key) AS file_key"
-    return archive.selectExpr(file_key, "line_no", "line")
+    return archive.selectExpr("*", f"greatest(line_no - 1, 0) div {lines_per_piece} AS piece")
 
 
-def write_files(archive: DataFrame, scratch: Scratch) -> dict[str, str]:
-    """Write each archived file, with a line feed after every line. Returns the paths by key.
+class WrittenFiles:
+    """Archived files, with a line feed after every line, that wait in scratch space.
 
     The executors write all files in one job under Spark's commit protocol, sorting on disk.
     """
-    spark, folder = archive.sparkSession, scratch.new_path("files")
-    by_file = archive.repartition(parallelism(spark), "file_key")
-    lines = by_file.sortWithinPartitions("file_key", "line_no").select("file_key", "line")
-    lines.write.partitionBy("file_key").option("maxRecordsPerFile", 0).text(folder)
-    written = spark.read.option("recursiveFileLookup", True).text(escape_glob(folder))
-    return {
-        unquote(path.split("/")[-2].removeprefix("file_key=")): path
-        for path in input_paths(written)
-    }
 
+    def __init__(self, archive: DataFrame, scratch: Scratch):
+        spark, self._folder = archive.sparkSession, scratch.new_path("files")
+        piece = "coalesce(piece, 0)" if "piece" in archive.columns else "0"
+        lines = archive.selectExpr("file_key", "line_no", "line", f"{piece} AS piece")
+        lines = lines.selectExpr("*", "md5(piece || '/' || file_key) AS file")
+        by_file = lines.repartition(parallelism(spark), "file")
+        ordered = by_file.sortWithinPartitions("file", "line_no")
+        writer = ordered.select("file", "line").write.partitionBy("file")
+        writer.option("maxRecordsPerFile", 0).text(self._folder)
 
-def deliver(paths_by_key: dict[str, str], store: ObjectStore) -> None:
-    """Move finished files to their keys, so that a reader never sees half of one."""
-    for folder in {posixpath.dirname(store.path(key)) for key in paths_by_key}:
-        store.files.make_folder(folder)
-    for key, path in paths_by_key.items():
-        store.files.move(path, store.path(key))
+        written = spark.read.option("recursiveFileLookup", True).text(escape_glob(self._folder))
+        paths = input_files(written).selectExpr("substring_index(uri, '/', -2) AS path")
+        located = paths.selectExpr("path", "substring(path, length('file=') + 1, 32) AS file")
+        self._files = lines.select("file", "file_key", "piece").distinct().join(located, "file")
+        self._fetches = input_file_count(written) // FILES_PER_FETCH + 1
+
+    def deliver(self, store: ObjectStore, chosen: str = "true") -> None:
+        """Move the files whose ``file_key`` is ``chosen`` to their keys, so that a reader never
+        sees half of one. As in any commit of Spark's, the application itself does the renaming."""
+
+        def move(file: Row) -> None:
+            store.files.move(f"{self._folder}/{file.path}", store.path(file.file_key, file.piece))
+
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            for fetch in range(self._fetches):
+                some = self._files.where(f"pmod(hash(file), {self._fetches}) = {fetch}")
+                list(pool.map(move, some.where(chosen).collect()))
 
 
 def restore(archive: DataFrame, store: ObjectStore) -> None:
     """Put the archived files into a store on the same file system as the shared folder."""
     with Scratch(archive.sparkSession) as scratch:
-        deliver(write_files(archive, scratch), store)
+        WrittenFiles(archive, scratch).deliver(store)

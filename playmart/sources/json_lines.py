@@ -6,6 +6,7 @@ parsed once, into text, and every conversion is explicit, so each line is either
 has a named fault.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,17 +23,19 @@ from playmart.warehouse.table import Table
 NOT_ONE_OBJECT = "not_one_object"
 BAD_NUMBER = "bad_number"
 
-_END_KEY = "end of line 5f0c9e1b"
+_EDGE_KEY = "edge of line 5f0c9e1b"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'malformed')"
 )
 
-# The parser hands over fractions through a double. A number that is too long or too small for
-# that is put in quotes first, which keeps its digits; the second pattern steps over strings.
-_BEYOND_A_DOUBLE = r"[:,\[]\s*+-?(?=[0-9]++[.eE])(?:[0-9.]{16}|[0-9.]++[eE]-[0-9]{3})"
-_NEXT_NUMBER = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+# The parser hands over fractions through a double, which respells them. Where that would matter,
+# they are put in quotes behind a mark, and both are taken off again after the parse.
+_MARK = "number 5f0c9e1b "
+_RESPELLED = r"[:,\[](?=\s*+(?:-?[0-9]++[.eE]|-0))"
+_BEYOND_A_DOUBLE = r"\s*+-?(?:[0-9.]{16}|[0-9.]++[eE][+-]?[0-9]{3})"
+_NEXT_RESPELLED = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])"
 )
 
@@ -41,22 +44,23 @@ def parse_objects(lines: DataFrame, record_type: str, text: str = "line") -> Dat
     """Add ``record`` to each line: null unless the line is exactly one JSON object.
 
     ``record_type`` is a map type, or a struct type from ``text_record_type``. The line is parsed
-    as the first element of an array that ends in a marker. Anything after the object, or any
-    break within it, keeps the marker from arriving as the second and last element.
+    as an element of an array, between two markers. Anything beside the object, or any break within
+    it, keeps the markers from arriving as the first and the last of three elements.
     """
-    opening, closing = '{"items":[', f',{{"{_END_KEY}":1}}]}}'
-    wrapped = f"concat({literal(opening)}, {text}, {literal(closing)})"
+    marker = f'{{"{_EDGE_KEY}":1}}'
+    wrapped = f"concat({literal('{"items":[' + marker + ',')}, {text}, {literal(f',{marker}]}}')})"
     schema = literal(f"items array<{record_type}>, malformed string")
     parse = f"from_json({wrapped}, {schema}, {_STRICT_OPTIONS})"
     parsed = evaluate_once(lines, parse, keep=lines.columns)
-    ended = f"size(items) = 2 AND get(items, 1)[{literal(_END_KEY)}] IS NOT NULL"
-    record = f"if(malformed IS NULL AND {ended}, get(items, 0), NULL) AS record"
+    edges = [f"get(items, {n})[{literal(_EDGE_KEY)}] IS NOT NULL" for n in (0, 2)]
+    is_whole = " AND ".join(["malformed IS NULL", "size(items) = 3", *edges])
+    record = f"if({is_whole}, get(items, 1), NULL) AS record"
     return parsed.selectExpr(*map(quoted, lines.columns), record)
 
 
 def text_record_type(keys: Sequence[str]) -> str:
     """A struct type that takes the values of ``keys`` as text."""
-    return f"struct<{', '.join(f'{quoted(key)}: string' for key in [*keys, _END_KEY])}>"
+    return f"struct<{', '.join(f'{quoted(key)}: string' for key in [*keys, _EDGE_KEY])}>"
 
 
 def raw(column: str) -> str:
@@ -75,15 +79,15 @@ def parse_lines(lines: DataFrame, table: Table, paths: Sequence[str] | None = No
     text, ``fault`` (null for a good line) and ``fault_column``.
     """
     texts = _extract_texts(lines, table, paths_by_name(table) if paths is None else paths)
-    numeric = [name for name, kind in table.types.items() if kind != "string"]
+    converted = [name for name, kind in table.types.items() if kind != "string"]
     values = {name: raw(name) for name in table.columns}
     values |= {name: cut_to_bytes(raw(name), width) for name, width in table.widths.items()}
-    values |= {name: exact_number(raw(name), table.types[name]) for name in numeric}
+    values |= {name: _converted(raw(name), table.types[name]) for name in converted}
     typed = texts.selectExpr("*", *(f"{value} AS {quoted(n)}" for n, value in values.items()))
 
     unreadable = [
         f"if({quoted(name)} IS NULL AND {raw(name)} != '', {literal(name)}, NULL)"
-        for name in numeric
+        for name in converted
     ]
     fault_column = f"coalesce({', '.join([*unreadable, 'cast(NULL AS string)'])}) AS fault_column"
     fault = (
@@ -111,34 +115,49 @@ def read_strictly(
 ) -> DataFrame:
     """All lines as rows of ``table`` with their ``file_key``, or ``LoadRefused`` if one is bad."""
     parsed = keep_parsed(lines, table, paths, scratch)
-    faults = parsed.where("fault IS NOT NULL")
-    count, example = faults.selectExpr("count(*)", f"min({describe_fault()})").first()
-    if count:
-        raise LoadRefused(f"{table.name}: {count} bad lines, such as {example}")
+    refuse_bad_lines(parsed, table)
     return parsed.drop("fault", "fault_column", "line")
 
 
+def refuse_bad_lines(parsed: DataFrame, table: Table) -> None:
+    """Raise ``LoadRefused``, with a count and an example, if any parsed line has a fault."""
+    count, example = parsed.selectExpr("count(fault)", f"min({describe_fault()})").first()
+    if count:
+        raise LoadRefused(f"{table.name}: {count} bad lines, such as {example}") from None
+
+
 def describe_fault() -> str:
     """A SQL expression that says what is wrong with a parsed line and where; null if nothing."""
     return "concat(fault, coalesce(' for ' || fault_column, ''), ' in ', file_key)"
 
 
+def _converted(text: str, data_type: str) -> str:
+    if data_type.endswith("int") or data_type.startswith("decimal"):
+        return exact_number(text, data_type)
+    return f"try_cast({text} AS {data_type})"
+
+
 def _extract_texts(lines: DataFrame, table: Table, paths: Sequence[str]) -> DataFrame:
     sources = split_paths(table, paths)
     keys = list(dict.fromkeys(key for key, _ in sources.values()))
     # Spark looks up struct fields without regard to case, but map keys exactly.
     ambiguous = len({key.lower() for key in keys}) < len(keys)
     record_type = "map<string, string>" if ambiguous else text_record_type(keys)
+    # A short fraction right behind the key of a numeric column is the usual case, and is harmless.
+    as_text = {key for name, (key, _) in sources.items() if table.types[name] == "string"}
+    numeric = "|".join(re.escape(key) for key in keys if key not in as_text) or "(?!)"
+    matters = f'{_RESPELLED}(?:(?<!"(?:{numeric})":)|{_BEYOND_A_DOUBLE})'
     exact_line = (
-        f"if(line RLIKE r'{_BEYOND_A_DOUBLE}',"
-        f" regexp_replace(line, r'{_NEXT_NUMBER}', '$1\"$2\"'), line)"
+        f"if(line RLIKE {literal(matters)},"
+        f" regexp_replace(line, r'{_NEXT_RESPELLED}', '$1\"{_MARK}$2\"'), line)"
     )
     texts = []
     for column, (key, below) in sources.items():
         text = f"record[{literal(key)}]"
         if below:
             text = f"try_variant_get(try_parse_json({text}), {literal('$' + below)}, 'string')"
-        texts.append(f"{text} AS {raw(column)}")
+        unmarked = f"""regexp_replace({text}, '"?{_MARK}([^"]*)"?', '$1')"""
+        texts.append(f"if(contains({text}, '{_MARK}'), {unmarked}, {text}) AS {raw(column)}")
     return parse_objects(lines.where(has_content("line")), record_type, exact_line).selectExpr(
         *map(quoted, lines.columns), "record IS NOT NULL AS is_object", *texts
     )

@@ -1,41 +1,36 @@
 """Raw files addressed as in an object store: by key, or by any text prefix of a key.
 
-Spark doesn't see files and folders whose names start with ``_`` or ``.``; by Hadoop's convention
-they are markers or unfinished uploads. A key with such a name is stored with a ``%`` before it.
+A file's name is its key, except where Hadoop would hide or refuse that name. It takes names that
+start with ``_`` or ``.``, or end in ``._COPYING_``, for markers and unfinished uploads, and allows
+no colon. Such keys are stored with the escapes in ``_ESCAPES``. A long file may go on in pieces
+named ``<name>%piece<n>``, which are read as part of it.
 """
 
 import datetime as dt
-import posixpath
 import re
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.sql import literal
-from playmart.operators.frames import empty_frame, small_frame, summarize
-from playmart.warehouse.files import FileSystem, escape_glob, input_paths
+from playmart.operators.frames import empty_frame, summarize
+from playmart.warehouse.files import FileSystem, escape_glob, input_files
 
 LINE_COLUMNS = {"file_key": "string", "line": "string"}
 SIZE_COLUMNS = {"file_key": "string", "size_bytes": "bigint"}
 
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_HIDDEN_NAME = "(^|/)(%*[_.])"
-_ESCAPED_NAME = "(^|/)%(%*[_.])"
-
+# A backlog is worked off in micro-batches of about this size.
+BYTES_PER_TRIGGER = 64 * 2**30
 
-def file_date(key: str) -> dt.date | None:
-    """The ``yyyy-MM-dd`` date that starts a file's name, if there is one."""
-    found = re.match(_DATE, posixpath.basename(key))
-    try:
-        return dt.date.fromisoformat(found[0]) if found else None
-    except ValueError:
-        return None
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_PIECE_IN_URIS = "%25piece"
+# A ``%`` goes between the two halves of each. A colon then becomes ``%3A``.
+_ESCAPES = (("(?:^|/)%*", "[_.]"), (r"\._COPYING%*", "_"), ("%3%*", "A"), ("%piec%*", "e"))
 
 
 def file_date_of(key: str) -> str:
-    """``file_date`` as a SQL expression."""
+    """A SQL expression for the ``yyyy-MM-dd`` date that starts a file's name, if there is one."""
     start = f"left(substring_index({key}, '/', -1), 10)"
     return f"if({start} RLIKE '{_DATE}', try_cast({start} AS date), NULL)"
 
@@ -57,31 +52,31 @@ class ObjectStore:
         self.root = self.files.qualified(root).rstrip("/")
         self._root_in_uris = self.files.encoded(self.root).rstrip("/") + "/"
 
-    def path(self, key: str) -> str:
-        return f"{self.root}/{_stored_name(key)}"
+    def path(self, key: str, piece: int = 0) -> str:
+        return f"{self.root}/{_stored_name(key)}" + (f"%piece{piece}" if piece else "")
 
     def lines(self, *prefixes: str, whole_files: bool = False) -> DataFrame:
         """``file_key`` and ``line`` of the files whose keys start with one of ``prefixes``.
 
         There may be no such file. Large files are split over tasks. With ``whole_files`` each
-        file is one ``line``, for deliveries of one small, pretty-printed record per file.
+        file, which must be small, is one ``line``.
         """
         text = self._scan("text", prefixes, wholetext=whole_files)
         if text is None:
             return empty_frame(self.spark, LINE_COLUMNS)
         return text.selectExpr(self._file_key(), "value AS line")
 
-    def keys_behind(self, rows: DataFrame) -> list[str]:
-        """The keys of the files that a frame reads from this store, empty ones included."""
-        names = (path.partition(unquote(self._root_in_uris))[2] for path in input_paths(rows))
-        return [re.sub(_ESCAPED_NAME, r"\1\2", name) for name in names]
+    def keys_behind(self, rows: DataFrame) -> DataFrame:
+        """The ``file_key`` of each file or piece that a frame reads here, empty ones included."""
+        return input_files(rows).selectExpr(self._file_key("uri"))
 
-    def arriving_lines(self) -> DataFrame:
+    def arriving_lines(self, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
         """A stream of the ``file_key`` and ``line`` of each file, once, as files appear."""
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
         # A re-sent file may keep its old modification time, and must not be ignored for that.
-        text = reader.option("maxFileAge", "36500d").text(escape_glob(self.root))
-        return text.selectExpr(self._file_key(), "value AS line")
+        reader = self.spark.readStream.options(
+            recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=bytes_per_trigger
+        )
+        return reader.text(escape_glob(self.root)).selectExpr(self._file_key(), "value AS line")
 
     def numbered_lines(self, *prefixes: str) -> DataFrame:
         """``file_key``, ``line_no`` from 1, and ``line`` of the files under ``prefixes``.
@@ -93,28 +88,29 @@ class ObjectStore:
         if text is None:
             columns = {"file_key": "string", "line_no": "bigint", "line": "string"}
             return empty_frame(self.spark, columns)
+        piece = f"'0' || split_part(_metadata.file_name, '{_PIECE_IN_URIS}', 2)"
         lines = text.selectExpr(
             self._file_key(),
+            f"cast({piece} AS bigint) AS piece",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS position",
             "value AS line",
         )
-        split = ["file_key", "split"]
+        split = ["file_key", "piece", "split"]
         splits = summarize(lines, split, first_position="min(position)", size="count(*)")
-        earlier = "sum(size) OVER (PARTITION BY file_key ORDER BY split) - size"
+        earlier = "sum(size) OVER (PARTITION BY file_key ORDER BY piece, split) - size"
         offsets = splits.selectExpr(*split, f"{earlier} - first_position + 1 AS shift")
         numbered = lines.join(offsets, split)
         return numbered.selectExpr("file_key", "position + shift AS line_no", "line")
 
     def manifest(self, prefix: str) -> DataFrame:
         """``file_key``, ``size_bytes`` and ``ds`` of the files under a prefix. None is opened."""
-        listed = self._scan("binaryFile", [prefix])
-        # Spark plans no task for an empty file, so every listed key starts at size 0.
-        keys = [] if listed is None else self.keys_behind(listed)
-        sizes = small_frame(self.spark, SIZE_COLUMNS, [(key, 0) for key in keys])
-        if listed is not None:
+        sizes = empty_frame(self.spark, SIZE_COLUMNS)
+        if (listed := self._scan("binaryFile", [prefix])) is not None:
+            # Spark plans no task for an empty file, so every listed key starts at size 0.
+            sizes = sizes.union(self.keys_behind(listed).selectExpr("file_key", "0"))
             sizes = sizes.union(listed.selectExpr(self._file_key(), "length"))
-        files = summarize(sizes, ["file_key"], size_bytes="max(size_bytes)")
+        files = summarize(sizes, ["file_key"], size_bytes="sum(size_bytes)")
         return files.selectExpr("*", f"{file_date_of('file_key')} AS ds")
 
     def _scan(self, file_format: str, prefixes, **options) -> DataFrame | None:
@@ -128,14 +124,21 @@ class ObjectStore:
                 raise
             return None
 
-    def _file_key(self) -> str:
+    def _file_key(self, uri: str = "_metadata.file_path") -> str:
         """This is evaluated for every line, so keys with nothing to decode take a short cut."""
-        uri, root = "_metadata.file_path", self._root_in_uris
+        root = self._root_in_uris
         name = f"substring({uri}, instr({uri}, {literal(root)}) + {len(root)})"
-        decoded = f"url_decode(replace({name}, '+', '%2B'))"
-        key = f"regexp_replace({decoded}, '{_ESCAPED_NAME}', '$1$2')"
-        return f"if(contains({uri}, '%'), {key}, {name}) AS file_key"
+        whole = f"substring_index({name}, '{_PIECE_IN_URIS}', 1)"
+        key = f"replace(url_decode(replace({whole}, '+', '%2B')), '%3A', ':')"
+        for before, after in reversed(_ESCAPES):
+            key = f"regexp_replace({key}, r'({before})%({after})', '$1$2')"
+        return (
+            f"CASE WHEN NOT contains({uri}, '%') THEN {name}"
+            f" WHEN NOT contains({whole}, '%') THEN {whole} ELSE {key} END AS file_key"
+        )
 
 
 def _stored_name(key: str) -> str:
-    return re.sub(_HIDDEN_NAME, r"\1%\2", key)
+    for before, after in _ESCAPES:
+        key = re.sub(f"({before})({after})", r"\1%\2", key)
+    return key.replace(":", "%3A")

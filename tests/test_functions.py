@@ -34,6 +34,8 @@ def test_cleaning_lowers_all_letters_but_trims_only_spaces(evaluate):
 def test_numbers_round_half_away_from_zero(evaluate):
     cases = {"218.5": 219, "-218.5": -219, "218.49": 218, "1.540919166796E12": 1540919166796}
     cases |= {"0.49999999999999999999": 0, "5e-1": 1, "9223372036854775807": 2**63 - 1}
+    cases |= {"1e-10000": 0, "0e50": 0, "-0.00E+" + "9" * 30: 0, "5e-" + "9" * 400: 0, "0.5e1": 5}
+    cases |= {"0." + "0" * 199 + "25e201": 25, "15" + "0" * 200 + "e-201": 2, "1e0000002": 100}
     assert evaluate(numbers.exact_number("x", "bigint"), list(cases)) == list(cases.values())
 
 

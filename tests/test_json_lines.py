@@ -45,10 +45,22 @@ def test_numbers_beyond_a_double_keep_their_digits(parse):
     ]
 
 
+def test_a_number_in_a_text_column_keeps_its_spelling(spark):
+    table = Table("texts", {"name": "string", "big": "bigint"})
+    spellings = ["12345678.90", "1.50", "1E2", "-0", "-0.0", "7", '[1.50,{"a":2e0,"b":"3.0"},4]']
+    lines = [(text, f'{{"big": 2.50, "n\\u0061me" : {text}}}') for text in spellings]
+    parsed = parse_lines(small_frame(spark, {"text": "string", "line": "string"}, lines), table)
+    assert [(row.name, row.big) for row in parsed.collect()] == [(text, 3) for text in spellings]
+
+
+def test_extreme_exponents_that_round_to_zero_are_good(parse):
+    assert parse(['{"small": 1e-10000, "big": "0e50"}']) == [(None, 0, 0, None, None)]
+
+
 def test_a_line_must_be_exactly_one_object(parse):
     lines = ['{"name": "a', "{}{}", "{},{}", "{} x", "{}]}", "[{}]", "null", "5", '""', "words"]
     lines += ["{'name': 'a'}", '{"big": NaN}', '{"big": 01}', '{"big": 1,}']
-    lines += ['{"name": "a\\q,"big": 1}']
+    lines += ['{"name": "a\\q,"big": 1}', '{"name":"a"}],"items":[{"name":"b"}']
     lines += ['{1: 2, "big": 1.00000000000000000001}', '{"big": 01.00000000000000000001}', "\xa0"]
     assert parse(lines) == [(None, None, None, NOT_ONE_OBJECT, None)] * len(lines)
 

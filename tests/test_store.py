@@ -1,6 +1,7 @@
 """Finding, numbering, listing and restoring raw files."""
 
 import gzip
+import json
 
 import pytest
 
@@ -9,6 +10,8 @@ from playmart.operators.frames import small_frame
 from playmart.plans.staging import stage
 from playmart.sources.archive import in_pieces, restore
 from playmart.sources.datasets import LOG_LINES
+from playmart.sources.json_lines import parse_lines
+from playmart.sources.json_records import join_records
 from playmart.sources.mapping import read_mapping, write_mapping
 from playmart.sources.store import ObjectStore
 from playmart.warehouse.schema import STAGING_SONGS
@@ -25,14 +28,18 @@ def store(awkward_spark, root):
     return ObjectStore(awkward_spark, str(root))
 
 
+def keys_behind(store: ObjectStore, lines) -> list[str]:
+    return sorted(row.file_key for row in store.keys_behind(lines).collect())
+
+
 def test_a_prefix_is_plain_text_at_any_depth(store, root):
     keys = ["song_data/A/B/x.json", "song_data_2/y=1/z.json", "Song_data/u.json", "s*,{a}/v.json"]
     for key in keys:
         write_lines(root / key, [key])
     lines = store.lines("song_data")
-    assert store.keys_behind(lines) == keys[:2]
+    assert keys_behind(store, lines) == keys[:2]
     assert bag(lines) == bag((key, key) for key in keys[:2])
-    assert store.keys_behind(store.lines("s*,{", "absent")) == keys[3:]
+    assert keys_behind(store, store.lines("s*,{", "absent")) == keys[3:]
     assert store.lines("absent").count() == 0
 
 
@@ -55,22 +62,24 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, root):
 
 
 def test_restored_files_hold_their_lines_in_order(awkward_spark, store, root):
-    keys = ["a/b c+d%.json", "_hidden/.name", "%_percent"]
+    keys = ["a/b c+d%.json", "_hidden/.name", "%_percent", "/".join(["deep" * 10] * 8)]
+    keys += ["at 12:30/a:b.json", "a%3Ab%3%A", "up.json._COPYING_", "x%piece1"]
     rows = [(key, n, f"{n}é" if n % 7 else "") for n in range(40, 0, -1) for key in keys]
     restore(small_frame(awkward_spark, LOG_LINES.types, rows), store)
     content = "".join(f"{line}\n" for key, _, line in sorted(rows) if key == keys[0])
     assert (root / keys[0]).read_text(encoding="utf-8") == content
     lines = store.lines("", whole_files=True)
-    assert sorted(store.keys_behind(lines)) == sorted(keys)
+    assert keys_behind(store, lines) == sorted(keys)
     assert bag(lines) == bag((key, content) for key in keys)
 
 
-def test_long_files_are_restored_in_pieces_under_the_same_prefix(awkward_spark, store):
+def test_long_files_are_restored_in_pieces_and_read_under_their_own_key(awkward_spark, store):
     rows = [("day.json", n, str(n)) for n in range(1, 26)]
     restore(in_pieces(small_frame(awkward_spark, LOG_LINES.types, rows), lines_per_piece=10), store)
     lines = store.lines("day.json")
-    assert len(store.keys_behind(lines)) == 3
-    assert bag(lines.select("line")) == bag(row[2:] for row in rows)
+    assert keys_behind(store, lines) == ["day.json"] * 3
+    assert bag(store.numbered_lines("day.json")) == bag(rows)
+    assert bag(store.manifest("day")) == bag([("day.json", 9 * 2 + 16 * 3, None)])
 
 
 def test_mapping_files(store, root):
@@ -82,16 +91,39 @@ def test_mapping_files(store, root):
             read_mapping(store, key)
 
 
-def test_staging_is_all_or_nothing(store, root, warehouse, scratch):
+def test_staging_is_all_or_nothing(store, root, warehouse):
     write_lines(root / "pretty/one.json", ["{", '  "title": "Alpha"', "}"])
-    stage(warehouse, STAGING_SONGS, store, "pretty", scratch, whole_files=True)
+    stage(warehouse, STAGING_SONGS, store, "pretty", multiline=True)
     # The second line is cut off on purpose.
     write_lines(root / "broken/one.json", ['{"title": "Beta"}', '{"title": "Ga'])
     for prefix, reason in (("broken", "not_one_object in broken/one.json"), ("absent", "no file")):
         with pytest.raises(LoadRefused, match=reason):
-            stage(warehouse, STAGING_SONGS, store, prefix, scratch)
+            stage(warehouse, STAGING_SONGS, store, prefix)
     assert bag(warehouse.read(STAGING_SONGS).select("title")) == bag([("Alpha",)])
 
     (root / "packed.json.gz").write_bytes(gzip.compress(b'{"title": "Delta"}\r\n'))
-    stage(warehouse, STAGING_SONGS, store, "packed", scratch)
+    stage(warehouse, STAGING_SONGS, store, "packed")
     assert bag(warehouse.read(STAGING_SONGS).select("title")) == bag([("Delta",)])
+
+
+def test_records_are_found_wherever_lines_break(awkward_spark):
+    titles = ["{", '}"{', "\\", "plain", "a\nb"]
+    records = [json.dumps({"extra": {"a": [{}]}, "title": title}, indent=1) for title in titles]
+    # All files but the first two are spoiled on purpose.
+    files = {
+        "good": "\n {}{} \t{}\n\n{}\n{}".format(records[0].replace("\n", ""), *records[1:]),
+        "blank": " \n\n",
+        "cut off": f"{records[3]}\n{records[3][:-1]}",
+        "commas": f"{records[3]},{records[3]}",
+        "array": f"[{records[3]}]",
+        "closed twice": f"{records[3]}}}",
+        "trailing": f"{records[3]} x",
+        "broken string": '{"title": "a\nb"}',
+        "broken number": '{"year": 19\n99}',
+    }
+    lines = [(key, *line) for key, text in files.items() for line in enumerate(text.split("\n"), 1)]
+    joined = join_records(small_frame(awkward_spark, LOG_LINES.types, lines), block_lines=4)
+    parsed = parse_lines(joined, STAGING_SONGS).collect()
+    good = sorted((row.record_no, row.title) for row in parsed if row.file_key in ("good", "blank"))
+    assert good == list(enumerate(titles, 1))
+    assert {row.file_key for row in parsed if row.fault} == files.keys() - {"good", "blank"}
