@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 
 from playmart.functions.sql import one_of
-from playmart.operators.frames import distinct_values, summarize, union_all
+from playmart.operators.frames import small_frame, summarize, union_all
 from playmart.star.facts import songplays_per_date
 from playmart.warehouse.loading import lacks_required
 from playmart.warehouse.schema import SONGPLAYS
-from playmart.warehouse.scratch import materialize
+from playmart.warehouse.scratch import Scratch
 from playmart.warehouse.storage import Warehouse
 
+_OFFERS = {"ds": "date", "offered": "bigint", "nulls": "bigint"}
+
 
 def append_dates(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Append each ``ds`` of ``events`` to the fact table, unless it lacks a required value.
@@ -18,20 +20,23 @@ def append_dates(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
     Returns per date the ``offered_rows``, the ``null_rows`` among them, whether the date was
     ``accepted``, and its ``stored_rows`` afterwards.
     """
-    facts, is_faulty = songplays_per_date(events, catalog), lacks_required(SONGPLAYS)
-    # Catalyst pushes this test down to the scan, so only the faulty plays are shuffled for it.
-    is_refused = one_of("ds", distinct_values(facts.where(is_faulty), "ds"))
-    before = materialize(summarize(warehouse.read(SONGPLAYS), ["ds"], before="count(*)"))
-    warehouse.append(SONGPLAYS, facts.where(f"NOT ({is_refused})"))
+    with Scratch(warehouse.spark) as scratch:
+        offered = scratch.keep(songplays_per_date(events, catalog))
+        nulls = f"count_if({lacks_required(SONGPLAYS)})"
+        offers = summarize(offered, ["ds"], offered="count(*)", nulls=nulls).collect()
+        accepted = [offer.ds for offer in offers if not offer.nulls]
+        warehouse.append(SONGPLAYS, offered.where(one_of("ds", accepted)))
 
-    nulls = f"count_if({is_faulty})"
-    refused = summarize(facts.where(is_refused), ["ds"], refused="count(*)", nulls=nulls)
-    after = summarize(warehouse.read(SONGPLAYS), ["ds"], after="count(*)")
+    counts = [
+        events.select("ds").distinct(),
+        small_frame(warehouse.spark, _OFFERS, offers),
+        summarize(warehouse.read(SONGPLAYS), ["ds"], stored="count(*)"),
+    ]
     return summarize(
-        union_all([events.select("ds").distinct(), before, refused, after]).fillna(0),
+        union_all(counts).fillna(0),
         ["ds"],
-        offered_rows="sum(after - before + refused)",
+        offered_rows="sum(offered)",
         null_rows="sum(nulls)",
         accepted="sum(nulls) = 0",
-        stored_rows="sum(after)",
+        stored_rows="sum(stored)",
     )

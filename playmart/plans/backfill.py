@@ -1,42 +1,31 @@
 """The backfill: the daily job's effect for a range of dates, computed for many dates at once.
 
-Run one by one, n dates would stage the catalog n times and scan the fact history 2n times. Here
-a batch of dates shares one parse of its files, one write of its facts, one scan for all verdicts
-and one for all rankings.
+Run one by one, n dates would stage the catalog n times. Here a batch of dates shares one parse of
+its files, one write of its facts, one job for all verdicts and one for all rankings.
 """
 
 import datetime as dt
 import logging
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import takewhile
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.errors import LoadRefused
-from playmart.functions.sql import literal, one_of
 from playmart.functions.times import dates_between
-from playmart.operators.frames import summarize, union_all
-from playmart.plans.ledger import EXPORTED, GATE_FAILED, LOAD_FAILED, STARTED, Ledger, Outcome
+from playmart.plans.ledger import LOAD_FAILED, STARTED, Ledger, Outcome
+from playmart.plans.rankings import RankingPublisher
 from playmart.plans.settings import LoadSettings
-from playmart.plans.steps import LoadSteps
-from playmart.quality.gate import HAS_ROWS, failed_checks, observe
+from playmart.plans.steps import LoadSteps, catalog_offers, on_date
 from playmart.session import side_by_side
-from playmart.sources.store import ObjectStore, prefix_date_of
+from playmart.sources.store import prefix_date_of
 from playmart.star import dimensions
-from playmart.star.popularity import cumulative_rankings
-from playmart.warehouse.schema import (
-    ARTISTS,
-    SONG_POPULARITY,
-    SONGPLAYS,
-    SONGS,
-    STAGING_EVENTS,
-    STAR_TABLES,
-    TIME,
-    USERS,
-)
+from playmart.star.summaries import refresh_summaries
+from playmart.warehouse.loading import require_complete
+from playmart.warehouse.schema import STAGING_EVENTS, USERS
 from playmart.warehouse.scratch import Scratch
+from playmart.warehouse.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -61,142 +50,56 @@ def run_backfill(
     finished = Ledger(steps.warehouse).finished_dates() if resume else set()
     pending = [day for day in dates_between(first, last) if day not in finished]
     outcomes = []
-    for start in range(0, len(pending), days_per_batch):
-        dates = pending[start : start + days_per_batch]
+    for dates in batched(pending, days_per_batch):
         with Scratch(spark) as scratch:
-            batch = _Batch(steps, dates, scratch)
-            verdicts = batch.load_and_check()
-            reached = list(takewhile(lambda verdict: not stop_before_export(verdict.day), verdicts))
-            batch.finish(reached)
-        outcomes += reached
+            verdicts = _load_and_check(steps, dates, scratch)
+        reached = list(takewhile(lambda verdict: not stop_before_export(verdict.day), verdicts))
+        outcomes += RankingPublisher(steps).finish(reached)
         if len(reached) < len(dates):
             log.warning("Stopped before the export of %s", dates[len(reached)])
             break
     return outcomes
 
 
-def stored_outcomes(
-    spark: SparkSession, settings: LoadSettings, first: dt.date, last: dt.date
-) -> DataFrame:
-    """What storage holds for each date that has run: ``status``, ``fact_rows``, ``export_text``."""
-    steps = LoadSteps(spark, settings)
-    in_range = f"ds BETWEEN {literal(first)} AND {literal(last)}"
-    dates = dates_between(first, last)
-    folders = {day: f"{settings.export_key.format(date=day)}/" for day in dates}
-    exports = ObjectStore(spark, settings.exports).lines(*folders.values(), whole_files=True)
-    evidence = [
-        Ledger(steps.warehouse).states().select("ds", "status"),
-        summarize(steps.warehouse.read(SONGPLAYS), ["ds"], fact_rows="count(*)"),
-        exports.selectExpr(
-            f"{prefix_date_of('file_key', folders)} AS ds",
-            r"regexp_replace(line, r'\n\z', '') AS export_text",
-        ),
+def last_date_offers(events: DataFrame, catalog: DataFrame) -> list[tuple[Table, DataFrame]]:
+    """The tables that daily runs overwrite in turn, with the rows of the last date's events."""
+    return [(STAGING_EVENTS, events), (USERS, dimensions.users(events)), *catalog_offers(catalog)]
+
+
+def _load_and_check(steps: LoadSteps, dates: Sequence[dt.date], scratch: Scratch) -> list[Outcome]:
+    """Store the facts and dimensions of consecutive dates, and decide what becomes of each."""
+    prefixes = {day: steps.settings.events_key(day) for day in dates}
+
+    def checked_catalog() -> DataFrame:
+        catalog = steps.run(steps.stage_catalog)
+        steps.run(require_complete, catalog_offers(catalog))
+        return catalog
+
+    started = [Outcome(day, STARTED) for day in dates]
+    date_of_key = prefix_date_of("file_key", prefixes)
+    reading = [
+        partial(steps.parse_dates, prefixes.values(), date_of_key, scratch),
+        checked_catalog,
+        partial(steps.run, Ledger(steps.warehouse).record, started),
+    ]
+    try:
+        (events, loaded, refused), catalog, _ = side_by_side(steps.spark, reading)
+    except LoadRefused as error:
+        # The mapping and the catalog serve every date, so their faults refuse them all.
+        return [Outcome(day, LOAD_FAILED, str(error)) for day in dates]
+
+    def store_facts() -> None:
+        steps.replace_dates(events, catalog, loaded)
+        refresh_summaries(steps.warehouse, loaded[-1])
+
+    failures = {}
+    if loaded:
+        offers = last_date_offers(on_date(events, loaded[-1]), catalog)
+        steps.run_together(store_facts, *steps.replacements(offers))
+        failures = steps.run(steps.failed_checks, dimensions.users(events, "ds"), loaded)
+    return [
+        Outcome.of_gate(day, failures[day])
+        if day in failures
+        else Outcome(day, LOAD_FAILED, refused.get(day, f"no file under {prefixes[day]}"))
+        for day in dates
     ]
-    return summarize(
-        union_all(evidence).where(in_range),
-        ["ds"],
-        status="max(status)",
-        fact_rows="coalesce(max(fact_rows), 0)",
-        export_text=f"if(max(status) = '{EXPORTED}', coalesce(max(export_text), ''), NULL)",
-    ).where("status IS NOT NULL")
-
-
-class _Batch:
-    """Consecutive pending dates that are loaded together."""
-
-    def __init__(self, steps: LoadSteps, dates: Sequence[dt.date], scratch: Scratch):
-        self.steps = steps
-        self.dates = dates
-        self.scratch = scratch
-        self.warehouse = steps.warehouse
-        self.ledger = Ledger(steps.warehouse)
-
-    def load_and_check(self) -> list[Outcome]:
-        """Store the facts and dimensions, and decide what becomes of each date."""
-        try:
-            events, refused = self._load()
-        except LoadRefused as error:
-            # The mapping and the catalog serve every date, so their faults refuse them all.
-            return [Outcome(day, LOAD_FAILED, str(error)) for day in self.dates]
-        loaded = [day for day in self.dates if day not in refused]
-        failures = self.steps.run(self._failed_checks, events, loaded) if loaded else {}
-
-        def verdict(day: dt.date) -> Outcome:
-            if day in refused:
-                return Outcome(day, LOAD_FAILED, refused[day])
-            if failures[day]:
-                return Outcome(day, GATE_FAILED, "; ".join(failures[day]))
-            return Outcome(day, EXPORTED)
-
-        return [verdict(day) for day in self.dates]
-
-    def finish(self, outcomes: Sequence[Outcome]) -> None:
-        """Rank and export the dates that passed; only then record the outcomes as final."""
-        steps, rankings = self.steps, None
-        if passed := [outcome.day for outcome in outcomes if outcome.status == EXPORTED]:
-            facts, songs = steps.facts_up_to(passed[-1]), self.warehouse.read(SONGS)
-            rankings = steps.run(self.scratch.keep, cumulative_rankings(facts, songs, passed))
-            steps.run_together(
-                partial(self.warehouse.replace, SONG_POPULARITY, _on(rankings, passed[-1])),
-                *(partial(steps.export_ranking, _on(rankings, day), day) for day in passed),
-            )
-        steps.run(self.ledger.record, outcomes, rankings)
-
-    def _load(self) -> tuple[DataFrame, dict[dt.date, str]]:
-        """Returns the parsed events with their ``ds``, and the refused dates with the reason."""
-        steps = self.steps
-        prefixes = {day: steps.settings.events_key(day) for day in self.dates}
-        lines = steps.run(steps.store.lines, *prefixes.values())
-        keys = steps.store.keys_behind(lines)
-        lines = lines.selectExpr("*", f"{prefix_date_of('file_key', prefixes)} AS ds")
-        events, catalog, _ = steps.run_together(
-            partial(steps.parse_events, lines, self.scratch),
-            partial(steps.stage_catalog, self.scratch),
-            partial(self.ledger.record, [Outcome(day, STARTED) for day in self.dates]),
-        )
-        refused = {
-            day: f"no file under {prefix}"
-            for day, prefix in prefixes.items()
-            if not any(key.startswith(prefix) for key in keys)
-        }
-        refused |= steps.replace_dates(events, catalog, prefixes.keys() - refused.keys())
-        if loaded := prefixes.keys() - refused.keys():
-            # Daily runs overwrite these tables in turn, so only the last date's rows would remain.
-            latest, facts = _on(events, max(loaded)), steps.facts_up_to(max(loaded))
-            restage = partial(steps.run, self.warehouse.replace, STAGING_EVENTS, latest)
-            rebuild = partial(steps.replace_dimensions, latest, catalog, facts)
-            side_by_side(steps.spark, [restage, rebuild])
-        return events, refused
-
-    def _failed_checks(
-        self, events: DataFrame, loaded: Sequence[dt.date]
-    ) -> dict[dt.date, list[str]]:
-        """The gate's verdict for each date, from counts per table, check and ``ds``.
-
-        A date's run sees its own listeners, the facts of all dates up to it, and the one catalog.
-        """
-        rules = self.steps.settings.expectations.star_rules()
-        facts = self.steps.facts_up_to(loaded[-1])
-        listeners = dimensions.users(events.where(one_of("ds", loaded)), "ds")
-        counts = union_all(
-            [
-                observe(SONGPLAYS.name, facts, rules, per=["ds"]),
-                observe(TIME.name, dimensions.time(facts, "ds"), rules, per=["ds"]),
-                observe(USERS.name, listeners, rules, per=["ds"]),
-                observe(SONGS.name, self.warehouse.read(SONGS), rules),
-                observe(ARTISTS.name, self.warehouse.read(ARTISTS), rules),
-            ]
-        ).collect()
-
-        failures = {}
-        for day in loaded:
-            seen = Counter({(table.name, HAS_ROWS): 0 for table in STAR_TABLES})
-            for ds, table, check, observed in counts:
-                if ds is None or ds == day or (ds < day and table != USERS.name):
-                    seen[table, check] += observed
-            failures[day] = failed_checks((*check, count) for check, count in seen.items())
-        return failures
-
-
-def _on(rows: DataFrame, day: dt.date) -> DataFrame:
-    return rows.where(f"ds = {literal(day)}")

@@ -6,9 +6,8 @@ from playmart.plans.settings import LoadSettings
 from playmart.plans.steps import LoadSteps
 from playmart.sources.store import file_date_of
 from playmart.star.facts import songplays_on_first_date
-from playmart.warehouse.loading import require_complete
+from playmart.star.summaries import refresh_summaries
 from playmart.warehouse.schema import SONGPLAYS
-from playmart.warehouse.scratch import Scratch
 
 
 def run_bulk_load(spark: SparkSession, settings: LoadSettings) -> None:
@@ -16,13 +15,15 @@ def run_bulk_load(spark: SparkSession, settings: LoadSettings) -> None:
 
     Unlike a series of daily runs, this counts an event once even if several files hold it, and
     ``users`` covers all dates. Nothing is checked, ranked or exported. ``LoadRefused`` stops the
-    run, and the refused table keeps its old rows.
+    run, and the star keeps its old rows.
     """
     steps = LoadSteps(spark, settings)
-    with Scratch(spark) as scratch:
-        events, catalog = steps.stage_both(settings.events_prefix, scratch)
-        dated = events.selectExpr("*", f"{file_date_of('file_key')} AS ds")
-        facts = songplays_on_first_date(dated, catalog)
-        steps.run(require_complete, [(SONGPLAYS, facts)])
-        steps.run(steps.warehouse.replace, SONGPLAYS, facts)
-        steps.replace_dimensions(events, catalog, steps.warehouse.read(SONGPLAYS))
+    events, catalog = steps.stage_both(settings.events_prefix)
+    dated = events.selectExpr("*", f"{file_date_of('file_key')} AS ds")
+    facts = songplays_on_first_date(dated, catalog)
+
+    def store_facts() -> None:
+        steps.warehouse.replace(SONGPLAYS, facts)
+        refresh_summaries(steps.warehouse)
+
+    steps.load_star(events, catalog, facts, store_facts)

@@ -2,20 +2,19 @@
 
 import datetime as dt
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.errors import ChecksFailed, DataError
+from playmart.errors import ChecksFailed, LoadRefused
 from playmart.functions.sql import literal
-from playmart.plans.ledger import EXPORTED, GATE_FAILED, LOAD_FAILED, STARTED, Ledger, Outcome
+from playmart.plans.ledger import LOAD_FAILED, STARTED, Ledger, Outcome
+from playmart.plans.rankings import RankingPublisher
 from playmart.plans.settings import LoadSettings
 from playmart.plans.steps import LoadSteps
-from playmart.quality.gate import gate_report, require_passed
-from playmart.star.facts import songplays
-from playmart.star.popularity import title_totals, top_titles
-from playmart.warehouse.loading import require_complete
-from playmart.warehouse.schema import DIMENSION_TABLES, SONG_POPULARITY, SONGPLAYS, SONGS
-from playmart.warehouse.scratch import Scratch
+from playmart.star.facts import songplays_per_date
+from playmart.star.summaries import refresh_summaries
+from playmart.warehouse.schema import SONG_POPULARITY, SONGPLAYS, USERS
 
 log = logging.getLogger(__name__)
 
@@ -23,41 +22,34 @@ log = logging.getLogger(__name__)
 def run_daily_load(spark: SparkSession, settings: LoadSettings, day: dt.date) -> DataFrame:
     """Load one date and return the stored top ten over all facts up to it.
 
-    The date's facts replace any it had, so a rerun doubles nothing. ``LoadRefused`` means that a
-    table kept its old rows, and ``ChecksFailed`` that the gate blocked ranking and export. Either
-    way the outcome is in the ledger.
+    The date's facts replace any it had, so a rerun doubles nothing. Facts of other dates are read
+    only if they have changed since the last run. ``LoadRefused`` means that the star is as it was,
+    and ``ChecksFailed`` that the gate blocked ranking and export. Either way the outcome is in the
+    ledger.
     """
     steps = LoadSteps(spark, settings)
-    ledger = Ledger(steps.warehouse)
-    steps.run(ledger.record, [Outcome(day, STARTED)])
+    publisher, as_of_day = RankingPublisher(steps), f"{literal(day)} AS ds"
     try:
-        _load_star(steps, day)
-        steps.run(_check_star, steps, day)
-    except DataError as error:
-        status = GATE_FAILED if isinstance(error, ChecksFailed) else LOAD_FAILED
-        steps.run(ledger.record, [Outcome(day, status, str(error))])
+        _, events, catalog = steps.run_together(
+            partial(Ledger(steps.warehouse).record, [Outcome(day, STARTED)]),
+            partial(steps.stage_events, settings.events_key(day)),
+            steps.stage_catalog,
+        )
+        facts = songplays_per_date(events.selectExpr("*", as_of_day), catalog)
+
+        def store_facts() -> None:
+            steps.warehouse.replace_partitions(SONGPLAYS, facts, [day])
+            refresh_summaries(steps.warehouse, day)
+
+        steps.load_star(events, catalog, facts, store_facts)
+    except LoadRefused as error:
+        publisher.finish([Outcome(day, LOAD_FAILED, str(error))])
         raise
 
-    totals = title_totals(steps.facts_up_to(day), steps.warehouse.read(SONGS))
-    steps.run(steps.warehouse.replace, SONG_POPULARITY, top_titles(totals))
-    ranking = steps.warehouse.read(SONG_POPULARITY)
-    steps.run(steps.export_ranking, ranking, day)
-    dated_ranking = ranking.selectExpr("*", f"{literal(day)} AS ds")
-    steps.run(ledger.record, [Outcome(day, EXPORTED)], dated_ranking)
+    listeners = steps.warehouse.read(USERS).selectExpr("*", as_of_day)
+    failures = steps.run(steps.failed_checks, listeners, [day])[day]
+    publisher.finish([Outcome.of_gate(day, failures)])
+    if failures:
+        raise ChecksFailed(failures)
     log.info("Exported the ranking of %s to %s", day, settings.export_target(day))
-    return ranking
-
-
-def _load_star(steps: LoadSteps, day: dt.date) -> None:
-    with Scratch(steps.spark) as scratch:
-        events, catalog = steps.stage_both(steps.settings.events_key(day), scratch)
-        facts = songplays(events, catalog).selectExpr("*", f"{literal(day)} AS ds")
-        steps.run(require_complete, [(SONGPLAYS, facts)])
-        steps.run(steps.warehouse.replace_partitions, SONGPLAYS, facts, [day])
-        steps.replace_dimensions(events, catalog, steps.facts_up_to(day))
-
-
-def _check_star(steps: LoadSteps, day: dt.date) -> None:
-    tables = {table.name: steps.warehouse.read(table) for table in DIMENSION_TABLES}
-    tables[SONGPLAYS.name] = steps.facts_up_to(day)
-    require_passed(gate_report(tables, steps.settings.expectations.star_rules()))
+    return steps.warehouse.read(SONG_POPULARITY)

@@ -1,13 +1,15 @@
 """The ledger of daily runs: what became of each date, kept in the warehouse itself."""
 
 import datetime as dt
+import json
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from playmart.operators.frames import greatest_rows, small_frame, summarize
+from playmart.operators.frames import greatest_rows, small_frame
 from playmart.warehouse.schema import TOTAL
 from playmart.warehouse.storage import Warehouse
 from playmart.warehouse.table import Table
@@ -17,18 +19,49 @@ LOAD_FAILED = "load_failed"
 GATE_FAILED = "gate_failed"
 EXPORTED = "exported"
 
-_ENTRY = {"ds": "date", "recorded_ns": "bigint", "status": "string", "detail": "string"}
 _RANKING = f"array<struct<place: int, title: string, total_duration: {TOTAL}>>"
-LOAD_LEDGER = Table("load_ledger", {**_ENTRY, "ranking": _RANKING})
+LOAD_LEDGER = Table(
+    "load_ledger",
+    {
+        "ds": "date",
+        "recorded_ns": "bigint",
+        "status": "string",
+        "detail": "string",
+        "earlier_export": "string",
+        "ranking": _RANKING,
+    },
+)
+
+
+class Ranked(NamedTuple):
+    """One line of a top ten."""
+
+    place: int
+    title: str | None
+    total_duration: int | None
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """A date's status, and for a failure its reason."""
+    """A date's status, with the reason of a failure or the exported ``ranking``.
+
+    If a date fails that had an export, ``earlier_export`` says whether that ``stands``, because no
+    fact has changed, or is ``withdrawn``.
+    """
 
     day: dt.date
     status: str
     detail: str = ""
+    earlier_export: str | None = None
+    ranking: Sequence[Ranked] = ()
+
+    @classmethod
+    def of_gate(cls, day: dt.date, failures: Sequence[str]) -> "Outcome":
+        return cls(day, GATE_FAILED if failures else EXPORTED, "; ".join(failures))
+
+    @property
+    def failures(self) -> list[str]:
+        return self.detail.split("; ") if self.status == GATE_FAILED else []
 
 
 class Ledger:
@@ -37,29 +70,39 @@ class Ledger:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def record(self, outcomes: Sequence[Outcome], rankings: DataFrame | None = None) -> None:
-        """Append outcomes, each with its date's rows of ``rankings``."""
+    def record(self, outcomes: Sequence[Outcome]) -> None:
+        """Append outcomes."""
         now = time.time_ns()
-        rows = [(outcome.day, now, outcome.status, outcome.detail) for outcome in outcomes]
-        entries = small_frame(self.warehouse.spark, _ENTRY, rows)
-        if rankings is None:
-            entries = entries.selectExpr("*", "NULL AS ranking")
-        else:
-            top_ten = "sort_array(collect_list(struct(place, title, total_duration)))"
-            entries = entries.join(summarize(rankings, ["ds"], ranking=top_ten), "ds", "left")
-        self.warehouse.append(LOAD_LEDGER, entries.coalesce(1))
+        rows = [
+            (o.day, now, o.status, o.detail, o.earlier_export, _as_json(o.ranking))
+            for o in outcomes
+        ]
+        entries = small_frame(self.warehouse.spark, LOAD_LEDGER.types | {"ranking": "string"}, rows)
+        ranking = f"from_json(ranking, '{_RANKING}') AS ranking"
+        typed = entries.selectExpr("* EXCEPT (ranking)", ranking)
+        self.warehouse.append(LOAD_LEDGER, typed.coalesce(1))
 
     def states(self) -> DataFrame:
         """The latest entry of each date."""
-        entries = self.warehouse.read(LOAD_LEDGER)
-        return greatest_rows(entries, ["ds"], ["recorded_ns", "status", "detail", "ranking"])
+        entries = self.warehouse.read_or_empty(LOAD_LEDGER)
+        return greatest_rows(entries, ["ds"], entries.drop("ds").columns)
+
+    def outcomes(self) -> dict[dt.date, Outcome]:
+        """The state of each date that has run."""
+        return {
+            day: Outcome(day, status, detail, earlier, [Ranked(*line) for line in ranking or []])
+            for day, _, status, detail, earlier, ranking in self.states().collect()
+        }
 
     def finished_dates(self) -> set[dt.date]:
         """The dates whose last run came to a verdict, good or bad."""
-        finished = self.states().where(f"status != '{STARTED}'")
-        return {row.ds for row in finished.select("ds").collect()}
+        return {day for day, outcome in self.outcomes().items() if outcome.status != STARTED}
 
     def rankings(self) -> DataFrame:
         """One row per date and ranked title; a date without a ranking has one row at place 0."""
         places = self.states().selectExpr("ds", "status", "inline_outer(ranking)")
         return places.fillna({"place": 0})
+
+
+def _as_json(ranking: Sequence[Ranked]) -> str:
+    return json.dumps([line._asdict() for line in ranking], default=int)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from playmart.plans.settings import LoadSettings
 from playmart.plans.steps import LoadSteps
-from playmart.sources.store import file_date, file_date_of
+from playmart.sources.store import file_date_of
 from playmart.warehouse.schema import STAGING_SONGS
 from playmart.warehouse.scratch import Scratch
 
@@ -27,18 +27,14 @@ def reload_dates(spark: SparkSession, settings: LoadSettings, prefix: str) -> Re
     """Replace the facts of exactly the dates that have files under ``prefix``.
 
     A file's date is the one that starts its name; other files are ignored. Plays are matched to
-    the catalog in ``staging_songs``. Each date is all or nothing, and reloading twice equals
-    reloading once.
+    the catalog in ``staging_songs``, which must exist. Each date is all or nothing, and reloading
+    twice equals reloading once.
     """
     steps = LoadSteps(spark, settings)
-    lines = steps.store.lines(prefix)
-    dates = sorted({file_date(key) for key in steps.store.keys_behind(lines)} - {None})
-    if not dates:
-        return ReloadReport([], {})
-    lines = lines.selectExpr("*", f"{file_date_of('file_key')} AS ds")
+    catalog = steps.warehouse.read(STAGING_SONGS)
     with Scratch(spark) as scratch:
-        parsed = steps.run(steps.parse_events, lines, scratch).where("ds IS NOT NULL")
-        refused = steps.replace_dates(parsed, steps.warehouse.read(STAGING_SONGS), dates)
+        events, accepted, refused = steps.parse_dates([prefix], file_date_of("file_key"), scratch)
+        steps.run(steps.replace_dates, events, catalog, accepted)
     for day, reason in sorted(refused.items()):
         log.warning("%s keeps its old facts: %s", day, reason)
-    return ReloadReport([day for day in dates if day not in refused], refused)
+    return ReloadReport(accepted, refused)

@@ -6,11 +6,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
-from playmart.errors import DataError
+from py4j.protocol import Py4JError
+from pyspark.errors import QueryExecutionException, UnknownException
 
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
+# Lost executors and failing file systems arrive as these. Refused data, SQL that can't be analysed
+# and values that can't be computed have classes of their own, and would only fail again.
+TRANSIENT = (OSError, Py4JError, QueryExecutionException, UnknownException)
+
 
 @dataclass(frozen=True)
 class Retry:
@@ -20,13 +25,11 @@ class Retry:
     delay_seconds: float = 300
 
     def run(self, step: Callable[..., Result], *arguments) -> Result:
-        """Call a step that is safe to repeat. A verdict about the data is never retried."""
+        """Call a step that is safe to repeat. Only ``TRANSIENT`` failures are retried."""
         for attempt in range(1, self.times + 1):
             try:
                 return step(*arguments)
-            except DataError:
-                raise
-            except Exception:
+            except TRANSIENT:
                 log.warning("Attempt %d failed; trying again", attempt, exc_info=True)
                 time.sleep(self.delay_seconds)
         return step(*arguments)

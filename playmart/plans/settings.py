@@ -18,7 +18,8 @@ SONGS_PREFIX = "song_data"
 class LoadSettings:
     """Locations are paths or URIs that Spark can reach; keys and prefixes are relative to them.
 
-    Key templates are filled with ``str.format`` from the run's ``date``.
+    Key templates are filled with ``str.format`` from the run's ``date``. With ``multiline``, the
+    records of events and songs may span lines or share them.
     """
 
     input_location: str
@@ -29,6 +30,7 @@ class LoadSettings:
     songs_prefix: str = SONGS_PREFIX
     mapping_key: str = "log_json_path.json"
     export_key: str = "songpopularity_{date}"
+    multiline: bool = False
     expectations: Expectations = Expectations()
     retry: Retry = Retry()
 
@@ -41,9 +43,10 @@ class LoadSettings:
         }
         return cls(**{**values, **nested})
 
-    def events_key(self, day: dt.date) -> str:
-        """The prefix of one date's log files."""
-        return self.daily_events_key.format(date=day)
+    def events_key(self, day: dt.date, prefix: str | None = None) -> str:
+        """The prefix of one date's log files, or of those that were sent again under ``prefix``."""
+        key = self.daily_events_key.format(date=day)
+        return prefix.rstrip("/") + key.removeprefix(self.events_prefix) if prefix else key
 
     @property
     def exports(self) -> str:
@@ -51,5 +54,5 @@ class LoadSettings:
         return self.export_location or f"{self.warehouse_location}/exports"
 
     def export_target(self, day: dt.date) -> str:
-        """The folder of one date's ranking."""
+        """The file of one date's ranking."""
         return dated_target(self.exports, self.export_key, day)

@@ -4,19 +4,24 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from playmart.errors import LoadRefused
-from playmart.functions.sql import literal
+from playmart.functions.sql import literal, quoted
 from playmart.operators.frames import summarize, union_all
 from playmart.session import side_by_side
-from playmart.sources.json_lines import keep_parsed, read_strictly
+from playmart.sources.json_lines import keep_parsed, parse_lines, refuse_bad_lines
+from playmart.sources.json_records import join_records
 from playmart.sources.store import ObjectStore
 from playmart.warehouse.files import input_file_count
 from playmart.warehouse.scratch import Scratch
 from playmart.warehouse.storage import Warehouse
 from playmart.warehouse.table import Table
 
+_STOP = "a bad record stops the load"
+
 QUARANTINE = Table(
     "quarantine",
     {
@@ -30,28 +35,41 @@ QUARANTINE = Table(
 )
 
 
+def read_records(store: ObjectStore, *prefixes: str, multiline: bool = False) -> DataFrame:
+    """``file_key`` and the text of each record as ``line``; if ``multiline``, ``record_no`` too."""
+    return join_records(store.numbered_lines(*prefixes)) if multiline else store.lines(*prefixes)
+
+
 def stage(
     warehouse: Warehouse,
     table: Table,
     store: ObjectStore,
     prefix: str,
-    scratch: Scratch,
     paths: Sequence[str] | None = None,
     *,
-    whole_files: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Replace a staging table with the JSON files under a key prefix, all or nothing.
 
-    Every line is validated before the table changes; no file or one bad line raises
-    ``LoadRefused``. Returns the staged rows with their ``file_key``, which can be read for as
-    long as ``scratch`` lasts.
+    The rows are parsed and written once. A bad record fails that write before it is committed, so
+    the table keeps its old rows; that, or the lack of any file, raises ``LoadRefused``. Returns the
+    rows as stored, behind their ``file_key`` and, if ``multiline``, their ``record_no``.
     """
-    lines = store.lines(prefix, whole_files=whole_files)
-    if input_file_count(lines) == 0:
+    records = read_records(store, prefix, multiline=multiline)
+    if input_file_count(records) == 0:
         raise LoadRefused(f"{table.name}: no file under {prefix}")
-    rows = read_strictly(lines, table, paths, scratch)
-    warehouse.replace(table, rows)
-    return rows
+    origin = {name: kind for name, kind in records.dtypes if name != "line"}
+    traced = table.with_hidden(**{f"_{name}": kind for name, kind in origin.items()})
+    parsed = parse_lines(records, table, paths)
+    guarded = [f"if(fault IS NULL, {name}, raise_error('{_STOP}')) AS _{name}" for name in origin]
+    try:
+        warehouse.replace(traced, parsed.selectExpr(*map(quoted, table.columns), *guarded))
+    except (PySparkException, Py4JJavaError) as error:
+        if _STOP in str(error):
+            refuse_bad_lines(parsed, table)
+        raise
+    stored = warehouse.read(traced.revealed)
+    return stored.selectExpr(*(f"_{n} AS {n}" for n in origin), *map(quoted, table.columns))
 
 
 def manifest_with_counts(manifest: DataFrame, staged: DataFrame | None) -> DataFrame:

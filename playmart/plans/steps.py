@@ -1,27 +1,39 @@
 """The steps that the load jobs share. Each is safe to repeat, and is retried if it fails."""
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.sql import literal, one_of
-from playmart.operators.frames import summarize
+from playmart.operators.frames import distinct_values, summarize, union_all
 from playmart.plans.settings import LoadSettings
-from playmart.plans.staging import stage
+from playmart.plans.staging import read_records, stage
+from playmart.quality.gate import HAS_ROWS, failed_checks, observe
 from playmart.session import side_by_side
 from playmart.sources.json_lines import describe_fault, keep_parsed
 from playmart.sources.mapping import read_mapping
 from playmart.sources.store import ObjectStore
-from playmart.star.dimensions import all_dimensions
+from playmart.star import dimensions
 from playmart.star.events import IS_INCOMPLETE, IS_PLAY
 from playmart.star.facts import songplays_per_date
-from playmart.warehouse.export import export_text
+from playmart.star.summaries import PLAY_COUNTS
 from playmart.warehouse.loading import require_complete
-from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.warehouse.schema import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    TIME,
+    USERS,
+)
 from playmart.warehouse.scratch import Scratch
 from playmart.warehouse.storage import Warehouse
+from playmart.warehouse.table import Table
 
 INCOMPLETE_PLAY = "incomplete_play"
 
@@ -32,6 +44,15 @@ REFUSAL = (
 )
 
 
+def on_date(rows: DataFrame, day: dt.date) -> DataFrame:
+    return rows.where(f"ds = {literal(day)}")
+
+
+def catalog_offers(catalog: DataFrame) -> list[tuple[Table, DataFrame]]:
+    """The dimensions that come from the catalog, each with its new rows."""
+    return [(SONGS, dimensions.songs(catalog)), (ARTISTS, dimensions.artists(catalog))]
+
+
 class LoadSteps:
     """The input store and the warehouse that ``settings`` name, and what jobs do with them."""
 
@@ -46,58 +67,88 @@ class LoadSteps:
         """Run independent steps side by side, retrying each on its own."""
         return side_by_side(self.spark, [partial(self.run, step) for step in steps])
 
-    def stage_events(self, prefix: str, scratch: Scratch) -> DataFrame:
+    def stage_events(self, prefix: str) -> DataFrame:
         """Replace ``staging_events`` with the log files under a prefix."""
         paths = read_mapping(self.store, self.settings.mapping_key)
-        return stage(self.warehouse, STAGING_EVENTS, self.store, prefix, scratch, paths)
+        multiline = self.settings.multiline
+        return stage(self.warehouse, STAGING_EVENTS, self.store, prefix, paths, multiline=multiline)
 
-    def stage_catalog(self, scratch: Scratch) -> DataFrame:
+    def stage_catalog(self) -> DataFrame:
         """Replace ``staging_songs`` with the catalog files."""
-        return stage(self.warehouse, STAGING_SONGS, self.store, self.settings.songs_prefix, scratch)
+        prefix, multiline = self.settings.songs_prefix, self.settings.multiline
+        return stage(self.warehouse, STAGING_SONGS, self.store, prefix, multiline=multiline)
 
-    def stage_both(self, events_prefix: str, scratch: Scratch) -> list[DataFrame]:
+    def stage_both(self, events_prefix: str) -> list[DataFrame]:
         """Replace both staging tables, and return the events and the catalog."""
-        return self.run_together(
-            partial(self.stage_events, events_prefix, scratch), partial(self.stage_catalog, scratch)
-        )
+        return self.run_together(partial(self.stage_events, events_prefix), self.stage_catalog)
 
-    def parse_events(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """Log lines of many dates, parsed once, with their faults kept instead of raised."""
-        paths = read_mapping(self.store, self.settings.mapping_key)
-        return keep_parsed(lines, STAGING_EVENTS, paths, scratch)
-
-    def replace_dates(
-        self, parsed: DataFrame, catalog: DataFrame, dates: Iterable[dt.date]
-    ) -> dict[dt.date, str]:
-        """Replace the facts of each of ``dates``, all or nothing per date, in one write.
+    def parse_dates(
+        self, prefixes: Iterable[str], date_of_key: str, scratch: Scratch
+    ) -> tuple[DataFrame, list[dt.date], dict[dt.date, str]]:
+        """Parse the log files of many dates once, and judge each date's files together.
 
-        A date with a bad line or an incomplete play keeps its old facts, and is returned with
-        the reason. An accepted date without plays is emptied.
+        ``date_of_key`` is a SQL expression on ``file_key``; files for which it is null are ignored.
+        Returns the events with their ``ds``, the dates that can be loaded, and those that a bad
+        record or an incomplete play refuses, with the reason.
         """
-        blocking = parsed.selectExpr("ds", f"{REFUSAL} AS reason").where("reason IS NOT NULL")
-        refused = dict(self.run(summarize(blocking, ["ds"], reason="min(reason)").collect))
-        if accepted := [day for day in dates if day not in refused]:
-            facts = songplays_per_date(parsed.where(one_of("ds", accepted)), catalog)
-            self.run(self.warehouse.replace_partitions, SONGPLAYS, facts, accepted)
-        return refused
-
-    def facts_up_to(self, day: dt.date) -> DataFrame:
-        """The stored facts that a run for ``day`` sees: all but those of later load dates."""
-        return self.warehouse.read(SONGPLAYS).where(f"ds IS NULL OR ds <= {literal(day)}")
-
-    def replace_dimensions(self, events: DataFrame, catalog: DataFrame, facts: DataFrame) -> None:
-        """Replace the four dimensions, or none of them if one lacks a required value."""
-        offers = all_dimensions(events, catalog, facts)
-        self.run(require_complete, offers)
-        self.run_together(*(partial(self.warehouse.replace, *offer) for offer in offers))
-
-    def export_ranking(self, ranking: DataFrame, day: dt.date) -> None:
-        """Write a date's ranking as one file of ``title|total_duration`` lines, in rank order."""
-        export_text(
-            ranking,
-            self.settings.export_target(day),
-            columns=["title", "total_duration"],
-            order_by=["place"],
-            single_file=True,
-            overwrite=True,
+        paths = read_mapping(self.store, self.settings.mapping_key)
+        records = read_records(self.store, *prefixes, multiline=self.settings.multiline)
+        dated = records.selectExpr("*", f"{date_of_key} AS ds")
+        events, delivered = self.run_together(
+            partial(keep_parsed, dated, STAGING_EVENTS, paths, scratch),
+            partial(distinct_values, self.store.keys_behind(records), date_of_key),
         )
+        events = events.where("ds IS NOT NULL")
+        blocking = events.selectExpr("ds", f"{REFUSAL} AS reason").where("reason IS NOT NULL")
+        refused = dict(self.run(summarize(blocking, ["ds"], reason="min(reason)").collect))
+        return events, [day for day in delivered if day not in refused], refused
+
+    def replace_dates(self, events: DataFrame, catalog: DataFrame, dates: list[dt.date]) -> None:
+        """Replace the facts of each of ``dates`` in one write. One without plays is emptied."""
+        if dates:
+            facts = songplays_per_date(events.where(one_of("ds", dates)), catalog)
+            self.warehouse.replace_partitions(SONGPLAYS, facts, dates)
+
+    def load_star(
+        self, events: DataFrame, catalog: DataFrame, facts: DataFrame, store_facts: Callable
+    ) -> None:
+        """Call ``store_facts`` and replace ``users``, ``songs`` and ``artists``, or raise
+        ``LoadRefused`` before any table changes if one of the four lacks a required value."""
+        offers = [(USERS, dimensions.users(events)), *catalog_offers(catalog)]
+        self.run(require_complete, [(SONGPLAYS, facts), *offers])
+        self.run_together(store_facts, *self.replacements(offers))
+
+    def replacements(self, offers: Iterable[tuple[Table, DataFrame]]) -> list[Callable]:
+        """A step for each table that replaces its rows."""
+        return [partial(self.warehouse.replace, table, rows) for table, rows in offers]
+
+    def play_counts_up_to(self, day: dt.date) -> DataFrame:
+        """The counts of the facts that a run for ``day`` sees: all but those of later dates."""
+        return self.warehouse.read(PLAY_COUNTS).where(f"ds IS NULL OR ds <= {literal(day)}")
+
+    def failed_checks(
+        self, listeners: DataFrame, dates: Sequence[dt.date]
+    ) -> Mapping[dt.date, list[str]]:
+        """The gate's verdict for each date, from counts per table, check and ``ds``.
+
+        A date's run sees its own ``listeners``, the facts of all dates up to it, and the catalog.
+        """
+        rules, counts = self.settings.expectations.star_rules(), self.play_counts_up_to(max(dates))
+        observed = union_all(
+            [
+                observe(SONGPLAYS.name, counts, rules, ["ds"], weight="plays"),
+                observe(TIME.name, dimensions.time(counts, "ds", "plays"), rules, ["ds"], "plays"),
+                observe(USERS.name, listeners, rules, ["ds"]),
+                observe(SONGS.name, self.warehouse.read(SONGS), rules),
+                observe(ARTISTS.name, self.warehouse.read(ARTISTS), rules),
+            ]
+        ).collect()
+
+        failures = {}
+        for day in dates:
+            seen = Counter({(table.name, HAS_ROWS): 0 for table in STAR_TABLES})
+            for ds, table, check, count in observed:
+                if ds is None or ds == day or (ds < day and table != USERS.name):
+                    seen[table, check] += count
+            failures[day] = failed_checks((*check, count) for check, count in seen.items())
+        return failures

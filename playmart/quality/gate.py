@@ -13,10 +13,15 @@ from playmart.warehouse.export import as_text
 HAS_ROWS = "has_rows"
 
 
-def observe(table: str, rows: DataFrame, rules: RuleBook, per: Sequence[str] = ()) -> DataFrame:
-    """``table_name``, ``check_name`` and the count ``observed``, all from one pass over a table."""
-    counts = {name: f"count_if({rule.violated})" for name, rule in rules.get(table, {}).items()}
-    counts = {HAS_ROWS: "count(*)", **counts}
+def observe(
+    table: str, rows: DataFrame, rules: RuleBook, per: Sequence[str] = (), weight: str = "1L"
+) -> DataFrame:
+    """``table_name``, ``check_name`` and the count ``observed``, all from one pass over a table.
+
+    A row stands for ``weight`` rows, so the table may be a summary of the one that is checked.
+    """
+    counted = {HAS_ROWS: "true"} | {n: rule.violated for n, rule in rules.get(table, {}).items()}
+    counts = {name: f"coalesce(sum(if({test}, {weight}, 0)), 0)" for name, test in counted.items()}
     pairs = ", ".join(f"{literal(name)}, {quoted(name)}" for name in counts)
     return summarize(rows, per, **counts).selectExpr(
         *per,

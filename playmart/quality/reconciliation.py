@@ -48,21 +48,37 @@ def reconcile_loads(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def compare_deliveries(events: DataFrame) -> DataFrame:
-    """Per ``ds``, the distinct plays that a second delivery keeps, drops and adds.
+    """Per ``ds``: whether a reload would be ``accepted`` or the ``reason`` why not, and the
+    distinct plays that it would keep, drop and add.
 
-    ``events`` holds both deliveries, told apart by the flag ``resent``. This shows what reloading
-    a date would change before anything is replaced.
+    ``events`` holds both deliveries, told apart by the flag ``resent``, with the ``refusal`` of
+    each line that has one. A delivery is all or nothing: a refused first one has left no plays,
+    and a refused second one changes none.
     """
-    identified = with_fingerprint(events, ["ds", "page", "resent"], EVENT_COLUMNS)
+    identified = with_fingerprint(events, ["ds", "page", "resent", "refusal"], EVENT_COLUMNS)
+    refusals = {"old_refusal": "if(resent, NULL, refusal)", "reason": "if(resent, refusal, NULL)"}
     seen = summarize(
-        identified, ["ds", "page", *FINGERPRINT], old="any(NOT resent)", new="any(resent)"
+        identified,
+        ["ds", "page", *FINGERPRINT],
+        old="any(NOT resent)",
+        new="any(resent)",
+        **{name: f"min({value})" for name, value in refusals.items()},
     )
-    return summarize(
+    counts = summarize(
         seen,
         ["ds"],
-        kept_plays=f"count_if({IS_PLAY} AND old AND new)",
-        dropped_plays=f"count_if({IS_PLAY} AND NOT new)",
-        added_plays=f"count_if({IS_PLAY} AND NOT old)",
+        reason="min(reason)",
+        stored=f"if(min(old_refusal) IS NULL, count_if({IS_PLAY} AND old), 0)",
+        common=f"if(min(old_refusal) IS NULL, count_if({IS_PLAY} AND old AND new), 0)",
+        offered=f"count_if({IS_PLAY} AND new)",
+    )
+    return counts.selectExpr(
+        "ds",
+        "reason IS NULL AS accepted",
+        "reason",
+        "if(reason IS NULL, common, stored) AS kept_plays",
+        "if(reason IS NULL, stored - common, 0) AS dropped_plays",
+        "if(reason IS NULL, offered - common, 0) AS added_plays",
     )
 
 

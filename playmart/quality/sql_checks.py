@@ -1,13 +1,20 @@
 """Checks written as SQL by the caller. A check passes only if its first cell is zero."""
 
+import logging
 from collections.abc import Mapping
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.errors import ChecksFailed
-from playmart.functions.sql import literal
-from playmart.operators.frames import union_all
+from playmart.operators.frames import small_frame
+from playmart.session import side_by_side
 
+log = logging.getLogger(__name__)
+
+_REPORT = {"check_name": "string", "observed": "bigint", "outcome": "string"}
 _OUTCOME = """
     CASE WHEN count(*) = 0 THEN 'no_rows'
          WHEN max(cell_0) IS NULL THEN 'null_cell'
@@ -18,15 +25,21 @@ _OUTCOME = """
 def run_sql_checks(spark: SparkSession, checks: Mapping[str, str]) -> DataFrame:
     """``check_name``, the first cell as ``observed``, and the ``outcome`` of each named query.
 
-    The checks form one plan, so their scans run side by side.
+    The checks run side by side. One whose SQL fails has the outcome ``error: <reason>``, and hides
+    no other.
     """
-    reports = []
-    for name, sql in checks.items():
-        result = spark.sql(sql)
-        first_row = result.toDF(*(f"cell_{n}" for n in range(len(result.columns)))).limit(1)
-        observed = "try_cast(max(cell_0) AS bigint) AS observed"
-        reports.append(first_row.selectExpr(f"{literal(name)} AS check_name", observed, _OUTCOME))
-    return union_all(reports)
+
+    def run(name: str, sql: str) -> tuple:
+        try:
+            result = spark.sql(sql)
+            first_row = result.toDF(*(f"cell_{n}" for n in range(len(result.columns)))).limit(1)
+            return name, *first_row.selectExpr("try_cast(max(cell_0) AS bigint)", _OUTCOME).first()
+        except (PySparkException, Py4JJavaError) as error:
+            log.debug("Check %s could not be run", name, exc_info=True)
+            return name, None, f"error: {str(error).strip().splitlines()[0]}"
+
+    reports = side_by_side(spark, [partial(run, *check) for check in checks.items()])
+    return small_frame(spark, _REPORT, reports)
 
 
 def require_all_zero(report: DataFrame) -> None:

@@ -28,6 +28,7 @@ FACT_COLUMNS = (
     "location",
     "useragent AS user_agent",
 )
+MISSED = f"if(matched, NULL, struct({', '.join(RECORDING)})) AS _missed"
 
 
 def catalog_recordings(catalog: DataFrame, *attributes: str) -> DataFrame:
@@ -83,15 +84,15 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def songplays_per_date(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The facts and their ``ds``, as separate daily loads would give them.
+    """The facts as separate daily loads would store them, with ``ds`` and ``_missed``.
 
     An event that was delivered on two dates counts on both.
     """
-    return matched_plays(events, catalog, "ds").selectExpr(*FACT_COLUMNS, "ds")
+    return matched_plays(events, catalog, "ds").selectExpr(*FACT_COLUMNS, "ds", MISSED)
 
 
 def songplays_on_first_date(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The facts of ``songplays``, each with the first ``ds`` that delivered its event.
+    """The facts of ``songplays``, with the first ``ds`` that delivered each, and ``_missed``.
 
     An event that came only in undated files takes the date of its own clock.
     """
@@ -102,7 +103,7 @@ def songplays_on_first_date(events: DataFrame, catalog: DataFrame) -> DataFrame:
         merge=lambda rows: summarize(rows, rows.drop("ds").columns, ds="min(ds)"),
     )
     load_date = f"coalesce(ds, cast({START_TIME} AS date)) AS ds"
-    return one_row_per_match(joined).selectExpr(*FACT_COLUMNS, load_date)
+    return one_row_per_match(joined).selectExpr(*FACT_COLUMNS, load_date, MISSED)
 
 
 def start_times(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -77,7 +77,9 @@ def ranking_inflation(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return compared.where("excess_seconds != 0")
 
 
-def cumulative_rankings(facts: DataFrame, songs: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+def cumulative_rankings(
+    facts: DataFrame, songs: DataFrame, dates: Sequence[dt.date], weight: str = "1"
+) -> DataFrame:
     """For each of ``dates``, the top ten over all facts loaded up to it, from one scan."""
-    daily = title_totals(facts, songs, per=["ds"])
+    daily = title_totals(facts, songs, per=["ds"], weight=weight)
     return top_titles(running_totals(daily, "title", "total_duration", dates), per=["ds"])

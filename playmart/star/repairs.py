@@ -2,66 +2,40 @@
 
 import datetime as dt
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from playmart.functions.numbers import greatest_common_divisor
 from playmart.functions.sql import literal, one_of
 from playmart.operators.copies import FINGERPRINT, repeat_rows, with_fingerprint
-from playmart.operators.frames import summarize, union_all
+from playmart.operators.frames import distinct_values, summarize, union_all
 from playmart.operators.skew import spread_join
-from playmart.star.events import IS_INCOMPLETE, RECORDING
-from playmart.star.facts import (
-    CATALOG_IDS,
-    FACT_COLUMNS,
-    catalog_recordings,
-    matched_plays,
-    one_row_per_match,
-)
-from playmart.warehouse.schema import SONGPLAYS, STAGING_EVENTS
+from playmart.star.events import RECORDING
+from playmart.star.facts import CATALOG_IDS, MISSED, catalog_recordings, one_row_per_match
+from playmart.warehouse.schema import SONGPLAYS
 from playmart.warehouse.storage import Warehouse
 
-# A fact table that can be matched again. Plays that missed the catalog keep their recording and
-# lie in a partition of their own, so a rematch neither reads nor rewrites the other plays.
-REMATCHABLE_SONGPLAYS = replace(
-    SONGPLAYS,
-    name="rematchable_songplays",
-    columns={
-        **{name: SONGPLAYS.columns[name] for name in SONGPLAYS.data_columns},
-        "rematched": "boolean",
-        **{name: STAGING_EVENTS.columns[name] for name in RECORDING},
-        "first_match": "string",
-    },
-    partition_by="first_match",
-    few_partitions_per_write=True,
-)
 
+def rematch(warehouse: Warehouse, newer_catalog: DataFrame) -> list[dt.date]:
+    """Fill in song and artist on the plays in ``songplays`` that missed the catalog at their load.
 
-def store_rematchable(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
-    """Replace ``rematchable_songplays`` with the facts of all complete plays."""
-    facts = matched_plays(events.where(f"NOT {IS_INCOMPLETE}"), catalog).selectExpr(
-        *FACT_COLUMNS,
-        "false AS rematched",
-        *(f"if(matched, NULL, {name}) AS {name}" for name in RECORDING),
-        "if(matched, 'found', 'missed') AS first_match",
-    )
-    warehouse.replace(REMATCHABLE_SONGPLAYS, facts)
-
-
-def rematch(warehouse: Warehouse, newer_catalog: DataFrame) -> None:
-    """Fill in song and artist on stored plays that are still unmatched.
-
-    Such a play's row is replaced by one row per match. A play is matched at most once, so
-    applying the same catalog again changes nothing.
+    Such a play's row is replaced by one row per match, marked ``_rematched``. A play is matched at
+    most once, so applying the same catalog again changes nothing. Only the dates that gain a match
+    are rewritten; those are returned.
     """
-    missed = warehouse.read(REMATCHABLE_SONGPLAYS).where("first_match = 'missed'")
-    waiting = missed.where("NOT rematched").drop("songid", "artistid", "rematched")
+    facts = warehouse.read(SONGPLAYS.revealed)
     recordings = catalog_recordings(newer_catalog, *CATALOG_IDS)
-    joined = spread_join(waiting, recordings, RECORDING, "left", spread_by=["songplay_id"])
-    tried = one_row_per_match(joined).withColumnRenamed("matched", "rematched")
-    updated = union_all([missed.where("rematched"), tried])
-    warehouse.replace_partitions(REMATCHABLE_SONGPLAYS, updated)
+    missed = facts.where("_missed IS NOT NULL").selectExpr(
+        "* EXCEPT (songid, artistid, _rematched, _missed)", "_missed.*"
+    )
+    sought = missed.select("ds", *RECORDING).distinct()
+    if dates := distinct_values(sought.join(recordings, list(RECORDING), "semi"), "ds"):
+        waiting = missed.where(one_of("ds", dates))
+        joined = spread_join(waiting, recordings, RECORDING, "left", spread_by=["songplay_id"])
+        tried = one_row_per_match(joined).selectExpr("*", "matched AS _rematched", MISSED)
+        settled = facts.where(f"_missed IS NULL AND {one_of('ds', dates)}")
+        warehouse.replace_partitions(SONGPLAYS, union_all([settled, tried]))
+    return dates
 
 
 def doubled_dates(facts: DataFrame) -> dict[dt.date, int]:
@@ -71,7 +45,7 @@ def doubled_dates(facts: DataFrame) -> dict[dt.date, int]:
     number of loads is the greatest common divisor of the date's copy counts. Among n rows there
     are at most sqrt(2n) different copy counts, which bounds the set gathered per date.
     """
-    identified = with_fingerprint(facts, ["ds"], SONGPLAYS.data_columns)
+    identified = with_fingerprint(facts, ["ds"], facts.drop("ds").columns)
     counted = summarize(identified, ["ds", *FINGERPRINT], copies="count(*)")
     counts = counted.select("ds", "copies").distinct()
     loads = summarize(counts, ["ds"], loads=greatest_common_divisor("collect_list(copies)"))
@@ -86,12 +60,12 @@ def times_loaded(doubled: Mapping[dt.date, int]) -> str:
 
 def undo_doubled_loads(warehouse: Warehouse) -> dict[dt.date, int]:
     """Rewrite the doubled dates of ``songplays``, and only those, as if loaded once."""
-    facts = warehouse.read(SONGPLAYS)
+    facts = warehouse.read(SONGPLAYS.revealed)
     doubled = doubled_dates(facts)
     if doubled:
         once = summarize(
             facts.where(one_of("ds", doubled)),
-            SONGPLAYS.columns,
+            facts.columns,
             copies=f"count(*) div {times_loaded(doubled)}",
         )
         warehouse.replace_partitions(SONGPLAYS, repeat_rows(once, "copies", spread=True))

@@ -5,20 +5,26 @@ The files are made up for the tests, and one of them is corrupted on purpose.
 
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from playmart.errors import ChecksFailed, DataError, LoadRefused
-from playmart.plans.backfill import run_backfill, stored_outcomes
+from playmart.errors import ChecksFailed, DataError, LoadRefused, TableMissing
+from playmart.plans.backfill import run_backfill
 from playmart.plans.bulk import run_bulk_load
 from playmart.plans.daily import run_daily_load
+from playmart.plans.rankings import stored_outcomes
 from playmart.plans.reload import reload_dates
+from playmart.plans.restate import restate_rankings
 from playmart.plans.retry import Retry
 from playmart.plans.settings import LoadSettings
 from playmart.plans.steps import LoadSteps
+from playmart.session import side_by_side
+from playmart.star.repairs import rematch
 from playmart.warehouse.loading import load
-from playmart.warehouse.schema import CORE_TABLES, SONG_POPULARITY, SONGPLAYS, SONGS, STAR_TABLES
+from playmart.warehouse.schema import CORE_TABLES, SONG_POPULARITY, SONGPLAYS, STAR_TABLES, TIME
 from playmart.warehouse.storage import Warehouse
 from tests.support import (
     EVENT_PATHS,
@@ -100,7 +106,7 @@ def day_by_day(spark, tmp_path_factory):
 def test_daily_runs_export_only_the_dates_that_pass(spark, day_by_day):
     settings, _ = day_by_day
     assert bag(stored_outcomes(spark, settings, FIRST, LAST)) == bag(OUTCOMES)
-    exported = sorted(path.parent.name for path in Path(settings.exports).glob("*/part-*"))
+    exported = sorted(file_states(settings.exports))
     assert exported == ["songpopularity_2018-11-01", "songpopularity_2018-11-04"]
 
 
@@ -140,7 +146,7 @@ def test_steps_that_fail_after_writing_are_retried_without_doubling(spark, tmp_p
 
     def write_and_lose_the_reply(*arguments):
         write(*arguments)
-        calls.append(arguments)
+        calls.extend([arguments] * (arguments[1] == SONGPLAYS))
         if len(calls) < 3:
             raise ConnectionError
 
@@ -150,25 +156,98 @@ def test_steps_that_fail_after_writing_are_retried_without_doubling(spark, tmp_p
     assert bag(ranking) == bag([(1, "Alpha", 300), (2, "Beta", 300)])
 
 
-@pytest.mark.parametrize(("error", "attempts"), [(OSError, 4), (LoadRefused, 1)])
+@pytest.mark.parametrize(
+    ("error", "attempts"), [(OSError, 4), (LoadRefused, 1), (AnalysisException, 1), (TypeError, 1)]
+)
 def test_only_failures_of_the_infrastructure_get_three_retries(error, attempts):
     calls = []
 
     def fail():
         calls.append(None)
-        raise error
+        raise error("failed")
 
     with pytest.raises(error):
         Retry(delay_seconds=0).run(fail)
     assert len(calls) == attempts
 
 
-def test_a_catalog_without_ids_stops_the_run_after_the_facts(spark, tmp_path):
-    settings = installation(tmp_path, days=[1], catalog=[*CATALOG, {"title": "Nameless"}])
+def test_a_catalog_without_ids_refuses_a_rerun_before_the_star_changes(spark, tmp_path):
+    settings = installation(tmp_path, days=[1])
+    run_daily_load(spark, settings, FIRST)
+    warehouse = Warehouse(spark, settings.warehouse_location)
+    before = [file_states(warehouse.path(table)) for table in STAR_TABLES]
+
+    installation(tmp_path, days=[1], catalog=[song | {"song_id": None} for song in CATALOG])
+    with pytest.raises(LoadRefused, match="songs.songid is null"):
+        run_daily_load(spark, settings, FIRST)
+    with pytest.raises(LoadRefused, match="songs.songid is null"):
+        run_bulk_load(spark, settings)
     (outcome,) = run_backfill(spark, settings, FIRST, FIRST)
-    assert outcome.status == "load_failed" and "songs.songid is null" in outcome.detail
+    assert (outcome.status, outcome.earlier_export) == ("load_failed", "stands")
+    assert "songs.songid is null" in outcome.detail
+    assert [file_states(warehouse.path(table)) for table in STAR_TABLES] == before
+
+
+def test_a_later_run_neither_reads_earlier_facts_nor_rewrites_earlier_time(spark, tmp_path):
+    settings = installation(tmp_path, days=[1, 4])
+    run_daily_load(spark, settings, FIRST)
     warehouse = Warehouse(spark, settings.warehouse_location)
-    assert (warehouse.read(SONGPLAYS).count(), warehouse.read(SONGS).count()) == (5, 0)
+    first_time = file_states(warehouse.partition_path(TIME, FIRST))
+    for path in Path(warehouse.partition_path(SONGPLAYS, FIRST)).glob("*.parquet"):
+        path.write_text("spoiled on purpose, so that any read would fail")
+    ranking = run_daily_load(spark, settings, november(4))
+    assert bag(ranking) == bag([(1, "Alpha", 500), (2, "Beta", 300), (3, "Gamma", 300)])
+    assert file_states(warehouse.partition_path(TIME, FIRST)) == first_time
+
+
+def test_the_next_ranking_follows_a_reload_a_rematch_and_a_changed_catalog(spark, tmp_path):
+    settings = installation(tmp_path, days=[1, 4])
+    run_daily_load(spark, settings, FIRST)
+    write_lines(log_file(settings, 2, "log_resent"), [log_line(play(**GAMMA))])
+    reload_dates(spark, settings, "log_resent/")
+
+    renamed = [song | {"title": "Delta"} if song["song_id"] == "s2" else song for song in CATALOG]
+    late = CATALOG[0] | {"song_id": "s6", "title": "Unknown"}
+    installation(tmp_path, days=[], catalog=[*renamed, late])
+    steps = LoadSteps(spark, settings)
+    assert rematch(steps.warehouse, steps.stage_catalog()) == [FIRST]
+    ranking = run_daily_load(spark, settings, november(4)).select("title", "total_duration")
+    expected = {"Gamma": 600, "Alpha": 400, "Beta": 300, "Unknown": 200, "Delta": 100}
+    assert dict(ranking.collect()) == expected
+    assert steps.warehouse.read(TIME).count() == steps.warehouse.read(SONGPLAYS).count() == 8
+
+
+def test_restating_leaves_what_a_fresh_backfill_of_the_corrected_files_leaves(spark, tmp_path):
+    corrected = {3: [play(ts=millis(3), **GAMMA)], 4: [play(ts=millis(62))], 6: [], 7: [play()]}
+    settings, fresh = installation(tmp_path / "restated"), installation(tmp_path / "fresh")
+    for day, events in corrected.items():
+        write_lines(log_file(settings, day, "log_resent"), map(log_line, events))
+        write_lines(log_file(fresh, day), map(log_line, events))
+    write_lines(log_file(settings, 1, "log_resent"), ["{"])
+    side_by_side(spark, [partial(run_backfill, spark, s, FIRST, LAST) for s in (settings, fresh)])
+    first_day = {name: state for name, state in file_states(tmp_path).items() if "11-01" in name}
+
+    exports = []
+    for _ in range(2):
+        report = restate_rankings(spark, settings, FIRST, LAST, "log_resent")
+        assert (report.replaced, list(report.refused)) == (list(map(november, corrected)), [FIRST])
+        exports.append(file_states(settings.exports))
+    assert exports[0] == exports[1] and first_day.items() <= file_states(tmp_path).items()
+    outcomes = [bag(stored_outcomes(spark, s, FIRST, LAST)) for s in (settings, fresh)]
+    assert outcomes[0] == outcomes[1] and contents(spark, settings) == contents(spark, fresh)
+    assert not Path(settings.export_target(november(4))).exists()
+    ledger = Warehouse(spark, settings.warehouse_location).rows_of("load_ledger")
+    assert bag(ledger.where("earlier_export = 'withdrawn'").select("ds")) == {(november(4),): 1}
+
+
+def test_the_jobs_take_records_that_span_lines(spark, tmp_path):
+    settings = replace(installation(tmp_path, days=[1]), multiline=True)
+    for path in (log_file(settings, 1), tmp_path / "input/song_data/A/songs.json"):
+        records = map(json.loads, path.read_text().splitlines())
+        path.write_text("".join(json.dumps(record, indent=2) for record in records))
+    (outcome,) = run_backfill(spark, settings, FIRST, FIRST)
+    assert outcome.ranking == [(1, "Alpha", 300), (2, "Beta", 300)]
+    assert bag(run_daily_load(spark, settings, FIRST)) == bag(outcome.ranking)
 
 
 def test_facts_that_were_loaded_without_a_date_count_in_every_ranking(spark, tmp_path):
@@ -194,10 +273,12 @@ def test_a_bulk_load_counts_events_once_across_files_or_changes_nothing(spark, t
     assert file_states(warehouse.path(SONGPLAYS)) == before
 
 
-def test_a_reload_changes_exactly_the_accepted_dates(spark, tmp_path, scratch):
+def test_a_reload_changes_exactly_the_accepted_dates(spark, tmp_path):
     settings = installation(tmp_path, days=[1, 4, 7])
     steps = LoadSteps(spark, settings)
-    steps.stage_catalog(scratch)
+    with pytest.raises(TableMissing, match="staging_songs"):
+        reload_dates(spark, settings, "log_data/")
+    steps.stage_catalog()
     reload_dates(spark, settings, "log_data/")
     write_lines(log_file(settings, 1, "log_resent"), [log_line(play()), '{"page": "Nex'])
     write_lines(log_file(settings, 2, "log_resent"), [log_line(play(**GAMMA))])

@@ -3,6 +3,8 @@
 from playmart.queries.maintenance import fuzzy_catalog_match
 from playmart.sources.datasets import LISTEN_EVENTS, PRIOR_PLAYS, SONG_CATALOG, read_dataset
 from playmart.star import merges, repairs
+from playmart.star.facts import songplays_per_date
+from playmart.warehouse.keyed import KeyedTable
 from playmart.warehouse.schema import SONGPLAYS
 from tests.support import bag, duck, edits_between, file_states, frame, november, play, song
 
@@ -11,28 +13,45 @@ def test_a_late_or_repeated_batch_does_not_undo_a_newer_play(warehouse):
     newer, older = [play(ts=9, level="paid")], [play(ts=5), play(ts=5, userid=2)]
     for batch in (newer, older, older):
         merges.upsert_users(warehouse, frame(warehouse.spark, LISTEN_EVENTS, batch))
-    users = warehouse.read(merges.CURRENT_USERS).select("userid", "level", "last_ts")
+    users = KeyedTable(warehouse, merges.CURRENT_USERS).read().select("userid", "level", "last_ts")
     assert bag(users) == bag([(1, "paid", 9), (2, "free", 5)])
 
 
 def test_merging_a_delivery_again_changes_no_song(warehouse):
     for _ in range(2):
-        merges.merge_songs(warehouse, frame(warehouse.spark, SONG_CATALOG, [song()]))
-    songs = warehouse.read(merges.CURRENT_SONGS).select("songid", "year", "action")
-    assert bag(songs) == bag([("s1", None, "unchanged")])
+        songs = merges.merge_songs(warehouse, frame(warehouse.spark, SONG_CATALOG, [song()]))
+    assert bag(songs.select("songid", "year", "action")) == bag([("s1", None, "unchanged")])
 
 
-def test_a_rematch_rewrites_only_unmatched_plays_and_only_once(warehouse):
-    spark, table = warehouse.spark, repairs.REMATCHABLE_SONGPLAYS
-    events = frame(spark, LISTEN_EVENTS, [play(song=title) for title in ("Alpha", "Beta", "Gamma")])
-    repairs.store_rematchable(warehouse, events, frame(spark, SONG_CATALOG, [song(song_id=None)]))
-    found = file_states(f"{warehouse.path(table)}/first_match=found")
+def test_a_batch_of_one_row_leaves_the_files_of_other_keys_untouched(warehouse):
+    def merge(numbers: range) -> None:
+        plays, songs = [play(userid=n) for n in numbers], [song(song_id=str(n)) for n in numbers]
+        merges.upsert_users(warehouse, frame(warehouse.spark, LISTEN_EVENTS, plays))
+        merges.merge_songs(warehouse, frame(warehouse.spark, SONG_CATALOG, songs))
+
+    merge(range(200))
+    before = file_states(warehouse.location)
+    merge(range(1))
+    assert before.items() <= file_states(warehouse.location).items()
+    for name in warehouse.table_names():
+        assert warehouse.read(warehouse.as_stored(name)).count() == 201
+        assert warehouse.rows_of(name).count() == 200
+
+
+def test_a_rematch_rewrites_only_dates_that_gain_a_match_and_only_once(warehouse):
+    spark = warehouse.spark
+    plays = [play(song=title) for title in ("Alpha", "Beta", "Gamma")]
+    events = frame(spark, LISTEN_EVENTS, [*plays, play(song="Gamma", ds=november(2))])
+    catalog = frame(spark, SONG_CATALOG, [song(song_id=None)])
+    warehouse.replace(SONGPLAYS, songplays_per_date(events, catalog))
+    second_day = file_states(warehouse.partition_path(SONGPLAYS, november(2)))
     beta = song(title="Beta", song_id="s2")
-    for _ in range(2):
-        repairs.rematch(warehouse, frame(spark, SONG_CATALOG, [song(), beta, beta]))
-        stored = warehouse.read(table).select("songid", "rematched")
-        assert bag(stored) == {(None, False): 2, ("s2", True): 2}
-    assert found and file_states(f"{warehouse.path(table)}/first_match=found") == found
+    newer = frame(spark, SONG_CATALOG, [song(), beta, beta])
+    for rewritten in ([november(1)], []):
+        assert repairs.rematch(warehouse, newer) == rewritten
+        stored = warehouse.read(SONGPLAYS.revealed).selectExpr("songid", "_rematched IS TRUE")
+        assert bag(stored) == {(None, False): 3, ("s2", True): 2}
+    assert file_states(warehouse.partition_path(SONGPLAYS, november(2))) == second_day != {}
 
 
 def test_a_repair_rewrites_only_doubled_dates_and_only_once(warehouse, odd_dir):

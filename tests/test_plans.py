@@ -11,6 +11,7 @@ from playmart.queries.workspace import staged_catalog, staged_events
 from playmart.sources.datasets import LISTEN_EVENTS, PRIOR_PLAYS, read_dataset
 from playmart.star.facts import songplays
 from playmart.star.popularity import song_popularity
+from playmart.star.summaries import refresh_summaries
 from playmart.warehouse.loading import lacks_required
 from playmart.warehouse.schema import SONGPLAYS
 from tests.support import bag, final_plan, frame, november, play
@@ -83,5 +84,6 @@ def test_the_check_for_required_values_runs_at_the_scan(session, odd_dir):
 def test_a_daily_run_skips_later_partitions(session, odd_dir, tmp_path):
     steps = LoadSteps(session, LoadSettings(odd_dir, str(tmp_path)))
     steps.warehouse.replace(SONGPLAYS, read_dataset(session, odd_dir, PRIOR_PLAYS))
-    plan = final_plan(steps.facts_up_to(november(1)))
+    refresh_summaries(steps.warehouse)
+    plan = final_plan(steps.play_counts_up_to(november(1)))
     assert re.search(r"PartitionFilters: \[[^\]]*<= 2018-11-01", plan)

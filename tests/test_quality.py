@@ -74,6 +74,13 @@ def test_sql_checks_pass_only_on_zero(spark):
     require_all_zero(run_sql_checks(spark, {"zero": checks["zero"]}))
 
 
+def test_a_check_whose_sql_fails_is_named_and_hides_no_other(spark):
+    checks = {"absent": "SELECT count(*) FROM nowhere", "raises": "SELECT 1 / 0", "one": "SELECT 1"}
+    outcomes = {row.check_name: row.outcome for row in run_sql_checks(spark, checks).collect()}
+    assert "nowhere" in outcomes["absent"] and "DIVIDE_BY_ZERO" in outcomes["raises"]
+    assert outcomes["one"] == "nonzero"
+
+
 def test_deliveries_right_at_the_bounds_are_ok(spark):
     sizes = {1: 6, 2: 4, 4: 8, 5: 9, 6: 4, 14: 1}
     lines = [(f"{day}/events", "{}") for day, size in sizes.items() for _ in range(size)]
