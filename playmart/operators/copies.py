@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.functions.sql import fingerprint, quoted
@@ -31,21 +30,6 @@ def distinct_over(rows: DataFrame, identity: Sequence[str], keep: Sequence[str])
     return with_fingerprint(rows, keep, others).distinct().drop(*FINGERPRINT)
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies of a row within each Arrow batch, without a shuffle.
-
-    A stream's ``dropDuplicates`` has no such step of its own, and sends every copy of a row to
-    the same task.
-    """
-
-    def distinct_rows(batches):
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_rows, rows.schema)
-
-
 def number_copies(rows: DataFrame, copies: str, spread: bool = False) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, with ``copy_no`` from 0.
 

@@ -1,63 +1,68 @@
 """Completed upgrades, paired with the adverts that came shortly before them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.functions.sql import one_of
 from playmart.functions.times import MINUTE_MS, floor_div
-from playmart.operators.frames import distinct_values
+from playmart.operators.frames import union_all
+from playmart.operators.skew import spread_join
 from playmart.star.events import having
-from playmart.streaming.job import StreamJob, week_no
+from playmart.streaming.job import DAY_SLOTS, StreamJob, day_slot, day_slots_around
 from playmart.warehouse.table import Table
 
 LOOKBACK_MS = 30 * MINUTE_MS
 
-# A pair is stored under the week of its upgrade.
+# A pair is stored under the day of its upgrade.
 ADVERT_UPGRADES = Table(
     "advert_upgrades",
-    {"userid": "bigint", "upgrade_ts": "bigint", "advert_ts": "bigint", "week_no": "bigint"},
-    partition_by="week_no",
+    {"userid": "bigint", "upgrade_ts": "bigint", "advert_ts": "bigint", "day_slot": "int"},
+    partition_by="day_slot",
 )
 
 
 def adverts_before_upgrades(events: DataFrame, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
     """``userid``, ``upgrade_ts`` and each ``advert_ts`` in the lookback; null if there is none.
 
-    Time is cut into slots as long as the lookback, and an advert is offered to its own slot and
-    the next. The range test then runs within one slot, not across a listener's whole history.
+    Time is cut into periods as long as the lookback, and an upgrade looks at its own period and
+    the one before. The range test then runs within a period, not across a listener's whole history,
+    and the adverts of a shared account's burst are dealt over many tasks.
     """
 
-    def moments(page: str, name: str, slots: str) -> DataFrame:
+    def moments(page: str, name: str, periods: str) -> DataFrame:
         distinct = events.where(f"page = '{page}'").select("userid", "ts").distinct()
-        return distinct.selectExpr("*", f"{slots} AS slot").alias(name)
+        return distinct.selectExpr("userid", f"ts AS {name}", f"{periods} AS period")
 
-    slot = floor_div("ts", lookback_ms)
-    upgrades = moments("UpgradeDone", "upgrade", slot)
-    adverts = moments("Advert", "advert", f"explode(array({slot}, {slot} + 1))")
-    shortly_before = f"""
-        upgrade.userid = advert.userid AND upgrade.slot = advert.slot
-        AND upgrade.ts - advert.ts BETWEEN 0 AND {lookback_ms}"""
-    return upgrades.join(adverts, F.expr(shortly_before), "left").selectExpr(
-        "upgrade.userid", "upgrade.ts AS upgrade_ts", "advert.ts AS advert_ts"
-    )
+    period = floor_div("ts", lookback_ms)
+    upgrades = moments("UpgradeDone", "upgrade_ts", f"explode(array({period} - 1, {period}))")
+    adverts = moments("Advert", "advert_ts", period)
+    near = spread_join(adverts, upgrades, ["userid", "period"], spread_by=["advert_ts"])
+    pairs = near.where(f"upgrade_ts - advert_ts BETWEEN 0 AND {lookback_ms}").drop("period")
+    upgrade = ["userid", "upgrade_ts"]
+    every, paired = (rows.select(upgrade).distinct() for rows in (upgrades, pairs))
+    alone = every.join(paired, upgrade, "anti")
+    return union_all([alone, pairs])
 
 
 class AdvertUpgradesJob(StreamJob):
     """Keeps ``advert_upgrades``. A late advert replaces the row that said there was none.
 
-    A stream-stream outer join could never take that row back. Instead, the weeks that new events
-    bear on are paired again from the journal, which holds only adverts and upgrades.
+    A stream-stream outer join could never take that row back. Instead, the listeners and days that
+    new events bear on are paired again from the journal, which holds only adverts and upgrades.
     """
 
-    journal_partitions = ("week_no",)
+    journal_partitions = ("day_slot",)
 
     def changes(self, source: DataFrame) -> DataFrame:
         relevant = having(source, "userid", "ts").where("page IN ('Advert', 'UpgradeDone')")
-        return relevant.selectExpr("userid", "ts", "page", week_no("ts"))
+        return relevant.selectExpr("userid", "ts", "page", f"{day_slot('ts')} AS day_slot")
 
     def apply(self, changes: DataFrame) -> None:
-        reach = changes.selectExpr(f"explode(array(ts, ts + {LOOKBACK_MS})) AS ts")
-        weeks = distinct_values(reach, week_no("ts"))
-        nearby = self.journal().where(one_of("week_no", {*weeks, *(week - 1 for week in weeks)}))
-        pairs = adverts_before_upgrades(nearby).selectExpr("*", week_no("upgrade_ts"))
-        self.warehouse.replace_partitions(ADVERT_UPGRADES, pairs.where(one_of("week_no", weeks)))
+        days, listeners = day_slots_around(changes, after=1), changes.select("userid").distinct()
+        days_before = {(day - 1) % DAY_SLOTS for day in days}
+        nearby = self.journal().where(one_of("day_slot", days | days_before))
+        theirs = spread_join(nearby, listeners, ["userid"], "semi", spread_by=["ts"])
+        day = f"{day_slot('upgrade_ts')} AS day_slot"
+        pairs = adverts_before_upgrades(theirs).selectExpr("*", day)
+        others = self.warehouse.read_or_empty(ADVERT_UPGRADES).join(listeners, "userid", "anti")
+        rows = union_all([others, pairs]).where(one_of("day_slot", days))
+        self.replace_once(ADVERT_UPGRADES, rows)

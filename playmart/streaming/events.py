@@ -1,30 +1,16 @@
 """Staged events as a stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.copies import FINGERPRINT, thin_out_copies, with_fingerprint
 from playmart.sources.datasets import LISTEN_EVENTS
-from playmart.star.events import EVENT_COLUMNS
+from playmart.sources.store import BYTES_PER_TRIGGER
 
 
-def arriving_events(spark: SparkSession, folder: str) -> DataFrame:
+def arriving_events(
+    spark: SparkSession, folder: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """The events, with their ``ds``, of Parquet files as they are moved into ``folder``."""
-    reader = spark.readStream.schema(LISTEN_EVENTS.ddl)
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
-
-
-def first_arrivals(events: DataFrame, keep: Sequence[str], horizon: str | None = None) -> DataFrame:
-    """The columns ``keep`` of each event, the first time it arrives.
-
-    The state holds a 16-byte fingerprint per event. Without a ``horizon`` it is kept for good, so
-    a copy is recognised however late it comes. With one, such as ``3 days``, events are forgotten,
-    and no longer accepted, once the newest ``ts`` is that far ahead of theirs.
-    """
-    identified = thin_out_copies(with_fingerprint(events, keep, EVENT_COLUMNS))
-    if horizon is None:
-        return identified.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
-    timed = identified.selectExpr("*", "timestamp_millis(ts) AS event_time")
-    identity = [*FINGERPRINT, "event_time"]
-    return timed.withWatermark("event_time", horizon).dropDuplicates(identity).drop(*identity)
+    reader = spark.readStream.schema(LISTEN_EVENTS.ddl).options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=bytes_per_trigger
+    )
+    return reader.parquet(folder)

@@ -18,30 +18,30 @@ from typing import NoReturn
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from playmart.functions.sql import one_of
 from playmart.functions.times import DAY_MS, floor_div
-from playmart.session import default_settings, local_defaults
+from playmart.operators.copies import FINGERPRINT
+from playmart.operators.frames import distinct_values, summarize
 from playmart.warehouse.files import FileSystem
 from playmart.warehouse.storage import Warehouse, conform
 from playmart.warehouse.table import Table
 
-WEEK_MS = 7 * DAY_MS
 MAX_PASSES = 2**31 - 1
 
-# State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
-# Expired state can wait for the next pass; no output depends on an extra batch to evict it.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# Tables and journals are partitioned by the day of a row's own clock. The days go round in a ring,
+# so that wrong clocks can't multiply the partitions, nor the lists of them.
+DAY_SLOTS = 1024
 
 
-def week_no(millis: str) -> str:
-    """Weeks since the epoch. Tables partitioned by it are rewritten only where events fall."""
-    return f"{floor_div(millis, WEEK_MS)} AS week_no"
+def day_slot(millis: str) -> str:
+    """The partition of the day on which epoch milliseconds fall."""
+    return f"cast(pmod({floor_div(millis, DAY_MS)}, {DAY_SLOTS}) AS int)"
+
+
+def day_slots_around(rows: DataFrame, before: int = 0, after: int = 0) -> set[int]:
+    """Each ``day_slot`` of some rows, with those of so many days before and after it."""
+    days = distinct_values(rows, "day_slot")
+    return {(day + shift) % DAY_SLOTS for day in days for shift in range(-before, after + 1)}
 
 
 class StreamJob(ABC):
@@ -88,6 +88,18 @@ class StreamJob(ABC):
         schema = self._journal_schema or self._numbered_changes().schema
         return self.spark.read.schema(schema).parquet(self._journal)
 
+    def first_arrivals(self, changes: DataFrame, days: Collection[int]) -> DataFrame:
+        """The events of this pass that no earlier pass had, once each.
+
+        Events are known by their fingerprint. A copy has its original's clock, so only the
+        journal's partitions for ``days``, which must cover those of ``changes``, are searched.
+        """
+        earlier = self.journal().where(f"pass_no < {self._pass_no} AND {one_of('day_slot', days)}")
+        event = changes.drop("pass_no").columns
+        both = changes.union(earlier.select(changes.columns))
+        passes = summarize(both, event, first_pass="min(pass_no)")
+        return passes.where(f"first_pass = {self._pass_no}").drop("first_pass", *FINGERPRINT)
+
     def replace_once(self, table: Table, rows: DataFrame, covering: Collection = ()) -> None:
         """Store ``rows``, which add this pass to the table's own rows, exactly once.
 
@@ -118,8 +130,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self._checkpoint}/stream")
             .trigger(availableNow=True)
         )
-        with default_settings(self.spark, _STREAM_DEFAULTS | local_defaults(self.spark)):
-            query = writer.start(self._journal, format="parquet")
+        query = writer.start(self._journal, format="parquet")
         try:
             query.awaitTermination()
         finally:

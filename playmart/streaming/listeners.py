@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from playmart.operators.frames import summarize
 from playmart.star.events import IS_PLAY, having
 from playmart.streaming.job import StreamJob
+from playmart.warehouse.keyed import KeyedTable
 from playmart.warehouse.table import Table
 
 # ``level_ts`` and ``track_ts`` say when the plan and the track were seen, to judge late events by.
@@ -21,7 +22,8 @@ LISTENER_STATE = Table(
         "level_ts": "bigint",
         "track_ts": "bigint",
     },
-).rewritable()
+    key="userid",
+)
 
 
 class ListenerStateJob(StreamJob):
@@ -50,7 +52,8 @@ class ListenerStateJob(StreamJob):
             "if(level IS NULL, NULL, ts) AS level_ts",
             "if(last_song IS NULL, NULL, ts) AS track_ts",
         )
-        self.warehouse.rewrite(LISTENER_STATE, lambda stored: _merge(stored.unionByName(records)))
+        state = KeyedTable(self.warehouse, LISTENER_STATE)
+        state.upsert(_merge(state.rows_of(records).unionByName(records)))
 
 
 def _merge(records: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ class LogFilesJob(StreamJob):
     A file without a date in its name, with a bad line or with an incomplete play is refused whole
     and noted in ``refused_files``. The dates that got new files are rebuilt from the journal's
     parsed events, so a re-sent file adds only what is new, without any state in the stream.
+
+    The journal can't rebuild facts that another job stored. A file for a date that has such facts
+    is therefore refused too; ``reload_dates`` loads that date from all its files.
     """
 
     journal_partitions = ("ds",)
@@ -48,17 +51,21 @@ class LogFilesJob(StreamJob):
         return parsed.selectExpr("file_key", *EVENT_COLUMNS, refusal, "ds")
 
     def apply(self, changes: DataFrame) -> None:
-        faulty = changes.where("refusal IS NOT NULL")
-        self.warehouse.replace_partitions(
-            REFUSED_FILES, summarize(faulty, ["file_key", "pass_no"], reason="min(refusal)")
-        )
-        dates = distinct_values(changes, "ds")
+        catalog, dates = self.warehouse.read(STAGING_SONGS), distinct_values(changes, "ds")
+        stored = self.warehouse.read_or_empty(SONGPLAYS.revealed).where(one_of("ds", dates))
+        foreign = distinct_values(stored.where("_streamed IS NULL"), "ds")
+        elsewhere = f"if({one_of('ds', foreign)}, 'date_loaded_elsewhere in ' || file_key, NULL)"
+        judged = changes.selectExpr("*", f"coalesce(refusal, {elsewhere}) AS reason")
+        faulty = judged.where("reason IS NOT NULL")
+        refused = summarize(faulty, ["file_key", "pass_no"], reason="min(reason)")
+        self.warehouse.replace_partitions(REFUSED_FILES, refused)
+
         accepted = spread_join(
-            self.journal().where(one_of("ds", dates)),
+            self.journal().where(one_of("ds", set(dates).difference(foreign))),
             self.warehouse.read(REFUSED_FILES).select("file_key"),
             ["file_key"],
             "left_anti",
             spread_by=["ts"],
         )
-        facts = songplays_per_date(accepted, self.warehouse.read(STAGING_SONGS))
+        facts = songplays_per_date(accepted, catalog).selectExpr("*", "true AS _streamed")
         self.warehouse.replace_partitions(SONGPLAYS, facts)

@@ -58,7 +58,7 @@ class QualityMonitorJob(StreamJob):
         per_day = summarize(changes, ["ds"], checked="count(*)", counts=f"map({counts})")
         added = per_day.selectExpr("ds", "checked", "explode(counts) AS (rule_name, violations)")
         report = summarize(
-            union_all([self.warehouse.read(QUALITY_REPORT), added]),
+            union_all([self.warehouse.read_or_empty(QUALITY_REPORT), added]),
             ["ds", "rule_name"],
             checked="sum(checked)",
             violations="sum(violations)",

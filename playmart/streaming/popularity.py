@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from playmart.operators.copies import with_fingerprint
 from playmart.operators.frames import summarize
-from playmart.star.events import RECORDING, play_rows
+from playmart.star.events import EVENT_COLUMNS, RECORDING, play_rows
 from playmart.star.popularity import title_totals_of_plays, top_titles
-from playmart.streaming.events import first_arrivals
-from playmart.streaming.job import StreamJob
+from playmart.streaming.job import StreamJob, day_slot, day_slots_around
 from playmart.warehouse.schema import SONG_POPULARITY, TOTAL
 from playmart.warehouse.storage import Warehouse
 from playmart.warehouse.table import Table
@@ -17,6 +17,8 @@ TITLE_TOTALS = Table("title_totals", {"title": "string", "total_duration": TOTAL
 class SongPopularityJob(StreamJob):
     """Adds each new play to ``title_totals``, and refreshes ``songpopularity`` from those."""
 
+    journal_partitions = ("day_slot",)
+
     def __init__(
         self, source: DataFrame, warehouse: Warehouse, checkpoint: str, catalog: DataFrame
     ):
@@ -24,11 +26,14 @@ class SongPopularityJob(StreamJob):
         self.catalog = catalog
 
     def changes(self, source: DataFrame) -> DataFrame:
-        return first_arrivals(play_rows(source, *RECORDING), RECORDING)
+        plays = play_rows(source, *RECORDING)
+        identified = with_fingerprint(plays, [*RECORDING, "ts"], EVENT_COLUMNS)
+        return identified.selectExpr("* EXCEPT (ts)", f"coalesce({day_slot('ts')}, 0) AS day_slot")
 
     def apply(self, changes: DataFrame) -> None:
-        added = title_totals_of_plays(changes, self.catalog)
-        totals = self.warehouse.read(TITLE_TOTALS).unionByName(added)
+        plays = self.first_arrivals(changes, day_slots_around(changes))
+        added = title_totals_of_plays(plays, self.catalog)
+        totals = self.warehouse.read_or_empty(TITLE_TOTALS).unionByName(added)
         self.replace_once(
             TITLE_TOTALS, summarize(totals, ["title"], total_duration="sum(total_duration)")
         )

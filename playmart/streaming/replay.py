@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from playmart.functions.sql import literal
 from playmart.operators.frames import distinct_values
 from playmart.session import side_by_side
-from playmart.sources.archive import deliver, write_files
+from playmart.sources.archive import WrittenFiles, in_pieces
 from playmart.sources.store import ObjectStore
 from playmart.streaming.events import arriving_events
 from playmart.streaming.job import StreamJob
@@ -51,13 +51,14 @@ def replay_events(
 def replay_files(
     archive: DataFrame, warehouse: Warehouse, new_job: JobFactory, instalments: int = INSTALMENTS
 ) -> None:
-    """Let archived files arrive in key order, and catch the job up after each instalment."""
+    """Let archived files arrive in any order, and catch the job up after each instalment."""
     with Scratch(warehouse.spark) as scratch:
         landing = ObjectStore(warehouse.spark, scratch.new_path("landing"))
         checkpoint = scratch.new_path("checkpoint")
-        files = write_files(archive, scratch)
-        for keys in _runs(sorted(files), instalments):
-            deliver({key: files[key] for key in keys}, landing)
+        scratch.make_folder(landing.root)
+        files = WrittenFiles(in_pieces(archive), scratch)
+        for number in range(instalments):
+            files.deliver(landing, f"pmod(xxhash64(file_key), {instalments}) = {number}")
             new_job(landing.arriving_lines(), warehouse, checkpoint).catch_up()
 
 

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 
 from playmart.functions.sql import one_of
-from playmart.functions.times import MINUTE_MS
-from playmart.operators.frames import distinct_values, union_all
+from playmart.functions.times import DAY_MS, MINUTE_MS
+from playmart.operators.copies import with_fingerprint
+from playmart.operators.frames import union_all
 from playmart.operators.sequences import merge_spans
-from playmart.star.events import play_rows
-from playmart.streaming.events import first_arrivals
-from playmart.streaming.job import WEEK_MS, StreamJob, week_no
+from playmart.star.events import EVENT_COLUMNS, play_rows
+from playmart.streaming.job import StreamJob, day_slot, day_slots_around
 from playmart.warehouse.schema import TOTAL
 from playmart.warehouse.table import Table
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 
-# A spell is stored under the week in which it starts.
+# A spell is stored under the day on which it starts, unless it is so long that a play two days
+# later could join it. Those few have a partition of their own.
+LONG_SPELL_MS = DAY_MS - MAX_PAUSE_MS
+LONG_SPELLS = -1
 LISTENING_SPELLS = Table(
     "listening_spells",
     {
@@ -23,36 +26,39 @@ LISTENING_SPELLS = Table(
         "end_ts": "bigint",
         "plays": "bigint",
         "seconds": TOTAL,
-        "week_no": "bigint",
+        "day_slot": "int",
     },
-    partition_by="week_no",
+    partition_by="day_slot",
 )
 
 
 class ListeningSpellsJob(StreamJob):
     """Keeps ``listening_spells``. However late, a play can extend a spell or unite two."""
 
+    journal_partitions = ("day_slot",)
+
     def changes(self, source: DataFrame) -> DataFrame:
-        return first_arrivals(play_rows(source, "userid", "ts"), ["userid", "ts", "length"])
+        plays = play_rows(source, "userid", "ts")
+        identified = with_fingerprint(plays, ["userid", "ts", "length"], EVENT_COLUMNS)
+        return identified.selectExpr("*", f"{day_slot('ts')} AS day_slot")
 
     def apply(self, changes: DataFrame) -> None:
-        single_plays = changes.selectExpr(
+        days = day_slots_around(changes, before=1, after=1) | {LONG_SPELLS}
+        self.replace_once(LISTENING_SPELLS, self.spells_of(days, changes), days)
+
+    def spells_of(self, days: set[int], changes: DataFrame) -> DataFrame:
+        """The new content of some partitions. Only the listeners who played are merged again."""
+        single_plays = self.first_arrivals(changes, days).selectExpr(
             "userid",
             "ts AS start_ts",
             "ts AS end_ts",
             "1L AS plays",
             "coalesce(length, 0) AS seconds",
         )
-        stored = self.warehouse.read(LISTENING_SPELLS)
-        played = distinct_values(changes, week_no("ts"))
-        within_reach = stored.where(" OR ".join(map(_reaches_week, played)) or "false")
-        weeks = {*played, *distinct_values(within_reach, "week_no")}
-        spans = union_all([stored.where(one_of("week_no", weeks)), single_plays])
-        spells = merge_spans(spans, "userid", MAX_PAUSE_MS, sums=["plays", "seconds"])
-        self.replace_once(LISTENING_SPELLS, spells.selectExpr("*", week_no("start_ts")), weeks)
-
-
-def _reaches_week(week: int) -> str:
-    """A predicate for the spells that a play in the given week could join."""
-    earliest, latest = week * WEEK_MS - MAX_PAUSE_MS, (week + 1) * WEEK_MS + MAX_PAUSE_MS
-    return f"(end_ts >= {earliest} AND start_ts < {latest})"
+        stored = self.warehouse.read_or_empty(LISTENING_SPELLS).where(one_of("day_slot", days))
+        listeners = changes.select("userid").distinct()
+        spans = union_all([stored.join(listeners, "userid", "semi"), single_plays])
+        merged = merge_spans(spans, "userid", MAX_PAUSE_MS, sums=["plays", "seconds"])
+        place = f"if(end_ts - start_ts > {LONG_SPELL_MS}, {LONG_SPELLS}, {day_slot('start_ts')})"
+        others = stored.join(listeners, "userid", "anti")
+        return union_all([others, merged.selectExpr("*", f"{place} AS day_slot")])

@@ -1,21 +1,25 @@
 """Plays and listening time per plan over a sliding hour of event time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from playmart.functions.sql import one_of
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, whole_second
-from playmart.operators.frames import distinct_values, summarize, union_all
+from playmart.operators.copies import FINGERPRINT, with_fingerprint
+from playmart.operators.frames import summarize, union_all
+from playmart.session import side_by_side
 from playmart.sources.datasets import LISTEN_EVENTS
-from playmart.star.events import play_rows
-from playmart.streaming.events import first_arrivals
-from playmart.streaming.job import StreamJob, week_no
+from playmart.star.events import EVENT_COLUMNS, play_rows
+from playmart.streaming.job import StreamJob, day_slot, day_slots_around
 from playmart.warehouse.schema import TOTAL
 from playmart.warehouse.table import Table
 
 WINDOW_MS = HOUR_MS
 SLIDE_MS = 15 * MINUTE_MS
 MAX_DAYS_LATE = 2
-HORIZON_DAYS = MAX_DAYS_LATE + 1
+
+_COUNTED = ("ts", "level", "length")
 
 PLAY_WINDOWS = Table(
     "play_windows",
@@ -24,9 +28,9 @@ PLAY_WINDOWS = Table(
         "level": "string",
         "plays": "bigint",
         "seconds": TOTAL,
-        "week_no": "bigint",
+        "day_slot": "int",
     },
-    partition_by="week_no",
+    partition_by="day_slot",
 )
 SET_ASIDE_PLAYS = Table(
     "set_aside_plays",
@@ -39,46 +43,45 @@ SET_ASIDE_PLAYS = Table(
 class PlayWindowsJob(StreamJob):
     """Keeps ``play_windows`` from plays that are on time, and ``set_aside_plays`` from the rest.
 
-    A play is on time if its ``ds`` is at most two days after the date of its clock. While dates
-    arrive in order, no such play is ever three days behind the newest, so a watermark keeps the
-    state for spotting copies bounded. Wrong clocks are set aside before the watermark and can't
-    push it ahead. If a date does arrive out of order, those of its plays that the watermark would
-    drop are set aside too.
+    A play is on time if its ``ds`` is at most two days after the date of its clock. Nothing else
+    decides that, so dates may arrive in any order.
     """
 
+    journal_partitions = ("day_slot",)
+
     def changes(self, source: DataFrame) -> DataFrame:
-        days_late = f"unix_date(ds) - {floor_div('ts', DAY_MS)}"
-        on_time = f"{days_late} BETWEEN 0 AND {MAX_DAYS_LATE} AND {self._is_within_horizon()}"
-        plays = play_rows(source).selectExpr("*", f"({on_time}) IS TRUE AS on_time")
-        kept = ["ts", "level", "length", "on_time"]
-        counted = first_arrivals(plays.where("on_time"), kept, f"{HORIZON_DAYS} days")
-        return union_all([plays.where("NOT on_time"), counted])
+        on_time = f"(unix_date(ds) - {floor_div('ts', DAY_MS)} BETWEEN 0 AND {MAX_DAYS_LATE})"
+        plays = play_rows(source)
+        counted = with_fingerprint(plays.where(on_time), _COUNTED, EVENT_COLUMNS)
+        dated = counted.selectExpr("*", f"{day_slot('ts')} AS day_slot")
+        return union_all([plays.where(f"{on_time} IS NOT TRUE"), dated])
 
     def apply(self, changes: DataFrame) -> None:
-        self.warehouse.replace_partitions(SET_ASIDE_PLAYS, changes.where("NOT on_time"))
+        late, on_time = changes.where("day_slot IS NULL"), changes.where("day_slot IS NOT NULL")
+        set_aside = partial(self.warehouse.replace_partitions, SET_ASIDE_PLAYS, late)
+        counted = on_time.select(*_COUNTED, *FINGERPRINT, "day_slot", "pass_no")
+        side_by_side(self.spark, [set_aside, partial(self._add_to_windows, counted)])
 
+    def _add_to_windows(self, plays: DataFrame) -> None:
+        days = day_slots_around(plays, before=1)
         # Plays are counted per slide first, and only those counts are copied to their windows.
         slides = summarize(
-            changes.where("on_time"),
+            self.first_arrivals(plays, days),
             [f"ts - pmod(ts, {SLIDE_MS}) AS slide", "level"],
             plays="count(*)",
             seconds="coalesce(sum(length), 0)",
         )
         starts = f"explode(sequence(slide - {WINDOW_MS - SLIDE_MS}, slide, {SLIDE_MS})) AS start"
         added = slides.selectExpr("*", starts).selectExpr(
-            f"{whole_second('start')} AS window_start", "* EXCEPT (slide, start)", week_no("start")
+            f"{whole_second('start')} AS window_start",
+            "* EXCEPT (slide, start)",
+            f"{day_slot('start')} AS day_slot",
         )
-        touched = one_of("week_no", distinct_values(added, "week_no"))
+        stored = self.warehouse.read_or_empty(PLAY_WINDOWS).where(one_of("day_slot", days))
         windows = summarize(
-            self.warehouse.read(PLAY_WINDOWS).where(touched).unionByName(added),
-            ["week_no", "window_start", "level"],
+            stored.unionByName(added),
+            ["day_slot", "window_start", "level"],
             plays="sum(plays)",
             seconds="sum(seconds)",
         )
         self.replace_once(PLAY_WINDOWS, windows)
-
-    def _is_within_horizon(self) -> str:
-        """A predicate for the plays ahead of the watermark, which trails the newest play so far."""
-        start_ms = "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', max(window_start))"
-        (newest,) = self.warehouse.read(PLAY_WINDOWS).selectExpr(start_ms).first()
-        return "true" if newest is None else f"ts >= {newest + SLIDE_MS - HORIZON_DAYS * DAY_MS}"

@@ -1,23 +1,29 @@
 """Late events revise stored rows, and a crash at any point neither loses nor doubles any."""
 
+import datetime as dt
 from itertools import count
 
 import pytest
 
+from playmart.functions.times import DAY_MS
 from playmart.sources.datasets import LISTEN_EVENTS
 from playmart.sources.store import ObjectStore
 from playmart.streaming.adverts import ADVERT_UPGRADES, AdvertUpgradesJob
 from playmart.streaming.events import arriving_events
+from playmart.streaming.job import DAY_SLOTS
+from playmart.streaming.listeners import ListenerStateJob
 from playmart.streaming.log_files import REFUSED_FILES, LogFilesJob
 from playmart.streaming.monitor import QUALITY_REPORT, QualityMonitorJob
 from playmart.streaming.spells import LISTENING_SPELLS, ListeningSpellsJob
 from playmart.streaming.windows import PLAY_WINDOWS, SET_ASIDE_PLAYS, PlayWindowsJob
-from playmart.warehouse.schema import SONGPLAYS
+from playmart.warehouse.schema import SONGPLAYS, STAGING_SONGS
 from tests.made_up import write_parquet
 from tests.support import (
     EVENT_PATHS,
     bag,
     file_states,
+    final_plan,
+    frame,
     log_line,
     millis,
     november,
@@ -25,8 +31,7 @@ from tests.support import (
     write_lines,
 )
 
-# Storage weeks start on Thursdays, as the epoch does, and so at the first moment of this day.
-NEW_WEEK = 8
+NEW_DAY = 8
 
 
 class Crash(Exception):
@@ -66,23 +71,23 @@ def test_counts_survive_a_crash_while_a_pass_is_applied(feed, warehouse, after_w
     assert bag(required) == bag([(november(1), "required", 4, 2, False)])
 
 
-def test_a_late_play_unites_spells_of_different_weeks_despite_a_crash(feed, warehouse):
-    before, between, after = (millis(NEW_WEEK, 0, minute) for minute in (-40, -10, 20))
+def test_a_late_play_unites_spells_of_different_days_despite_a_crash(feed, warehouse):
+    before, between, after = (millis(NEW_DAY, 0, minute) for minute in (-40, -10, 20))
     feed(ListeningSpellsJob, play(ts=before), play(ts=after, length=None))
-    assert warehouse.read(LISTENING_SPELLS).select("week_no").distinct().count() == 2
+    assert warehouse.read(LISTENING_SPELLS).select("day_slot").distinct().count() == 2
     with pytest.raises(Crash):
         feed(crashing(ListeningSpellsJob, after_writing=True), play(ts=between))
     feed(ListeningSpellsJob, play(ts=before, ds=november(30)))
-    spells = warehouse.read(LISTENING_SPELLS).drop("week_no")
+    spells = warehouse.read(LISTENING_SPELLS).drop("day_slot")
     assert bag(spells) == bag([(1, before, after, 3, 400)])
 
 
 def test_a_late_advert_replaces_the_row_without_one(feed, warehouse):
-    upgraded, seen = millis(NEW_WEEK, 0, 10), millis(NEW_WEEK, 0, -20)
+    upgraded, seen = millis(NEW_DAY, 0, 10), millis(NEW_DAY, 0, -20)
     feed(AdvertUpgradesJob, play(page="UpgradeDone", ts=upgraded), play(page="Advert", ts=seen - 1))
-    assert bag(warehouse.read(ADVERT_UPGRADES).drop("week_no")) == bag([(1, upgraded, None)])
+    assert bag(warehouse.read(ADVERT_UPGRADES).drop("day_slot")) == bag([(1, upgraded, None)])
     feed(AdvertUpgradesJob, play(page="Advert", ts=seen))
-    assert bag(warehouse.read(ADVERT_UPGRADES).drop("week_no")) == bag([(1, upgraded, seen)])
+    assert bag(warehouse.read(ADVERT_UPGRADES).drop("day_slot")) == bag([(1, upgraded, seen)])
 
 
 def test_a_clock_that_runs_ahead_is_set_aside_and_costs_no_other_play(feed, warehouse):
@@ -96,14 +101,46 @@ def test_a_clock_that_runs_ahead_is_set_aside_and_costs_no_other_play(feed, ware
     assert bag(set_aside) == bag((ts, "Alpha") for ts in (millis(62), None, millis(3) - 1))
 
 
-def test_a_date_that_arrives_out_of_order_is_set_aside_instead_of_dropped(feed, warehouse):
+def test_a_date_that_arrives_out_of_order_gives_the_same_windows(feed, warehouse):
     feed(PlayWindowsJob, play(ts=millis(20), ds=november(20)))
-    feed(PlayWindowsJob, play())
-    assert bag(warehouse.read(SET_ASIDE_PLAYS).select("ds")) == {(november(1),): 1}
+    feed(PlayWindowsJob, play(ts=millis(1)), play(ts=millis(1), ds=november(3)))
+    quarter = dt.timedelta(minutes=15)
+    starts = [dt.datetime(2018, 11, day) - n * quarter for day in (1, 20) for n in range(4)]
+    windows = warehouse.read(PLAY_WINDOWS).drop("day_slot")
+    assert bag(windows) == bag((start, "free", 1, 200) for start in starts)
+    assert warehouse.read(SET_ASIDE_PLAYS).count() == 0
+
+
+def test_spells_read_and_rewrite_only_nearby_days_yet_a_long_one_grows(feed, warehouse):
+    all_week = [play(userid=2, ts=millis(1, 0, 30 * n)) for n in range(7 * 48)]
+    feed(ListeningSpellsJob, play(), play(ts=millis(8, 5)), *all_week)
+    first_day = warehouse.partition_path(LISTENING_SPELLS, millis(1) // DAY_MS % DAY_SLOTS)
+    before, plans = file_states(first_day), []
+
+    class Watched(ListeningSpellsJob):
+        def spells_of(self, days, changes):
+            plans.append(final_plan(super().spells_of(days, changes)))
+            return super().spells_of(days, changes)
+
+    feed(Watched, play(userid=2, ts=millis(8)))
+    assert before and file_states(first_day) == before
+    assert "PartitionFilters: [day_slot" in plans[0] and "PartitionFilters: []" not in plans[0]
+    spells = warehouse.read(LISTENING_SPELLS).select("userid", "plays")
+    assert bag(spells) == {(1, 1): 2, (2, 7 * 48 + 1): 1}
+
+
+def test_one_event_leaves_the_state_files_of_other_listeners_untouched(feed, warehouse):
+    feed(ListenerStateJob, *(play(userid=n) for n in range(100)))
+    before = file_states(warehouse.location)
+    feed(ListenerStateJob, play(ts=millis(2), level="paid"))
+    assert before.items() <= file_states(warehouse.location).items()
+    assert bag(warehouse.rows_of("listener_state").select("level")) == {("free",): 99, ("paid",): 1}
 
 
-def test_log_files_load_once_and_bad_ones_are_recorded(warehouse, tmp_path):
-    landing = tmp_path / "landing"
+def test_log_files_load_once_and_never_wipe_facts_that_another_job_stored(warehouse, tmp_path):
+    landing, loaded_before = tmp_path / "landing", {"sessionid": 9, "ds": november(3)}
+    warehouse.create_tables([STAGING_SONGS])
+    warehouse.replace(SONGPLAYS, frame(warehouse.spark, SONGPLAYS, [loaded_before] * 5))
 
     def restart() -> None:
         lines = ObjectStore(warehouse.spark, str(landing)).arriving_lines()
@@ -114,13 +151,15 @@ def test_log_files_load_once_and_bad_ones_are_recorded(warehouse, tmp_path):
     write_lines(landing / "a/undated.json", [third])
     restart()
     write_lines(landing / "b/2018-11-01.json", [first, second])
+    write_lines(landing / "b/2018-11-03.json", [third])
     # These two files are spoiled on purpose.
     write_lines(landing / "c/2018-11-01.json", [third, "{"])
     write_lines(landing / "d/2018-11-02.json", [third, log_line(play(ts=None))])
     restart()
 
-    assert bag(warehouse.read(SONGPLAYS).select("sessionid")) == {(1,): 1, (2,): 1}
+    assert bag(warehouse.read(SONGPLAYS).select("sessionid")) == {(1,): 1, (2,): 1, (9,): 5}
     assert sorted(row.reason for row in warehouse.read(REFUSED_FILES).collect()) == [
+        "date_loaded_elsewhere in b/2018-11-03.json",
         "incomplete_play in d/2018-11-02.json",
         "no_date in a/undated.json",
         "not_one_object in c/2018-11-01.json",
