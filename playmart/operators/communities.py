@@ -12,14 +12,15 @@ from playmart.operators.frames import greatest_rows, summarize
 from playmart.operators.skew import sized_join, spread_join
 from playmart.warehouse.scratch import Scratch
 
+# Sums of doubles that are added up in another order differ by less than this.
+_ROUNDING = 1e-12
 
-def item_communities(
-    links: DataFrame, scratch: Scratch, min_gain: float = 0.03, max_passes: int = 12
-) -> DataFrame:
+
+def item_communities(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For distinct ``member`` and ``item`` links: each item's ``community``, named by an item.
 
-    ``item_degree`` counts the item's members and ``inside`` those in its own community. Passes
-    end once one adds less than ``min_gain`` to the modularity. The result lives in ``scratch``.
+    ``item_degree`` counts the item's members and ``inside`` those in its own community. No pass
+    lowers the modularity, and the last is the one that adds nothing. The result is in ``scratch``.
     """
     stored = links = scratch.keep(links)
     for side, other in (("member", "item"), ("item", "member")):
@@ -29,15 +30,18 @@ def item_communities(
     link_count = max(links.count(), 1)
 
     items = degrees.selectExpr("*", "item AS community")
-    modularity = -1.0
-    for _ in range(max_passes):
-        members = scratch.keep(_move(links, link_count, items, "item", "member"))
-        items = scratch.keep(_move(links, link_count, members, "member", "item"))
+    modularity, superseded = -1.0, None
+    while True:
+        latest = Scratch(links.sparkSession)
+        members = latest.keep(_move(links, link_count, items, "item", "member"))
+        items = latest.keep(_move(links, link_count, members, "member", "item"))
+        if superseded:
+            superseded.discard()
         reached = items.selectExpr("coalesce(sum(surplus), 0)").first()[0] / link_count
-        if reached - modularity < min_gain * abs(reached):
-            break
-        modularity = reached
-    return items.drop("surplus")
+        if reached <= modularity + _ROUNDING:
+            with latest:
+                return scratch.keep(items.drop("surplus"))
+        modularity, superseded = reached, latest
 
 
 def _move(

@@ -1,28 +1,31 @@
 """Each item's most similar items by the baskets that hold both. Exact, for baskets of any size.
 
-Counting pairs costs the square of a basket's size, so the largest baskets (*giants*) are never
-expanded into pairs. Instead every item has a 63-bit mask of the giants that hold it:
+Pairing a basket costs the square of its size, so items are first paired only within groups of
+bounded size. A small basket is one group. A *large* one is cut into groups by the items' hashes,
+which undercounts the pairs that it separates. Each item's fifth-best similarity so far is thus a
+bound that its true partners reach, and that bound prunes what is left to find:
 
-* Two items that meet in an ordinary basket add the common bits of their masks to their count.
-* Among items that meet only in giants, similarity depends on nothing but the masks and on how
-  many baskets each item has. So the few best holders of a mask stand for all its holders.
+* A pair that met is counted again only if large baskets could lift it to the bound.
+* A pair that never met shares large baskets alone. An item seeks such partners only in a basket
+  after which it has enough large ones left (a prefix filter, with the largest baskets last), and
+  takes only those whose own sizes and remaining baskets let them reach the bound.
+* Of the items with the same large baskets, the few with the fewest baskets stand for all.
 
-Ordinary baskets are cut into tiles, so that even one that missed being a giant is shared out.
+In the worst case, many large baskets that overlap at random, the items of a basket are still
+compared with each other, in tiles; but only candidates that pass the filters leave the join.
 """
 
 from pyspark.sql import DataFrame
 
-from playmart.operators.frames import summarize
+from playmart.operators.frames import summarize, union_all
+from playmart.operators.ids import number_rows
 from playmart.operators.ranking import top_rows
 from playmart.operators.skew import spread_join
-from playmart.operators.tiles import pairs_in_tiles, suffixed
+from playmart.operators.tiles import TILE_ROWS, pairs_in_tiles, suffixed
+from playmart.session import parallelism
 from playmart.warehouse.scratch import Scratch
 
-MAX_GIANTS = 63
-MIN_GIANT_ITEMS = 256
-
-_ITEM = ("item", "baskets", "mask")
-_PAIR = [f"{name}_{side}" for side in "ab" for name in _ITEM]
+GROUP_ITEMS = 256
 
 
 def closest_items(
@@ -33,59 +36,113 @@ def closest_items(
     Returns ``item``, ``place``, ``other``, the baskets ``shared`` (at least ``min_shared``) and
     their Jaccard ``similarity``. Ties go to the lesser ``other``. The result reads ``scratch``.
     """
+
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = pairs.where(f"shared >= {min_shared}").selectExpr(
+            "item_a AS item", "item_b AS other", "shared", f"{_similarity('shared')} AS similarity"
+        )
+        return top_rows(scored, "similarity DESC, other", per=["item"], size=size)
+
     contents = scratch.keep(contents)
-    basket_sizes = summarize(contents, ["basket"], items="count(*)")
-    large = scratch.keep(basket_sizes.where(f"items > {MIN_GIANT_ITEMS}"))
-    giants = top_rows(large, "items DESC, basket", size=MAX_GIANTS).select("basket", "place")
-    large = large.join(giants, "basket", "left")
+    sizes = summarize(contents, ["basket"], items="count(*)")
+    large = number_rows(sizes.where(f"items > {GROUP_ITEMS}"), ["items", "basket"], scratch)
     contents = spread_join(contents, large, ["basket"], "left", spread_by=["item"])
+    items = scratch.keep(_items(contents).where(f"baskets >= {min_shared}"))
+    held = spread_join(contents, items, ["item"], spread_by=["basket"])
+    met = _meetings(held)
+    if large.isEmpty():
+        return best(met)
 
-    mask = "coalesce(bit_or(shiftleft(1L, place - 1)), 0)"
-    items = summarize(contents, ["item"], baskets="count(*)", mask=mask)
-    items = scratch.keep(items.where(f"baskets >= {min_shared}"))
-    ordinary = spread_join(contents.where("place IS NULL"), items, ["item"], spread_by=["basket"])
-    meetings = pairs_in_tiles(ordinary, "basket", "coalesce(items, 0)", _ITEM)
-    meetings = meetings.selectExpr(*_PAIR, "1 AS met")
-    if not large.isEmpty():
-        meetings = meetings.union(_stand_ins(items.where("mask != 0"), size, min_shared))
-
-    pairs = summarize(meetings, _PAIR, shared="sum(met) + bit_count(mask_a & mask_b)")
-    scored = pairs.where(f"shared >= {min_shared}").selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, other)",
-        "shared",
-        "shared / (baskets_a + baskets_b - shared) AS similarity",
+    met = scratch.keep(met.where(f"in_small + least(large_a, large_b) >= {min_shared}"))
+    fifth = best(met).where(f"place = {size}").select("item", "similarity")
+    bounds = items.select("item").join(fifth.toDF("item", "bound"), "item", "left").fillna(0)
+    bounds, masks = scratch.keep(bounds), scratch.keep(_masks(held))
+
+    again = spread_join(met, bounds.toDF("item_a", "bound"), ["item_a"], spread_by=["item_b"])
+    again = again.where(f"{_similarity('in_small + least(large_a, large_b)')} >= bound")
+    stand_ins = top_rows(items.where("large > 0"), "baskets, item", ["twins"], size + 1)
+    candidates = summarize(
+        union_all([again, unmet_candidates(masks, bounds, stand_ins, large, min_shared)]),
+        ["item_a", "item_b", "baskets_a", "baskets_b"],
+        in_small="coalesce(max(in_small), 0)",
     )
-    return top_rows(scored, "similarity DESC, other", per=["item"], size=size)
+    return best(_counted(scratch.keep(candidates), masks))
+
 
+def unmet_candidates(
+    masks: DataFrame, bounds: DataFrame, stand_ins: DataFrame, large: DataFrame, min_shared: int
+) -> DataFrame:
+    """The pairs that large baskets alone could lift to the bound of their ``item_a``."""
+    tiles = large.selectExpr("position", f"items div {TILE_ROWS} + 1 AS tiles")
+    columns = ["item", "baskets", "mask", "later"]
 
-def _stand_ins(items: DataFrame, size: int, min_shared: int) -> DataFrame:
-    """Rows with ``met = 0`` for the only pairs that can win without an ordinary basket.
+    def per_basket(rows: DataFrame) -> DataFrame:
+        bits = rows.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        held = bits.where("bit_get(mask, bit) = 1")
+        placed = held.selectExpr("*", "64 * chunk + bit AS position")
+        return spread_join(placed, tiles, ["position"], spread_by=["item"])
 
-    Such a pair is looked for in the smallest giant that it shares, where only the bits of that
-    giant and the larger ones (the ``upper`` mask) matter. Of the partners with the same overlap,
-    those with the fewest baskets are the most similar. One more than ``size`` of them are kept,
-    because an item may be its own best partner.
-    """
-    in_giants = (
-        items.selectExpr("*", f"explode(sequence(0, {MAX_GIANTS - 1})) AS giant")
-        .selectExpr("*", "mask & shiftrightunsigned(-1L, 63 - giant) AS upper")
-        .where(f"bit_get(mask, giant) = 1 AND bit_count(upper) >= {min_shared}")
+    left = "(bit_count(shiftrightunsigned(mask, bit)) + later)"
+    seekers = per_basket(masks.join(bounds, "item"))
+    seekers = seekers.where(f"{left} >= {min_shared} AND {left} / baskets >= bound").selectExpr(
+        "position", "pmod(xxhash64(item), tiles) AS tile", "bit", "bound", *suffixed(columns, "a")
+    )
+    holders = per_basket(masks.join(stand_ins, "item", "semi")).selectExpr(
+        "position", "explode(sequence(0L, tiles - 1)) AS tile", *suffixed(columns, "b")
+    )
+    tasks, tile = parallelism(masks.sparkSession), ["position", "tile"]
+    pairs = seekers.repartition(tasks, *tile).join(holders.repartition(tasks, *tile), tile)
+    is_first_in_chunk = "mask_a & mask_b & ~shiftleft(-1L, bit) = 0"
+    most = "bit_count(mask_a & mask_b) + least(later_a, later_b)"
+    return pairs.where(
+        f"{is_first_in_chunk} AND item_a != item_b"
+        f" AND {most} >= {min_shared} AND {_similarity(most)} >= bound"
+    )
+
+
+def _similarity(shared: str) -> str:
+    return f"({shared}) / (baskets_a + baskets_b - ({shared}))"
+
+
+def _items(contents: DataFrame) -> DataFrame:
+    """Each item's ``baskets``, how many are ``large``, and a 128-bit hash of which those are."""
+    hashes = [f"bit_xor(xxhash64({n}, position)) FILTER (WHERE position >= 0)" for n in (1, 2)]
+    twins = f"concat_ws(' ', {', '.join(hashes)})"
+    return summarize(contents, ["item"], baskets="count(*)", large="count(position)", twins=twins)
+
+
+def _meetings(held: DataFrame) -> DataFrame:
+    """Both ways round, the groups that two items ``shared``, and those that were small baskets."""
+    # With powers of two, items that meet in one large basket also meet in all smaller ones.
+    groups = f"shiftleft(1L, cast(ceil(log2(items / {GROUP_ITEMS})) AS int))"
+    grouped = held.selectExpr(
+        "*",
+        f"struct(basket, coalesce(pmod(xxhash64(item), {groups}), 0)) AS part",
+        "position IS NULL AS small",
     )
-    holders = top_rows(in_giants, "baskets, item", per=["giant", "upper"], size=size + 1)
-    offers = spread_join(
-        in_giants.select("giant", "upper").distinct(),
-        holders.selectExpr("giant", "upper AS upper_b", *suffixed(_ITEM, "b")),
-        ["giant"],
-        spread_by=["upper"],
-    ).selectExpr("* EXCEPT (upper_b)", "bit_count(upper & upper_b) AS overlap")
-    best_offers = top_rows(
-        offers.where(f"overlap >= {min_shared}"),
-        "baskets_b, item_b",
-        per=["giant", "upper", "overlap"],
-        size=size + 1,
+    item = ["item", "baskets", "large"]
+    a, b = ([f"{name}_{side}" for name in item] for side in "ab")
+    meetings = pairs_in_tiles(grouped, "part", "0", [*item, "small"])
+    pairs = summarize(meetings, a + b, shared="count(*)", in_small="count_if(small_a)")
+    both_ways = f"stack(2, {', '.join(a + b + b + a)}) AS ({', '.join(a + b)})"
+    return pairs.selectExpr(both_ways, "shared", "in_small")
+
+
+def _masks(held: DataFrame) -> DataFrame:
+    """An item's large baskets as a ``mask`` per ``chunk`` of 64, and how many come ``later``."""
+    masks = summarize(
+        held.where("position IS NOT NULL"),
+        ["item", "baskets", "position div 64 AS chunk"],
+        mask="bit_or(shiftleft(1L, cast(position % 64 AS int)))",
     )
-    seekers = in_giants.selectExpr("giant", "upper", *suffixed(_ITEM, "a"))
-    pairs = spread_join(seekers, best_offers, ["giant", "upper"], spread_by=["item_a"])
-    swapped = _PAIR[3:] + _PAIR[:3]
-    lesser_first = [f"if(item_a < item_b, {x}, {y}) AS {x}" for x, y in zip(_PAIR, swapped)]
-    return pairs.where("item_a != item_b").selectExpr(*lesser_first, "0 AS met")
+    from_here = "sum(bit_count(mask)) OVER (PARTITION BY item ORDER BY chunk DESC)"
+    return masks.selectExpr("*", f"{from_here} - bit_count(mask) AS later")
+
+
+def _counted(candidates: DataFrame, masks: DataFrame) -> DataFrame:
+    """The candidates with the exact number of baskets that they have ``shared``."""
+    a, b = (masks.selectExpr("chunk", *suffixed(["item", "mask"], side)) for side in "ab")
+    of_a = spread_join(candidates, a, ["item_a"], "left", spread_by=["item_b"])
+    both = spread_join(of_a, b, ["item_b", "chunk"], "left", spread_by=["item_a"])
+    shared = "in_small + coalesce(sum(bit_count(mask_a & mask_b)), 0)"
+    return summarize(both, candidates.columns, shared=shared)

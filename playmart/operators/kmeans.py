@@ -24,7 +24,8 @@ def assign_clusters(
     """Add ``cluster`` to stored ``points``, once no centre moves by more than ``tolerance``.
 
     A pass is one aggregation that returns a row per cluster. A cluster that falls empty restarts
-    at the point farthest from its centre, as long as any point differs from its centre.
+    at the point farthest from its centre, as long as any point differs from its centre. Centres
+    that still move after ``max_passes`` raise a ``RuntimeError``.
     """
     centres, point = list(centres), f"array({', '.join(axes)})"
     for _ in range(max_passes):
@@ -39,13 +40,13 @@ def assign_clusters(
         empty = set(range(len(centres))) - {c.cluster for c in clusters}
         can_split = bool(empty) and any(c.radius > 1e-20 for c in clusters)
         if moved <= tolerance and not can_split:
-            break
+            return assigned.drop("distance")
         for cluster in clusters:
             centres[cluster.cluster] = cluster.mean
         if can_split:
             farthest = f"max(struct(distance, {point} AS point)).point"
             centres[min(empty)] = assigned.selectExpr(farthest).first()[0]
-    return assigned.drop("distance")
+    raise RuntimeError(f"k-means has not converged after {max_passes} passes")
 
 
 def _with_nearest(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:

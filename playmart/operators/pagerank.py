@@ -1,6 +1,7 @@
 """Weighted PageRank by power iteration."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +26,19 @@ def pagerank(
     steps need no global sum and several run in one job, sharing one shuffle of the links. The
     scale is corrected between jobs, where the lineage is cut.
     """
-    with Scratch(nodes.sparkSession) as scratch:
+    with Scratch(nodes.sparkSession) as scratch, ExitStack() as stored:
         shares = scratch.keep(_link_shares(nodes, scratch.keep(links), damping))
         scores = _first_guess(shares.where("share = 0"), damping)
         follow_links = _link_follower(shares)
-        change = None
+        change, superseded = None, None
         while change is None or change > tolerance:
             for _ in range(STEPS_PER_JOB):
                 scores = _step(follow_links(scores))
-            scores = scratch.keep(scores)
+            latest = stored.enter_context(Scratch(nodes.sparkSession))
+            scores = latest.keep(scores)
+            if superseded:
+                superseded.discard()
+            superseded = latest
             size, before, after, change = scores.selectExpr(
                 "count(*)", "sum(before)", "sum(score)", "max(abs(score - before) / score)"
             ).first()

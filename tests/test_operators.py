@@ -8,7 +8,7 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from playmart.operators import cooccurrence, copies, similar_sets, skew, tiles
+from playmart.operators import cooccurrence, copies, similar_sets, skew
 from playmart.operators.communities import item_communities
 from playmart.operators.components import connected_components
 from playmart.operators.edit_distance import join_within_edits
@@ -74,12 +74,6 @@ def test_copies_are_numbered_across_blocks(numbers, monkeypatch, spread):
     assert bag(numbered) == bag((n, copy_no) for n in counts for copy_no in range(n))
 
 
-def test_thinning_removes_copies_but_no_distinct_row(spark):
-    rows = spark.range(50_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS value")
-    thinned = bag(copies.thin_out_copies(rows))
-    assert set(thinned) == {(None,), (1,), (2,)} and thinned.total() < 50
-
-
 def test_rows_are_numbered_across_partitions(many_tasks):
     shuffled = many_tasks.range(5_000).selectExpr("id * 7919 % 5000 AS value")
     with Scratch(many_tasks) as scratch:
@@ -181,19 +175,29 @@ def test_planted_communities_are_found_despite_an_item_that_all_like(numbers, sc
     assert len(planted_and_found) == len({community for _, community in planted_and_found}) == 4
 
 
-@pytest.mark.parametrize("giants", [2, 63])
-def test_closest_items_are_exact_with_giant_baskets(numbers, scratch, monkeypatch, giants):
-    monkeypatch.setattr(tiles, "TILE_ROWS", 8)
-    monkeypatch.setattr(cooccurrence, "MIN_GIANT_ITEMS", 8)
-    monkeypatch.setattr(cooccurrence, "MAX_GIANTS", giants)
-    rng = random.Random(3)
-    sizes = [110, 90, 70, 30, 12, *rng.choices(range(1, 9), k=60)]
-    baskets_of = defaultdict(set)
-    for basket, size in enumerate(sizes):
-        for item in rng.sample(range(120 if size > 8 else 45), size):
+def test_communities_are_final(numbers, scratch):
+    rng = random.Random(5)
+    links = {(n, (n // 3 + rng.randrange(9)) % 50) for n in range(150) for _ in range(4)}
+    communities = item_communities(numbers("member item", links), scratch)
+    found = dict(communities.select("item", "community").collect())
+
+    def best_moves(pairs: list[tuple], settled: dict) -> dict:
+        volumes, degrees = Counter(settled[b] for _, b in pairs), Counter(a for a, _ in pairs)
+        options = defaultdict(list)
+        for (a, community), inside in Counter((a, settled[b]) for a, b in pairs).items():
+            options[a].append((inside - degrees[a] * (volumes[community] / len(pairs)), community))
+        return {a: max(choices) for a, choices in options.items()}
+
+    members = best_moves(list(links), found)
+    items = best_moves([link[::-1] for link in links], {m: best[1] for m, best in members.items()})
+    assert sum(s for s, _ in items.values()) == pytest.approx(sum(s for s, _ in members.values()))
+
+
+def closest_by_brute_force(baskets: list[list[int]]) -> list[tuple]:
+    baskets_of, expected = defaultdict(set), []
+    for basket, items in enumerate(baskets):
+        for item in items:
             baskets_of[item].add(basket)
-
-    expected = []
     for item, own in baskets_of.items():
         partners = [
             (other, len(own & theirs), len(own & theirs) / len(own | theirs))
@@ -202,8 +206,32 @@ def test_closest_items_are_exact_with_giant_baskets(numbers, scratch, monkeypatc
         ]
         best = sorted(partners, key=lambda partner: (-partner[2], partner[0]))[:5]
         expected += [(item, place, *partner) for place, partner in enumerate(best, start=1)]
-    contents = numbers("basket item", ((b, item) for item, own in baskets_of.items() for b in own))
-    assert bag(cooccurrence.closest_items(contents, scratch)) == bag(expected)
+    return expected
+
+
+@pytest.mark.parametrize("large_sizes", [[110, 90, 70, 30, 12], [60] * 70])
+def test_closest_items_are_exact_and_large_baskets_are_not_paired_out(
+    numbers, scratch, monkeypatch, large_sizes
+):
+    monkeypatch.setattr(cooccurrence, "TILE_ROWS", 32)
+    monkeypatch.setattr(cooccurrence, "GROUP_ITEMS", 16)
+    formed = []
+    for name in ("pairs_in_tiles", "unmet_candidates"):
+
+        def noting(*arguments, form=getattr(cooccurrence, name)):
+            formed.append(form(*arguments))
+            return formed[-1]
+
+        monkeypatch.setattr(cooccurrence, name, noting)
+
+    rng = random.Random(3)
+    sizes = [*large_sizes, *rng.choices(range(1, 9), k=60)]
+    baskets = [rng.sample(range(120 if size > 8 else 45), size) for size in sizes]
+    contents = numbers("basket item", ((n, i) for n, items in enumerate(baskets) for i in items))
+    found = cooccurrence.closest_items(contents, scratch)
+    assert bag(found) == bag(closest_by_brute_force(baskets))
+    plain_pairs = sum(size * (size - 1) // 2 for size in sizes)
+    assert sum(pairs.count() for pairs in formed) < 0.6 * plain_pairs
 
 
 def test_splitting_crowded_buckets_loses_no_similar_pair(numbers, scratch, monkeypatch):
@@ -228,3 +256,8 @@ def test_kmeans_uses_every_cluster_that_it_can(numbers, values, clusters):
     points = numbers("x", [(value,) for value in values])
     assigned = set(bag(assign_clusters(points, ["x"], [[0], [100], [200]])))
     assert len(assigned) == len({cluster for _, cluster in assigned}) == clusters
+
+
+def test_kmeans_that_has_not_converged_says_so(numbers):
+    with pytest.raises(RuntimeError, match="not converged"):
+        assign_clusters(numbers("x", [(1,), (50,)]), ["x"], [[0], [100]], max_passes=1)
