@@ -12,6 +12,7 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.errors import DataError, LoadRefused
@@ -19,10 +20,14 @@ from playmart.operators.ranking import top_groups
 from playmart.plans.backfill import run_backfill
 from playmart.plans.bulk import run_bulk_load
 from playmart.plans.daily import run_daily_load
+from playmart.plans.erasure import erase_listeners
 from playmart.plans.ledger import EXPORTED
-from playmart.plans.reload import reload_dates
+from playmart.plans.own_tables import run_own_load
+from playmart.plans.publishing import publication_report, publish_tables, require_published
+from playmart.plans.reload import ReloadReport, reload_dates
+from playmart.plans.restate import restate_rankings
 from playmart.plans.settings import LoadSettings
-from playmart.plans.staging import RawSource, stage_with_quarantine
+from playmart.plans.staging import RawSource, stage, stage_with_quarantine
 from playmart.plans.steps import LoadSteps
 from playmart.quality.gate import gate_report, require_passed
 from playmart.quality.sql_checks import require_all_zero, run_sql_checks
@@ -30,6 +35,7 @@ from playmart.queries.index import ready_made_queries
 from playmart.session import start_session
 from playmart.sources.mapping import read_mapping
 from playmart.sources.store import ObjectStore
+from playmart.star.repairs import rematch
 from playmart.streaming.adverts import AdvertUpgradesJob
 from playmart.streaming.events import arriving_events
 from playmart.streaming.listeners import ListenerStateJob
@@ -40,17 +46,10 @@ from playmart.streaming.spells import ListeningSpellsJob
 from playmart.streaming.windows import PlayWindowsJob
 from playmart.warehouse.export import dated_target, export_text
 from playmart.warehouse.loading import load
-from playmart.warehouse.schema import (
-    CORE_TABLES,
-    SONG_POPULARITY,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    STAR_TABLES,
-)
-from playmart.warehouse.scratch import Scratch
-from playmart.warehouse.storage import preview
-
-TABLES = {table.name: table for table in (*CORE_TABLES, SONG_POPULARITY)}
+from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TABLES
+from playmart.warehouse.storage import Warehouse, preview
+from playmart.warehouse.table import Table
+
 STREAM_JOBS = ("log-files", "popularity", "windows", "spells", "listeners", "quality", "adverts")
 ROWS_SHOWN = 100
 
@@ -62,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         options.command(start_session(), options)
-    except (DataError, FileExistsError) as error:
+    except (DataError, FileExistsError, AnalysisException) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -86,8 +85,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     store, settings = steps.store, steps.settings
     prefix = settings.events_key(options.date) if options.date else settings.events_prefix
     if not options.quarantine:
-        with Scratch(spark) as scratch:
-            steps.stage_both(prefix, scratch)
+        steps.stage_both(prefix)
         return
     paths = read_mapping(store, settings.mapping_key)
     sources = {
@@ -97,6 +95,22 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(stage_with_quarantine(steps.warehouse, sources).drop("line"))
 
 
+def _stage_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace any one table with the JSON files under a key prefix."""
+    steps = _steps(spark, options)
+    table, paths = _declared(steps.warehouse, options), _paths(steps.store, options)
+    multiline = steps.settings.multiline
+    stage(steps.warehouse, table, steps.store, options.prefix, paths, multiline=multiline)
+
+
+def _own_load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stage files into a table of your own, load a report from your SQL, and check it."""
+    staging, report = Table.from_ddl(*options.staging), Table.from_ddl(*options.report)
+    paths = _paths(_steps(spark, options).store, options)
+    run_own_load(spark, options.settings, staging, options.prefix, paths, report, options.sql)
+    print(f"{report.name} has rows.")
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one date, check the star, and rank and export the top ten."""
     _show(run_daily_load(spark, options.settings, options.date).orderBy("place"))
@@ -125,36 +139,53 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the facts of the dates that have log files under a prefix."""
-    report = reload_dates(spark, options.settings, options.prefix)
-    for day in report.replaced:
-        print(day, "replaced")
-    if report.refused:
-        raise LoadRefused("; ".join(f"{day}: {why}" for day, why in sorted(report.refused.items())))
+    _tell(reload_dates(spark, options.settings, options.prefix))
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reload re-sent dates, and replace or withdraw the exports that no longer hold."""
+    _tell(restate_rankings(spark, options.settings, options.first, options.last, options.prefix))
+
+
+def _rematch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stage the catalog, and match the stored plays that have missed it so far."""
+    steps = _steps(spark, options)
+    for day in rematch(steps.warehouse, steps.stage_catalog()):
+        print(day, "rematched")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the listeners that a stored table names in its column userid."""
+    warehouse = _steps(spark, options).warehouse
+    report = erase_listeners(warehouse, warehouse.rows_of(options.table))
+    _show(report.orderBy("table_name", "ds"))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a table from a SQL query over the warehouse's tables."""
     warehouse = _steps(spark, options).warehouse
     warehouse.register_views()
-    load(warehouse, TABLES[options.table], options.sql, options.columns, append=options.append)
+    modes = {"append": options.append, "set_aside": options.set_aside}
+    load(warehouse, _declared(warehouse, options), options.sql, options.columns, **modes)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Apply the quality gate, or SQL checks of your own, to the stored tables."""
+    """Apply the quality gate to the star or to named tables, or run SQL checks of your own."""
     warehouse = _steps(spark, options).warehouse
     if options.sql:
         warehouse.register_views()
         require_all_zero(run_sql_checks(spark, dict(options.sql)))
-    else:
-        star = {table.name: warehouse.read(table) for table in STAR_TABLES}
-        require_passed(gate_report(star, options.settings.expectations.star_rules()))
+    if options.tables or not options.sql:
+        names = options.tables or [table.name for table in STAR_TABLES]
+        tables = {name: warehouse.rows_of(name) for name in names}
+        require_passed(gate_report(tables, options.settings.expectations.star_rules()))
     print("All checks passed.")
 
 
 def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace a table with the top ten groups of a fact and a dimension."""
     warehouse = _steps(spark, options).warehouse
-    fact, dimension = (warehouse.read(TABLES[name]) for name in (options.fact, options.dimension))
+    fact, dimension = map(warehouse.rows_of, (options.fact, options.dimension))
     ranking = top_groups(fact, dimension, options.key, options.group, options.measure)
     _show(warehouse.publish(options.destination, ranking).orderBy("place"))
 
@@ -162,12 +193,10 @@ def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export a table as pipe-delimited text to <table>_<date>."""
     warehouse = _steps(spark, options).warehouse
-    table = TABLES.get(options.table) or warehouse.published(options.table)
     target = dated_target(options.settings.exports, options.table + "_{date}", options.date)
     export_text(
-        warehouse.read(table),
+        warehouse.rows_of(options.table).drop(warehouse.table(options.table).partition_by or ""),
         target,
-        columns=table.data_columns,
         order_by=options.order_by,
         single_file=options.single_file,
         overwrite=options.overwrite,
@@ -175,10 +204,19 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     print(target)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check that tables have rows, and export each as the one file <table>_<date>."""
+    warehouse, exports = _steps(spark, options).warehouse, options.settings.exports
+    published = publish_tables(
+        warehouse, options.tables, options.date, exports, overwrite=options.overwrite
+    )
+    _show(publication_report(spark, published))
+    require_published(published)
+
+
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show any ten rows of a table."""
-    warehouse = _steps(spark, options).warehouse
-    _show(preview(warehouse.read(TABLES.get(options.table) or warehouse.published(options.table))))
+    _show(preview(_steps(spark, options).warehouse.rows_of(options.table)))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -188,9 +226,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.job == "log-files":
         lines = ObjectStore(spark, options.landing).arriving_lines()
         job = LogFilesJob(lines, *target, read_mapping(steps.store, steps.settings.mapping_key))
+    elif options.job == "popularity":
+        catalog = steps.warehouse.read(STAGING_SONGS)
+        job = SongPopularityJob(arriving_events(spark, options.landing), *target, catalog)
     else:
         job_type, *extras = {
-            "popularity": (SongPopularityJob, steps.warehouse.read(STAGING_SONGS)),
             "windows": (PlayWindowsJob,),
             "spells": (ListeningSpellsJob,),
             "listeners": (ListenerStateJob,),
@@ -217,6 +257,23 @@ def _steps(spark: SparkSession, options: argparse.Namespace) -> LoadSteps:
     return LoadSteps(spark, options.settings)
 
 
+def _declared(warehouse: Warehouse, options: argparse.Namespace) -> Table:
+    if options.declare:
+        return Table.from_ddl(options.table, options.declare)
+    return TABLES.get(options.table) or warehouse.table(options.table)
+
+
+def _paths(store: ObjectStore, options: argparse.Namespace) -> list[str] | None:
+    return read_mapping(store, options.mapping) if options.mapping else options.paths
+
+
+def _tell(report: ReloadReport) -> None:
+    for day in report.replaced:
+        print(day, "replaced")
+    if report.refused:
+        raise LoadRefused("; ".join(f"{day}: {why}" for day, why in sorted(report.refused.items())))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=60)
 
@@ -246,6 +303,16 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--settings", required=True, type=_settings_file, help="a JSON file")
         return sub
 
+    def add_json_format(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("prefix", help="the start of the files' keys")
+        by_paths = sub.add_mutually_exclusive_group()
+        by_paths.add_argument("--mapping", metavar="KEY", help="a mapping file among the input")
+        by_paths.add_argument("--paths", nargs="+", help="a JSON path per column; default: by name")
+
+    def add_any_table(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("table")
+        sub.add_argument("--declare", metavar="DDL", help="as in 'id int NOT NULL, tag varchar(9)'")
+
     add("create-tables", _create_tables)
     add("list", _list_files).add_argument("prefix")
 
@@ -253,6 +320,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--date", type=date, help="only this date's logs")
     sub.add_argument("--quarantine", action="store_true", help="set bad lines aside")
 
+    sub = add("stage-table", _stage_table)
+    add_any_table(sub)
+    add_json_format(sub)
+
+    sub = add("own-load", _own_load)
+    add_json_format(sub)
+    sub.add_argument("sql")
+    for table in ("--staging", "--report"):
+        sub.add_argument(table, nargs=2, required=True, metavar=("NAME", "DDL"))
+
     add("daily", _daily).add_argument("date", type=date)
     add("bulk", _bulk)
 
@@ -264,18 +341,29 @@ def _parser() -> argparse.ArgumentParser:
 
     add("reload", _reload).add_argument("prefix")
 
+    sub = add("restate", _restate)
+    sub.add_argument("first", type=date)
+    sub.add_argument("last", type=date)
+    sub.add_argument("prefix", help="what the re-sent files' keys start with")
+
+    add("rematch", _rematch)
+    add("erase", _erase).add_argument("table")
+
     sub = add("load", _load)
-    sub.add_argument("table", choices=TABLES)
+    add_any_table(sub)
     sub.add_argument("sql")
     sub.add_argument("--columns", help="the target columns, separated by commas")
     sub.add_argument("--append", action="store_true")
+    sub.add_argument("--set-aside", action="store_true", help="put faulty rows in <table>_rejects")
 
-    add("check", _check).add_argument("--sql", nargs=2, action="append", metavar=("NAME", "QUERY"))
+    sub = add("check", _check)
+    sub.add_argument("tables", nargs="*")
+    sub.add_argument("--sql", nargs=2, action="append", metavar=("NAME", "QUERY"))
 
     sub = add("rank", _rank)
     sub.add_argument("destination", type=_result_table)
-    sub.add_argument("--fact", choices=TABLES, default="songplays")
-    sub.add_argument("--dimension", choices=TABLES, default="songs")
+    sub.add_argument("--fact", default="songplays")
+    sub.add_argument("--dimension", default="songs")
     sub.add_argument("--key", default="songid", help="the column that both tables have")
     sub.add_argument("--group", default="title")
     sub.add_argument("--measure", default="duration")
@@ -287,6 +375,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--single-file", action="store_true")
     sub.add_argument("--overwrite", action="store_true")
 
+    sub = add("publish", _publish)
+    sub.add_argument("date", type=date)
+    sub.add_argument("tables", nargs="+")
+    sub.add_argument("--overwrite", action="store_true")
+
     add("preview", _preview).add_argument("table")
 
     sub = add("stream", _stream)

@@ -4,12 +4,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans.backfill import run_backfill, stored_outcomes
+from playmart.plans.backfill import run_backfill
 from playmart.plans.bulk import run_bulk_load
 from playmart.plans.daily import run_daily_load
 from playmart.plans.ledger import Ledger
+from playmart.plans.rankings import stored_outcomes
 from playmart.plans.reload import reload_dates
-from playmart.plans.settings import EVENTS_PREFIX, RESENT_PREFIX
+from playmart.plans.restate import restate_rankings, restatement_report
+from playmart.plans.settings import EVENTS_PREFIX, RESENT_PREFIX, SONGS_PREFIX
 from playmart.queries.sql_parts import (
     BLOCKS_LOAD,
     EVENT_COLUMNS,
@@ -25,18 +27,18 @@ from playmart.queries.workspace import MONTH, Workspace, noting_refusal
 from playmart.session import side_by_side
 from playmart.sources.datasets import LOG_LINES, PRIOR_PLAYS, PRIOR_USERS, SONG_LINES
 from playmart.warehouse.schema import SONG_POPULARITY, SONGPLAYS, USERS
+from playmart.warehouse.scratch import materialize
 
 STOP_DATE = dt.date(2018, 11, 15)
 
-_DAILY_RUNS = f"""
-{RAW_EVENTS}, {RAW_SONGS}, {MONTH_DATES},
-dated AS (
-    SELECT day, e.* FROM month_dates
-    JOIN event_rows e ON starts_with(file_key, 'log_data/2018/11/' || day || '-events.json')),
+_DATED_KEY = "'/2018/11/' || day || '-events.json'"
+
+# What daily runs make of ``deliveries``, which holds the ``prefix`` of the files of each ``day``.
+_RUNS = f"""
+dated AS (SELECT day, e.* FROM deliveries JOIN event_rows e ON starts_with(file_key, prefix)),
 loaded AS (
-    SELECT day FROM month_dates
-    JOIN log_lines ON starts_with(file_key, 'log_data/2018/11/' || day || '-events.json')
-    WHERE EXISTS (FROM staged_songs)
+    SELECT day FROM deliveries JOIN log_lines ON starts_with(file_key, prefix)
+    WHERE (SELECT bool_and(song_id IS NOT NULL AND artist_id IS NOT NULL) FROM staged_songs)
     EXCEPT SELECT day FROM dated WHERE {BLOCKS_LOAD}),
 plays AS (
     SELECT DISTINCT {EVENT_COLUMNS}, day
@@ -47,9 +49,7 @@ songplays AS (
 songs AS ({songs_of("staged_songs")}),
 runs AS (
     SELECT day, CASE
-        WHEN day NOT IN (SELECT day FROM loaded)
-          OR EXISTS (FROM staged_songs WHERE song_id IS NULL OR artist_id IS NULL)
-        THEN 'load_failed'
+        WHEN day NOT IN (SELECT day FROM loaded) THEN 'load_failed'
         WHEN day NOT IN (SELECT day FROM plays)
           OR day IN (SELECT day FROM plays
                      WHERE level NOT IN ('free', 'paid') AND gender NOT IN ('F', 'M'))
@@ -64,7 +64,18 @@ totals AS (
     WHERE status = 'exported' GROUP BY day, title),
 rankings AS (
     SELECT *, row_number() OVER (PARTITION BY day ORDER BY {TITLE_ORDER})::INT AS place
-    FROM totals QUALIFY place <= 10)"""
+    FROM totals QUALIFY place <= 10),
+exports AS (
+    SELECT day, string_agg(concat(title, '|', total_duration), chr(10) ORDER BY place) AS lines
+    FROM rankings GROUP BY day),
+outcomes AS (
+    SELECT day AS ds, status, (SELECT count(*) FROM songplays f WHERE f.ds = runs.day) AS fact_rows,
+           if(status = 'exported', coalesce(lines, ''), NULL) AS export_text
+    FROM runs LEFT JOIN exports USING (day))"""
+
+_DAILY_RUNS = f"""
+{RAW_EVENTS}, {RAW_SONGS}, {MONTH_DATES},
+deliveries AS (SELECT day, 'log_data' || {_DATED_KEY} AS prefix FROM month_dates), {_RUNS}"""
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +84,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _start_from_prior_plays(work, work.settings.events_key(MONTH.first))
     with noting_refusal():
         run_daily_load(spark, work.settings, MONTH.first)
-    return work.warehouse.read(SONG_POPULARITY)
+    return work.warehouse.read_or_empty(SONG_POPULARITY)
 
 
 DAILY_LOAD_SQL = f"""
@@ -108,21 +119,42 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_outcomes(*month)
 
 
-RESUME_STOPPED_RUNS_SQL = f"""
+RESUME_STOPPED_RUNS_SQL = f"WITH {_DAILY_RUNS} FROM outcomes"
+
+
+def restate_published_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the month, then restate it from the re-sent files; returns what changed per date."""
+    work = Workspace(spark, data_dir)
+    _start_from_prior_plays(work, log_prefix="")
+    month = (spark, work.settings, MONTH.first, MONTH.last)
+    run_backfill(*month)
+    before = materialize(stored_outcomes(*month))
+    with noting_refusal():
+        restate_rankings(*month, RESENT_PREFIX)
+    return restatement_report(before, stored_outcomes(*month))
+
+
+RESTATE_PUBLISHED_RANKINGS_SQL = f"""
 WITH {_DAILY_RUNS},
-exports AS (
-    SELECT day, string_agg(concat(title, '|', total_duration), chr(10) ORDER BY place) AS lines
-    FROM rankings GROUP BY day)
-SELECT day AS ds, status, (SELECT count(*) FROM songplays f WHERE f.ds = runs.day) AS fact_rows,
-       if(status = 'exported', coalesce(lines, ''), NULL) AS export_text
-FROM runs LEFT JOIN exports USING (day)"""
+resent AS (SELECT day, 'log_resent' || {_DATED_KEY} AS prefix FROM month_dates),
+accepted AS (
+    FROM resent SEMI JOIN log_lines ON starts_with(log_lines.file_key, prefix)
+    ANTI JOIN (FROM event_rows WHERE {BLOCKS_LOAD}) bad ON starts_with(bad.file_key, prefix)),
+corrected AS (FROM accepted UNION ALL FROM deliveries ANTI JOIN accepted USING (day)),
+restated AS (WITH deliveries AS (FROM corrected), {_RUNS} FROM outcomes)
+SELECT ds, old.status AS old_status, new.status AS new_status, new.fact_rows, new.export_text,
+       CASE WHEN old.export_text = new.export_text THEN 'kept'
+            WHEN old.export_text != new.export_text THEN 'replaced'
+            WHEN old.export_text IS NOT NULL THEN 'withdrawn'
+            WHEN new.export_text IS NOT NULL THEN 'added' ELSE 'none' END AS action
+FROM outcomes old JOIN restated new USING (ds)"""
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse that holds earlier loads from all files; returns the fact table."""
     work = Workspace(spark, data_dir)
     work.prepare(
-        files=[work.archived(LOG_LINES), work.archived(SONG_LINES)],
+        files=[work.archived(LOG_LINES, EVENTS_PREFIX), work.archived(SONG_LINES, SONGS_PREFIX)],
         tables=[(SONGPLAYS, PRIOR_PLAYS), (USERS, PRIOR_USERS)],
     )
     work.add_mapping()
@@ -137,6 +169,7 @@ plays AS (SELECT DISTINCT * FROM staged_events WHERE page = 'NextSong'),
 facts AS ({facts_of("plays", "staged_songs")}),
 run AS (
     SELECT EXISTS (FROM staged_events) AND EXISTS (FROM staged_songs)
+           AND NOT EXISTS (FROM staged_songs WHERE song_id IS NULL OR artist_id IS NULL)
            AND NOT EXISTS (FROM facts WHERE {LACKS_REQUIRED}) AS accepted)
 SELECT * FROM facts WHERE (SELECT accepted FROM run)
 UNION ALL
@@ -151,7 +184,7 @@ def reload_resent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     for prefix in (EVENTS_PREFIX, RESENT_PREFIX):
         with noting_refusal():
             reload_dates(spark, work.settings, f"{prefix}/")
-    return work.warehouse.read(SONGPLAYS)
+    return work.warehouse.read_or_empty(SONGPLAYS)
 
 
 RELOAD_RESENT_DAYS_SQL = f"""
@@ -168,7 +201,7 @@ plays AS (SELECT DISTINCT {EVENT_COLUMNS}, ds FROM latest WHERE page = 'NextSong
 
 def _start_from_prior_plays(work: Workspace, log_prefix: str) -> None:
     work.prepare(
-        files=[work.archived(LOG_LINES, log_prefix), work.archived(SONG_LINES)],
+        files=[work.archived(LOG_LINES, log_prefix), work.archived(SONG_LINES, SONGS_PREFIX)],
         tables=[(SONGPLAYS, PRIOR_PLAYS)],
     )
     work.add_mapping()

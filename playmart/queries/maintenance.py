@@ -11,8 +11,11 @@ from playmart.session import side_by_side
 from playmart.sources.datasets import PRIOR_PLAYS, PRIOR_USERS
 from playmart.star import matching, merges, repairs
 from playmart.star.dimensions import best_artist_rows
+from playmart.star.events import IS_INCOMPLETE
+from playmart.star.facts import songplays_on_first_date
 from playmart.star.flat import flat_plays
 from playmart.streaming.replay import split_by_date
+from playmart.warehouse.keyed import KeyedTable
 from playmart.warehouse.schema import SONGPLAYS
 
 
@@ -22,7 +25,7 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merges.adopt_users(work.warehouse, work.read(PRIOR_USERS))
     for batch in split_by_date(staged_events(spark, data_dir), parts=2):
         merges.upsert_users(work.warehouse, batch)
-    return work.warehouse.read(merges.CURRENT_USERS).select(merges.CURRENT_USERS.data_columns)
+    return KeyedTable(work.warehouse, merges.CURRENT_USERS).read()
 
 
 USERS_UPSERT_SQL = """
@@ -59,8 +62,7 @@ def songs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     start = partial(merges.merge_songs, work.warehouse, staged_catalog(spark, data_dir))
     _, delivery = side_by_side(spark, [start, work.stage_delivered_songs])
-    merges.merge_songs(work.warehouse, delivery)
-    return work.warehouse.read(merges.CURRENT_SONGS).select(merges.CURRENT_SONGS.data_columns)
+    return merges.merge_songs(work.warehouse, delivery)
 
 
 _ONE_ROW_PER_SONG = """
@@ -106,14 +108,15 @@ FROM counts LEFT JOIN names USING (artist_id) LEFT JOIN places USING (artist_id)
 
 
 def rematch_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after its unmatched plays are matched against the newer delivery."""
+    """A fact table of all complete plays, after a rematch against the newer delivery."""
     work = Workspace(spark, data_dir)
     events, catalog = staged_events(spark, data_dir), staged_catalog(spark, data_dir)
-    store_facts = partial(repairs.store_rematchable, work.warehouse, events, catalog)
+    facts = songplays_on_first_date(events.where(f"NOT {IS_INCOMPLETE}"), catalog)
+    store_facts = partial(work.warehouse.replace, SONGPLAYS, facts)
     _, delivery = side_by_side(spark, [store_facts, work.stage_delivered_songs])
     repairs.rematch(work.warehouse, delivery)
-    stored = work.warehouse.read(repairs.REMATCHABLE_SONGPLAYS)
-    return stored.select(*SONGPLAYS.data_columns, "rematched")
+    stored = work.warehouse.read(SONGPLAYS.revealed)
+    return stored.selectExpr(*SONGPLAYS.data_columns, "_rematched IS TRUE AS rematched")
 
 
 REMATCH_LATE_CATALOG_SQL = f"""

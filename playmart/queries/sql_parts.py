@@ -56,7 +56,7 @@ time AS (
     FROM songplays)"""
 
 
-def _staging(name: str, archive: str, table: Table, json_key: str) -> str:
+def staging_of(name: str, archive: str, table: Table, json_path: str) -> str:
     """``<name>_objects`` (non-blank lines), ``<name>_cells`` and ``<name>_rows`` of an archive."""
     limits = {"string": "NULL", "int": 2**31 - 1, "bigint": 2**63 - 1, "decimal(18,0)": 10**18 - 1}
     columns = ", ".join(
@@ -73,10 +73,10 @@ def _staging(name: str, archive: str, table: Table, json_key: str) -> str:
     SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
     FROM {archive} WHERE trim(line, ' ' || chr(9)) != ''),
 {name}_columns AS (
-    SELECT *, {json_key} AS json_key FROM (VALUES {columns}) t(column_no, column_name, largest)),
+    SELECT *, {json_path} AS path FROM (VALUES {columns}) t(column_no, column_name, largest)),
 {name}_cells AS (
     SELECT file_key, line_no, is_object, column_no, column_name, largest IS NOT NULL AS is_number,
-           json_extract_string(if(is_object, line, NULL), '$."' || json_key || '"') AS raw,
+           json_extract_string(if(is_object, line, NULL), path) AS raw,
            if(is_number AND regexp_full_match(raw, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'),
               TRY_CAST(raw AS DECIMAL(38,16)), NULL) AS exact,
            if(abs(round(exact)) <= largest, round(exact), NULL) AS whole,
@@ -94,7 +94,7 @@ def _staging(name: str, archive: str, table: Table, json_key: str) -> str:
     FROM {name}_cells GROUP BY file_key, line_no, is_object)"""
 
 
-def _strictly_staged(name: str, table: Table, prefix: str) -> str:
+def strictly_staged(name: str, table: Table, prefix: str) -> str:
     return f"""
 staged_{name}s AS (
     SELECT {", ".join(table.columns)} FROM {name}_rows WHERE starts_with(file_key, '{prefix}')
@@ -103,15 +103,16 @@ staged_{name}s AS (
 
 EVENT_COLUMNS = ", ".join(STAGING_EVENTS.columns)
 
-_MAPPED_KEY = "(SELECT json_path[4:-3] FROM log_paths WHERE path_no = column_no)"
+_BY_NAME = """'$."' || column_name || '"' """
+_MAPPED = """'$."' || (SELECT json_path[4:-3] FROM log_paths WHERE path_no = column_no) || '"' """
 
 RAW_EVENTS = f"""
-{_staging("event", "log_lines", STAGING_EVENTS, _MAPPED_KEY)},
-{_strictly_staged("event", STAGING_EVENTS, "log_data")}"""
+{staging_of("event", "log_lines", STAGING_EVENTS, _MAPPED)},
+{strictly_staged("event", STAGING_EVENTS, "log_data")}"""
 
 RAW_SONGS = f"""
-{_staging("song", "song_lines", STAGING_SONGS, "column_name")},
-{_strictly_staged("song", STAGING_SONGS, "song_data")}"""
+{staging_of("song", "song_lines", STAGING_SONGS, _BY_NAME)},
+{strictly_staged("song", STAGING_SONGS, "song_data")}"""
 
 # A raw event that keeps its date or its file out of the fact table.
 BLOCKS_LOAD = """(is_bad OR (page IS NOT DISTINCT FROM 'NextSong'

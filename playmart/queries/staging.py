@@ -8,25 +8,31 @@ from playmart.operators.sizes import on_all_cores
 from playmart.plans import staging
 from playmart.plans.settings import DAILY_EVENTS_KEY, EVENTS_PREFIX, RESENT_PREFIX
 from playmart.plans.staging import RawSource
+from playmart.plans.steps import REFUSAL
 from playmart.quality.raw_files import delivery_report, key_drift, staging_losses
 from playmart.quality.reconciliation import compare_deliveries
-from playmart.queries.sql_parts import EVENT_COLUMNS, MONTH_DATES, RAW_EVENTS, RAW_SONGS
+from playmart.queries.sql_parts import (
+    BLOCKS_LOAD,
+    EVENT_COLUMNS,
+    MONTH_DATES,
+    RAW_EVENTS,
+    RAW_SONGS,
+)
 from playmart.queries.workspace import MONTH, Workspace, event_paths, noting_refusal
 from playmart.sources.datasets import LOG_LINES, SONG_LINES, read_dataset
 from playmart.sources.json_lines import parse_lines
 from playmart.sources.store import file_date_of
 from playmart.warehouse.schema import STAGING_EVENTS, STAGING_SONGS
-from playmart.warehouse.scratch import Scratch
 
 
 def stage_events_by_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """``staging_events`` after a strict load of all log files through the mapping file."""
     work = Workspace(spark, data_dir)
-    work.prepare(files=[work.archived(LOG_LINES)])
+    work.prepare(files=[work.archived(LOG_LINES, EVENTS_PREFIX)])
     work.add_mapping()
-    with noting_refusal(), Scratch(spark) as scratch:
-        work.steps.stage_events(EVENTS_PREFIX, scratch)
-    return work.warehouse.read(STAGING_EVENTS)
+    with noting_refusal():
+        work.steps.stage_events(EVENTS_PREFIX)
+    return work.warehouse.read_or_empty(STAGING_EVENTS)
 
 
 STAGE_EVENTS_BY_PATHS_SQL = f"WITH {RAW_EVENTS} SELECT * FROM staged_events"
@@ -47,7 +53,7 @@ def list_and_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     work.add_mapping()
     manifest, staged = work.store.manifest(EVENTS_PREFIX), None
     with noting_refusal():
-        staged = work.steps.stage_events(EVENTS_PREFIX, work.scratch)
+        staged = work.steps.stage_events(EVENTS_PREFIX)
     return staging.manifest_with_counts(manifest, staged)
 
 
@@ -146,7 +152,7 @@ FROM compared"""
 
 
 def resent_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each date that was sent again, how the plays of its readable lines differ."""
+    """For each date that was sent again, whether a reload would accept it, and to what effect."""
     lines = read_dataset(spark, data_dir, LOG_LINES).selectExpr(
         "*",
         f"{file_date_of('file_key')} AS ds",
@@ -155,22 +161,31 @@ def resent_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     sent_again = one_of("ds", distinct_values(lines.where("resent"), "ds"))
     both = lines.where(sent_again).where(f"resent OR startswith(file_key, '{EVENTS_PREFIX}/')")
     events = parse_lines(on_all_cores(both), STAGING_EVENTS, event_paths(spark, data_dir))
-    return compare_deliveries(events.where("fault IS NULL"))
+    return compare_deliveries(events.selectExpr("*", f"{REFUSAL} AS refusal"))
 
 
 RESENT_DAY_CHANGES_SQL = f"""
 WITH {RAW_EVENTS},
-good AS (SELECT split_part(file_key, '/', 1) AS folder, * FROM event_rows WHERE NOT is_bad),
-dates AS (
-    SELECT ds FROM event_rows WHERE starts_with(file_key, 'log_resent/') AND ds IS NOT NULL
-    INTERSECT SELECT ds FROM good WHERE folder IN ('log_data', 'log_resent')),
-old AS (SELECT ds, {EVENT_COLUMNS} FROM good WHERE folder = 'log_data' AND page = 'NextSong'),
-new AS (SELECT ds, {EVENT_COLUMNS} FROM good WHERE folder = 'log_resent' AND page = 'NextSong')
-SELECT ds,
+sent AS (SELECT split_part(file_key, '/', 1) AS folder, * FROM event_rows),
+verdicts AS (
+    SELECT ds, folder,
+           min(CASE WHEN NOT is_object THEN 'not_one_object'
+                    WHEN is_bad THEN 'bad_number for ' || bad_column
+                    WHEN {BLOCKS_LOAD} THEN 'incomplete_play' END || ' in ' || file_key) AS reason
+    FROM sent WHERE ds IS NOT NULL GROUP BY ds, folder),
+loadable AS (
+    SELECT DISTINCT folder, ds, {EVENT_COLUMNS} FROM sent JOIN verdicts USING (ds, folder)
+    WHERE reason IS NULL AND page = 'NextSong'),
+resends AS (FROM verdicts WHERE folder = 'log_resent'),
+old AS (SELECT * EXCLUDE (folder) FROM loadable WHERE folder = 'log_data'),
+new AS (
+    SELECT * EXCLUDE (folder) FROM loadable WHERE folder = 'log_resent'
+    UNION ALL FROM old WHERE ds IN (SELECT ds FROM resends WHERE reason IS NOT NULL))
+SELECT ds, reason IS NULL AS accepted, reason,
        (SELECT count(*) FROM (FROM old INTERSECT FROM new) t WHERE t.ds = d.ds) AS kept_plays,
        (SELECT count(*) FROM (FROM old EXCEPT FROM new) t WHERE t.ds = d.ds) AS dropped_plays,
        (SELECT count(*) FROM (FROM new EXCEPT FROM old) t WHERE t.ds = d.ds) AS added_plays
-FROM dates d"""
+FROM resends d"""
 
 
 def _raw_sources(spark: SparkSession, data_dir: str) -> dict[str, RawSource]:

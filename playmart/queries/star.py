@@ -8,6 +8,7 @@ from playmart.functions.sql import literal
 from playmart.operators.frames import empty_frame, union_all
 from playmart.operators.ranking import top_groups
 from playmart.plans.settings import SONGS_PREFIX
+from playmart.plans.rankings import RankingPublisher
 from playmart.queries.sql_parts import (
     RAW_SONGS,
     STAR,
@@ -93,9 +94,9 @@ FROM totals QUALIFY place <= 10"""
 def export_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ranking over all plays as one ordered file; returns each file's ``content``."""
     work = Workspace(spark, data_dir)
-    work.steps.export_ranking(song_popularity(spark, data_dir), MONTH.last)
+    RankingPublisher(work.steps).export(MONTH.last, song_popularity(spark, data_dir).collect())
     exported = ObjectStore(spark, work.settings.exports).lines("", whole_files=True)
-    return exported.selectExpr("split_part(file_key, '/', 1) AS target", "line AS content")
+    return exported.selectExpr("file_key AS target", "line AS content")
 
 
 EXPORT_SINGLE_FILE_SQL = f"""

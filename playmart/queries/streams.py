@@ -29,6 +29,7 @@ from playmart.streaming.popularity import SongPopularityJob
 from playmart.streaming.replay import JobFactory, replay_events, replay_files
 from playmart.streaming.spells import LISTENING_SPELLS, ListeningSpellsJob
 from playmart.streaming.windows import PLAY_WINDOWS, PlayWindowsJob
+from playmart.warehouse.keyed import KeyedTable
 from playmart.warehouse.schema import SONG_POPULARITY, SONGPLAYS
 from playmart.warehouse.table import Table
 
@@ -40,7 +41,7 @@ def stream_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(LogFilesJob, paths=event_paths(spark, data_dir))
     with noting_refusal():
         replay_files(work.read(LOG_LINES), work.warehouse, job)
-    return work.warehouse.read(SONGPLAYS)
+    return work.warehouse.read_or_empty(SONGPLAYS)
 
 
 STREAM_NEW_LOG_FILES_SQL = f"""
@@ -95,8 +96,9 @@ FROM numbered GROUP BY userid, spell"""
 
 def stream_listener_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's current plan, last track and cancellation."""
-    state = _after_replay(spark, data_dir, ListenerStateJob, LISTENER_STATE)
-    return state.drop("level_ts", "track_ts")
+    warehouse = Workspace(spark, data_dir).warehouse
+    replay_events(staged_events(spark, data_dir), warehouse, ListenerStateJob)
+    return KeyedTable(warehouse, LISTENER_STATE).read().drop("level_ts", "track_ts")
 
 
 STREAM_LISTENER_STATE_SQL = """
@@ -145,4 +147,4 @@ WHERE u.page = 'UpgradeDone'"""
 def _after_replay(spark: SparkSession, data_dir: str, job: JobFactory, table: Table) -> DataFrame:
     warehouse = Workspace(spark, data_dir).warehouse
     replay_events(staged_events(spark, data_dir), warehouse, job)
-    return warehouse.read(table).select(table.data_columns)
+    return warehouse.read_or_empty(table).select(table.data_columns)

@@ -95,7 +95,8 @@ class Workspace:
 
     def stage_delivered_songs(self) -> DataFrame:
         """Restore and stage the newer catalog delivery; it has no rows if it is refused."""
-        restore(self.archived(SONG_LINES), self.store)
-        with noting_refusal(), Scratch(self.spark) as scratch:
-            self.steps.stage_catalog(scratch)
+        restore(self.archived(SONG_LINES, self.settings.songs_prefix), self.store)
+        with noting_refusal():
+            self.steps.stage_catalog()
+        self.warehouse.create_tables([STAGING_SONGS])
         return self.warehouse.read(STAGING_SONGS)

@@ -151,7 +151,9 @@ class _Maker(random.Random):
             event["registration"] = self.choice(["", "1.5409E12", 1540900000000.0, None])
             event["useragent"] = self.choice(["app", "a" * 255 + "é", "€" * 100])
             del event[self.choice(["auth", "location", "status"])]
-            lines.append(log_line(event | values))
+            slots = [len(lines), str(len(lines) % 2)][: len(lines) % 3]
+            trial = {"arm": [None, "a", "A", "a"][len(lines) % 4], "slots": slots, "page": "Home"}
+            lines.append(json.dumps(json.loads(log_line(event | values)) | {"trial": trial}))
         return self.repeated(lines)
 
     def log_files(self) -> dict[str, list[str]]:

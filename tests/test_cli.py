@@ -2,12 +2,13 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.cli import main
 from playmart.sources.datasets import LISTEN_EVENTS
 from tests.made_up import write_parquet
-from tests.support import EVENT_PATHS, log_line, play, song, write_lines
+from tests.support import EVENT_PATHS, file_states, log_line, play, song, write_lines
 
 
 @pytest.fixture
@@ -56,6 +57,49 @@ def test_bad_lines_refuse_a_load_unless_they_are_quarantined(command):
     assert "2018-11-01 replaced" in command("reload", "log_data", status=1)
 
 
+def test_tables_of_the_callers_own_are_staged_loaded_checked_and_published(command, tmp_path):
+    first_day, sql = "log_data/2018/11/2018-11-01", "SELECT userid, count(*) FROM seen GROUP BY 1"
+    own = ["--staging", "seen", "userid bigint, title varchar(3)", "--paths", "$.userId", "$.song"]
+    own += ["--report", "fans", "userid int, n int"]
+    assert "fans has rows" in command("own-load", first_day, sql, *own)
+    command("stage-table", "titles", "song_data", "--declare", "title string, duration double")
+    command("load", "nobody", "SELECT userid FROM fans WHERE n > 1", "--declare", "id int NOT NULL")
+    assert "nobody.has_rows" in command("check", "fans", "nobody", status=1)
+
+    verdict = command("publish", "2018-11-30", "seen", "titles", "nobody", "artists", status=1)
+    assert "nobody: empty; artists: absent" in verdict
+    files = (tmp_path / "warehouse/exports").glob("[!.]*")
+    exports = {path.name: path.read_text() for path in files}
+    assert exports == {"seen_2018-11-30": "1|Alp\n", "titles_2018-11-30": "Alpha|200.0\n"}
+    assert "seen: target_exists" in command("publish", "2018-11-30", "seen", status=1)
+    command("publish", "2018-11-30", "seen", "--overwrite")
+
+
+def test_every_use_of_an_absent_table_fails_and_names_it(command):
+    own_check = ["--sql", "none", "SELECT count(*) FROM never_loaded"]
+    assert "never_loaded" in command("check", *own_check, status=1)
+    assert "never_loaded" in command("load", "users", "SELECT * FROM never_loaded", status=1)
+    assert "table songplays doesn't exist" in command("check", status=1)
+    assert "table users doesn't exist" in command("export", "users", "2018-11-01", status=1)
+
+
+def test_erased_listeners_leave_no_copy_in_any_table(command, spark, tmp_path):
+    events = [play(), play(userid=2), play(userid=None, page="Home")]
+    write_lines(tmp_path / "in/log_data/2018/11/2018-11-01-events.json", map(log_line, events))
+    command("daily", "2018-11-01")
+    command("load", "closed", "VALUES (2), (NULL)", "--declare", "userid bigint")
+    command("erase", "closed")
+    files = [pq.ParquetFile(path) for path in (tmp_path / "warehouse").rglob("*.parquet")]
+    tables = [file.read() for file in files if "userid" in file.schema_arrow.names]
+    assert {userid for table in tables for userid in table["userid"].to_pylist()} == {1, None}
+    command("check", "--sql", "one_time_row", "SELECT count(*) - 1 FROM time")
+
+    command("load", "closed", "VALUES (2)")
+    before = file_states(tmp_path / "warehouse/songplays")
+    command("erase", "closed")
+    assert file_states(tmp_path / "warehouse/songplays") == before
+
+
 def test_a_streaming_job_catches_up_and_returns(command, spark, tmp_path):
     write_parquet(tmp_path / "landing/events.parquet", LISTEN_EVENTS, [play()])
     folders = ["--landing", str(tmp_path / "landing"), "--checkpoint", str(tmp_path / "checkpoint")]
