@@ -103,7 +103,7 @@ def find_benchmark_items(
 def contamination_report(
     docs: DataFrame, matches: DataFrame, *, id_column: str = "doc_id"
 ) -> DataFrame:
-    """For every row of ``docs``: whether it is ``contaminated``, by ``n_items``, and the best match.
+    """For every row of ``docs``: if it is ``contaminated``, by ``n_items``, and the best match.
 
     Of equally good matches that of the least ``item_id`` is given. Rows that share an id, be it
     null, share their verdict.

@@ -166,13 +166,15 @@ def _with_possible_partners(
     def count_own(bucket):
         _, holders = _sole_holders(entries(bucket["signatures"]), entries(bucket["views"]))
         views, counts = np.unique(holders[holders != _SHARED], return_counts=True)
-        return pa.table(record_batch(own_schema, packets(views % buckets, views=views, counts=counts)))
+        sent = packets(views % buckets, views=views, counts=counts)
+        return pa.table(record_batch(own_schema, sent))
 
     def add_up(bucket):
         views, counts = entries(bucket["views"]), entries(bucket["counts"])
         order = np.argsort(views)
-        bounds = run_offsets(views[order])
-        return pa.table({"view": views[order[bounds[:-1]]], "own": list_sums(counts[order], bounds)})
+        views, counts = views[order], counts[order]
+        bounds = run_offsets(views)
+        return pa.table({"view": views[bounds[:-1]], "own": list_sums(counts, bounds)})
 
     held = texts.select("text").mapInArrow(send_signatures, held_ddl)
     counted = held.groupBy("address").applyInArrow(count_own, own_ddl)
@@ -229,7 +231,8 @@ def _rarest_signature_ties(candidates: DataFrame, percent: int, scratch: Scratch
     held = scratch.keep(candidates.select("doc_id", "shingles").mapInArrow(list_signatures, ddl))
     counted = summarize(held, ["signature"], holders="count(*)", first_holder="min(doc_id)")
     shared = spread_join(held, counted.where("holders > 1"), ["signature"], spread_by=["doc_id"])
-    from_last = "row_number() OVER (PARTITION BY doc_id, size_class ORDER BY holders DESC, signature)"
+    commonest_first = "PARTITION BY doc_id, size_class ORDER BY holders DESC, signature"
+    from_last = f"row_number() OVER ({commonest_first})"
     rarest = shared.withColumn("from_last", F.expr(from_last)).where("from_last >= to_share")
     return rarest.selectExpr("doc_id AS a", "first_holder AS b")
 

@@ -85,14 +85,14 @@ def identify_languages(
     def optional(column: str | None) -> Column:
         return F.lower((named(column) if column else F.lit(None)).cast("string"))
 
-    site, declared = site_of(F.coalesce(optional(host_column), F.lit(""))), optional(declared_column)
+    declared = optional(declared_column)
     chosen = rows.select(
         *map(named, keep),
-        site,
+        site_of(F.coalesce(optional(host_column), F.lit(""))),
         F.when(declared.isin(languages), declared),
         named(text_column).cast("string"),
-    )
-    evidence = scratch.keep(_with_likelihoods(chosen.toDF(*kept, "site", "declared", "text"), model))
+    ).toDF(*kept, "site", "declared", "text")
+    evidence = scratch.keep(_with_likelihoods(chosen, model))
     counts = scratch.keep(_grouped_counts(evidence, len(languages)))
     by_declared = dict(counts.where("suffix IS NULL").select("declared", "counts").collect())
     hosts = scratch.keep(_host_priors(counts, languages, by_declared))
@@ -128,8 +128,11 @@ def _with_likelihoods(rows: DataFrame, model: TrigramModel) -> DataFrame:
         scores, n_trigrams = shared.value.log_likelihoods(texts)
         own = np.exp(scores) * ((n_trigrams > 0) / np.exp(scores).sum(axis=1))[:, None]
         offsets = np.arange(len(texts) + 1) * scores.shape[1]
-        lists = {"text_scores": scores, "own": own}
-        return {"n_trigrams": n_trigrams} | {k: as_lists(v.ravel(), offsets) for k, v in lists.items()}
+        return {
+            "n_trigrams": n_trigrams,
+            "text_scores": as_lists(scores.ravel(), offsets),
+            "own": as_lists(own.ravel(), offsets),
+        }
 
     ddl = "n_trigrams bigint, text_scores array<double>, own array<double>"
     return describe_texts(rows, lambda: describe, ddl)

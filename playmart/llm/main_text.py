@@ -19,10 +19,12 @@ from playmart.llm.html_tree import HEADINGS, Element, Page
 
 # Tags, roles, and words in classes and ids that mark what is not the article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
 )
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
@@ -161,7 +163,8 @@ class _ScoredTree:
             chars[block.element] += len(block.text)
             link_chars[block.element] += block.link_chars
             titles[block.element] += elements[block.element].tag == "h1"
-        self._chars, self._link_chars = _summed_up(elements, chars), _summed_up(elements, link_chars)
+        self._chars = _summed_up(elements, chars)
+        self._link_chars = _summed_up(elements, link_chars)
 
         # The nearest article at or above each element, or zero.
         self._articles, titles = [0] * len(elements), _summed_up(elements, titles)
@@ -172,7 +175,8 @@ class _ScoredTree:
         self._scores = defaultdict(float)
         for block in blocks:
             size, container = len(block.text), block.element
-            earned = min(size / FULL_PARAGRAPH, 1) * (1 + block.text.count(",") + min(size / 100, 3))
+            earned = 1 + block.text.count(",") + min(size / 100, 3)
+            earned *= min(size / FULL_PARAGRAPH, 1)
             earned *= 1 - block.link_chars / size
             if has_titled_article and not self._articles[container]:
                 earned *= OUTSIDE_ARTICLE_SHARE

@@ -77,7 +77,8 @@ def plan_cascade(
 
     texts = docs.select(named(text_column).cast("string"))
     sample = texts.sample(min(1.0, sample_documents / max(texts.count(), 1)), seed=1)
-    tried = describe_texts(sample, lambda: try_all, "rejected array<boolean>, seconds array<double>")
+    ddl = "rejected array<boolean>, seconds array<double>"
+    tried = describe_texts(sample, lambda: try_all, ddl)
     totals = f"array({', '.join(f'sum(seconds[{n}])' for n in range(len(rules)))})"
     passing = summarize(tried, ["rejected"], size="count(*)", seconds=totals).collect()
 

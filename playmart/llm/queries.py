@@ -84,7 +84,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's cross-entropy difference, with those labelled good and harmless as target."""
+    """Every document's cross-entropy difference. The target is those labelled good and harmless."""
     docs = read_dataset(spark, data_dir, DOCUMENTS)
     target = read_dataset(spark, data_dir, LABELS).where("quality = 1 AND toxic = 0")
     return cross_entropy_difference(docs, target, learn_vocabulary(docs))
@@ -121,7 +121,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     def counted(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")

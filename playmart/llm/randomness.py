@@ -23,16 +23,17 @@ PROGRAM_WORDS = """
 abstract access account action adapter address application array async attribute batch block buffer
 build button cache callback channel check child class click client close column command component
 config connection content context controller convert count create current customer data default
-delete description device directory display document download element enable engine entry error event
-exception execute export factory field file filter find first format framework function get global
-group handler header helper identifier image import index initialize input insert instance interface
-item job json key label language layout length library limit list listener load local logger manager
-map max memory message method model module name network next node number object offset open option
-order output package page parameter parse path payment pool position process product project property
-provider public query queue read record remove render request resource response result retry runtime
-schema search security select server service session set size source start state status storage
-stream string support system table target task template test text thread time timeout transaction
-type update user util validate value variable version view window worker wrapper write
+delete description device directory display document download element enable engine entry error
+event exception execute export factory field file filter find first format framework function get
+global group handler header helper identifier image import index initialize input insert instance
+interface item job json key label language layout length library limit list listener load local
+logger manager map max memory message method model module name network next node number object
+offset open option order output package page parameter parse path payment pool position process
+product project property provider public query queue read record remove render request resource
+response result retry runtime schema search security select server service session set size source
+start state status storage stream string support system table target task template test text thread
+time timeout transaction type update user util validate value variable version view window worker
+wrapper write
 """.split()
 
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")

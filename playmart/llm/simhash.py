@@ -39,8 +39,8 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int, blocks: int):
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
         for low, high in pairwise(BITS * n // blocks for n in range(blocks + 1)):
-            bits = [1 << bit for bit in range(low, high)]
-            flips = [sum(some) for n in range(radius // blocks + 1) for some in combinations(bits, n)]
+            bits, reach = [1 << bit for bit in range(low, high)], radius // blocks
+            flips = [sum(some) for n in range(reach + 1) for some in combinations(bits, n)]
             mask = np.uint64(sum(bits))
             keys = ((fingerprints & mask)[:, None] ^ np.array(flips, np.uint64)).ravel()
             order = np.argsort(keys)

@@ -34,7 +34,7 @@ class TrigramModel:
     log_chances: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row per text, relative to its likeliest language, and each text's number of trigrams."""
+        """A row per text, relative to its likeliest language, and the texts' counts of trigrams."""
         features, offsets = _trigrams(texts)
         sums = [list_sums(chances[features], offsets, np.float64) for chances in self.log_chances]
         scores = np.column_stack(sums) / _OVERLAP

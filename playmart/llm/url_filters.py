@@ -132,7 +132,8 @@ def index_rules(rules: DataFrame, address_tokens: DataFrame) -> DataFrame:
     rule = ["is_site", "name", "verdict", "regex"]
     offered = rules.select(*rule, F.explode(F.array_append("tokens", _ANY_TOKEN)).alias("token"))
     counted = spread_join(offered, uses, ["token"], "left", spread_by=["name"])
-    return summarize(counted, rule, token="min(struct(coalesce(uses, 0), -len(token), token)).token")
+    rarest = "min(struct(coalesce(uses, 0), -length(token), token)).token"
+    return summarize(counted, rule, token=rarest)
 
 
 def _compiled(

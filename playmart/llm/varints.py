@@ -8,7 +8,7 @@ from playmart.llm.batches import as_binaries
 
 
 def encode(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """One binary value per list of non-negative ``values``; a set top bit says that more follows."""
+    """One binary value per list of non-negative ``values``. A set top bit says that more comes."""
     widths = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         widths += values >= 1 << bits

@@ -16,7 +16,8 @@ from tests.support import bag
 
 def tokens_of(text: str | None, known: set[str]) -> list[str]:
     words = Words.and_marks(pa.array([text], pa.string())).strings().to_pylist()
-    return ["</s>", *(word if word in known else "<unk>" for word in words), "</s>"] if words else []
+    spelled = [word if word in known else "<unk>" for word in words]
+    return ["</s>", *spelled, "</s>"] if words else []
 
 
 def events(tokens: list[str], order: int):
@@ -26,7 +27,8 @@ def events(tokens: list[str], order: int):
 
 
 def mean_loss(tokens, others, model: NgramModel, n_ids: int, scale: float) -> float | None:
-    seen = [(c, w) for other in others for w, contexts in events(other, model.order) for c in contexts]
+    predicted = (event for other in others for event in events(other, model.order))
+    seen = [(context, token) for token, contexts in predicted for context in contexts]
     pairs, totals, bits = Counter(seen), Counter(context for context, _ in seen), []
     for token, contexts in events(tokens, model.order):
         chance = 1 / n_ids
@@ -39,7 +41,7 @@ def mean_loss(tokens, others, model: NgramModel, n_ids: int, scale: float) -> fl
 
 
 @pytest.mark.parametrize(("order", "block_tokens"), [(1, 10**6), (2, 10**6), (3, 100)])
-def test_losses_equal_those_of_models_counted_without_the_document(awkward_spark, order, block_tokens):
+def test_losses_equal_those_of_models_without_the_document(awkward_spark, order, block_tokens):
     rng, model = random.Random(order), NgramModel(order, strength=3.0)
     rows = with_odd_rows(", ".join(prose(rng, rng.randrange(25), longest=1)) for _ in range(30))
     known = {"ba", "de", "fi", "go", "ku", "la", "me", ",", "one"}
@@ -93,6 +95,7 @@ def test_empty_tables_and_an_impossible_order(spark):
     none, docs = documents(spark, []), documents(spark, [(1, "a a"), (2, "a b")])
     vocabulary = learn_vocabulary(none)
     assert cross_entropy_difference(none, docs, vocabulary).collect() == []
-    assert [row.target_loss for row in cross_entropy_difference(docs, none, vocabulary).collect()] == [1, 1]
+    scores = cross_entropy_difference(docs, none, vocabulary).collect()
+    assert [row.target_loss for row in scores] == [1, 1]
     with pytest.raises(ValueError, match="63 bits"):
         cross_entropy_difference(docs, docs, vocabulary, NgramModel(order=40))

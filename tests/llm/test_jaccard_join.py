@@ -49,7 +49,8 @@ def families(rng: random.Random) -> list[str]:
 def test_similar_sets_share_a_signature_and_the_tree_finds_exactly_them(width, percent):
     texts = families(random.Random(percent))
     texts = [text for text in texts if text]
-    links, sets = all_links(texts, Similarity(width, percent)), ShingleSets.of(pa.array(texts), width)
+    links = all_links(texts, Similarity(width, percent))
+    sets = ShingleSets.of(pa.array(texts), width)
     assert {(a, b) for a, others in similar_sets(sets, percent) for b in others} == links
     for stored in (0, 60, len(texts)):
         across = {(a, b) for a, others in similar_sets(sets, percent, stored) for b in others}

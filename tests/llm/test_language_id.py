@@ -86,7 +86,8 @@ def test_odd_rows_ties_and_empty_tables(spark, model):
     assert identified(spark, model, []) == []
 
     untrained = train_trigram_model(cluttered(spark, LABELLED, []))
-    (row,) = identify_languages(cluttered(spark, LABELLED, [("en", "th")]), untrained, keep=[]).collect()
+    one_text = cluttered(spark, LABELLED, [("en", "th")])
+    (row,) = identify_languages(one_text, untrained, keep=[]).collect()
     assert row.language == UNDETERMINED
 
 

@@ -34,11 +34,12 @@ LAYOUTS = {
     "siblings": f"""<div><div class=part>{P[0]}{P[1]}</div><div class=promo>{OTHER}</div>
         <div class=part>{P[2]}</div><div>{LINKS}</div><div class=other>{P[3]}</div>{P[4]}</div>""",
     "sections": f"<article><section>{P[0]}{P[1]}</section>{P[2]}<section>{P[3]}{P[4]}</section>",
-    "lists and quotes": f"<div><ul><li>{P[0]}<li>{P[1]}</ul>{P[2]}<blockquote>{P[3]}</blockquote>{P[4]}",
+    "lists": f"<div><ul><li>{P[0]}<li>{P[1]}</ul>{P[2]}<blockquote>{P[3]}</blockquote>{P[4]}",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Last changed in May</table>",
     "line breaks": "<div>" + "<br>\n<BR/>".join(map(html.escape, BLOCKS)) + f"</div>{LINKS}",
     "unclosed": "<div class=ad>Buy</div><div>" + BODY.replace("</p>", "").replace("<p>", "<P><b>"),
-    "scripts": f"""<title>A < B</title><style>p>a{{}}</style><script>x="</p><p>{"a, " * 99}"</SCRIPT >
+    "scripts": f"""<title>A < B</title><style>p>a{{}}</style>
+        <script>x="</p><p>{"a, " * 99}"</SCRIPT >
         <!-- <p>old, old</p> --><div title="a > b" data-x='<p>'>{BODY}</div><script>cut off""",
 }
 
@@ -62,7 +63,7 @@ def test_the_headline_belongs_to_the_article(page):
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
-    page = "<p> a&amp;lt;b &#233;&#x1F3B5;\n\t<i>it</i>alic<br>next&nbsp; 1 < 2 <a href=x>link</a> </p>"
+    page = "<p> a&amp;lt;b &#233;&#x1F3B5;\n\t<i>it</i>alic<br>next&nbsp; 1 < 2 <a href=x>link</a> "
     assert main_text(page) == "a&lt;b é🎵 italic next 1 < 2 link"
     assert main_text(f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};") == "A �"
 
@@ -73,7 +74,7 @@ def test_of_equal_containers_the_first_wins():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("< </ > p a li td div article h1 br <!-- = \" & , x".split() + [" "])))
+@given(st.lists(st.sampled_from('<|</|>|p|a|li|td|div|article|h1|br|<!--|=|"|&|,|x| '.split("|"))))
 def test_any_soup_of_tags_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(b and b == " ".join(b.split()) for b in text.split("\n\n"))
@@ -81,7 +82,8 @@ def test_any_soup_of_tags_gives_trimmed_blocks(pieces):
 
 def test_every_row_gets_its_whole_text(spark):
     cases = [(None, ""), ("", ""), (f"<nav>{OTHER}</nav>", ""), (LINKS, ""), ("just 🎵", "just 🎵")]
-    cases += [("<div>" * 20_000 + P[0], BLOCKS[0]), (P[1] * 10_000, "\n\n".join([BLOCKS[1]] * 10_000))]
+    cases += [("<div>" * 20_000 + P[0], BLOCKS[0])]
+    cases += [(P[1] * 10_000, "\n\n".join([BLOCKS[1]] * 10_000))]
     rows = [(n or None, None, page, "extra") for n, (page, _) in enumerate(cases)] * 2
     expected = [(n or None, None, text, len(text)) for n, (_, text) in enumerate(cases)] * 2
     assert bag(extract_main_text(cluttered(spark, PAGES, rows))) == bag(expected)

@@ -81,7 +81,7 @@ def test_masks_cover_the_values_and_nothing_else(spark, rows):
 
 def test_the_models_tell_held_out_keys_from_identifiers(spark, model):
     rng = random.Random(3)
-    alphabets = [string.ascii_letters + string.digits, string.hexdigits.upper(), string.ascii_letters]
+    alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF", string.ascii_letters]
     keys = ["".join(rng.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
     keys += [base64.urlsafe_b64encode(rng.randbytes(24)).decode() for _ in range(100)]
     names = IDENTIFIERS + ["_".join(prose(rng, 6)) for _ in range(100)]

@@ -19,8 +19,8 @@ from tests.llm.support import ascii_lower, cluttered
 from tests.support import bag, final_plan
 
 PAGES = {"page_id": "bigint", "url": "string"}
-SITES = [*SITE_RULES, ("block", "A+b.net", None), ("allow", "a+b.net", "/É(1)"), ("block", None, "/")]
-SITES += [("allow", "com", "/de/"), SITE_RULES[0]]
+SITES = [*SITE_RULES, ("block", "A+b.net", None), ("allow", "a+b.net", "/É(1)")]
+SITES += [("block", None, "/"), ("allow", "com", "/de/"), SITE_RULES[0]]
 PATTERNS = [*UNWANTED_PATTERNS, ("block", "track*er*.gif"), ("allow", "||ads.example.net/ok^")]
 PATTERNS += [("block", "ban"), ("block", None), ("block", "")]
 
@@ -33,14 +33,16 @@ def compiled(spark, sites=SITES, patterns=PATTERNS):
 
 def fits(pattern: str, address: str) -> bool:
     special = {"*": ".*", "^": r"([^\w.%-]|\Z)"}
-    body = "".join(special.get(c, re.escape(c)) for c in pattern.removeprefix("||").removesuffix("|"))
+    inner = pattern.removeprefix("||").removesuffix("|")
+    body = "".join(special.get(character, re.escape(character)) for character in inner)
     start = r"([^/?#]*\.)?" if pattern.startswith("||") else ".*"
     end = r"\Z" if pattern.endswith("|") else ""
     return bool(re.match(start + body + end, address, re.IGNORECASE | re.DOTALL | re.ASCII))
 
 
 def judged(url: str | None) -> tuple:
-    host, path, rest = re.match(r"(?s)([^/?#]*)([^?#]*)(.*)", (url or "").partition("://")[2]).groups()
+    address = (url or "").partition("://")[2]
+    host, path, rest = re.match(r"(?s)([^/?#]*)([^?#]*)(.*)", address).groups()
     host, fitting = ascii_lower(host), []
     for verdict, site, start in SITES:
         if site and f".{host}".endswith(f".{site.lower()}") and path.startswith(start or ""):
@@ -48,7 +50,7 @@ def judged(url: str | None) -> tuple:
     fitting += [(False, p, verdict) for verdict, p in PATTERNS if p and fits(p, host + path + rest)]
     if not fitting:
         return host, path, None, "allow", None
-    is_site, name, verdict = max(fitting, key=lambda rule: (rule[0], len(rule[1]), rule[2], rule[1]))
+    is_site, _, verdict, name = max((site, len(name), said, name) for site, name, said in fitting)
     return host, path, name if is_site else None, verdict, None if is_site else name
 
 
@@ -59,7 +61,7 @@ def test_verdicts_equal_a_trial_of_every_rule(awkward_spark):
         ["", "www.", "ADS.", "roads.", "ads-x.", "user@", "É."],
         ["example.org", "Example.ORG", "myexample.org", "org", "x.com", "a+b.net", "example.net"],
         ["", "", "", ":80", "."],
-        ["", "/", "/es/", "/ES/", "/es", "/en/12", "/en/2", "/de/a", "/fr/", "/ok", "/okay", "/É(1)"],
+        ["", *"/ /es/ /ES/ /es /en/12 /en/2 /de/a /fr/ /ok /okay /É(1)".split()],
         ["", "", "?to=http://x.com/de/", "#/es/", "/Tracker/1.GIF", "/a.exe", "/a.exe\n", "/urban"],
     ]
     urls = ["".join(map(rng.choice, parts)) for _ in range(1_500)]
@@ -73,9 +75,11 @@ def test_verdicts_equal_a_trial_of_every_rule(awkward_spark):
 
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
-    patterns = [("block", text) for text in ("||common.rare.usual/", "rare.usual.x*/common/", "part")]
+    texts = "||common.rare.usual/", "rare.usual.x*/common/", "part"
+    patterns = [("block", text) for text in texts]
     uses = [("common",)] * 9 + [("usual",)] * 5 + [("rare",)] + [("",)] * 9
-    index = index_rules(compiled(spark, [], patterns), small_frame(spark, {"token": "string"}, uses))
+    address_tokens = small_frame(spark, {"token": "string"}, uses)
+    index = index_rules(compiled(spark, [], patterns), address_tokens)
     tokens = {row.name: row.token for row in index.collect()}
     assert [tokens[text] for _, text in patterns] == ["rare", "usual", ""]
 

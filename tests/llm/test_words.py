@@ -59,7 +59,8 @@ def test_shingles_depend_on_order_and_stop_at_the_end_of_their_text():
 
 def test_slices_keep_every_row_whole():
     texts = [None, "a" * 25, "", "bb", "c" * 9, "d" * 9, None]
-    parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], size=10)]
+    batch = pa.record_batch({"text": texts})
+    parts = [part["text"].to_pylist() for part in slices([batch], size=10)]
     assert sum(parts, []) == texts and len(parts) > 2
     assert all(len(re.sub("a", "", "".join(filter(None, part)))) < 20 for part in parts)
 
