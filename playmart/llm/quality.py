@@ -42,6 +42,7 @@ MAX_REPEAT_PERCENT = 30
 PROSE_RULES = (
     Rule("too_few_words", lambda m: m["n_words"] < MIN_WORDS),
     Rule("repetitive", lambda m: 100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"]),
+    Rule("echoing", lambda m: 3 * m["n_echo_words"] > m["n_words"]),
     Rule("symbol_heavy", lambda m: 4 * m["n_symbols"] > m["n_words"]),
     Rule("mostly_capitals", lambda m: 2 * m["n_capitals"] > m["n_letters"]),
     Rule("few_letters", lambda m: 2 * m["n_letters"] < m["word_chars"]),

@@ -72,6 +72,13 @@ def _lines(of: TextMeasures) -> dict:
     return {"n_lines": n_lines, "n_dup_lines": n_lines - n_distinct}
 
 
+def _echo_words(of: TextMeasures) -> dict:
+    """The words that equal the word before them."""
+    owners = of.words.owners
+    firsts = owners[run_offsets(owners, of.words.hashes())[:-1]]
+    return {"n_echo_words": of.words.counts - np.bincount(firsts, minlength=len(of.texts))}
+
+
 def _repeat_words(of: TextMeasures) -> dict:
     """The words that lie in a window which their text has twice or more."""
     words = of.words
@@ -95,5 +102,6 @@ MEASURES: dict[str, Callable[[TextMeasures], dict]] = {
     "n_capitals": _capitals,
     "n_lines": _lines,
     "n_dup_lines": _lines,
+    "n_echo_words": _echo_words,
     "n_repeat_words": _repeat_words,
 }

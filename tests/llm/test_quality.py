@@ -24,6 +24,7 @@ GOOD = prose(random.Random(1), 100)
 JUNK = {
     "too_few_words": " ".join(GOOD[:19]),
     "repetitive": " ".join(GOOD + GOOD[:18]),
+    "echoing": " ".join(f"{word} {word}" for word in GOOD),
     "symbol_heavy": " | ".join(GOOD),
     "mostly_capitals": " ".join(GOOD).upper(),
     "few_letters": " ".join(f"{n}.{n}a" for n in range(100)),
