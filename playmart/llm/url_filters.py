@@ -18,28 +18,14 @@ from playmart.warehouse.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common marks of advertising, tracking, gambling, adult, account and download addresses.
+# Words in the names of advertising, tracking, gambling, adult and spam hosts.
+_UNWANTED_HOSTS = "ads adserver adult bets betting casino pills porn spam tracker xxx".split()
+# Marks of adverts, logins, carts, sessions and downloads in the rest of an address.
+_UNWANTED_PAGES = "/adclick^ /banners/ /wp-login. /cart/add^ ^sessionid= .exe| .torrent|".split()
+
 UNWANTED_PATTERNS = (
-    (BLOCK, "||ads."),
-    (BLOCK, "||ads-"),
-    (BLOCK, "||adserver."),
-    (BLOCK, "||tracker."),
-    (BLOCK, "||tracking."),
-    (BLOCK, "/adclick^"),
-    (BLOCK, "/banners/"),
-    (BLOCK, "||casino."),
-    (BLOCK, "||casino-"),
-    (BLOCK, "-casino."),
-    (BLOCK, "/online-casino^"),
-    (BLOCK, "||porn."),
-    (BLOCK, "||xxx."),
-    (BLOCK, "||xxx-"),
-    (BLOCK, ".xxx/"),
-    (BLOCK, "/wp-login.php^"),
-    (BLOCK, "/cart/add^"),
-    (BLOCK, "^sessionid="),
-    (BLOCK, ".exe|"),
-    (BLOCK, ".torrent|"),
+    *((BLOCK, form.format(w)) for w in _UNWANTED_HOSTS for form in ("||{}.", "||{}-", "-{}.*/")),
+    *((BLOCK, pattern) for pattern in _UNWANTED_PAGES),
 )
 
 _HOST_START = r"(?:[^/?#]*?\.)??"

@@ -58,7 +58,7 @@ def test_verdicts_equal_a_trial_of_every_rule(awkward_spark):
     rng = random.Random(1)
     parts = [
         ["http://", "HTTPS://", "://", "http://", ""],
-        ["", "www.", "ADS.", "roads.", "ads-x.", "user@", "É."],
+        ["", "www.", "ADS.", "roads.", "ads-x.", "my-bets.", "user@", "É."],
         ["example.org", "Example.ORG", "myexample.org", "org", "x.com", "a+b.net", "example.net"],
         ["", "", "", ":80", "."],
         ["", *"/ /es/ /ES/ /es /en/12 /en/2 /de/a /fr/ /ok /okay /É(1)".split()],
