@@ -12,6 +12,6 @@ DOCUMENTS = Table(
         "n_chars": "bigint",
     },
 )
-LABELS = Table("labels", {"doc_id": "bigint", "quality": "bigint", "toxic": "bigint"})
+LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
