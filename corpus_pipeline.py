@@ -27,7 +27,8 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that 80% of shared five-word shingles link."""
-    return keep_one_per_component(docs, jaccard_join(docs, Similarity(shingle_words=5, percent=80)))
+    groups = jaccard_join(docs, Similarity(shingle_words=5, percent=80), count_links=False)
+    return keep_one_per_component(docs, groups)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

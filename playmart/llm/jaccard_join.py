@@ -7,8 +7,9 @@
 4. Each cluster is joined through a prefix tree (``prefix_tree``). A large one is cut into blocks of
    bounded size, and each pair of blocks is a task's unit of work.
 
-No step emits pairs: the trees give link counts and a spanning forest. The time for one cluster
-still grows with the square of its number of blocks, which exact link counts can't avoid.
+No step emits pairs: the trees give link counts and a spanning forest. To count links, every block
+of a cluster must meet every other. Components alone need less: neighbouring blocks meet first,
+which unites most of a crowd of near copies, and only the sets left outside then meet all blocks.
 """
 
 import math
@@ -45,6 +46,8 @@ _BUCKET_ENTRIES = 2_000_000
 _SET_OVERHEAD = 100
 _DIGEST = ["digest_a", "digest_b"]
 _SHARED = 0
+_ALL_BLOCKS = "sequence(0L, blocks - 1) AS others"
+_NEIGHBOURS = "sequence(greatest(block - 1, 0), least(block + 1, blocks - 1)) AS others"
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,7 @@ def jaccard_join(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
@@ -71,10 +75,10 @@ def jaccard_join(
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the least id that links lead to, the document's own included. ``n_links``
-    counts the other documents that it links with, copies too. Words are runs of anything but ASCII
-    white space, with A-Z lower-cased; shingles are compared by 64-bit hashes. A text of fewer words
-    than a shingle is one shingle, and a null or blank text links with nothing. Texts are taken
-    whole.
+    counts the other documents that it links with, copies too; it is left out without
+    ``count_links``. Words are runs of anything but ASCII white space, with A-Z lower-cased, and
+    shingles are compared by 64-bit hashes. A text of fewer words than a shingle is one shingle, and
+    a null or blank text links with nothing. Texts are taken whole.
 
     Ids are integers. Rows without one are left out, rows that share one count once (with the text
     that has the most shingles), and other columns are ignored. ``block_shingles`` and
@@ -89,11 +93,22 @@ def jaccard_join(
         candidates = scratch.keep(_with_shingles(hopeful, texts, similarity))
         ties = _rarest_signature_ties(candidates, similarity.percent, scratch)
         clusters = least_reachable(ties, scratch, task_links).toDF("doc_id", "cluster")
-        tiles = _tiles(candidates, clusters, block_shingles, scratch)
-        found = scratch.keep(_join_tiles(tiles, similarity.percent))
-        forest = found.where("blocks > 1").selectExpr("doc_id AS a", "leader AS b")
-        merged = least_reachable(forest, scratch, task_links).toDF("doc_id", "leader")
-        return materialize(_per_document(sets, distinct, union_all([found, merged])))
+        placed = _in_blocks(candidates, clusters, block_shingles, scratch)
+
+        def join(placed: DataFrame) -> DataFrame:
+            return scratch.keep(_join_blocks(candidates.join(placed, "doc_id"), similarity.percent))
+
+        def merge(found: DataFrame) -> DataFrame:
+            forest = found.where("blocks > 1").selectExpr("doc_id AS a", "leader AS b")
+            return least_reachable(forest, scratch, task_links).toDF("doc_id", "leader")
+
+        found = join(placed.selectExpr("*", _ALL_BLOCKS if count_links else _NEIGHBOURS))
+        merged = merge(found)
+        if not count_links and (unsettled := _around_strays(placed, merged, scratch)) is not None:
+            found = found.union(join(unsettled))
+            merged = merge(found)
+        result = _per_document(sets, distinct, union_all([found, merged]))
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def keep_one_per_component(
@@ -237,22 +252,46 @@ def _rarest_signature_ties(candidates: DataFrame, percent: int, scratch: Scratch
     return rarest.selectExpr("doc_id AS a", "first_holder AS b")
 
 
-def _tiles(
+def _in_blocks(
     candidates: DataFrame, clusters: DataFrame, block_shingles: int, scratch: Scratch
 ) -> DataFrame:
-    """Each clustered set, once for every pair of blocks (``low``, ``high``) that holds its own."""
+    """Each clustered set's ``block``, and the number of ``blocks`` of its cluster."""
     members = candidates.join(clusters, "doc_id")
     blocks = f"least(count(*), sum(n_shingles + {_SET_OVERHEAD}) div {block_shingles} + 1)"
     crowded = scratch.keep(summarize(members, ["cluster"], blocks=blocks).where("blocks > 2"))
     sized = spread_join(clusters, crowded, ["cluster"], "left", spread_by=["doc_id"]).fillna(1)
-    dealt = candidates.join(sized, "doc_id").selectExpr(
-        "*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other"
+    return sized.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block")
+
+
+def _around_strays(placed: DataFrame, merged: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """New blocks for the crowded clusters that have sets outside their main component, if any do.
+
+    The strays' blocks meet all others, but those of the main component don't meet each other.
+    """
+    crowd = placed.where("blocks > 1").join(merged, "doc_id", "left")
+    crowd = crowd.withColumn("leader", F.coalesce("leader", "doc_id"))
+    mains = summarize(
+        summarize(crowd, ["cluster", "blocks", "leader"], size="count(*)"),
+        ["cluster"],
+        main="max(struct(size, leader)).leader",
+        stray_blocks="ceil(max(blocks) * ((sum(size) - max(size)) / sum(size)))",
+    )
+    if (mains := scratch.keep(mains.where("stray_blocks > 0"))).isEmpty():
+        return None
+    return spread_join(crowd, mains, ["cluster"], spread_by=["doc_id"]).selectExpr(
+        "doc_id",
+        "cluster",
+        "blocks",
+        "if(leader = main, stray_blocks + block, pmod(xxhash64(doc_id), stray_blocks)) AS block",
+        "sequence(0L, stray_blocks - 1 + if(leader = main, 0, blocks)) AS others",
     )
-    return dealt.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
 
 
-def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
-    """Per tile and linked set: its ``links`` there, and the least id that they lead to."""
+def _join_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Join each set's ``block`` with its ``others``. A pair of blocks is a *tile*.
+
+    Gives per tile and linked set its ``links`` there, and the least id that they lead to.
+    """
 
     def join(tile):
         tile = tile.sort_by("block")
@@ -270,9 +309,12 @@ def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
         found = {"doc_id": ids, "leader": leaders, "links": links, "blocks": tile["blocks"]}
         return pa.table(found).filter(links > 0)
 
+    tiles = sets.selectExpr("* EXCEPT (n_shingles, others)", "explode(others) AS other").selectExpr(
+        "* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high"
+    )
     # A tile's work far exceeds its bytes, by which Spark would merge partitions.
     keys = ["cluster", "low", "high"]
-    dealt = tiles.drop("other", "n_shingles").repartition(parallelism(tiles.sparkSession), *keys)
+    dealt = tiles.repartition(parallelism(sets.sparkSession), *keys)
     ddl = "doc_id bigint, leader bigint, links bigint, blocks bigint"
     return dealt.groupBy(*keys).applyInArrow(join, ddl)
 

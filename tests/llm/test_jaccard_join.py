@@ -91,9 +91,10 @@ def test_a_subtree_that_no_probe_can_match_is_skipped(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("similarity", "block_shingles"), [(Similarity(3, 90), 10**6), (Similarity(), 900)]
+    ("similarity", "block_shingles", "count_links"),
+    [(Similarity(3, 90), 10**6, True), (Similarity(), 900, True), (Similarity(), 300, False)],
 )
-def test_the_join_equals_a_comparison_of_all_pairs(awkward_spark, similarity, block_shingles):
+def test_the_join_equals_all_pairs(awkward_spark, similarity, block_shingles, count_links):
     rng = random.Random(1)
     long = prose(rng, 30_000)
     texts = families(rng) + [" ".join(long), " ".join(edited(rng, long, 200)).upper()]
@@ -109,8 +110,8 @@ def test_the_join_equals_a_comparison_of_all_pairs(awkward_spark, similarity, bl
     ]
 
     docs = documents(awkward_spark, [*enumerate(texts), (1, texts[1]), (2, ""), (None, texts[3])])
-    result = jaccard_join(docs, similarity, block_shingles=block_shingles)
-    assert bag(result) == bag(expected)
+    result = jaccard_join(docs, similarity, count_links=count_links, block_shingles=block_shingles)
+    assert bag(result) == bag(row if count_links else row[:-1] for row in expected)
     kept = keep_one_per_component(docs, result)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(least))
