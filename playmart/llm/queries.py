@@ -1,6 +1,7 @@
 """The corpus operators with production settings, as functions of ``(spark, data_dir)``."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,34 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(docs, Similarity(shingle_words=3, percent=90))
 
 
+_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents),
+split AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 2], ' ')
+                                    FOR n IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id),
+links AS (
+    SELECT a, b FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+        FROM shingles x JOIN shingles y USING (shingle) WHERE a != b GROUP BY a, b)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 90 * (x.size + y.size - shared)),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id,
+       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size"""
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of secrets of each kind, and ``spans`` as ``kind:start:end``.
 
