@@ -27,11 +27,12 @@ _FURNITURE_ROLES = frozenset(
     search""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    commentlist comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply respond share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    consent cookie cookies copyright foot footer gdpr login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -41,11 +42,12 @@ _PARTS_OF_A_TEXT = frozenset("blockquote dl figure ol tbody td tfoot thead tr ul
 _LANDMARKS = frozenset(["article", "h1", "main"])
 
 # What an element's own markup says about it.
-_PLAIN, _CONTENT, _HEADER, _SUSPECT, _FURNITURE = range(5)
+_PLAIN, _CONTENT, _HEADER, _MIXED, _SUSPECT, _FURNITURE = range(6)
 
 FULL_PARAGRAPH = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 1.5
+HEADLINE_BONUS = 3
 OUTSIDE_ARTICLE_SHARE = 0.1
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 2 / 3
@@ -98,16 +100,18 @@ def _mark(element: Element) -> int:
         if element.tag not in HEADINGS:
             names = " ".join(said[name] for name in ("class", "id", "role", "itemprop"))
             words.update(word.lower() for word in _NAME_WORD.findall(names))
-    if words & _FURNITURE_WORDS or element.tag == "form":
+    if words & _COMMENT_WORDS or element.tag == "form":
         return _SUSPECT
+    if words & _FURNITURE_WORDS:
+        return _MIXED if words & _CONTENT_WORDS else _SUSPECT
     return _HEADER if "header" in words else _CONTENT if words & _CONTENT_WORDS else _PLAIN
 
 
 def _furniture(page: Page, marks: list[int]) -> list[bool]:
     """Which elements are set aside.
 
-    A suspect name doesn't condemn a wrapper around the headline or main part and half of the text.
-    Of a header within an article, the headings stay.
+    A suspect name doesn't condemn a wrapper around half of the text, if it holds the headline or
+    the main part or is named as content too. Of a header within an article, the headings stay.
     """
     elements = page.elements
     chars, titled = [0] * len(elements), [element.tag in ("h1", "main") for element in elements]
@@ -121,8 +125,9 @@ def _furniture(page: Page, marks: list[int]) -> list[bool]:
         in_article[n] = in_article[element.parent] or element.tag == "article"
         if above == _FURNITURE or marks[n] == _FURNITURE:
             state[n] = _FURNITURE
-        elif marks[n] in (_HEADER, _SUSPECT):
-            is_wrapper = titled[n] and 2 * chars[n] > chars[0] and element.tag != "header"
+        elif marks[n] in (_HEADER, _MIXED, _SUSPECT):
+            is_central = titled[n] or marks[n] == _MIXED
+            is_wrapper = is_central and 2 * chars[n] > chars[0] and element.tag != "header"
             is_headline = marks[n] == _HEADER and in_article[n]
             state[n] = above if is_wrapper else _HEADER if is_headline else _FURNITURE
         elif element.tag not in HEADINGS:
@@ -166,6 +171,8 @@ class _ScoredTree:
         self._chars = _summed_up(elements, chars)
         self._link_chars = _summed_up(elements, link_chars)
 
+        headed = {elements[n].parent for n, count in enumerate(titles) if count} - {0}
+
         # The nearest article at or above each element, or zero.
         self._articles, titles = [0] * len(elements), _summed_up(elements, titles)
         for n, element in enumerate(elements):
@@ -185,6 +192,7 @@ class _ScoredTree:
                 container = elements[container].parent
             for share in ANCESTOR_SHARES:
                 bonus = CONTENT_BONUS if marks[container] == _CONTENT else 1
+                bonus *= HEADLINE_BONUS if container in headed and share == 1 else 1
                 self._scores[container] += earned * share * bonus * self._unlinked(container)
                 if not container:
                     break
@@ -217,8 +225,7 @@ class _ScoredTree:
     def _continues(self, sibling: int, best: int, best_classes: str | None) -> bool:
         """Whether a sibling of the best container is more of the same text."""
         tag, best_tag = self._elements[sibling].tag, self._elements[best].tag
-        worth = self._points[sibling] * self._unlinked(sibling)
-        is_strong = worth >= SIBLING_SHARE * self._points[best] * self._unlinked(best)
+        is_strong = self._scores[sibling] >= SIBLING_SHARE * self._scores[best]
         if best_tag in _LANDMARKS:
             return tag == "h1" or (tag == best_tag and is_strong)
         if tag in _PARAGRAPHS or tag in _PARTS_OF_A_TEXT - {"td"}:

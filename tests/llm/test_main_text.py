@@ -56,6 +56,8 @@ def test_the_article_is_found_in_any_layout(layout):
         f"<article><header><h1>Title</h1><p>By me</p></header>{BODY}</article><div>{OTHER}</div>",
         f"<form><div class='page has-sidebar'><main><h1>Title</h1>{BODY}</main></div></form>",
         f"<div><h1>Title</h1><div class=story>{BODY}</div></div>",
+        f"<h1>Title</h1><div class='post-content with-ads'>{BODY}</div><p class=ad-content>Buy",
+        f"<div class=a><h1>Title</h1>{BODY}</div><div class=b>{f'<div>{P[0]}</div>' * 3}</div>",
     ],
 )
 def test_the_headline_belongs_to_the_article(page):
