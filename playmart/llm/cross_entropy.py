@@ -22,9 +22,7 @@ from playmart.llm import varints
 from playmart.llm.arrays import list_sums, offsets_of, owners_of, run_offsets, scramble
 from playmart.llm.batches import (
     arrow_schema,
-    as_binaries,
     as_lists,
-    describe_texts,
     entries,
     ids_and_texts,
     named,
@@ -34,10 +32,12 @@ from playmart.llm.batches import (
 )
 from playmart.llm.steps import working_space
 from playmart.llm.vocabulary import Vocabulary
+from playmart.operators.frames import summarize
 from playmart.warehouse.scratch import materialize
 
 BLOCK_TOKENS = 1_000_000
 
+_BYTES_PER_TOKEN = 5
 _REQUESTS = "bucket int, block bigint, ngrams binary, in_target binary, in_all binary"
 _REPLIES = "bucket int, block bigint, in_target binary, in_all binary"
 
@@ -77,9 +77,11 @@ def cross_entropy_difference(
 
     with working_space(docs.sparkSession) as scratch:
         texts = ids_and_texts(docs, id_column, text_column)
-        target = target_ids.select(named(id_column).alias("doc_id")).distinct()
-        blocks = scratch.keep(_in_blocks(texts, target, vocabulary, block_tokens))
-        totals = blocks.selectExpr("sum(target_tokens)", "sum(all_tokens)").fillna(0).first()
+        target = target_ids.select(named(id_column).alias("doc_id"))
+        blocks = scratch.keep(_in_blocks(texts, vocabulary, block_tokens))
+        marks = scratch.keep(_target_marks(blocks, target))
+        totals = marks.selectExpr("sum(target_tokens)", "sum(all_tokens)").fillna(0).first()
+        blocks = blocks.join(marks.select("block", "in_target"), "block")
         buckets = totals[1] * model.order // (4 * block_tokens) + 1
         scores_ddl = (
             f"doc_id {dict(texts.dtypes)['doc_id']}, in_target boolean, n_tokens bigint,"
@@ -100,44 +102,41 @@ def cross_entropy_difference(
             block = _Block(stored, id_type, base, model, buckets)
             return pa.table(record_batch(scores, block.losses(answered, *totals)))
 
-        answered = blocks.mapInArrow(ask, _REQUESTS).groupBy("bucket").applyInArrow(answer, _REPLIES)
+        asked = blocks.mapInArrow(ask, _REQUESTS)
+        answered = asked.groupBy("bucket").applyInArrow(answer, _REPLIES)
         both = blocks.groupBy("block").cogroup(answered.groupBy("block"))
         losses = both.applyInArrow(score, scores_ddl)
         return materialize(losses.selectExpr("*", "target_loss - background_loss AS score"))
 
 
-def _in_blocks(
-    texts: DataFrame, target: DataFrame, vocabulary: Vocabulary, block_tokens: int
-) -> DataFrame:
-    """One row per block of documents. Texts become ids before they are joined to the target."""
+def _in_blocks(texts: DataFrame, vocabulary: Vocabulary, block_tokens: int) -> DataFrame:
+    """One row per ``block`` of documents, with their token ids. Nothing is shuffled."""
     shared = share(texts.sparkSession, vocabulary)
-    ddl = (
-        f"doc_ids array<{dict(texts.dtypes)['doc_id']}>, in_target array<boolean>,"
-        " sizes array<bigint>, ids binary, target_tokens bigint, all_tokens bigint"
+    ddl = f"doc_ids array<{dict(texts.dtypes)['doc_id']}>, sizes array<bigint>, ids binary"
+    schema = arrow_schema(ddl)
+
+    def encode(batches):
+        for batch in slices(batches, size=block_tokens * _BYTES_PER_TOKEN):
+            parts = (shared.value.encode(part["text"]) for part in slices([batch]))
+            (ids, sizes), whole = map(np.concatenate, zip(*parts)), [0, len(batch)]
+            lists = {"doc_ids": as_lists(batch["doc_id"], whole), "sizes": as_lists(sizes, whole)}
+            yield record_batch(schema, {**lists, "ids": [ids.tobytes()]})
+
+    return texts.mapInArrow(encode, ddl).withColumn("block", F.monotonically_increasing_id())
+
+
+def _target_marks(blocks: DataFrame, target: DataFrame) -> DataFrame:
+    """Per block, which of its documents are ``in_target``. No token takes part in this join."""
+    places = blocks.selectExpr("block", "posexplode(arrays_zip(doc_ids, sizes)) AS (place, doc)")
+    docs = places.selectExpr("block", "place", "doc.doc_ids AS doc_id", "doc.sizes AS size")
+    marked = docs.join(target.distinct().selectExpr("doc_id", "true AS chosen"), "doc_id", "left")
+    return summarize(
+        marked.fillna({"chosen": False}),
+        ["block"],
+        in_target="sort_array(collect_list(struct(place, chosen))).chosen",
+        target_tokens="sum(if(chosen, size, 0))",
+        all_tokens="sum(size)",
     )
-    schema, block_bytes = arrow_schema(ddl), block_tokens * vocabulary.id_type.itemsize
-
-    def encode(texts):
-        ids, sizes = shared.value.encode(texts)
-        return {"size": sizes, "ids": as_binaries(ids, offsets_of(sizes))}
-
-    def gather(batches):
-        for batch in slices(batches, "ids", block_bytes):
-            whole, sizes = [0, len(batch)], batch["size"]
-            columns = {
-                "doc_ids": as_lists(batch["doc_id"], whole),
-                "in_target": as_lists(batch["in_target"], whole),
-                "sizes": as_lists(sizes, whole),
-                "ids": [b"".join(batch["ids"].to_pylist())],
-                "target_tokens": [sizes.filter(batch["in_target"]).to_numpy().sum()],
-                "all_tokens": [sizes.to_numpy().sum()],
-            }
-            yield record_batch(schema, columns)
-
-    encoded = describe_texts(texts, lambda: encode, "size bigint, ids binary")
-    marked = encoded.join(target.withColumn("in_target", F.lit(True)), "doc_id", "left")
-    blocks = marked.fillna({"in_target": False}).mapInArrow(gather, ddl)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def _corpus_totals(requests: pa.Table) -> dict:
