@@ -50,9 +50,9 @@ def train_trigram_model(
 ) -> TrigramModel:
     """Fit the model to the whole texts of about ``documents_per_language`` rows of each label.
 
-    Rows are chosen by a hash of their text. Those without a label or without letters teach
-    nothing; if there are no others, the model knows only ``UNDETERMINED``. More labels than
-    ``MAX_LANGUAGES`` are refused with a ``ValueError``.
+    Rows are chosen by a hash of their text, and copies count once. Rows without a label or without
+    letters teach nothing; if there are no others, the model knows only ``UNDETERMINED``. More
+    labels than ``MAX_LANGUAGES`` are refused with a ``ValueError``.
     """
     rows = labelled.select(
         named(language_column).cast("string").alias("language"),
@@ -65,7 +65,7 @@ def train_trigram_model(
         F.lit([language for language, _ in sizes]).cast("array<string>"),
         F.lit([-(-size // documents_per_language) for _, size in sizes]).cast("array<bigint>"),
     )
-    sample = rows.where(F.pmod(F.xxhash64("text"), strides[F.col("language")]) == 0)
+    sample = rows.where(F.pmod(F.xxhash64("text"), strides[F.col("language")]) == 0).distinct()
 
     ddl = "language string, feature int, uses bigint"
     schema = arrow_schema(ddl)
