@@ -45,7 +45,7 @@ def similar_owners(
         "greatest(one_a.owner, one_b.owner) AS owner_b",
         "one_a.size + one_b.size AS sizes",
     )
-    return _verify(scratch.keep(proposals.distinct()), holdings, threshold)
+    return _verify_once_per_set(proposals.distinct(), holdings, threshold, scratch)
 
 
 def _band_buckets(holdings: DataFrame, threshold: float) -> DataFrame:
@@ -106,6 +106,28 @@ def _rarer_items(holdings: DataFrame, threshold: float) -> DataFrame:
     return rare.selectExpr("owner", "item", leads)
 
 
+def _verify_once_per_set(
+    proposals: DataFrame, holdings: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Owners with the same items are verified through one of them, so a ring costs one pair."""
+    proposals, digest = scratch.keep(proposals), ["digest_1", "digest_2"]
+    hashes = {name: f"bit_xor(xxhash64('{name}', item))" for name in digest}
+    sets = summarize(holdings, ["owner"], **hashes)
+    firsts = summarize(sets, digest, first="min(owner)")
+    stand_ins = spread_join(sets, firsts, digest, spread_by=["owner"])
+    folded = proposals
+    for side, other in ("ab", "ba"):
+        first = stand_ins.selectExpr(f"owner AS owner_{side}", f"first AS first_{side}")
+        lanes = {"spread_by": [f"owner_{other}"], "probe": proposals}
+        folded = spread_join(folded, first, [f"owner_{side}"], **lanes)
+    folded, pair = scratch.keep(folded), ["first_a", "first_b"]
+    distinct = folded.select(*pair, "sizes").distinct().toDF(*proposals.columns)
+    verified = _verify(scratch.keep(distinct), holdings, threshold)
+    alike = verified.toDF(*pair, "shared", "similarity")
+    unfolded = spread_join(folded, alike, pair, spread_by=["owner_a", "owner_b"])
+    return unfolded.select(verified.columns)
+
+
 def _verify(proposals: DataFrame, holdings: DataFrame, threshold: float) -> DataFrame:
     of_a, of_b = (holdings.selectExpr(f"owner AS owner_{n}", "item") for n in "ab")
     partners = proposals.select("owner_b").distinct()
