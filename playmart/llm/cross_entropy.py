@@ -5,9 +5,8 @@ matched: one vocabulary, one order and one smoothing, with the background's coun
 target's size. A document's score is its mean loss per token under the first less that under the
 second, so the lower it is, the more the document resembles the target.
 
-The counts are exact and are never gathered in one place. Each block of documents sends its
-distinct n-grams, with their counts, to the buckets that own them, and gets the corpus totals back.
-However common an n-gram is, a block sends it once.
+The counts are exact and are never gathered in one place. Each block of documents counts its own
+n-grams, and gets their corpus totals back through a ``CountExchange``.
 """
 
 from dataclasses import dataclass
@@ -18,8 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm import varints
-from playmart.llm.arrays import list_sums, offsets_of, owners_of, run_offsets, scramble
+from playmart.llm.arrays import list_sums, offsets_of, owners_of, run_offsets
 from playmart.llm.batches import (
     arrow_schema,
     as_lists,
@@ -30,6 +28,7 @@ from playmart.llm.batches import (
     share,
     slices,
 )
+from playmart.llm.count_exchange import FAN_OUT, CountExchange
 from playmart.llm.steps import working_space
 from playmart.llm.vocabulary import Vocabulary
 from playmart.operators.frames import summarize
@@ -38,8 +37,6 @@ from playmart.warehouse.scratch import materialize
 BLOCK_TOKENS = 1_000_000
 
 _BYTES_PER_TOKEN = 5
-_REQUESTS = "bucket int, block bigint, ngrams binary, in_target binary, in_all binary"
-_REPLIES = "bucket int, block bigint, in_target binary, in_all binary"
 
 
 @dataclass(frozen=True)
@@ -60,6 +57,7 @@ def cross_entropy_difference(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_tokens: int = BLOCK_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``in_target``, ``n_tokens``, ``target_loss``, ``background_loss``
     and their difference ``score``, in bits per token.
@@ -68,8 +66,8 @@ def cross_entropy_difference(
     own counts, so that belonging to the target is no advantage. Texts are scored whole, with their
     end as one more token. A null or blank text has no tokens and null losses. If the target is
     empty, its model gives all tokens equal chances. A null id is outside the target, a repeated row
-    is counted and scored each time, and other columns are ignored. ``block_tokens`` bounds the
-    memory of a task and has no effect on the result.
+    is counted and scored each time, and other columns are ignored. ``block_tokens`` and ``fan_out``
+    bound the memory of a task and have no effect on the result.
     """
     base, id_type = vocabulary.id_limit, vocabulary.id_type
     if model.order < 1 or base**model.order >= 2**63:
@@ -80,31 +78,29 @@ def cross_entropy_difference(
         target = target_ids.select(named(id_column).alias("doc_id"))
         blocks = scratch.keep(_in_blocks(texts, vocabulary, block_tokens))
         marks = scratch.keep(_target_marks(blocks, target))
-        totals = marks.selectExpr("sum(target_tokens)", "sum(all_tokens)").fillna(0).first()
-        blocks = blocks.join(marks.select("block", "in_target"), "block")
-        buckets = totals[1] * model.order // (4 * block_tokens) + 1
+        sums = marks.selectExpr("count(*)", "sum(target_tokens)", "sum(all_tokens)")
+        n_blocks, *sizes = sums.fillna(0).first()
+        exchange = CountExchange(["in_target", "in_all"], n_blocks, fan_out)
         scores_ddl = (
             f"doc_id {dict(texts.dtypes)['doc_id']}, in_target boolean, n_tokens bigint,"
             " target_loss double, background_loss double"
         )
-        requests, replies, scores = map(arrow_schema, (_REQUESTS, _REPLIES, scores_ddl))
+        scores = arrow_schema(scores_ddl)
 
         def ask(batches):
             for batch in batches:
-                for row in range(len(batch)):
-                    block = _Block(batch.slice(row, 1), id_type, base, model, buckets)
-                    yield record_batch(requests, block.requests())
-
-        def answer(asked):
-            return pa.table(record_batch(replies, _corpus_totals(asked)))
+                for row, number in enumerate(batch["block"].to_pylist()):
+                    block = _Block(batch.slice(row, 1), id_type, base, model)
+                    yield from exchange.requests(number, block.ngrams, block.counts()).to_batches()
 
-        def score(stored, answered):
-            block = _Block(stored, id_type, base, model, buckets)
-            return pa.table(record_batch(scores, block.losses(answered, *totals)))
+        def score(stored, replies):
+            block = _Block(stored, id_type, base, model)
+            losses = block.losses(exchange.totals(block.ngrams, replies), *sizes)
+            return pa.table(record_batch(scores, losses))
 
-        asked = blocks.mapInArrow(ask, _REQUESTS)
-        answered = asked.groupBy("bucket").applyInArrow(answer, _REPLIES)
-        both = blocks.groupBy("block").cogroup(answered.groupBy("block"))
+        blocks = blocks.join(marks.select("block", "in_target"), "block")
+        replies = exchange.replies(blocks.mapInArrow(ask, exchange.request_ddl))
+        both = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
         losses = both.applyInArrow(score, scores_ddl)
         return materialize(losses.selectExpr("*", "target_loss - background_loss AS score"))
 
@@ -139,21 +135,10 @@ def _target_marks(blocks: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def _corpus_totals(requests: pa.Table) -> dict:
-    """For each request to a bucket, the totals of its n-grams in the order in which it asked."""
-    ngrams, offsets = varints.decode_ascending(requests["ngrams"])
-    _, distinct = np.unique(ngrams, return_inverse=True)
-    replies = {name: requests[name].to_numpy() for name in ("bucket", "block")}
-    for name in ("in_target", "in_all"):
-        totals = np.bincount(distinct, varints.decode(requests[name])[0]).astype(np.int64)
-        replies[name] = varints.encode(totals[distinct], offsets)
-    return replies
-
-
 class _Block:
     """The n-grams of a stored block. An n-gram is a number whose digits are its token ids."""
 
-    def __init__(self, stored, id_type: np.dtype, base: int, model: NgramModel, buckets: int):
+    def __init__(self, stored, id_type: np.dtype, base: int, model: NgramModel):
         self._stored, self._base, self._model = stored, base, model
         self._sizes, self._in_target = entries(stored["sizes"]), entries(stored["in_target"])
         self._owners = owners_of(self._sizes)
@@ -173,34 +158,24 @@ class _Block:
             runs = run_offsets(ngrams[ends])
             self._orders.append((ends, runs))
             distinct.append(ngrams[ends[runs[:-1]]])
-        self._ngrams = np.concatenate(distinct, dtype=np.int64)
-        self._buckets = (scramble(self._ngrams) % buckets).astype(np.min_scalar_type(buckets))
-        self._by_bucket = np.argsort(self._buckets, kind="stable")
+        self.ngrams = np.concatenate(distinct, dtype=np.int64)
 
-    def requests(self) -> dict:
-        """One row per bucket, with the n-grams that it owns and their counts in this block."""
+    def counts(self) -> list[np.ndarray]:
+        """How often the block has each of its ``ngrams``: in the target, and in all."""
         targeted = self._in_target[self._owners]
-        in_target = np.concatenate([list_sums(targeted[ends], runs) for ends, runs in self._orders])
-        in_all = np.concatenate([np.diff(runs) for _, runs in self._orders])
-        buckets = self._buckets[self._by_bucket]
-        offsets = run_offsets(buckets)
-        return {
-            "bucket": buckets[offsets[:-1]],
-            "block": np.full(len(offsets) - 1, self._stored["block"][0].as_py()),
-            "ngrams": varints.encode_ascending(self._ngrams[self._by_bucket], offsets),
-            "in_target": varints.encode(in_target[self._by_bucket], offsets),
-            "in_all": varints.encode(in_all[self._by_bucket], offsets),
-        }
+        in_target = [list_sums(targeted[ends], runs) for ends, runs in self._orders]
+        in_all = [np.diff(runs) for _, runs in self._orders]
+        return [np.concatenate(in_target), np.concatenate(in_all)]
 
-    def losses(self, replies: pa.Table, target_tokens: int, all_tokens: int) -> dict:
-        """Each document's mean loss under both models, given the buckets' replies."""
-        replies = replies.sort_by("bucket")
+    def losses(self, corpus_counts: list[np.ndarray], target_tokens: int, all_tokens: int) -> dict:
+        """Each document's mean loss under both models, given the corpus's ``counts``."""
+        in_target, in_all = corpus_counts
         own_counts = []
         for ends, runs in self._orders:
             lengths = np.diff(run_offsets(owners_of(np.diff(runs)), self._owners[ends]))
             own_counts.append(np.repeat(lengths, lengths))
 
-        def mean_loss(totals: pa.ChunkedArray, counted: np.ndarray, size: int) -> pa.Array:
+        def mean_loss(totals: np.ndarray, counted: np.ndarray, size: int) -> pa.Array:
             scale = target_tokens / size if target_tokens else 1.0
             bits = -np.log2(self._probabilities(totals, own_counts, counted, size, scale))
             sums = list_sums(bits, offsets_of(self._sizes), np.float64)
@@ -211,16 +186,14 @@ class _Block:
             "doc_id": pc.list_flatten(self._stored["doc_ids"]).to_pylist(),
             "in_target": self._in_target,
             "n_tokens": self._sizes,
-            "target_loss": mean_loss(replies["in_target"], targeted, target_tokens),
-            "background_loss": mean_loss(replies["in_all"], np.ones_like(targeted), all_tokens),
+            "target_loss": mean_loss(in_target, targeted, target_tokens),
+            "background_loss": mean_loss(in_all, np.ones_like(targeted), all_tokens),
         }
 
     def _probabilities(
-        self, replies: pa.ChunkedArray, own: list, counted: np.ndarray, size: int, scale: float
+        self, totals: np.ndarray, own: list, counted: np.ndarray, size: int, scale: float
     ) -> np.ndarray:
         """Each token's probability in a model of ``size`` tokens that has ``counted`` these."""
-        totals = np.empty(len(self._ngrams), np.int64)
-        totals[self._by_bucket] = varints.decode(replies)[0]
         probabilities, strength = np.full(len(counted), 1 / (self._base - 1)), self._base - 1
         contexts = size - self._sizes[self._owners] * counted
         for (ends, runs), own_counts in zip(self._orders, own):

@@ -40,7 +40,7 @@ def mean_loss(tokens, others, model: NgramModel, n_ids: int, scale: float) -> fl
     return sum(bits) / len(bits) if bits else None
 
 
-@pytest.mark.parametrize(("order", "block_tokens"), [(1, 10**6), (2, 10**6), (3, 100)])
+@pytest.mark.parametrize(("order", "block_tokens"), [(1, 10**6), (2, 10**6), (3, 20)])
 def test_losses_equal_those_of_models_without_the_document(awkward_spark, order, block_tokens):
     rng, model = random.Random(order), NgramModel(order, strength=3.0)
     rows = with_odd_rows(", ".join(prose(rng, rng.randrange(25), longest=1)) for _ in range(30))
@@ -65,6 +65,7 @@ def test_losses_equal_those_of_models_without_the_document(awkward_spark, order,
         Vocabulary(pa.array(sorted(known))),
         model,
         block_tokens=block_tokens,
+        fan_out=3,
     )
     assert bag(scores.drop("score")) == bag(expected)
 
