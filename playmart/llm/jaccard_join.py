@@ -216,7 +216,9 @@ def _with_shingles(wanted: DataFrame, texts: DataFrame, similarity: Similarity)
         sets = ShingleSets.of(texts, similarity.shingle_words)
         return {"n_shingles": sets.sizes, "shingles": sets.to_binaries()}
 
-    fetched = texts.join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+    # Spark makes a Bloom filter only from a side that has a predicate, so it is given a true one.
+    key = ["doc_id", "version"]
+    fetched = texts.join(wanted.where("copies > 0"), key).dropDuplicates(key)
     ddl = "n_shingles bigint, shingles binary"
     return describe_texts(fetched.select("doc_id", "copies", "text"), lambda: shingle, ddl)
 

@@ -8,15 +8,19 @@ from pyspark.sql import SparkSession
 from playmart.session import default_settings
 from playmart.warehouse.scratch import Scratch
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_DEFAULTS = {
+    # Nothing reads a step's shuffle files once its result is stored. If they go then, and not at
+    # some later garbage collection, the disks need hold only the largest step.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Where few documents are wanted, a Bloom filter of bounded size keeps the others' texts out of
+    # the join's shuffle. Rows of text are wide enough for that to pay at any size of corpus.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64MB",
+}
 
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Scratch]:
-    """A scratch folder for the length of a job.
-
-    Nothing reads a step's shuffle files once its result is stored. Spark is asked to drop them
-    then, and not at some later garbage collection, so the disks need hold only the largest step.
-    """
-    with default_settings(spark, _RELEASE_SHUFFLES), Scratch(spark) as scratch:
+    """A scratch folder, and settings that the session may overrule, for the length of a job."""
+    with default_settings(spark, _STEP_DEFAULTS), Scratch(spark) as scratch:
         yield scratch

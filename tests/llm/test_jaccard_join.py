@@ -9,12 +9,18 @@ import pytest
 
 from playmart.llm import prefix_tree
 from playmart.llm.groups import least_reachable
-from playmart.llm.jaccard_join import Similarity, jaccard_join, keep_one_per_component
+from playmart.llm.jaccard_join import (
+    Similarity,
+    _with_shingles,
+    jaccard_join,
+    keep_one_per_component,
+)
 from playmart.llm.prefix_tree import build_trie, similar_sets
 from playmart.llm.shingle_sets import ShingleSets
+from playmart.llm.steps import working_space
 from playmart.operators.frames import small_frame
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def shingles_of(text: str | None, width: int) -> set:
@@ -117,6 +123,13 @@ def test_the_join_equals_all_pairs(awkward_spark, similarity, block_shingles, co
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(least))
 
 
+def test_texts_without_a_possible_partner_are_not_shuffled(awkward_spark):
+    with working_space(awkward_spark) as scratch:
+        rows = awkward_spark.range(99).selectExpr("id doc_id", "0L version", "1 copies", "'a' text")
+        texts, wanted = scratch.keep(rows.drop("copies")), scratch.keep(rows.drop("text").limit(3))
+        assert "might_contain" in final_plan(_with_shingles(wanted, texts, Similarity()))
+
+
 @pytest.mark.parametrize("task_links", [3, 1_000])
 def test_nodes_get_the_least_of_their_component_by_either_way(scratch, task_links):
     links = [(5, 9), (9, 2), (2, 7), (7, -1), (4, 4), (6, 8), (8, 6)]
