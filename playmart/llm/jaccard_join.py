@@ -2,7 +2,7 @@
 
 1. Documents with the same set are folded into one representative.
 2. A set that alone holds more signatures than it may differ in has no partner (``shingle_sets``).
-   That removes most of a corpus for a few bytes of shuffle per signature.
+   That removes most of a corpus for a few bytes of shuffle per signature (``sole_holders``).
 3. The rest are tied into clusters by their rarest signatures. Every link lies within a cluster.
 4. Each cluster is joined through a prefix tree (``prefix_tree``). A large one is cut into blocks of
    bounded size, and each pair of blocks is a task's unit of work.
@@ -12,7 +12,6 @@ of a cluster must meet every other. Components alone need less: neighbouring blo
 which unites most of a crowd of near copies, and only the sets left outside then meet all blocks.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,20 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import list_sums, offsets_of, run_offsets
+from playmart.llm.arrays import offsets_of
 from playmart.llm.batches import (
     arrow_schema,
     as_lists,
     describe_texts,
-    entries,
     ids_and_texts,
-    packets,
     record_batch,
     slices,
 )
 from playmart.llm.groups import TASK_LINKS, least_reachable
 from playmart.llm.prefix_tree import similar_sets
 from playmart.llm.shingle_sets import ShingleSets, Views
+from playmart.llm.sole_holders import count_own_signatures
 from playmart.llm.steps import working_space
 from playmart.operators.frames import summarize, union_all
 from playmart.operators.skew import spread_join
@@ -42,10 +40,9 @@ from playmart.warehouse.scratch import Scratch, materialize
 
 BLOCK_SHINGLES = 1_000_000
 
-_BUCKET_ENTRIES = 2_000_000
+_SIGNATURES_PER_TOLERANCE = 3
 _SET_OVERHEAD = 100
 _DIGEST = ["digest_a", "digest_b"]
-_SHARED = 0
 _ALL_BLOCKS = "sequence(0L, blocks - 1) AS others"
 _NEIGHBOURS = "sequence(greatest(block - 1, 0), least(block + 1, blocks - 1)) AS others"
 
@@ -159,56 +156,19 @@ def _with_possible_partners(
     distinct: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """The sets with a view in which they alone hold no more signatures than they may differ in."""
-    (tolerated,) = distinct.selectExpr("explode(tolerances)").groupBy().sum().first()
-    buckets = math.ceil(3 * (tolerated or 1) / _BUCKET_ENTRIES)
-    held_ddl = "address int, signatures array<int>, views array<bigint>"
-    own_ddl = "address int, views array<bigint>, counts array<int>"
-    held_schema, own_schema = arrow_schema(held_ddl), arrow_schema(own_ddl)
-
-    # The bucket and 32 bits name a signature. A collision makes it look shared, which is safe.
-    def send_signatures(batches):
-        for batch in slices(batches):
-            sets = ShingleSets.of(batch["text"], similarity.shingle_words)
-            views = sets.views(similarity.percent)
-            signatures, view = sets.signatures(views)
-            signatures, holders = _sole_holders(signatures, _view_keys(sets, views)[view])
-            order = np.argsort(holders)
-            signatures, holders = signatures[order], holders[order]
-            address = (signatures >> np.uint64(32)) % np.uint64(buckets)
-            sent = packets(address, signatures=signatures.astype(np.int32), views=holders)
-            yield record_batch(held_schema, sent)
-
-    def count_own(bucket):
-        _, holders = _sole_holders(entries(bucket["signatures"]), entries(bucket["views"]))
-        views, counts = np.unique(holders[holders != _SHARED], return_counts=True)
-        sent = packets(views % buckets, views=views, counts=counts)
-        return pa.table(record_batch(own_schema, sent))
-
-    def add_up(bucket):
-        views, counts = entries(bucket["views"]), entries(bucket["counts"])
-        order = np.argsort(views)
-        views, counts = views[order], counts[order]
-        bounds = run_offsets(views)
-        return pa.table({"view": views[bounds[:-1]], "own": list_sums(counts, bounds)})
-
-    held = texts.select("text").mapInArrow(send_signatures, held_ddl)
-    counted = held.groupBy("address").applyInArrow(count_own, own_ddl)
-    own = counted.groupBy("address").applyInArrow(add_up, "view bigint, own bigint")
-    views = distinct.selectExpr(
-        "doc_id", "version", "copies", "inline(arrays_zip(views, tolerances)) AS (view, tolerance)"
-    )
-    hopeful = views.join(own, "view", "left").where("coalesce(own, 0) <= tolerance")
-    return scratch.keep(hopeful.select("doc_id", "version", "copies").distinct())
-
 
-def _sole_holders(signatures: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each signature once, with its only holder or ``_SHARED``. Tasks apply this before they send
-    anything, so a signature that a third of the corpus holds is one entry per slice."""
-    order = np.argsort(signatures)
-    signatures, holders = signatures[order], holders[order]
-    firsts = run_offsets(signatures)[:-1]
-    alone = np.minimum.reduceat(holders, firsts) == np.maximum.reduceat(holders, firsts)
-    return signatures[firsts], np.where(alone, holders[firsts], _SHARED)
+    def signatures_of(texts):
+        sets = ShingleSets.of(texts, similarity.shingle_words)
+        views = sets.views(similarity.percent)
+        signatures, view = sets.signatures(views)
+        return signatures, _view_keys(sets, views)[view]
+
+    zipped = "inline(arrays_zip(views, tolerances)) AS (holder, tolerance)"
+    views = distinct.selectExpr("doc_id", "version", "copies", zipped)
+    (tolerated,) = views.selectExpr("coalesce(sum(tolerance + 1), 0)").first()
+    own = count_own_signatures(texts, signatures_of, _SIGNATURES_PER_TOLERANCE * tolerated)
+    hopeful = views.join(own, "holder", "left").where("coalesce(own, 0) <= tolerance")
+    return scratch.keep(hopeful.select("doc_id", "version", "copies").distinct())
 
 
 def _with_shingles(wanted: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,6 +1,7 @@
 """The join, its signatures and its prefix tree against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from playmart.llm import prefix_tree
+from playmart.llm.arrays import scramble
 from playmart.llm.groups import least_reachable
 from playmart.llm.jaccard_join import (
     Similarity,
@@ -17,6 +19,7 @@ from playmart.llm.jaccard_join import (
 )
 from playmart.llm.prefix_tree import build_trie, similar_sets
 from playmart.llm.shingle_sets import ShingleSets
+from playmart.llm.sole_holders import count_own_signatures
 from playmart.llm.steps import working_space
 from playmart.operators.frames import small_frame
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
@@ -123,6 +126,22 @@ def test_the_join_equals_all_pairs(awkward_spark, similarity, block_shingles, co
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(least))
 
 
+@pytest.mark.parametrize("expected_entries", [0, 1_000])
+def test_own_signatures_are_counted_through_any_number_of_levels(spark, expected_entries):
+    rng = random.Random(2)
+    held = [(rng.randrange(1, 30), rng.choice([0, rng.randrange(400)])) for _ in range(600)]
+    holders = {signature: {h for h, s in held if s == signature} for _, signature in held}
+    expected = Counter(min(some) for some in holders.values() if len(some) == 1)
+
+    def signatures_of(texts):
+        holder, signature = np.array([text.split() for text in texts.to_pylist()], np.int64).T
+        return scramble(signature), holder
+
+    texts = documents(spark, [(None, f"{h} {s}") for h, s in held]).repartition(7)
+    own = count_own_signatures(texts, signatures_of, expected_entries, bucket_entries=70, fan_out=3)
+    assert dict(own.collect()) == expected
+
+
 def test_texts_without_a_possible_partner_are_not_shuffled(awkward_spark):
     with working_space(awkward_spark) as scratch:
         rows = awkward_spark.range(99).selectExpr("id doc_id", "0L version", "1 copies", "'a' text")
