@@ -5,7 +5,6 @@ JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Numbers that a cast reads rightly and quickly. It refuses a zero with a large exponent, and an
 # absurd exponent would keep it busy with arbitrary-precision arithmetic.
 _EVERYDAY_NUMBER = r"\A-?(0(\.[0-9]+)?|[1-9][0-9]*(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?)\z"
-_MAX_DIGITS = 40
 
 # Euclid's algorithm needs at most this many steps for 64-bit integers.
 EUCLID_STEPS = 92
@@ -16,26 +15,22 @@ def exact_number(text: str, data_type: str) -> str:
 
     Anything else, and any value beyond the type, gives null.
     """
+    # Of any other number, a double tells only whether it is vanishingly small or far too large.
+    size = f"abs(try_cast({text} AS double))"
+    readable = f"""
+        CASE WHEN {text} RLIKE r'{_EVERYDAY_NUMBER}' THEN {text}
+             WHEN {size} < 1e40 AND {text} RLIKE r'{JSON_NUMBER}'
+             THEN if({size} < 1e-40, '0', {text}) END"""
     is_integral = data_type in ("tinyint", "smallint", "int", "bigint")
-
-    def cast(value: str) -> str:
-        rounded = f"try_cast({value} AS decimal(20,0))" if is_integral else value
-        return f"try_cast({rounded} AS {data_type})"
-
-    digits = f"length(trim(LEADING '-0' FROM replace({_mantissa(text)}, '.')))"
-    whole_digits = f"{digits} - {_decimals(text)} + {_exponent(text)}"
-    rare = f"""
-        CASE WHEN {digits} = 0 OR {whole_digits} < -{_MAX_DIGITS} THEN '0'
-             WHEN {whole_digits} < {_MAX_DIGITS} THEN {text} END"""
-    return cast(
-        f"CASE WHEN {text} RLIKE r'{_EVERYDAY_NUMBER}' THEN {text}"
-        f" WHEN {text} RLIKE r'{JSON_NUMBER}' THEN {rare} END"
-    )
+    rounded = f"try_cast({readable} AS decimal(20,0))" if is_integral else readable
+    return f"try_cast({rounded} AS {data_type})"
 
 
 def has_fraction(text: str) -> str:
     """Whether the text of a JSON number isn't whole: true for 1.25E1, false for 12.0 or 1.2E1."""
-    mantissa, exponent, decimals = _mantissa(text), _exponent(text), _decimals(text)
+    mantissa = f"substring_index(translate({text}, 'E', 'e'), 'e', 1)"
+    exponent = f"coalesce(double(nullif(regexp_extract({text}, r'[eE](.*)'), '')), 0)"
+    decimals = f"length(regexp_extract({mantissa}, r'\\.(.*)'))"
     trailing_zeros = f"length(regexp_extract(replace({mantissa}, '.'), r'(0*)\\z'))"
     by_digits = f"{mantissa} RLIKE '[1-9]' AND {decimals} - {trailing_zeros} > {exponent}"
     # With up to 15 digits and no negative exponent, a double is exact enough and much quicker.
@@ -51,15 +46,3 @@ def greatest_common_divisor(numbers: str) -> str:
         f" (pair, step_no) -> {step}, pair -> pair.a)"
     )
     return f"aggregate({numbers}, 0L, (so_far, number) -> {of_two})"
-
-
-def _mantissa(text: str) -> str:
-    return f"substring_index(substring_index({text}, 'e', 1), 'E', 1)"
-
-
-def _decimals(text: str) -> str:
-    return f"length(split_part({_mantissa(text)}, '.', 2))"
-
-
-def _exponent(text: str) -> str:
-    return f"coalesce(try_cast(substring({text}, length({_mantissa(text)}) + 2) AS double), 0)"
