@@ -1,5 +1,8 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
+from itertools import batched
+from string import ascii_letters
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,37 +26,45 @@ from playmart.llm.words import WHITE_SPACE, Words
 REMEMBERED_WORDS = 1_000_000
 
 _PIECES = "doc_id {}, piece int, start bigint, length bigint, ids binary"
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _WORDS_PER_CALL = 1_000
-_TRIAL_WORDS = ("It's", "a", "Trial,", "...", "12", "34", "naïve", "'s", "ΟΔΟΣ", "́", "end")
+_MARKS = ".,;:!?#$%&*)"
+_TRIAL_WORDS = ["It's", "a", "Trial", "of", "unsplittablenesses", "...", "12", "3.4", "'s", "end"]
+_TRIAL_WORDS += ["naïve", "ΟΔΟΣ", "\u0301", *(f"to{mark}B{mark}{mark}" for mark in _MARKS)]
 
 
 class TextEncoder:
     """Gives the ids that a tokenizer gives, without its added special tokens.
 
-    If the tokenizer splits at white space and drops it, a word has the same ids wherever it stands.
-    The tokenizer then sees only the words that it hasn't seen lately, which is several times
-    faster. Any other tokenizer gets whole texts.
+    If a trial shows that the tokenizer drops white space and splits there and before punctuation,
+    a word has the same ids wherever it stands. Only words that haven't been met lately are then
+    encoded, and plain lower-case ones by the tokenizer's model alone, which is many times faster.
+    Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        by_word = entries(self._encode_words(list(_TRIAL_WORDS))).tolist()
-        gaps = [*WHITE_SPACE.decode(), "  \n\n"]
-        trials = [gap + gap.join(_TRIAL_WORDS) + gap for gap in gaps]
-        self.works_by_word = all(self._encode_whole(trial) == by_word for trial in trials)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        gaps = [*WHITE_SPACE.decode(), "  \n\n"]
+        self.works_by_word = all(
+            self._encode_by_word(pa.array([trial]))[0].tolist() == self._encode_whole(trial)
+            for trial in (gap + gap.join(_TRIAL_WORDS + added) + gap for gap in gaps)
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        if not self.works_by_word:
-            whole = (self._encode_whole(text or "") for text in texts.to_pylist())
-            ids = pa.array(whole, self._ids.type)
-            return entries(ids), list_sizes(ids)
-        words = Words.between_spaces(texts)
+        if self.works_by_word:
+            return self._encode_by_word(texts)
+        whole = (self._encode_whole(text or "") for text in texts.to_pylist())
+        ids = pa.array(whole, self._ids.type)
+        return entries(ids), list_sizes(ids)
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.between_spaces(texts).cut_between(ascii_letters.encode(), _MARKS.encode())
         encoded = words.strings().dictionary_encode()
         ids = self._ids_of(encoded.dictionary).take(encoded.indices)
         return entries(ids), list_sums(list_sizes(ids), words.offsets)
@@ -66,12 +77,20 @@ class TextEncoder:
         found = pc.index_in(self._words, value_set=distinct)
         places = np.full(len(distinct), -1)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *(self._encode_words(c.to_pylist()) for c in calls)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
+        is_plain = pc.and_(pc.ascii_is_alpha(distinct), pc.ascii_is_lower(distinct))
+        is_plain, is_new = is_plain.to_numpy(zero_copy_only=False), places < 0
+        words, ids = [self._words], [self._ids]
+        for kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_words)):
+            new = distinct.filter(is_new & kind)
+            places[is_new & kind] = sum(map(len, words)) + np.arange(len(new))
+            words.append(new)
+            ids += [encode(list(some)) for some in batched(new.to_pylist(), _WORDS_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(ids)
+        return self._ids.take(places)
+
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words], self._ids.type)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

@@ -103,6 +103,15 @@ class Words:
         words = np.repeat(texts, self.counts)
         return Words(self.data, self.starts[words], self.ends[words], self.counts[texts])
 
+    def cut_between(self, before: bytes, after: bytes) -> "Words":
+        """The words, cut wherever one of the bytes ``after`` follows one of those ``before``."""
+        table = bytes((byte in before) + 2 * (byte in after) for byte in range(256))
+        kinds = np.frombuffer(self.data.translate(table), np.uint8)
+        cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+        starts, ends = (np.sort(np.append(bounds, cuts)) for bounds in (self.starts, self.ends))
+        firsts = np.append(self.starts, len(self.data))[self.offsets]
+        return Words(self.data, starts, ends, np.diff(np.searchsorted(starts, firsts)))
+
     def strings(self) -> pa.StringArray:
         """The words as an Arrow column."""
         bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
