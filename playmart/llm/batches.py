@@ -61,6 +61,8 @@ def slices(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_offsets((np.cumsum(lengths) - lengths) // size)):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow's pool would keep the pages of the largest one.
+        pa.default_memory_pool().release_unused()
 
 
 def describe_texts(

@@ -18,10 +18,13 @@ from playmart.llm.arrays import run_offsets
 from playmart.llm.batches import named
 from playmart.llm.bins import best_fit_decreasing, least_bins
 from playmart.operators.frames import summarize, union_all
+from playmart.session import default_settings
 from playmart.warehouse.scratch import Scratch
 
 PARTITION_PIECES = 50_000
 
+# The workers that make the pieces need their memory for the tokenizer.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
 _SEQUENCE_BITS = 32
 _KEYS = ["serial", "lot", "length"]
 _PLACED = (
@@ -54,14 +57,14 @@ def pack_pieces(
     """
     scratch = Scratch(pieces.sparkSession)
     names = pieces.drop("sequence_id", "offset").columns
-    stored = scratch.keep(
-        pieces.select(
-            F.monotonically_increasing_id().alias("serial"),
-            F.xxhash64("doc_id", "piece").alias("lot"),
-            F.col("length").cast("bigint").alias("length"),
-            *(named(name).alias(f"_{n}") for n, name in enumerate(names)),
-        )
+    keyed = pieces.select(
+        F.monotonically_increasing_id().alias("serial"),
+        F.xxhash64("doc_id", "piece").alias("lot"),
+        F.col("length").cast("bigint").alias("length"),
+        *(named(name).alias(f"_{n}") for n, name in enumerate(names)),
     )
+    with default_settings(pieces.sparkSession, _SMALL_BATCHES):
+        stored = scratch.keep(keyed)
     total, fitting = stored.selectExpr(
         "count(*)", f"count_if(length BETWEEN 1 AND {capacity})"
     ).first()
