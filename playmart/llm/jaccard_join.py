@@ -42,6 +42,7 @@ BLOCK_SHINGLES = 1_000_000
 
 _SIGNATURES_PER_TOLERANCE = 3
 _SET_OVERHEAD = 100
+_SETS_PER_ADDED_TILE = 64
 _DIGEST = ["digest_a", "digest_b"]
 _ALL_BLOCKS = "sequence(0L, blocks - 1) AS others"
 _NEIGHBOURS = "sequence(greatest(block - 1, 0), least(block + 1, blocks - 1)) AS others"
@@ -217,9 +218,15 @@ def _rarest_signature_ties(candidates: DataFrame, percent: int, scratch: Scratch
 def _in_blocks(
     candidates: DataFrame, clusters: DataFrame, block_shingles: int, scratch: Scratch
 ) -> DataFrame:
-    """Each clustered set's ``block``, and the number of ``blocks`` of its cluster."""
+    """Each clustered set's ``block``, and the number of ``blocks`` of its cluster.
+
+    A crowd of short texts may fit one task's memory, but its work grows with the square of its
+    sets. So it also gets tiles in proportion to them; ``n`` blocks make about ``n * n / 2`` tiles.
+    """
     members = candidates.join(clusters, "doc_id")
-    blocks = f"least(count(*), sum(n_shingles + {_SET_OVERHEAD}) div {block_shingles} + 1)"
+    by_memory = f"sum(n_shingles + {_SET_OVERHEAD}) div {block_shingles} + 1"
+    by_work = f"floor(sqrt(2 * count(*) / {_SETS_PER_ADDED_TILE}))"
+    blocks = f"least(count(*), greatest({by_memory}, {by_work}))"
     crowded = scratch.keep(summarize(members, ["cluster"], blocks=blocks).where("blocks > 2"))
     sized = spread_join(clusters, crowded, ["cluster"], "left", spread_by=["doc_id"]).fillna(1)
     return sized.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block")

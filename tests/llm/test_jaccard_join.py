@@ -12,7 +12,9 @@ from playmart.llm import prefix_tree
 from playmart.llm.arrays import scramble
 from playmart.llm.groups import least_reachable
 from playmart.llm.jaccard_join import (
+    BLOCK_SHINGLES,
     Similarity,
+    _in_blocks,
     _with_shingles,
     jaccard_join,
     keep_one_per_component,
@@ -126,6 +128,25 @@ def test_the_join_equals_all_pairs(awkward_spark, similarity, block_shingles, co
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(least))
 
 
+def test_a_crowd_that_fits_one_task_is_still_shared_out(scratch):
+    sets = scratch.spark.range(2_050).selectExpr(
+        "id AS doc_id", "id div 2000 AS cluster", "20L AS n_shingles"
+    )
+    placed = _in_blocks(sets.drop("cluster"), sets.drop("n_shingles"), BLOCK_SHINGLES, scratch)
+    sizes = bag(placed.select("cluster", "block"))
+    assert sizes.pop((1, 0)) == 50
+    assert sum(sizes.values()) == 2_000 and max(sizes.values()) < 400
+
+
+def test_a_shared_out_crowd_keeps_every_link(spark):
+    rng = random.Random(3)
+    base, similarity = prose(rng, 120), Similarity(3, 90)
+    texts = [" ".join([*edited(rng, base, rng.randrange(3)), str(n)]) for n in range(400)]
+    expected = Counter(end for link in all_links(texts, similarity) for end in link)
+    result = jaccard_join(documents(spark, list(enumerate(texts))), similarity)
+    assert dict(result.where("n_links > 0").select("doc_id", "n_links").collect()) == expected
+
+
 @pytest.mark.parametrize("expected_entries", [0, 1_000])
 def test_own_signatures_are_counted_through_any_number_of_levels(spark, expected_entries):
     rng = random.Random(2)
