@@ -15,19 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from playmart.llm import varints
 from playmart.llm.arrays import list_sums, offsets_of, owners_of, run_offsets
-from playmart.llm.batches import (
-    arrow_schema,
-    as_lists,
-    entries,
-    ids_and_texts,
-    named,
-    record_batch,
-    share,
-    slices,
-)
+from playmart.llm.batches import arrow_schema, entries, ids_and_texts, named, record_batch
 from playmart.llm.count_exchange import FAN_OUT, CountExchange
 from playmart.llm.steps import working_space
 from playmart.llm.vocabulary import Vocabulary
@@ -36,8 +27,6 @@ from playmart.warehouse.scratch import materialize
 
 BLOCK_TOKENS = 1_000_000
 
-_BYTES_PER_TOKEN = 5
-
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -69,14 +58,14 @@ def cross_entropy_difference(
     is counted and scored each time, and other columns are ignored. ``block_tokens`` and ``fan_out``
     bound the memory of a task and have no effect on the result.
     """
-    base, id_type = vocabulary.id_limit, vocabulary.id_type
+    base = vocabulary.id_limit
     if model.order < 1 or base**model.order >= 2**63:
         raise ValueError(f"{base} ids allow no n-grams of order {model.order} in 63 bits")
 
     with working_space(docs.sparkSession) as scratch:
         texts = ids_and_texts(docs, id_column, text_column)
         target = target_ids.select(named(id_column).alias("doc_id"))
-        blocks = scratch.keep(_in_blocks(texts, vocabulary, block_tokens))
+        blocks = vocabulary.encode(texts, scratch, block_tokens, fan_out)
         marks = scratch.keep(_target_marks(blocks, target))
         sums = marks.selectExpr("count(*)", "sum(target_tokens)", "sum(all_tokens)")
         n_blocks, *sizes = sums.fillna(0).first()
@@ -90,11 +79,11 @@ def cross_entropy_difference(
         def ask(batches):
             for batch in batches:
                 for row, number in enumerate(batch["block"].to_pylist()):
-                    block = _Block(batch.slice(row, 1), id_type, base, model)
+                    block = _Block(batch.slice(row, 1), base, model)
                     yield from exchange.requests(number, block.ngrams, block.counts()).to_batches()
 
         def score(stored, replies):
-            block = _Block(stored, id_type, base, model)
+            block = _Block(stored, base, model)
             losses = block.losses(exchange.totals(block.ngrams, replies), *sizes)
             return pa.table(record_batch(scores, losses))
 
@@ -105,22 +94,6 @@ def cross_entropy_difference(
         return materialize(losses.selectExpr("*", "target_loss - background_loss AS score"))
 
 
-def _in_blocks(texts: DataFrame, vocabulary: Vocabulary, block_tokens: int) -> DataFrame:
-    """One row per ``block`` of documents, with their token ids. Nothing is shuffled."""
-    shared = share(texts.sparkSession, vocabulary)
-    ddl = f"doc_ids array<{dict(texts.dtypes)['doc_id']}>, sizes array<bigint>, ids binary"
-    schema = arrow_schema(ddl)
-
-    def encode(batches):
-        for batch in slices(batches, size=block_tokens * _BYTES_PER_TOKEN):
-            parts = (shared.value.encode(part["text"]) for part in slices([batch]))
-            (ids, sizes), whole = map(np.concatenate, zip(*parts)), [0, len(batch)]
-            lists = {"doc_ids": as_lists(batch["doc_id"], whole), "sizes": as_lists(sizes, whole)}
-            yield record_batch(schema, {**lists, "ids": [ids.tobytes()]})
-
-    return texts.mapInArrow(encode, ddl).withColumn("block", F.monotonically_increasing_id())
-
-
 def _target_marks(blocks: DataFrame, target: DataFrame) -> DataFrame:
     """Per block, which of its documents are ``in_target``. No token takes part in this join."""
     places = blocks.selectExpr("block", "posexplode(arrays_zip(doc_ids, sizes)) AS (place, doc)")
@@ -138,11 +111,11 @@ def _target_marks(blocks: DataFrame, target: DataFrame) -> DataFrame:
 class _Block:
     """The n-grams of a stored block. An n-gram is a number whose digits are its token ids."""
 
-    def __init__(self, stored, id_type: np.dtype, base: int, model: NgramModel):
+    def __init__(self, stored, base: int, model: NgramModel):
         self._stored, self._base, self._model = stored, base, model
         self._sizes, self._in_target = entries(stored["sizes"]), entries(stored["in_target"])
         self._owners = owners_of(self._sizes)
-        ids = np.frombuffer(stored["ids"][0].as_py(), id_type)
+        ids = varints.decode(stored["ids"])[0].astype(np.min_scalar_type(base))
         tokens = np.arange(len(ids))
         positions = tokens - offsets_of(self._sizes)[self._owners]
         # The mark that ends a text also stands before its first token.

@@ -1,4 +1,8 @@
-"""The vocabulary that two language models share, and texts spelled in it."""
+"""The vocabulary that two language models share, and texts spelled in it.
+
+The vocabulary is a table of any size and is never gathered in one place. Each block of documents
+gets the ids of its own words through a ``CountExchange``, by 63-bit hashes of the words.
+"""
 
 from dataclasses import dataclass
 
@@ -8,51 +12,74 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import arrow_schema, named, record_batch, slices
+from playmart.llm import varints
+from playmart.llm.arrays import offsets_of
+from playmart.llm.batches import arrow_schema, as_lists, entries, named, record_batch, slices
+from playmart.llm.count_exchange import CountExchange
 from playmart.llm.steps import working_space
 from playmart.llm.words import Words
 from playmart.operators.frames import summarize
-
-VOCABULARY_WORDS = 65_000
+from playmart.operators.ids import number_rows
+from playmart.warehouse.scratch import Scratch
 
 # No id is zero, so the ids of an n-gram can be the digits of a number that tells its order too.
 UNKNOWN, END_OF_TEXT, FIRST_WORD = 1, 2, 3
 
 _COUNTED_BYTES = 8 * 2**20
+_BYTES_PER_TOKEN = 5
+_WORDS_PER_SENDER = 100_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words and runs of punctuation, the most frequent first."""
+    """``size`` words and runs of punctuation, as ``word`` and ``id``.
 
-    words: pa.StringArray
+    The most frequent have the least ids, which take the fewest bytes to store and to shuffle.
+    """
 
-    @property
-    def id_limit(self) -> int:
-        return FIRST_WORD + len(self.words)
+    words: DataFrame
+    size: int
 
     @property
-    def id_type(self) -> np.dtype:
-        return np.min_scalar_type(self.id_limit)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and how many each text has. One that has any ends in a mark."""
-        tokens = Words.and_marks(texts)
-        places = pc.index_in(tokens.strings(), self.words).fill_null(UNKNOWN - FIRST_WORD)
-        ids, closed = (places.to_numpy() + FIRST_WORD).astype(self.id_type), tokens.counts > 0
-        return np.insert(ids, tokens.offsets[1:][closed], END_OF_TEXT), tokens.counts + closed
+    def id_limit(self) -> int:
+        return FIRST_WORD + self.size
+
+    def encode(
+        self, texts: DataFrame, scratch: Scratch, block_tokens: int, fan_out: int
+    ) -> DataFrame:
+        """One stored row per ``block`` of texts: their ``doc_ids``, all their ``ids`` end to end
+        as varints, and their ``sizes`` in ids. A text that has any ends in a mark."""
+        with Scratch(texts.sparkSession) as interim:
+            blocks = interim.keep(_in_blocks(texts, block_tokens))
+            parts = -(-self.size // _WORDS_PER_SENDER)
+            exchange = CountExchange(["id"], blocks.count() + parts, fan_out)
+            ddl = f"block bigint, {_documents_ddl(texts)}, ids binary"
+            schema = arrow_schema(ddl)
+
+            def spell(block, replies):
+                keys, ranks = np.unique(_stored_keys(block["keys"][0]), return_inverse=True)
+                (known,) = exchange.totals(keys, replies)
+                ids = np.maximum(known, UNKNOWN)[ranks][varints.decode(block["places"])[0]]
+                counts = entries(block["sizes"])
+                ids = np.insert(ids, offsets_of(counts)[1:][counts > 0], END_OF_TEXT)
+                columns = {
+                    **block.select(["block", "doc_ids"]).to_pydict(),
+                    "sizes": as_lists(counts + (counts > 0), [0, len(counts)]),
+                    "ids": varints.encode(ids, np.array([0, len(ids)])),
+                }
+                return pa.table(record_batch(schema, columns))
+
+            replies = _look_up(blocks, self.words, parts, exchange)
+            both = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
+            return scratch.keep(both.applyInArrow(spell, ddl))
 
 
 def learn_vocabulary(
-    docs: DataFrame,
-    *,
-    size: int = VOCABULARY_WORDS,
-    min_count: int = 2,
-    text_column: str = "text",
+    docs: DataFrame, *, min_count: int = 2, text_column: str = "text"
 ) -> Vocabulary:
-    """The ``size`` most frequent tokens of all texts, of those seen ``min_count`` times or more.
+    """Every token that the texts hold ``min_count`` times or more. Rarer ones are one unknown.
 
-    Equally frequent tokens are taken in alphabetical order. All others are one unknown token.
+    Equally frequent tokens are numbered in alphabetical order.
     """
     ddl = "word string, uses bigint"
     schema = arrow_schema(ddl)
@@ -65,8 +92,65 @@ def learn_vocabulary(
 
     texts = docs.select(named(text_column).cast("string").alias("text"))
     totals = summarize(texts.mapInArrow(count, ddl), ["word"], uses="sum(uses)")
-    frequent = totals.where(f"uses >= {min_count}").orderBy(F.desc("uses"), "word").limit(size)
     with working_space(docs.sparkSession) as scratch:
-        table = scratch.keep(frequent).toArrow()
-    ordered = table.sort_by([("uses", "descending"), ("word", "ascending")])
-    return Vocabulary(ordered["word"].combine_chunks().cast(pa.string()))
+        frequent = scratch.keep(totals.where(f"uses >= {min_count}"))
+        numbered = number_rows(frequent, [F.desc("uses"), "word"], Scratch(docs.sparkSession))
+    words = numbered.selectExpr("word", f"position + {FIRST_WORD} AS id")
+    return Vocabulary(words, words.count())
+
+
+def _keys(words: Words) -> np.ndarray:
+    return (words.hashes() >> np.uint64(1)).view(np.int64)
+
+
+def _stored_keys(keys: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(keys.as_py(), np.int64)
+
+
+def _documents_ddl(texts: DataFrame) -> str:
+    return f"doc_ids array<{dict(texts.dtypes)['doc_id']}>, sizes array<bigint>"
+
+
+def _in_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
+    """One row per ``block`` of documents, with the ``keys`` of its distinct words and its tokens'
+    ``places`` among them. Nothing is shuffled."""
+    ddl = f"{_documents_ddl(texts)}, keys binary, places binary"
+    schema = arrow_schema(ddl)
+
+    def split(batches):
+        for batch in slices(batches, size=block_tokens * _BYTES_PER_TOKEN):
+            tokens = (Words.and_marks(part["text"]) for part in slices([batch]))
+            keys, sizes = map(np.concatenate, zip(*((_keys(some), some.counts) for some in tokens)))
+            coded, whole = pa.array(keys).dictionary_encode(), [0, len(batch)]
+            columns = {
+                "doc_ids": as_lists(batch["doc_id"], whole),
+                "sizes": as_lists(sizes, whole),
+                "keys": [coded.dictionary.to_numpy().tobytes()],
+                "places": varints.encode(coded.indices.to_numpy(), np.array([0, len(keys)])),
+            }
+            yield record_batch(schema, columns)
+
+    return texts.mapInArrow(split, ddl).withColumn("block", F.monotonically_increasing_id())
+
+
+def _look_up(blocks: DataFrame, words: DataFrame, parts: int, exchange: CountExchange) -> DataFrame:
+    """The replies that tell each block the ids of its words, and zero for a word without one.
+
+    Blocks send zeros and the ``parts`` of the vocabulary send ids, so a key's total is its id.
+    """
+
+    def ask(batches):
+        for batch in batches:
+            for number, stored in zip(batch["block"].to_pylist(), batch["keys"]):
+                keys = np.sort(_stored_keys(stored))
+                yield from exchange.requests(number, keys, [np.zeros_like(keys)]).to_batches()
+
+    def tell(part):
+        spelled = Words.between_spaces(part["word"].combine_chunks())
+        keys, first = np.unique(_keys(spelled), return_index=True)
+        return exchange.requests(part["part"][0].as_py(), keys, [part["id"].to_numpy()[first]])
+
+    asked = blocks.select("block", "keys").mapInArrow(ask, exchange.request_ddl)
+    by_part = words.selectExpr("*", f"-1 - id % {max(parts, 1)} AS part").groupBy("part")
+    told = by_part.applyInArrow(tell, exchange.request_ddl)
+    return exchange.replies(asked.union(told)).where("sender >= 0")

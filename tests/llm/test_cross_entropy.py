@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from playmart.llm.cross_entropy import NgramModel, cross_entropy_difference
-from playmart.llm.vocabulary import Vocabulary, learn_vocabulary
+from playmart.llm.vocabulary import FIRST_WORD, learn_vocabulary
 from playmart.llm.words import Words
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import bag
@@ -62,7 +62,7 @@ def test_losses_equal_those_of_models_without_the_document(awkward_spark, order,
     scores = cross_entropy_difference(
         documents(awkward_spark, rows),
         documents(awkward_spark, [(n, None) for n in (*target, 1, None)]),
-        Vocabulary(pa.array(sorted(known))),
+        learn_vocabulary(documents(awkward_spark, enumerate(known)), min_count=1),
         model,
         block_tokens=block_tokens,
         fan_out=3,
@@ -86,10 +86,25 @@ def test_held_out_documents_of_the_target_kind_score_lowest(spark):
     assert max(row.n_tokens for row in scores) == 200_001
 
 
-def test_the_vocabulary_takes_the_most_frequent_tokens_and_breaks_ties_by_spelling(spark):
+def test_the_vocabulary_numbers_tokens_by_frequency_and_breaks_ties_by_spelling(spark):
     docs = documents(spark, enumerate(["b, a, c, once", "c b a d d", None]))
-    assert learn_vocabulary(docs, size=3).words.to_pylist() == [",", "a", "b"]
-    assert "once" not in learn_vocabulary(docs).words.to_pylist()
+    expected = [(word, n) for n, word in enumerate([",", "a", "b", "c", "d"], FIRST_WORD)]
+    assert bag(learn_vocabulary(docs).words) == bag(expected)
+
+
+def test_every_repeated_word_of_a_large_vocabulary_keeps_its_own_counts(spark):
+    words, model = [f"w{n}" for n in range(110_000)], NgramModel()
+    texts = [" ".join(words), " ".join([*words, "once"]), "w99998 w99999 w99997 w5"]
+    docs = documents(spark, enumerate(texts))
+    scores = cross_entropy_difference(docs, docs.where("doc_id = 0"), learn_vocabulary(docs))
+    scored = scores.where("doc_id = 2").first()
+
+    tokens = [tokens_of(text, set(words)) for text in texts]
+    n_ids, scale = len(words) + 2, (len(tokens[0]) - 1) / sum(len(some) - 1 for some in tokens)
+    target_loss = mean_loss(tokens[2], tokens[:1], model, n_ids, 1)
+    background_loss = mean_loss(tokens[2], tokens[:2], model, n_ids, scale)
+    assert scored.target_loss == pytest.approx(target_loss)
+    assert scored.background_loss == pytest.approx(background_loss)
 
 
 def test_empty_tables_and_an_impossible_order(spark):
