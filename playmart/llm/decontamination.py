@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import list_sums, offsets_of
+from playmart.llm.arrays import list_sums, offsets_of, owners_of
 from playmart.llm.batches import (
     arrow_schema,
     as_lists,
@@ -39,6 +39,7 @@ from playmart.warehouse.scratch import Scratch
 SHARD_BYTES = 64 * 2**20
 
 _WINDOWS_AT_ONCE = 4_096
+_SHINGLES_AT_ONCE = 2**18
 _SCREEN_BITS = 22
 # In a fingerprint a word weighs its bytes, up to this many; short words are the common ones.
 _FULL_WEIGHT_BYTES = 6
@@ -49,13 +50,15 @@ class Matching:
     """A window matches an item if their fingerprints differ in at most ``radius`` of 64 bits and
     their shingles of ``shingle_words`` words have at least ``min_similarity``.
 
+    The defaults aim at quotes of three fifths of an item or more, and at short items with two words
+    replaced. A lower similarity needs a wider radius, or the radius discards what it would accept.
     ``blocks`` only trades the size of the index against the number of candidates.
     """
 
     shingle_words: int = 3
-    min_similarity: float = 0.5
-    radius: int = 14
-    blocks: int = 5
+    min_similarity: float = 0.3
+    radius: int = 23
+    blocks: int = 8
 
     @property
     def index_bytes_per_item(self) -> int:
@@ -179,6 +182,11 @@ def _search(texts: DataFrame, index: Broadcast, item_type: str) -> DataFrame:
     return texts.mapInArrow(search, ddl)
 
 
+def _slots(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Where a screen notes that an item holds a shingle."""
+    return (shingles.view(np.int64) ^ items) & 2**_SCREEN_BITS - 1
+
+
 class _ItemIndex:
     """One shard of the benchmark, with a Hamming index for each length of item."""
 
@@ -192,14 +200,17 @@ class _ItemIndex:
         self._known_weights = self._weights[first]
         self._screen = np.zeros(2**_SCREEN_BITS, bool)
         self._screen[self._known >> np.uint64(64 - _SCREEN_BITS)] = True
+        self._item_screen = np.zeros(2**_SCREEN_BITS, bool)
+        self._item_screen[_slots(self._shingles, owners_of(np.diff(self._offsets)))] = True
 
         lengths, totals = items["n_words"].to_numpy(), list_sums(self._weights, self._offsets)
         fingerprints = items["fingerprint"].to_numpy().view(np.uint64)
+        self._least_shared = np.floor(matching.min_similarity * totals).astype(np.int64)
         self._by_length = []
         for length in np.unique(lengths).tolist():
             members = np.flatnonzero(lengths == length)
             index = HammingIndex(fingerprints[members], matching.radius, matching.blocks)
-            least_shared = math.floor(matching.min_similarity * totals[members].min())
+            least_shared = int(self._least_shared[members].min())
             self._by_length.append((length, members, least_shared, index))
 
     def best_windows(self, words: Words) -> list[tuple]:
@@ -220,7 +231,8 @@ class _ItemIndex:
         """The windows within the radius of an item of their length.
 
         A window can't share more weight with one item than with the whole shard. Where even that
-        is too little, the window is sure to fail verification and isn't fingerprinted.
+        is too little, the window is sure to fail verification and isn't fingerprinted. Close pairs
+        that are sure to fail it are left out too.
         """
         known, weights, offsets = self._known_so_far(shingles), _word_weights(words), words.offsets
         for length, members, least_shared, index in self._by_length:
@@ -232,9 +244,21 @@ class _ItemIndex:
                 inside = starts + length <= offsets[texts + 1]
                 starts, texts = starts[inside], texts[inside]
                 found = index.search(window_fingerprints(hashes, weights, starts, length))
-                for window, stored, distance in zip(*(column.tolist() for column in found)):
+                able = self._may_match(members[found[1]], starts[found[0]], span, shingles, known)
+                for window, stored, distance in zip(*(column[able].tolist() for column in found)):
                     yield texts[window], members[stored], starts[window], length, distance
 
+    def _may_match(self, items, starts, span: int, shingles, known) -> np.ndarray:
+        """Per item and window, whether an upper bound of the weight that they share is enough."""
+        shared = np.zeros(len(items), np.int64)
+        step = _SHINGLES_AT_ONCE // span + 1
+        for at in range(0, len(items), step):
+            some = slice(at, at + step)
+            places = starts[some, None] + np.arange(span)
+            held = self._item_screen[_slots(shingles[places], items[some, None])]
+            shared[some] = ((known[places + 1] - known[places]) * held).sum(axis=1)
+        return shared >= self._least_shared[items]
+
     def _known_so_far(self, shingles: np.ndarray) -> np.ndarray:
         """The running weight of the shingles that some item holds; it may wrap around."""
         weights = np.zeros(len(shingles) + 1, np.int32)

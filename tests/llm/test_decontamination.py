@@ -123,6 +123,18 @@ def test_disguised_items_are_found_anywhere_and_clean_documents_stay(spark):
     assert bag(drop_contaminated(docs, matches)) == bag(docs.where("doc_id > 2 OR doc_id IS NULL"))
 
 
+def test_shortened_items_and_short_items_with_two_words_replaced_are_found(spark):
+    rng = random.Random(3)
+    long, short = ([prose(rng, size) for _ in range(50)] for size in (40, 16))
+    passages = [item[:28] for item in long]
+    passages += [[*item[:4], "other", *item[5:10], "words", *item[11:]] for item in short]
+    passages += [prose(rng, 40) for _ in range(50)]
+    texts = (" ".join(prose(rng, 30) + passage + prose(rng, 30)) for passage in passages)
+    benchmark = cluttered(spark, ITEMS, enumerate(map(" ".join, long + short)))
+    found = find_benchmark_items(documents(spark, enumerate(texts)), benchmark)
+    assert bag(found.select("doc_id", "item_id")) == bag((n, n) for n in range(100))
+
+
 def test_nothing_is_found_if_either_table_is_empty(spark):
     some = [(1, "three short words")]
     for rows, items in (([], some), (some, [])):
