@@ -58,7 +58,8 @@ def train_trigram_model(
         named(language_column).cast("string").alias("language"),
         named(text_column).cast("string").alias("text"),
     ).where("language != ''")
-    sizes = rows.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect()
+    distinct = summarize(rows, ["language"], texts="count(DISTINCT xxhash64(text))")
+    sizes = distinct.limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} labels")
     strides = F.map_from_arrays(

@@ -108,3 +108,13 @@ def test_declarations_and_the_levels_of_an_address(spark):
         (None, "intranet", ""),
         (None, "", ""),
     ]
+
+
+def test_a_large_group_of_copies_does_not_thin_the_sample(spark):
+    rows = [(language, written_in(language)) for language in SYLLABLES for _ in range(40)]
+    plain, crowded = (
+        train_trigram_model(cluttered(spark, LABELLED, some), documents_per_language=20)
+        for some in (rows, rows + rows[:1] * 4_000)
+    )
+    assert crowded.languages == plain.languages == tuple(SYLLABLES)
+    assert (crowded.log_chances == plain.log_chances).all()
