@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import run_offsets
 from playmart.llm.batches import named
 from playmart.llm.bins import best_fit_decreasing, least_bins
-from playmart.operators.frames import summarize, union_all
+from playmart.operators.frames import distinct_values, small_frame, summarize, union_all
 from playmart.session import default_settings
 from playmart.warehouse.scratch import Scratch
 
@@ -52,8 +52,10 @@ def pack_pieces(
     without ids are placed like any other, and a hash of the ids orders equal lengths. A length
     that is null, or not between 1 and ``capacity``, is refused with a ``ValueError``.
 
-    In exchange ``n``, a partition meets the one whose number differs in bit ``n``. An exchange
-    takes effect only where it saves a sequence, and exchanges end with one that saves none.
+    There is at most one exchange per bit of the partitions' numbers. For each, the partitions that
+    still have a gap are ranked, and two meet if their ranks differ in the bit whose turn it is. An
+    exchange takes effect only where it saves a sequence. They end early only when fewer than two
+    partitions have a gap, or when every bit of the ranks has had its turn in vain.
     """
     scratch = Scratch(pieces.sparkSession)
     names = pieces.drop("sequence_id", "offset").columns
@@ -75,17 +77,19 @@ def pack_pieces(
     dealt = stored.selectExpr(*_KEYS, f"pmod(xxhash64(serial), {2**bits}) AS partition")
     pack, exchange = partial(_pack, capacity), partial(_exchange, capacity)
     placed = scratch.keep(dealt.groupBy("partition").applyInArrow(lambda t: pack(t), _PLACED))
-    certified = []
-    for bit in range(bits):
+    certified, in_vain = [], 0
+    for turn in range(bits):
         with_gaps = placed.where("n_sequences > lower_bound")
-        before = _sequence_count(with_gaps)
-        if not before:
+        before, partitions = _sequence_count(with_gaps), distinct_values(with_gaps, "partition")
+        rank_bits = (len(partitions) - 1).bit_length()
+        if not before or in_vain >= rank_bits:
             break
         certified.append(placed.where("n_sequences = lower_bound"))
-        pairs = with_gaps.withColumn("pair", F.expr(f"partition | {1 << bit}")).groupBy("pair")
-        placed = scratch.keep(pairs.applyInArrow(lambda t: exchange(t), _PLACED))
-        if _sequence_count(placed) == before:
-            break
+        paired = [(number, rank | 1 << turn % rank_bits) for rank, number in enumerate(partitions)]
+        pairing = small_frame(scratch.spark, {"partition": "bigint", "pair": "bigint"}, paired)
+        pairs = with_gaps.join(F.broadcast(pairing), "partition").select(*placed.columns, "pair")
+        placed = scratch.keep(pairs.groupBy("pair").applyInArrow(lambda t: exchange(t), _PLACED))
+        in_vain = in_vain + 1 if _sequence_count(placed) == before else 0
 
     placed = union_all([*certified, placed])
     joined = stored.join(placed.select("serial", "sequence_id", "offset"), "serial")

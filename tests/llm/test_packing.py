@@ -108,6 +108,18 @@ def test_partitions_with_gaps_save_sequences_by_exchanging_pieces(awkward_spark,
     assert len(sequence_loads(placed, 1000)) < sum(row.n_sequences for row in unexchanged)
 
 
+@pytest.mark.parametrize("with_gaps", [(0, 2), (0, 3)])
+def test_partitions_with_gaps_meet_whatever_their_numbers(spark, with_gaps):
+    dealt = spark.range(80).selectExpr("id", "pmod(xxhash64(id), 4)").collect()
+    # Best fit takes three sequences for these six lengths, and five for twice as many.
+    loose = {partition: [4, 4, 3, 3, 3, 3] for partition in with_gaps}
+    rows = [(n, 0, loose[part].pop() if loose.get(part) else 10) for n, part in dealt]
+    pieces = cluttered(spark, LENGTHS, rows).coalesce(1).sortWithinPartitions("doc_id")
+    placed = pack_pieces(pieces, 10, partition_pieces=20).pieces.collect()
+    assert bag(row[:3] for row in placed) == bag(rows)
+    assert len(sequence_loads(placed, 10)) == 68 + 5
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces have no length"):
