@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from playmart.functions.times import utc_date
 from playmart.operators.frames import summarize
 from playmart.operators.sequences import with_next_row, with_next_time
-from playmart.operators.skew import spread_join
+from playmart.operators.skew import hot_hashes, spread_join
 from playmart.star.events import IS_PLAY, RECORDING, TRACK, distinct_events, having, play_rows
 from playmart.warehouse.schema import TOTAL
 
@@ -94,9 +94,12 @@ def track_transitions(plays: DataFrame, id_of: str) -> DataFrame:
     """How often (``weight``) a ``target`` track directly follows a different ``source`` track.
 
     ``plays`` come from ``sequenced_plays``, and ``id_of`` gives an id for ``artist`` and ``song``.
-    Plays that tie in the whole order are the same track, so one stands for them all.
+    Plays that tie in the whole order are the same track, so copies add no link. They are merged
+    in a shuffle of their own only if one play has enough of them to hold up a task.
     """
-    followed = with_next_row(plays.distinct(), "sessionid", PLAY_ORDER, timeline=plays)
+    (hot_copies,) = hot_hashes(plays, plays.columns)
+    rows = plays.distinct() if hot_copies else plays
+    followed = with_next_row(rows, "sessionid", PLAY_ORDER, timeline=plays)
     steps = having(followed, "next").selectExpr(f"{id_of} AS source", "next.*")
     links = steps.selectExpr("source", f"{id_of} AS target").where("source != target")
     return summarize(links, ["source", "target"], weight="count(*)")

@@ -1,14 +1,13 @@
 """Weighted PageRank by power iteration."""
 
-from collections.abc import Callable
 from contextlib import ExitStack
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.operators.frames import summarize
-from playmart.operators.sizes import fits_in_broadcast
-from playmart.operators.skew import sized_join, spread_join
+from playmart.operators.link_blocks import PARCELS, Block, LinkBlocks
+from playmart.operators.skew import spread_join
 from playmart.warehouse.scratch import Scratch, materialize
 
 STEPS_PER_JOB = 14
@@ -23,68 +22,79 @@ def pagerank(
     when a step changes no score by more than the share ``tolerance``. Scores sum to 1.
 
     What is passed to all nodes evenly only scales the solution of ``x = 1 + damping * P x``. So
-    steps need no global sum and several run in one job, sharing one shuffle of the links. The
-    scale is corrected between jobs, where the lineage is cut.
+    steps need no global sum and several run in one job. The scale is corrected between jobs, where
+    the lineage is cut. The links are put into blocks once, and steps shuffle nothing but scores.
     """
     with Scratch(nodes.sparkSession) as scratch, ExitStack() as stored:
-        shares = scratch.keep(_link_shares(nodes, scratch.keep(links), damping))
-        scores = _first_guess(shares.where("share = 0"), damping)
-        follow_links = _link_follower(shares)
-        change, superseded = None, None
+        links = scratch.keep(links)
+        totals = scratch.keep(_node_totals(nodes, links))
+        size, link_count, mean_weight = totals.selectExpr(
+            "count(*)", "sum(fan_out)", "avg(out_weight)"
+        ).first()
+        if size == 0:
+            return nodes.selectExpr("id", "0D AS score")
+        shares = _link_shares(links, totals, damping)
+        graph = stored.enter_context(LinkBlocks(totals, shares, size + link_count, scratch))
+        scores = graph.pack(_first_guess(totals, mean_weight, damping))
+        scale, change, superseded = 1.0, None, None
         while change is None or change > tolerance:
-            for _ in range(STEPS_PER_JOB):
-                scores = _step(follow_links(scores))
             latest = stored.enter_context(Scratch(nodes.sparkSession))
-            scores = latest.keep(scores)
+            scores = latest.keep(_steps(graph, scores, scale))
             if superseded:
                 superseded.discard()
             superseded = latest
-            size, before, after, change = scores.selectExpr(
-                "count(*)", "sum(before)", "sum(score)", "max(abs(score - before) / score)"
+            before, after, change = scores.selectExpr(
+                "sum(before)", "sum(after)", "max(change)"
             ).first()
-            if size == 0:
-                return nodes.selectExpr("id", "0D AS score")
             scale = size / (size + before - after)
-            rescaled = f"1 + (score - 1) * {scale}D AS score"
-            scores = scores.selectExpr("source", "fan_out", rescaled)
         total = size + (after - size) * scale
-        return materialize(scores.selectExpr("source AS id", f"score / {total}D AS score"))
+        score = f"(1 + (number - 1) * {scale}D) / {total}D AS score"
+        return materialize(graph.unpack(scores).selectExpr("id", score))
 
 
-def _link_shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Links with the ``share`` of score that they carry, and both ends' numbers of links.
+def _node_totals(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's ``id``, and the number and weight of the links that leave it."""
+    weights = links.selectExpr("source AS id", "weight").union(nodes.selectExpr("id", "0"))
+    known = weights.where("id IS NOT NULL")
+    return summarize(known, ["id"], fan_out="count_if(weight > 0)", out_weight="sum(weight)")
 
-    Each node gets a link to itself that carries nothing, so that no step loses it.
-    """
-    links = links.unionByName(nodes.selectExpr("id AS source", "id AS target", "0 AS weight"))
-    totals = summarize(links, ["source"], fan_out="count(*)", out_weight="sum(weight)")
-    targets = totals.selectExpr("source AS target", "fan_out AS target_fan_out")
-    sized = spread_join(links, totals, ["source"], spread_by=["target"])
-    sized = spread_join(sized, targets, ["target"], spread_by=["source"], probe=links)
-    share = f"if(weight = 0, 0D, {damping}D * weight / out_weight) AS share"
-    return sized.selectExpr("source", "fan_out", "out_weight", "target", "target_fan_out", share)
+
+def _link_shares(links: DataFrame, totals: DataFrame, damping: float) -> DataFrame:
+    """Links with the ``share`` of score that they carry, and their source's number of links."""
+    sources = totals.withColumnRenamed("id", "source")
+    sized = spread_join(links.where("weight > 0"), sources, ["source"], spread_by=["target"])
+    share = f"{damping}D * weight / out_weight AS share"
+    return sized.selectExpr("source", "fan_out", "target", share)
 
 
-def _first_guess(nodes: DataFrame, damping: float) -> DataFrame:
+def _first_guess(totals: DataFrame, mean_weight: float, damping: float) -> DataFrame:
     """Where links count traffic, a node's score is roughly in proportion to its traffic."""
-    (mean_weight,) = nodes.selectExpr("avg(out_weight)").first()
     per_weight = damping / (1 - damping) / (mean_weight or 1)
-    return nodes.selectExpr("source", "fan_out", f"1 + out_weight * {per_weight}D AS score")
+    return totals.selectExpr("id", f"1 + out_weight * {per_weight}D AS number")
+
+
+def _steps(graph: LinkBlocks, scores: DataFrame, scale: float) -> DataFrame:
+    """The scores one job later, with each block's sums around the last step and its ``change``."""
+
+    def start(block: Block, parcels: pa.Table) -> pa.Table:
+        return block.send(1 + (block.held(parcels) - 1) * scale)
 
+    def step(block: Block, parcels: pa.Table) -> pa.Table:
+        return block.send(1 + block.receive(parcels))
 
-def _link_follower(shares: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """The join of scores to links. Links that are small enough are broadcast once per job."""
-    if fits_in_broadcast(shares):
-        links = F.broadcast(shares.drop("fan_out"))
-        return lambda scores: scores.join(links, "source")
-    return lambda scores: sized_join(shares, scores, "source", "fan_out", spread_by=["target"])
+    def step_and_hold(block: Block, parcels: pa.Table) -> pa.Table:
+        reached = 1 + block.receive(parcels)
+        return pa.concat_tables([block.send(reached), block.hold(reached)])
 
+    def last_step(block: Block, parcels: pa.Table) -> pa.Table:
+        before, after = block.held(parcels), 1 + block.receive(parcels)
+        change = (abs(after - before) / after).max(initial=0)
+        row = block.hold(after)
+        for name, figure in (("before", before.sum()), ("after", after.sum()), ("change", change)):
+            row = row.append_column(name, pa.array([figure], pa.float64()))
+        return row
 
-def _step(scored_links: DataFrame) -> DataFrame:
-    return summarize(
-        scored_links,
-        ["target AS source"],
-        fan_out="max(target_fan_out)",
-        score="1 + sum(share * score)",
-        before="sum(if(share = 0, score, 0D))",
-    )
+    for work in (start, *[step] * (STEPS_PER_JOB - 2), step_and_hold):
+        scores = graph.deliver(scores, work)
+    figures = "before double, after double, change double"
+    return graph.deliver(scores, last_step, f"{PARCELS}, {figures}")
