@@ -10,21 +10,24 @@ from playmart.operators.skew import spread_join
 from playmart.star.events import RECORDING, TRACK, distinct_events, having, play_rows
 from playmart.star.facts import catalog_recordings, join_distinct_plays
 from playmart.warehouse.schema import TOTAL
-from playmart.warehouse.scratch import Scratch
+from playmart.warehouse.scratch import Scratch, materialize
 
 MOST_PLAYED_FIRST = "plays DESC, artist, song"
+COUNTS_PER_TASK = 500_000
 
 
 def trailing_top_tracks(events: DataFrame, period: Period, days: int = 7) -> DataFrame:
     """For each ``chart_date``, the ten tracks most played in the ``days`` dates that end on it.
 
     Plays are counted per track and day first; only those counts are copied to each chart, and
-    only once a track's few counts lie together, so that the copies cross no shuffle.
+    only once a track's few counts lie together, so that the copies cross no shuffle. Spark sizes
+    tasks by shuffled bytes and can't foresee the copies, so their number sets that of the tasks.
     """
     rows = play_rows(events, *TRACK).where(period.reaching_back(days - 1).holds_millis("ts"))
     plays = distinct_events(rows, *TRACK, "ts")
-    daily = summarize(plays, [f"{utc_date('ts')} AS day", *TRACK], plays="count(*)")
-    by_track = daily.repartition(*TRACK)
+    daily = materialize(summarize(plays, [f"{utc_date('ts')} AS day", *TRACK], plays="count(*)"))
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    by_track = daily.repartition(max(cores, daily.count() * days // COUNTS_PER_TASK + 1), *TRACK)
     trailing = summarize(
         by_track.selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_later"),
         ["date_add(day, days_later) AS chart_date", *TRACK],

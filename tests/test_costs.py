@@ -12,11 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
+from playmart.analytics import charts
+from playmart.analytics.calendar import Period
 from playmart.analytics.sessions import sequenced_plays, track_transitions
 from playmart.operators.frames import small_frame
 from playmart.operators.pagerank import pagerank
 from playmart.sources.datasets import LISTEN_EVENTS
-from tests.support import bag, frame, millis, play
+from tests.support import bag, frame, millis, november, play
 
 
 @pytest.fixture
@@ -84,3 +86,15 @@ def test_copies_of_plays_add_no_transition(cluster, copies):
     steps = Counter(step for step in pairwise(songs) if step[0] != step[1])
     expected = [(*step, count) for step, count in steps.items()]
     assert bag(track_transitions(sequenced_plays(events), "song")) == bag(expected)
+
+
+def test_trailing_charts_bound_the_counts_that_one_task_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(charts, "COUNTS_PER_TASK", 2_100, raising=False)
+    plays = [play(song=f"{n:04}") for n in range(6_000)] + [play(song="5999", ts=millis(0))]
+    events = frame(spark, LISTEN_EVENTS, plays)
+    chart = charts.trailing_top_tracks(events, Period(november(1), november(1)))
+    with finished_tasks(spark, tmp_path) as tasks:
+        found = bag(chart.select("place", "song", "plays"))
+    assert found == bag([(1, "5999", 2)] + [(n + 2, f"{n:04}", 1) for n in range(9)])
+    most_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    assert 7 * most_read < 1.5 * 2_100
