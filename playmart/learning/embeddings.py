@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from playmart.analytics.sessions import sequenced_plays, track_transitions
 from playmart.operators.ids import hash_keys
-from playmart.operators.node_vectors import association_graph, hop, random_vectors
-from playmart.operators.skew import spread_join
+from playmart.operators.node_vectors import propagate, random_vectors
 from playmart.star.events import TRACK
 from playmart.warehouse.scratch import Scratch
 
@@ -31,13 +30,8 @@ def track_vectors(events: DataFrame, dimensions: int = 32, artist_hops: int = 3)
 
     axes = [f"x{n}" for n in range(dimensions)]
     artists = tracks.rows.selectExpr(f"{_ARTIST_ID} AS id").distinct()
-    artist_graph = scratch.keep(association_graph(artists, artist_steps, scratch))
-    vectors = random_vectors(artists, axes)
-    for _ in range(artist_hops):
-        vectors = scratch.keep(hop(artist_graph, vectors))
-
-    by_artist = tracks.rows.selectExpr("id AS track", f"{_ARTIST_ID} AS id")
-    inherited = spread_join(by_artist, vectors, ["id"], spread_by=["track"])
-    inherited = scratch.keep(inherited.selectExpr("track AS id", *axes))
-    learned = hop(association_graph(tracks.rows, track_steps, scratch), inherited, track_steps)
-    return tracks.rows.join(learned, "id").selectExpr(*TRACK, f"array({', '.join(axes)}) AS vector")
+    start = random_vectors(artists, axes)
+    by_artist = propagate(artists, artist_steps, start, scratch, artist_hops)
+    learned = propagate(tracks.rows, track_steps, by_artist, scratch, source_id=_ARTIST_ID)
+    vectors = learned.selectExpr("id", f"array({', '.join(axes)}) AS vector")
+    return tracks.rows.join(vectors.hint("merge"), "id").select(*TRACK, "vector")

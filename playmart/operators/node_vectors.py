@@ -1,18 +1,30 @@
 """Vectors for the nodes of a graph, by FastRP (Chen, Sultan, Tian, Chen and Skiena, CIKM 2019).
 
 Nodes start with random vectors and repeatedly take the weighted mean of their neighbours', so
-nodes with like surroundings come to point the same way. A hop is one join and one aggregation.
-Unlike word2vec, this keeps no table of all vectors on any one machine.
+nodes with like surroundings come to point the same way. Links lie in blocks by their target, and
+a hop sends each vector once to the blocks that need it. Unlike word2vec, this keeps no table of
+all vectors on any one machine.
 """
 
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from playmart.functions.sql import one_of
 from playmart.operators.frames import summarize
-from playmart.operators.skew import spread_join
+from playmart.operators.skew import hash_of, hot_hashes, spread_join
 from playmart.warehouse.scratch import Scratch
 
+# The code that runs in tasks travels with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PULLS_PER_BLOCK = 4_000_000
+
 
 def random_vectors(nodes: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Each node's ``id`` and a coordinate of 1 or -1 on each of ``axes``, from a hash of the id."""
@@ -20,37 +32,101 @@ def random_vectors(nodes: DataFrame, axes: Sequence[str]) -> DataFrame:
     return nodes.selectExpr("id", *(f"float(2 * {bit} - 1) AS {x}" for bit, x in zip(bits, axes)))
 
 
-def association_graph(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def association_graph(
+    nodes: DataFrame, links: DataFrame, scratch: Scratch, source_id: str = "id"
+) -> DataFrame:
     """``source``, ``target`` and ``pull`` for counted ``links`` between ``nodes``, both ways.
 
     The pull is the positive pointwise mutual information: how much more often two nodes meet than
     their totals suggest. So a node that meets all others pulls none. Each node pulls itself by 1.
+
+    As a source, a node goes by ``source_id``, so that many nodes can pull with one shared vector.
+    A pair is counted and weighed once, and only then turned both ways.
     """
-    both_ways = links.where("source != target").selectExpr(
-        "stack(2, source, target, target, source) AS (source, target)", "weight"
+    pairs = links.where("source != target").selectExpr(
+        "least(source, target) AS a", "greatest(source, target) AS b", "weight"
     )
-    counts = scratch.keep(summarize(both_ways, ["source", "target"], weight="sum(weight)"))
-    (total,) = counts.selectExpr("coalesce(sum(weight), 0)").first()
-    strengths = summarize(counts, ["source"], strength="double(sum(weight))")
+    counts = scratch.keep(summarize(pairs, ["a", "b"], weight="sum(weight)"))
+    (total,) = counts.selectExpr("2 * coalesce(sum(weight), 0)").first()
+    ends = counts.selectExpr("stack(2, a, b) AS id", "weight")
+    strengths = summarize(ends, ["id"], strength="double(sum(weight))")
+    named = scratch.keep(strengths.join(nodes.selectExpr("id", f"{source_id} AS source"), "id"))
     weighed = counts
-    for end, other in (("source", "target"), ("target", "source")):
-        lookup = strengths.toDF(end, f"{end}_strength")
+    for end, other in (("a", "b"), ("b", "a")):
+        lookup = named.toDF(end, f"{end}_strength", f"{end}_source")
         weighed = spread_join(weighed, lookup, [end], spread_by=[other], probe=counts)
-    pull = f"ln(weight * {total}D / source_strength / target_strength) AS pull"
-    loops = nodes.selectExpr("id AS source", "id AS target", "1D AS pull")
-    return weighed.selectExpr("source", "target", pull).where("pull > 0").union(loops)
+    ways = (
+        f"{end}_source, {other}, ln(weight * {total}D / {end}_strength / {other}_strength)"
+        for end, other in (("a", "b"), ("b", "a"))
+    )
+    both_ways = weighed.selectExpr(f"stack(2, {', '.join(ways)}) AS (source, target, pull)")
+    loops = nodes.selectExpr(f"{source_id} AS source", "id AS target", "1D AS pull")
+    return both_ways.where("pull > 0").union(loops)
+
 
+def propagate(
+    nodes: DataFrame,
+    links: DataFrame,
+    vectors: DataFrame,
+    scratch: Scratch,
+    hops: int = 1,
+    source_id: str = "id",
+) -> DataFrame:
+    """Each node's vector, of length 1, after ``hops`` over the ``association_graph``.
 
-def hop(graph: DataFrame, vectors: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    """Each node's next vector, of length 1. ``probe`` stands in for a graph that isn't stored."""
+    With a ``source_id``, a single hop starts from the ``vectors`` that nodes share under that id.
+    A hot target would make its block large, so its links lie with their sources and are summed by
+    a plain join and aggregation.
+    """
     axes = vectors.columns[1:]
-    sources = vectors.withColumnRenamed("id", "source")
-    summed = summarize(
-        spread_join(graph, sources, ["source"], spread_by=["target"], probe=probe),
-        ["target AS id"],
-        **{x: f"sum(pull * {x})" for x in axes},
-    )
+    ends = links.selectExpr("stack(2, source, target) AS target").union(nodes.select("id"))
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, ends.count() // PULLS_PER_BLOCK + 1)
+    (hot,) = hot_hashes(ends, ["target"])
+    is_hot = one_of(hash_of(["target"]), hot)
+    block = f"int(pmod(xxhash64(if({is_hot}, source, target)), {blocks})) AS block"
+    graph = association_graph(nodes, links, scratch, source_id).selectExpr(block, "*")
+    graph = graph.repartitionById(blocks, "block").persist()
+    try:
+        needed = scratch.keep(summarize(graph, ["source"], blocks="collect_set(block)"))
+        by_block = graph.where(f"NOT ({is_hot})").groupBy("block")
+        hot_sum = f"array({', '.join(f'sum(pull * vector[{n}])' for n in range(len(axes)))})"
+        for _ in range(hops):
+            # Spark takes an array for one number, and would broadcast far more than it means to.
+            sources = vectors.selectExpr("id AS source", f"array({', '.join(axes)}) AS vector")
+            sources = sources.hint("merge")
+            sent = sources.join(needed, "source").selectExpr(
+                "explode(blocks) AS block", "source AS id", "vector"
+            )
+            together = by_block.cogroup(sent.repartitionById(blocks, "block").groupBy("block"))
+            hot_pulls = graph.where(is_hot).join(sources, "source")
+            hot_sums = summarize(hot_pulls, ["target AS id"], sums=hot_sum)
+            summed = together.applyInArrow(_sum_pulls, hot_sums.schema.toNullable())
+            vectors = scratch.keep(_unit_vectors(summed.union(hot_sums), axes))
+        return vectors
+    finally:
+        graph.unpersist()
+
+
+def _sum_pulls(links: pa.Table, vectors: pa.Table) -> pa.Table:
+    """Per target in a block, its ``id`` and the ``sums`` of pull times the source's vector."""
+    found = pc.index_in(links["source"], vectors["id"].combine_chunks())
+    links = links.append_column("row", found).drop_null()
+    targets = links["target"].combine_chunks().dictionary_encode()
+    target, row, pull = (part.to_numpy() for part in (targets.indices, links["row"], links["pull"]))
+    numbers = pc.list_flatten(vectors["vector"]).to_numpy()
+    size, width = len(targets.dictionary), len(numbers) // max(len(vectors), 1)
+    sums = np.zeros((size, width))
+    for axis in range(width):
+        sums[:, axis] = np.bincount(target, pull * numbers[axis::width].copy()[row], size)
+    offsets = pa.array(np.arange(size + 1) * width, pa.int32())
+    lists = pa.ListArray.from_arrays(offsets, sums.ravel())
+    return pa.table({"id": targets.dictionary, "sums": lists})
+
+
+def _unit_vectors(summed: DataFrame, axes: Sequence[str]) -> DataFrame:
+    by_axis = summed.selectExpr("id", *(f"sums[{n}] AS {x}" for n, x in enumerate(axes)))
     length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-30) AS length"
-    return summed.selectExpr("*", length).selectExpr(
+    return by_axis.selectExpr("*", length).selectExpr(
         "id", *(f"float({x} / length) AS {x}" for x in axes)
     )

@@ -30,8 +30,10 @@ def with_next_row(
     rows: DataFrame, key: str, order: Sequence[str], timeline: DataFrame | None = None
 ) -> DataFrame:
     """Add ``next``: a struct of the columns ``order``, which start with ``ts``, of the next row."""
-    columns = ", ".join(order)
-    lead = f"lead(struct({columns})) OVER (PARTITION BY {key}, time_slice ORDER BY {columns})"
+    in_order = f"OVER (PARTITION BY {key}, time_slice ORDER BY {', '.join(order)})"
+    # A struct inside the lead would be built before the shuffle, and send every column twice.
+    fields = ", ".join(f"'{name}', lead({name}) {in_order}" for name in order)
+    lead = f"if(lead(true) {in_order}, named_struct({fields}), NULL)"
     return _look_ahead(rows, key, order, f"{lead} AS next", timeline)
 
 

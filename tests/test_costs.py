@@ -15,9 +15,12 @@ from pyspark.sql import SparkSession
 from playmart.analytics import charts
 from playmart.analytics.calendar import Period
 from playmart.analytics.sessions import sequenced_plays, track_transitions
+from playmart.learning.embeddings import track_vectors
 from playmart.operators.frames import small_frame
+from playmart.operators.node_vectors import propagate, random_vectors
 from playmart.operators.pagerank import pagerank
 from playmart.sources.datasets import LISTEN_EVENTS
+from playmart.warehouse.scratch import Scratch
 from tests.support import bag, frame, millis, november, play
 
 
@@ -98,3 +101,36 @@ def test_trailing_charts_bound_the_counts_that_one_task_copies(spark, tmp_path,
     assert found == bag([(1, "5999", 2)] + [(n + 2, f"{n:04}", 1) for n in range(9)])
     most_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     assert 7 * most_read < 1.5 * 2_100
+
+
+def test_track_vectors_shuffle_few_bytes_for_each_play(cluster, tmp_path):
+    rng = random.Random(3)
+    tracks = [(str(rng.randrange(200)), str(rng.randrange(20))) for _ in range(20_000)]
+    plays = [
+        play(artist=artist, song=song, sessionid=n // 20, ts=millis(1, minute=n % 20))
+        for n, (artist, song) in enumerate(tracks)
+    ]
+    with finished_tasks(cluster, tmp_path) as tasks:
+        learned = track_vectors(frame(cluster, LISTEN_EVENTS, plays)).collect()
+    assert bag(row[:2] for row in learned) == bag(set(tracks))
+    assert 0 < shuffled_bytes(tasks) < 500 * len(plays)
+
+
+def test_a_hop_with_shared_vectors_and_a_hub_is_the_weighted_mean(cluster):
+    rng, size = random.Random(4), 2_000
+    links = [(rng.randrange(1_900), rng.randrange(1_900), rng.randint(1, 9)) for _ in range(4_000)]
+    links += [(n, 0, 3) for n in range(1_500)]
+    met = np.zeros((size, size))
+    for source, target, weight in links:
+        if source != target:
+            met[[source, target], [target, source]] += weight
+    strength = np.maximum(met.sum(axis=0), 1)
+    pull = np.log(np.maximum(met * met.sum() / np.outer(strength, strength), 1)) + np.eye(size)
+    shared = random_vectors(cluster.range(50), ["x", "y", "z"])
+    sums = pull @ np.array(sorted(shared.collect()))[np.arange(size) % 50, 1:]
+
+    rows = small_frame(cluster, dict.fromkeys(("source", "target", "weight"), "bigint"), links)
+    with Scratch(cluster) as scratch:
+        learned = propagate(cluster.range(size), rows, shared, scratch, source_id="id % 50")
+        found = np.array(sorted(learned.collect()))[:, 1:]
+    assert np.allclose(found, sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
